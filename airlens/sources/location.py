@@ -1,0 +1,52 @@
+"""Paths on any file system that Spark can reach."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. Meant for bookkeeping; data goes through Spark's readers and writers."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def write_note(self, text: str) -> None:
+        """Set the content of a small text file."""
+        file_system, path = self._resolve()
+        stream = file_system.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> str:
+        """The content of a small text file; empty if there is no such file."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return ""
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
