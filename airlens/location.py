@@ -1,5 +1,8 @@
 """Paths on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,17 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Make a new folder of a random name in this one, and remove that new folder afterwards."""
+        made_here = self / f"temporary-{uuid.uuid4().hex}"
+        file_system, path = made_here._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield made_here
+        finally:
+            file_system.delete(path, True)
+
     def write_note(self, text: str) -> None:
         """Set the content of a small text file."""
         file_system, path = self._resolve()

@@ -22,11 +22,11 @@ _SPIKE_STEPS = 8
 _SPIKE_JUMP = math.log(3)
 _CORROBORATION = 1 / 3
 
-# A stuck sensor repeats one value for half a day or more, at odds below one in ten million. Its
-# learned chance of a repeat is capped, or one that was always stuck would pass as normal.
+# A stuck sensor repeats one value for half a day or more, at odds below one in ten million. The
+# odds come from how often it repeats that value at other times, starting from one hour in four.
 _STUCK_HOURS = 12
 _STUCK_ODDS = 1e-7
-_MAX_REPEAT_CHANCE = 0.6
+_PRIOR_REPEATS, _PRIOR_HOURS = 1, 4
 
 # A drifting sensor's weekly level stays away from that of its first three weeks for a week or
 # more: by a factor of 1.5 at least, and by this many of its usual daily deviations.
@@ -77,6 +77,7 @@ def _sensor_hours(live: DataFrame) -> DataFrame:
         *SENSOR,
         "hour_ts",
         "level",
+        "constant",
         F.abs(peak - before).alias("step"),
         (peak - F.greatest(before, after)).alias("jump"),
         repeats.alias("repeats"),
@@ -87,9 +88,9 @@ def _sensor_hours(live: DataFrame) -> DataFrame:
         *SENSOR,
         "hour_ts",
         "level",
+        "constant",
         "repeats",
         (F.col("jump") / spike_jump).alias("spike_score"),
-        F.avg(F.col("repeats").cast("int")).over(whole_series).alias("repeat_chance"),
         F.max(F.when(~F.col("repeats"), F.col("hour_ts"))).over(series).alias("unchanged_since"),
     )
 
@@ -111,13 +112,24 @@ def _spikes(hours: DataFrame) -> DataFrame:
 
 
 def _stuck_runs(hours: DataFrame) -> DataFrame:
-    chance = F.least(F.max("repeat_chance"), F.lit(_MAX_REPEAT_CHANCE))
-    runs = hours.filter("repeats").groupBy(*SENSOR, F.col("unchanged_since").alias("first_hour"))
-    return runs.agg(
-        F.max("hour_ts").alias("last_hour"),
-        (F.count("*") + 1).alias("n_hours"),
-        (F.count("*") * F.log(chance) / math.log(_STUCK_ODDS)).alias("score"),
-    ).filter((F.col("n_hours") >= _STUCK_HOURS) & (F.col("score") > 1))
+    value = [*SENSOR, "constant"]
+    long_runs = materialize(
+        hours.filter("repeats")
+        .groupBy(*value, F.col("unchanged_since").alias("first_hour"))
+        .agg(F.max("hour_ts").alias("last_hour"), (F.count("*") + 1).alias("n_hours"))
+        .filter(F.col("n_hours") >= _STUCK_HOURS)
+    )
+    habits = (
+        hours.join(long_runs, value, "left_semi")
+        .groupBy(*value)
+        .agg(F.count("*").alias("all_hours"), F.count_if("repeats").alias("all_repeats"))
+    )
+    repeats = F.col("n_hours") - 1
+    chance = (F.col("all_repeats") - repeats + _PRIOR_REPEATS) / (
+        F.col("all_hours") - F.col("n_hours") + _PRIOR_HOURS
+    )
+    score = repeats * F.log(chance) / math.log(_STUCK_ODDS)
+    return long_runs.join(habits, value).withColumn("score", score).filter(F.col("score") > 1)
 
 
 def _drifts(hours: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ def cluster_station_profiles(baseline: DataFrame, k: int = 3, restarts: int = 4)
     profiles = materialize(station_profiles(baseline)).withColumn(
         "features", array_to_vector(F.col("profile"))
     )
-    if profiles.isEmpty():
-        labelled = profiles.withColumn("cluster", F.lit(0))
+    few = sorted(row.profile for row in profiles.select("profile").distinct().take(k + 1))
+    if len(few) <= k:
+        own_cluster = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        labelled = profiles.withColumn("cluster", (own_cluster - 1).cast("int"))
     else:
         labelled = _best_model(profiles, k, restarts).transform(profiles)
 
@@ -59,5 +61,5 @@ def _best_model(profiles: DataFrame, k: int, restarts: int) -> KMeansModel:
     for model in sorted(models, key=lambda candidate: candidate.summary.trainingCost):
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
-    # Very few profiles differ. Starting from distinct ones gives each its own cluster.
+    # Nearly all profiles are copies. Starting from distinct ones gives every cluster a member.
     return fit(profiles.dropDuplicates(["profile"]), initMode="random", seed=0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.labels import band
 from airlens.functions.numbers import rounded
-from airlens.functions.times import HOUR, as_utc, bucket_number, seconds_between
+from airlens.functions.times import HOUR, as_utc, bucket_number, seconds_between, utc_day
 from airlens.operators.relational import first_per_key, pollutant_values, stacked
 from airlens.operators.runs import unbroken_runs
 from airlens.standards import POLLUTANTS, Scale
@@ -66,6 +66,17 @@ def layer_counts(
     return side_by_side.select(F.inline(layers))
 
 
+def store_contents(stores: Mapping[str, DataFrame]) -> DataFrame:
+    """The number and time span of the raw readings in each store, per station and UTC month."""
+    readings = stacked(rows.withColumn("store", F.lit(name)) for name, rows in stores.items())
+    month = F.trunc(utc_day("fecha_carg"), "month").alias("month_start")
+    return readings.groupBy("store", F.col("objectid").alias("station_id"), month).agg(
+        F.count("*").alias("n_rows"),
+        F.min("fecha_carg").alias("first_ts"),
+        F.max("fecha_carg").alias("last_ts"),
+    )
+
+
 def reporting_gaps(live: DataFrame) -> DataFrame:
     """Every silence of more than two hours between neighbouring readings of a station."""
     # No such gap fits inside a two-hour bucket, so the ends of each bucket are all that matter.

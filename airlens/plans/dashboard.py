@@ -11,7 +11,7 @@ from airlens.operators import series, stations
 from airlens.operators.alerts import recent_alert_details
 from airlens.plans.marts import MartViews
 from airlens.scratch import materialize
-from airlens.sources.location import Location
+from airlens.location import Location
 from airlens.sources.table import Table
 from airlens.sources.warehouse import Warehouse
 

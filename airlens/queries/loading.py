@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.concurrency import run_together
-from airlens.plans import history, ingest
+from airlens.operators.monitoring import store_contents
+from airlens.plans import history, ingest, retention
 from airlens.queries.context import AS_OF, CITY
 from airlens.sources import archive_csv, backfill_csv, feed
 from airlens.sources.csv_folder import read_csv_folder
@@ -115,6 +116,16 @@ def rebuild_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily.read()
 
 
+def expire_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live and cold stores hold, per station and month, once old readings have moved."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox()
+    # Retention takes rows out of the live table, so this one needs a copy of its own.
+    warehouse.live.replace(snapshot.sandbox("live").live.read())
+    retention.expire_raw_readings(warehouse.live, warehouse.cold, AS_OF)
+    return store_contents({"live": warehouse.live.read(), "cold": warehouse.cold.read()})
+
+
 def ingested_records(live_rows: DataFrame) -> DataFrame:
     """Live rows that came from feed responses, as their records and the response of each."""
     response_id = F.col("source_id").alias("response_id")

@@ -2,13 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.location import Location
+
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = _scope.get() or _shared_folder(spark)
+    return (folder / f"{purpose}-{uuid.uuid4().hex}").uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,13 +31,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch data of a block in a folder of its own, which goes when the block ends.
+
+    DataFrames made in the block may be unreadable afterwards. Outside any scope, scratch data stays.
+    """
+    with _shared_folder(spark).temporary_folder() as folder:
+        previous = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(previous)
+
+
+def _shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
+        return Location(spark, configured)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="airlens-"))
-    return context.getCheckpointDir()
+    return Location(spark, context.getCheckpointDir())

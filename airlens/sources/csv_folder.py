@@ -31,7 +31,7 @@ def read_csv_folder(spark: SparkSession, folder: str, charset: str) -> CsvFolder
 
     Packing is the usual way to keep very many small files on object storage.
     """
-    if folder.rstrip("/").endswith(".parquet"):
+    if is_packed(folder):
         return unpack_files(spark.read.schema(schemas.PACKED_FILES).parquet(folder), charset)
     return _read_loose_files(spark, folder, charset)
 
@@ -65,6 +65,11 @@ def cell_under(column: str) -> Column:
     return F.when(~cell.isin("", " "), cell)
 
 
+def is_packed(folder: str) -> bool:
+    """Whether a path names a Parquet table of landed files, and not a folder of loose ones."""
+    return folder.rstrip("/").endswith(".parquet")
+
+
 def unescaped_path(path: Column) -> Column:
     """Part of a file URI as plain text."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -12,7 +12,7 @@ from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
 from airlens.functions.parsing import parse_instant, parse_json, parse_number, parse_whole_number
 from airlens.operators.relational import lookup_join, spread
-from airlens.sources.csv_folder import unescaped_path
+from airlens.sources.csv_folder import is_packed, unescaped_path
 from airlens.standards import POLLUTANTS
 
 FIELDS = tuple(schemas.FEED_RECORD.names)
@@ -30,8 +30,13 @@ _NUMERIC_FIELDS = ("objectid", *POLLUTANTS)
 _RESPONSE = ("response_id", "feed", "fetched_at")
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses landed as ``<feed>/<response id>.json``, each fetched when its file was written."""
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Read files landed as ``<feed>/<response id>.json``, or a ``.parquet`` table of responses.
+
+    A file counts as fetched when it was written.
+    """
+    if is_packed(folder):
+        return spark.read.schema(schemas.FEED_RESPONSES).parquet(folder)
     files = spark.read.text(
         folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructType
 from airlens.functions.times import start_of_day, utc_day
 from airlens.operators.relational import join_null_safe
 from airlens.scratch import materialize
-from airlens.sources.location import Location
+from airlens.location import Location
 
 PERIOD_STARTS: dict[str, Callable[[date], date]] = {
     "day": lambda day: day,

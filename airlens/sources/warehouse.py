@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
-from airlens.sources.location import Location
+from airlens.location import Location
 from airlens.sources.table import PERIOD_STARTS, Days, Table
 
 LAYERS = ("raw", "staging", "intermediate", "marts", "alerts")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airlens.sources.location import Location
+from airlens.location import Location
+from airlens.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,11 @@ class Landing:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: Location
     ) -> StreamingQuery:
         """Start handing batches to ``handle``, which must bear seeing its last batch again."""
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(stream.sparkSession):
+                handle(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle_and_tidy).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint.uri).start()

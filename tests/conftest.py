@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airlens.sources.warehouse import Warehouse
+from tests.snapshots import awkward_tables, write_snapshot
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and daylight saving, which no result may feel."""
     session = (
@@ -29,15 +30,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def network() -> str:
+    """The snapshot of a network of about fifty stations."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def snapshot_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["network", "awkward", "empty"])
+def any_snapshot(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small data spread over many partitions, as large data would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
