@@ -24,8 +24,10 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A 64-bit integer, however written: 12, 12.0 and 1.2e1 pass, and 1.5 does not."""
-    exact = F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,18)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("long"))
+    exact = text.try_cast("decimal(38,18)")
+    return F.when(text.rlike(r"^\d+\z"), text.try_cast("long")).when(
+        text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast("long")
+    )
 
 
 def parse_comma_number(text: Column) -> Column:
@@ -53,6 +55,6 @@ def parse_json(text: Column) -> Column:
     Spark stops reading after the first value. But no trailing text is valid both inside an array
     and inside an object, so the text is tried in both.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
+    return F.when(in_array == 1, F.try_variant_get(in_object, "$.value", "variant"))

@@ -20,8 +20,8 @@ _READINGS_FOR_HALF_WEIGHT = 5
 def estimate_missing_pm25(live: DataFrame, train_until: datetime) -> DataFrame:
     """Estimates for readings with a plausible PM10 that took no part in training.
 
-    Their ``role`` is missing where PM2.5 is absent or implausible. From ``train_until`` on, readings
-    that do have it are a holdout, by which the estimates can be judged.
+    Their ``role`` is missing where PM2.5 is absent or implausible. From ``train_until`` on,
+    readings that do have it are a holdout, by which the estimates can be judged.
 
     The model is linear in the logarithms of the other pollutants, with an offset per station for
     how fine its dust is.

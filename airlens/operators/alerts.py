@@ -41,7 +41,8 @@ def detect_alerts(live: DataFrame, baseline: DataFrame, since: datetime | None =
 
     A reading is compared with the baseline under each name its station has had. A flag is null
     where value or limit is missing. Alerts never expire; ``since`` leaves out older readings.
-    ``live`` may be a stream.
+    ``live`` may be a stream. The baseline grows with the network, so callers that know its size
+    pass it through ``sized_for_join``.
     """
     if since is not None:
         live = live.filter(F.col("ts") >= times.as_utc(since))
@@ -57,8 +58,6 @@ def detect_alerts(live: DataFrame, baseline: DataFrame, since: datetime | None =
         *(F.col(f"p75_{name}").alias(f"limit_{name}") for name in POLLUTANTS),
     )
     flags = {f"alert_{p}": F.col(f"value_{p}") > F.col(f"limit_{p}") for p in POLLUTANTS}
-    # The baseline grows with the network, so it gets no broadcast hint. Adaptive execution
-    # broadcasts it while it measures small, and otherwise splits a busy station's partitions.
     judged = readings.join(limits, _STATION_HOUR).withColumns(flags)
     return judged.filter(any_of(map(F.col, flags))).select(*schemas.ALERTS.names)
 

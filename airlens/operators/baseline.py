@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.numbers import rounded
 from airlens.functions.times import hour_of_day
-from airlens.operators.quantiles import exact_quantiles
+from airlens.operators.quantiles import GroupSizes, exact_quantiles, measure_groups
 from airlens.operators.relational import for_station, per_pollutant
 from airlens.operators.rollups import STATION, rounded_each
 from airlens.standards import GUIDELINES, POLLUTANTS
@@ -13,15 +13,19 @@ from airlens.standards import GUIDELINES, POLLUTANTS
 _KEY = (*STATION, "hour_of_day")
 
 
+def baseline_group_sizes(readings: DataFrame) -> GroupSizes:
+    """How many rows a baseline of these readings has, and how many readings go into each."""
+    return measure_groups(_with_hour_of_day(readings), _KEY)
+
+
 def percentile_baseline(
-    readings: DataFrame, quantile: float = 0.75, superset: DataFrame | None = None
+    readings: DataFrame, quantile: float = 0.75, sizes: GroupSizes | None = None
 ) -> DataFrame:
     """The exact quantile of each pollutant per station, name and UTC hour of day.
 
-    The columns are named ``p75_*`` for any quantile. ``superset`` is as in ``exact_quantiles``.
+    The columns are named ``p75_*`` for any quantile. ``sizes`` spares counting the groups again.
     """
-    counted = None if superset is None else _with_hour_of_day(superset)
-    levels = exact_quantiles(_with_hour_of_day(readings), _KEY, POLLUTANTS, quantile, counted)
+    levels = exact_quantiles(_with_hour_of_day(readings), _KEY, POLLUTANTS, quantile, sizes)
     return levels.select(*_KEY, *rounded_each("p75", F.col), F.col("n_rows").alias("n_readings"))
 
 

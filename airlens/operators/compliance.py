@@ -39,7 +39,7 @@ def eight_hour_peaks(readings: DataFrame) -> DataFrame:
 
 
 def sustained_exceedances(readings: DataFrame) -> DataFrame:
-    """Episodes of consecutive hours above a legal alert threshold that last long enough to count."""
+    """Runs of consecutive hours above a legal alert threshold that last long enough to count."""
     thresholds = standards.ALERT_THRESHOLDS
     hours = station_hours(readings, *(rounded(F.avg(name)).alias(name) for name in thresholds))
     values = pollutant_values(hours, ["station_id", "hour_ts", "hour_no"], thresholds)

@@ -11,6 +11,7 @@ from airlens.functions.times import as_utc, midnight_before, utc_day
 from airlens.operators.relational import first_per_key, top_n
 from airlens.operators.rollups import STATION, reading_count, rounded_each
 from airlens.operators.staging import with_finite_measures, with_plain_names
+from airlens.scratch import materialize
 from airlens.standards import CORE_POLLUTANTS, LABELS, POLLUTANTS
 
 
@@ -73,10 +74,11 @@ def ingestion_stats(raw_live: DataFrame) -> DataFrame:
 
 def station_coordinates(raw_live: DataFrame) -> DataFrame:
     """Every name, address and position reported, with coordinates as the feed wrote them."""
-    point = F.col("geo_point_2d")
+    point = F.col("point")
     located = with_plain_names(raw_live).filter(point.isNotNull())
-    # Each distinct point is parsed once, instead of once for every reading that repeats it.
-    reported = located.select("station_name", "address", point).distinct()
+    # Each distinct point is parsed once, and not for every reading that repeats it. Left in one
+    # plan, this step would be optimized away as redundant.
+    reported = materialize(located.select("station_name", "address", point).distinct())
     axes = [coordinate_text(point, axis).alias(axis) for axis in ("lon", "lat")]
     return reported.select("station_name", "address", *axes).distinct()
 

@@ -1,6 +1,7 @@
 """Exact grouped quantiles that never hold a large group in one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,34 +13,47 @@ from airlens.scratch import materialize
 MAX_SORTED_ROWS = 200_000
 
 
+class GroupSizes(NamedTuple):
+    """The ``count`` of rows under each key, the number of keys, and the highest count."""
+
+    counts: DataFrame
+    n_groups: int
+    largest: int
+
+
+def measure_groups(rows: DataFrame, key: Sequence[str]) -> GroupSizes:
+    """Count the rows by key, now. This reads only the key and shuffles only partial counts."""
+    counts = rows.groupBy(*key).count()
+    n_groups, largest = counts.agg(F.count("*"), F.max("count")).first()
+    return GroupSizes(counts, n_groups, largest or 0)
+
+
 def exact_quantiles(
     rows: DataFrame,
     key: Sequence[str],
     columns: Sequence[str],
     quantile: float,
-    superset: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """The linearly interpolated quantile of each column's non-null values, and ``n_rows``, by key.
 
     Groups are counted first. Small ones are sorted whole; large ones take a second pass that
-    keeps only the values near the quantile. The count may run on any ``superset`` of the rows
-    that is cheaper to scan, such as the same rows before deduplication.
+    keeps only the values near the quantile. ``sizes`` may come from any superset of the rows that
+    is cheaper to scan, such as the same rows before deduplication.
     """
     if not 0 <= quantile <= 1:
         raise ValueError("quantile must lie between 0 and 1")
-    sizes = (rows if superset is None else superset).groupBy(*key).count()
-    large_keys = sizes.filter(F.col("count") > max_sorted_rows)
+    sizes = sizes or measure_groups(rows, key)
     rows = rows.select(*key, *columns)
-    largest = large_keys.agg(F.max("count")).first()[0]
-    if largest is None:
+    if sizes.largest <= max_sorted_rows:
         return _by_sorting(rows, key, columns, quantile)
 
-    large_keys = materialize(large_keys.select(*key))
+    large_keys = materialize(sizes.counts.filter(F.col("count") > max_sorted_rows).select(*key))
     small = join_null_safe(rows, large_keys, key, "left_anti")
     large = join_null_safe(rows, large_keys, key, "left_semi")
     # Sketch and bracket both hold about as many values as the root of the group's size.
-    accuracy = max(100, 2 * int(largest**0.5))
+    accuracy = max(100, 2 * int(sizes.largest**0.5))
     return _by_sorting(small, key, columns, quantile).unionByName(
         _by_bracketing(large, key, columns, quantile, accuracy)
     )

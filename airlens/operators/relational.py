@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from airlens.standards import POLLUTANTS
 
+# The most rows of keys or limits that are sent to every executor: some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key. Null key values are equal to each other.
@@ -32,6 +35,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def sized_for_join(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a join side of at most ``n_rows`` narrow rows for broadcast, if that is few enough.
+
+    Told so in advance, Spark does not shuffle the other side at all. A larger side gets a
+    sort-merge join, whose hot partitions adaptive execution splits.
+    """
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
 
 
 def add_hourly_totals(stored: DataFrame, more: DataFrame, *extra: Column) -> DataFrame:
-    """The hourly rollup of two sets of totals, with the sums and counts needed to add to it again."""
+    """The hourly rollup of two sets of totals, with the sums and counts to add to it again."""
     hours = stored.select(*more.columns).unionByName(more).groupBy(*STATION, "hour_ts")
     totals = [f"{kind}_{name}" for kind in ("sum", "n") for name in POLLUTANTS] + ["n_readings"]
     return hours.agg(

@@ -25,6 +25,7 @@ PLAIN_NAMES = {
     "calidad_am": "reported_quality",
     "parametros": "parameters_text",
     "mediciones": "measurements_text",
+    "geo_point_2d": "point",
 }
 
 
@@ -39,19 +40,27 @@ def with_finite_measures(readings: DataFrame) -> DataFrame:
 
 
 def stage_readings(raw: DataFrame) -> DataFrame:
-    """Raw live or backfill rows as readings with coordinates. Rows without a time are dropped."""
+    """Raw live or backfill rows as readings. Rows without a time are dropped.
+
+    The position is there as ``lat`` and ``lon`` and, for steps that can parse it later on fewer
+    rows, as the JSON text ``point``. Spark computes only the columns that are used.
+    """
     return _stage(raw, ("reported_quality", "parameters_text", "measurements_text"))
 
 
 def stage_archive(raw: DataFrame) -> DataFrame:
-    """Raw daily archive rows as readings with coordinates. Repeated days all stay."""
+    """Raw daily archive rows as readings, like ``stage_readings``. Repeated days all stay."""
     return _stage(raw, ())
 
 
+def with_coordinates(rows: DataFrame) -> DataFrame:
+    """The rows with ``lat`` and ``lon`` read from their JSON ``point``."""
+    return rows.withColumns({axis: coordinate(F.col("point"), axis) for axis in ("lat", "lon")})
+
+
 def _stage(raw: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
-    point = F.col("geo_point_2d")
     timed = with_plain_names(raw).filter(F.col("ts").isNotNull())
-    return with_finite_measures(timed).select(
+    return with_coordinates(with_finite_measures(timed)).select(
         "row_id",
         "station_id",
         "station_name",
@@ -61,10 +70,11 @@ def _stage(raw: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
         "zone_type",
         "emission_type",
         "device_id",
-        coordinate(point, "lat").alias("lat"),
-        coordinate(point, "lon").alias("lon"),
+        "lat",
+        "lon",
         "ingested_at",
         *extra_columns,
+        "point",
     )
 
 
@@ -78,12 +88,12 @@ def unify_readings(live: DataFrame, backfill: DataFrame, city: str | None = None
         backfill.withColumn("modelled", F.lit(True))
     )
     winners = first_per_key(candidates, ["ts", "station_id"], ["modelled", "row_id"])
-    return winners.withColumns(
-        {
-            "city": F.lit(city).cast("string"),
-            "origin": F.when(F.col("modelled"), "simulated").otherwise("real"),
-        }
-    ).select(*schemas.UNIFIED.names)
+    origin = F.when(F.col("modelled"), "simulated").otherwise("real")
+    return (
+        with_coordinates(winners)
+        .withColumns({"city": F.lit(city).cast("string"), "origin": origin})
+        .select(*schemas.UNIFIED.names)
+    )
 
 
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:

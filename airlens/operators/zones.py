@@ -16,6 +16,7 @@ from airlens.functions.geo import EARTH_RADIUS_M, cartesian, chord_length
 from airlens.functions.numbers import total
 from airlens.functions.times import HOUR, bucket_number
 from airlens.operators.relational import lookup_join, stacked
+from airlens.operators.staging import with_coordinates
 from airlens.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -26,8 +27,9 @@ _OFFSETS = range(-2, 3)
 # A cell id packs its three coordinates, so that masking low bits of each gives an enclosing tile.
 _AXIS_BITS = 20
 _AXIS_WEIGHTS = (1 << 2 * _AXIS_BITS, 1 << _AXIS_BITS, 1)
-# Zones are assembled in tiles of these many cells a side, the last of which holds the Earth.
-_TILE_SIDES = (1 << 8, 1 << 11, 1 << _AXIS_BITS)
+# Zones are assembled in ever larger tiles, the last of which holds the Earth. Each entry gives the
+# cells along a tile's side, and the hours of a tile that one task takes together.
+_TILINGS = ((1 << 7, 24), (1 << 11, 6), (1 << _AXIS_BITS, 1))
 
 # Boxes with more distinct positions than this are split instead of compared point by point.
 MAX_COMPARED_POINTS = 32
@@ -46,7 +48,7 @@ def alert_zones(
     """
     if not 10 <= ring_radius_m <= EARTH_RADIUS_M:
         raise ValueError("ring_radius_m must be between 10 m and the Earth's radius")
-    places = materialize(_places(live, cell_side_m=chord_length(2 * ring_radius_m) / math.sqrt(3)))
+    places = _places(live, cell_side_m=chord_length(2 * ring_radius_m) / math.sqrt(3))
     alerting = alerts.select(bucket_number("alert_ts", HOUR).alias("hour"), "station_id").distinct()
     members = materialize(alerting.join(places, "station_id"))
 
@@ -65,11 +67,14 @@ def alert_zones(
 
 def _places(live: DataFrame, cell_side_m: float) -> DataFrame:
     """Each located station's ``point``, measured from a corner outside the Earth, and ``cell``."""
-    positions = live.groupBy("station_id").agg(F.max("lat").alias("lat"), F.max("lon").alias("lon"))
+    reported = materialize(live.select("station_id", "point").distinct())
+    stations = with_coordinates(reported).groupBy("station_id")
+    positions = stations.agg(F.max("lat").alias("lat"), F.max("lon").alias("lon"))
     metres = cartesian(F.col("lat"), F.col("lon"))
     point = _vector((along + EARTH_RADIUS_M) / cell_side_m for along in metres)
     cell = total(F.floor(f"point.{axis}") * weight for axis, weight in zip(_AXES, _AXIS_WEIGHTS))
-    return positions.dropna().select("station_id", point.alias("point")).withColumn("cell", cell)
+    located = positions.dropna().select("station_id", point.alias("point"))
+    return materialize(located.withColumn("cell", cell))
 
 
 def _neighbouring_cells(places: DataFrame) -> DataFrame:
@@ -157,28 +162,32 @@ def _judge(pairs: DataFrame, depth: int, max_points: int) -> DataFrame:
 def _merge_linked(members: DataFrame, links: DataFrame) -> DataFrame:
     """Give all members of linked cells the same ``cell``.
 
-    A task joins up the cells of one tile and hour, and the few links that cross tiles move on to
-    larger tiles. So a task's size is bounded by geometry, whatever the size of a zone.
+    A task joins up the cells of one tile, and the few links that cross tiles move on to larger
+    tiles. So a task's size is bounded by geometry, whatever the size of a zone.
     """
 
     def lowest_connected(tile: pa.Table) -> pa.Table:
-        cells, ends = np.unique(
-            np.concatenate([tile["cell_a"].to_numpy(), tile["cell_b"].to_numpy()]),
-            return_inverse=True,
-        )
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(cells))
+        hours, hour_index = np.unique(tile["hour"].to_numpy(), return_inverse=True)
+        ends = np.stack([tile["cell_a"].to_numpy(), tile["cell_b"].to_numpy()])
+        cells = np.unique(ends)
+        ends = hour_index * len(cells) + cells.searchsorted(ends)
+        nodes = np.unique(ends)
+        a, b = nodes.searchsorted(ends)
+
+        # Hook each tree under its lowest neighbour, then flatten the trees, until no link is left.
+        root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        hour = pa.repeat(tile["hour"][0], len(cells))
-        return pa.table({"hour": hour, "cell": cells, "root": cells[root]})
+        cell = cells[nodes % len(cells)]
+        return pa.table({"hour": hours[nodes // len(cells)], "cell": cell, "root": cell[root]})
 
-    for side in _TILE_SIDES:
+    for side, n_hours in _TILINGS:
         mask = ~sum((side - 1) * weight for weight in _AXIS_WEIGHTS)
         tile_a, tile_b = (F.col(end).bitwiseAND(mask) for end in ("cell_a", "cell_b"))
-        tiles = links.filter(tile_a == tile_b).withColumn("tile", tile_a).groupBy("hour", "tile")
+        task = {"tile": tile_a, "hours": F.floor(F.col("hour") / n_hours)}
+        tiles = links.filter(tile_a == tile_b).withColumns(task).groupBy(*task)
         roots = materialize(
             tiles.applyInArrow(lowest_connected, "hour long, cell long, root long")
         )

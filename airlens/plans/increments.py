@@ -7,7 +7,6 @@ arrived, not only from what was inserted, so a repeated run finishes what a stop
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +47,12 @@ def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
 
 def _store(incoming: DataFrame, live: Table) -> tuple[list[date], DataFrame]:
     """Append the new readings. Returns the days, and the stations' periods, that arrived."""
-    days = live.days_of(incoming)
     periods = (period_of("fecha_carg").alias(name) for name, period_of in _PERIOD_OF.items())
-    touched = incoming.select(F.col("objectid").alias("station_id"), *periods).distinct()
-    _, touched = run_together(
-        lambda: live.append(live.unseen(staging.first_arrivals(incoming), days)),
-        partial(materialize, touched),
+    arrived = incoming.select(F.col("objectid").alias("station_id"), *periods)
+    days, touched, _ = run_together(
+        lambda: live.days_of(incoming),
+        lambda: materialize(arrived.distinct()),
+        lambda: live.append(live.unseen_in_batch(staging.first_arrivals(incoming), incoming)),
     )
     return days, touched
 

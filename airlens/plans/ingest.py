@@ -29,7 +29,7 @@ def ingest_feed(
         accepted = feed.accepted_records(checked, atomic)
         first = first_per_key(accepted, schemas.FEED_KEY, ["response_id", "position"])
         rows = as_live_rows(first, source_id="response_id", ingested_at="fetched_at")
-        return live.append_unseen(rows, live.days_of(checked))
+        return live.insert(live.unseen_in_batch(rows, checked))
 
     inserted, _ = run_together(store, report)
     return inserted
@@ -37,4 +37,4 @@ def ingest_feed(
 
 def append_new_readings(incoming: DataFrame, live: Table) -> DataFrame:
     """Store and return the first arrival of each validated reading that the table lacks."""
-    return live.append_unseen(first_arrivals(incoming), live.days_of(incoming))
+    return live.insert(live.unseen_in_batch(first_arrivals(incoming), incoming))

@@ -7,12 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.concurrency import run_together
 from airlens.functions.times import midnight_before
 from airlens.operators import rollups, staging
 from airlens.operators.alerts import detect_alerts
-from airlens.operators.baseline import percentile_baseline
+from airlens.operators.baseline import baseline_group_sizes, percentile_baseline
+from airlens.operators.quantiles import GroupSizes
 from airlens.operators.ranking import rank_stations, station_stats
-from airlens.concurrency import run_together
+from airlens.operators.relational import sized_for_join
 from airlens.sources.warehouse import RawTables, Warehouse
 
 
@@ -71,16 +73,22 @@ class MartViews:
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return percentile_baseline(self.unified, superset=self.live.unionByName(self.backfill))
+        return percentile_baseline(self.unified, sizes=self._baseline_sizes)
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return detect_alerts(self.live, self.baseline)
+        limits = sized_for_join(self.baseline, self._baseline_sizes.n_groups)
+        return detect_alerts(self.live, limits)
 
     @cached_property
     def ranking(self) -> DataFrame:
         return rank_stations(station_stats(self.live, self.as_of))
 
+    @cached_property
+    def _baseline_sizes(self) -> GroupSizes:
+        """Upper bounds, from the readings as they are before the shuffle that unifies them."""
+        return baseline_group_sizes(self.live.unionByName(self.backfill))
+
     def _from_start(self, readings: DataFrame) -> DataFrame:
         return readings if self.start is None else readings.filter(F.col("ts") >= self.start)
 
@@ -119,4 +127,5 @@ def publish_rollups(unified: DataFrame, archive: DataFrame, warehouse: Warehouse
 def publish_alerts(live: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
     """Replace the baseline, and then the alerts with those that it raises."""
     warehouse.baseline.replace(baseline)
-    warehouse.alerts.replace(detect_alerts(live, warehouse.baseline.read()))
+    stored = warehouse.baseline.read()
+    warehouse.alerts.replace(detect_alerts(live, sized_for_join(stored, stored.count())))

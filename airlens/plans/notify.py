@@ -25,9 +25,8 @@ def dispatch_alerts(
     The ledger is filled from the outbox, not from this run's messages. So a run that stopped
     between the two writes, or in the middle of one, is completed by the next.
     """
-    messages = outbox.append_unseen(
-        notifications.unsent_messages(alerts, ledger.read(), by_pollutant)
-    )
+    due = notifications.unsent_messages(alerts, ledger.read(), by_pollutant)
+    messages = outbox.insert(outbox.unseen(due))
     handed_over = notifications.ledger_rows_of_messages(outbox.read(), sent_at, city)
     ledger.append(ledger.unseen(handed_over))
     return messages
@@ -40,7 +39,7 @@ def record_sent_alerts(receipts: DataFrame, ledger: Table, refused: Table) -> Da
     """
     refused.append(refused.unseen(notifications.incomplete_receipts(receipts)))
     confirmed = notifications.ledger_rows_of_receipts(receipts)
-    return ledger.append_unseen(confirmed, ledger.days_of(receipts))
+    return ledger.insert(ledger.unseen_in_batch(confirmed, receipts))
 
 
 def confirm_deliveries(receipts: DataFrame, ledger: Table, outbox: Table) -> None:

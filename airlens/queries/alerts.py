@@ -1,7 +1,6 @@
 """Alerts, and the messages that announce them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.concurrency import run_together
@@ -73,7 +72,8 @@ def record_sent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.sandbox("ledger")
     ledger = warehouse.ledger
     added = notify.record_sent_alerts(snapshot.receipts, ledger, warehouse.refused_receipts)
-    return notifications.mark_recorded(notifications.sent_messages(ledger.read()), added, "inserted")
+    sent = notifications.sent_messages(ledger.read())
+    return notifications.mark_recorded(sent, added, "inserted")
 
 
 def feed_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch data of a block in a folder of its own, which goes when the block ends.
 
-    DataFrames made in the block may be unreadable afterwards. Outside any scope, scratch data stays.
+    DataFrames made in the block may be unreadable afterwards. Outside a scope, scratch data stays.
     """
     with _shared_folder(spark).temporary_folder() as folder:
         previous = _scope.set(folder)

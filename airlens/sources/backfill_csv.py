@@ -50,7 +50,9 @@ def parse_lines(files: CsvFolder) -> DataFrame:
 
 def bad_cells(parsed: DataFrame) -> DataFrame:
     """File, line, column and text of each cell that could not be read."""
-    return parsed.select("file_name", "line_no", F.inline("bad_cells"))
+    # An inner explode would push a filter below the parsing, and so parse each line many times.
+    cells = parsed.select("file_name", "line_no", F.inline_outer("bad_cells"))
+    return cells.filter(F.col("cell").isNotNull())
 
 
 def loadable_rows(parsed: DataFrame) -> DataFrame:

@@ -66,15 +66,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
             F.posexplode_outer(results).alias("position", "record"),
         )
     )
-    record = F.col("record")
     kept = [*_RESPONSE, "readable", "position"]
-    opened = records.select(
-        *kept,
-        record.try_cast("map<string, variant>").alias("members"),
-        record.try_cast(f"struct<{', '.join(f'{name}: string' for name in FIELDS)}>").alias("text"),
+    return (
+        records.withColumn("members", F.col("record").try_cast("map<string, string>"))
+        .withColumns({f"text_{name}": F.col("members")[name] for name in FIELDS})
+        .withColumns({name: _typed(name) for name in FIELDS})
+        .select(*kept, *FIELDS, _first_error().alias("error"))
     )
-    typed = opened.withColumns({name: _typed(name) for name in FIELDS})
-    return typed.select(*kept, *FIELDS, _first_error().alias("error"))
 
 
 def record_verdicts(checked: DataFrame) -> DataFrame:
@@ -95,11 +93,12 @@ def response_outcomes(checked: DataFrame) -> DataFrame:
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
     """Each response that gave no readings, with the reason and position of its first bad record."""
-    faults = checked.filter(F.col("error").isNotNull() | F.col("position").isNull())
-    reason = F.coalesce(F.min_by("error", "position"), _outcome())
-    return faults.groupBy(*_RESPONSE).agg(
-        F.min("position").alias("position"), reason.alias("reason")
+    first_fault = F.when(F.col("error").isNotNull(), F.col("position"))
+    reason = F.coalesce(F.min_by("error", first_fault), _outcome())
+    responses = checked.groupBy(*_RESPONSE).agg(
+        F.min(first_fault).alias("position"), reason.alias("reason")
     )
+    return responses.filter(F.col("reason") != "accepted")
 
 
 def accepted_records(checked: DataFrame, atomic: bool = True) -> DataFrame:
@@ -111,8 +110,13 @@ def accepted_records(checked: DataFrame, atomic: bool = True) -> DataFrame:
     return lookup_join(passed, spoiled, ["response_id"], "left_anti")
 
 
+def _text(name: str) -> Column:
+    """A member's string without its quotes, or any other value as JSON."""
+    return F.col(f"text_{name}")
+
+
 def _typed(name: str) -> Column:
-    text = F.col("text")[name]
+    text = _text(name)
     if name == "objectid":
         return parse_whole_number(text)
     if name == "fecha_carg":
@@ -123,14 +127,14 @@ def _typed(name: str) -> Column:
 def _has_wrong_type(name: str) -> Column:
     if name in _NUMERIC_FIELDS:
         wrong = F.col(name).isNull()
+    elif name in schemas.GEO_FIELDS:
+        wrong = F.try_variant_get("record", f"$.{name}", "struct<>").isNull()
     else:
-        expected = "OBJECT" if name in schemas.GEO_FIELDS else "STRING"
-        wrong = ~F.schema_of_variant(F.col("members")[name]).startswith(expected)
-    return F.col("text")[name].isNotNull() & wrong
+        wrong = F.schema_of_variant(F.variant_get("record", f"$.{name}", "variant")) != "STRING"
+    return _text(name).isNotNull() & wrong
 
 
 def _first_error() -> Column:
-    text = F.col("text")
     required = [name for name in FIELDS if name not in OPTIONAL_FIELDS]
     unknown_keys = F.array_except(F.map_keys("members"), F.lit(list(FIELDS)))
     return first_match(
@@ -138,7 +142,7 @@ def _first_error() -> Column:
             (F.col("position").isNull(), None),
             (F.col("members").isNull(), "not_object"),
             (F.size(unknown_keys) > 0, "unknown_field"),
-            (any_of(text[name].isNull() for name in required), "missing_field"),
+            (any_of(_text(name).isNull() for name in required), "missing_field"),
             (any_of(map(_has_wrong_type, FIELDS)), "bad_type"),
             (any_of(F.length(name) > most for name, most in MAX_LENGTHS.items()), "too_long"),
             (F.col("fecha_carg").isNull(), "bad_time"),

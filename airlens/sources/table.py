@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from airlens.functions.times import start_of_day, utc_day
-from airlens.operators.relational import join_null_safe
-from airlens.scratch import materialize
 from airlens.location import Location
+from airlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe
+from airlens.scratch import materialize
 
 PERIOD_STARTS: dict[str, Callable[[date], date]] = {
     "day": lambda day: day,
@@ -69,9 +69,29 @@ class Table:
         self.recover()
         return join_null_safe(rows, self.read(days).select(*self.key), self.key, "left_anti")
 
-    def append_unseen(self, rows: DataFrame, days: Days = None) -> DataFrame:
-        """Add and return the ``unseen`` ones of rows with distinct keys."""
-        added = materialize(self.unseen(rows, days))
+    def unseen_in_batch(
+        self, rows: DataFrame, batch: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    ) -> DataFrame:
+        """``unseen`` for rows with complete keys, all of which occur in a cheaply read batch.
+
+        A few late rows can reach into every partition of a long history. Their keys are broadcast,
+        so those partitions are only scanned. Just the partitions that get many rows are shuffled.
+        """
+        self.recover()
+        keys = batch.select(*self.key).dropna()
+        sizes = keys.groupBy(self._period_of_row()).count().collect()
+        sparse, dense, n_rows = [], [], 0
+        for period, size in sorted(sizes, key=lambda row: row["count"]):
+            n_rows += size
+            (sparse if n_rows <= max_broadcast_rows else dense).append(period)
+        few_keys = F.broadcast(keys.filter(self._period_of_row().isin(sparse)))
+        found = self.read(sparse).join(few_keys, list(self.key), "left_semi")
+        stored = found.unionByName(self.read(dense)).select(*self.key)
+        return rows.join(stored, list(self.key), "left_anti").select(*rows.columns)
+
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Append the rows, and return them without the cost of computing them again."""
+        added = materialize(rows)
         self.append(added)
         return added
 

@@ -115,8 +115,6 @@ class Warehouse:
         """Where a stream notes its progress. It belongs with the tables that the stream fills."""
         return self.root / "streams" / stream / "checkpoint"
 
-    def pinned_baseline(self, stream: str, baseline: DataFrame) -> DataFrame:
-        """The stream's own copy of the baseline, made from the given one at its first start."""
-        copy = Table(self.root / "streams" / stream / "baseline", schemas.BASELINE)
-        copy.load_once(lambda: baseline)
-        return copy.read()
+    def baseline_copy(self, stream: str) -> Table:
+        """Where a stream keeps the baseline by which it judges."""
+        return Table(self.root / "streams" / stream / "baseline", schemas.BASELINE)

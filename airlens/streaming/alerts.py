@@ -1,4 +1,4 @@
-"""Streams that judge readings as they arrive. A judgement is final: no later baseline revises it."""
+"""Streams that judge readings as they arrive. No later baseline revises a judgement."""
 
 from collections.abc import Callable
 
@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from airlens import schemas
 from airlens.operators.alerts import detect_alerts
 from airlens.operators.notifications import unsent_messages
+from airlens.operators.relational import sized_for_join
 from airlens.operators.staging import first_arrivals, stage_readings
 from airlens.plans.notify import confirm_deliveries
 from airlens.scratch import materialize
+from airlens.sources.table import Table
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.landing import Landing
 
@@ -21,12 +23,13 @@ def stream_alerts(incoming: Landing, baseline: DataFrame, warehouse: Warehouse)
     ``baseline`` is copied when the stream first starts, and restarts go on with that copy. Readings
     are noted in ``judged`` only after their alerts are stored, so a stop loses none.
     """
-    limits = warehouse.pinned_baseline("alerts", baseline)
+    limits = _pinned(baseline, warehouse.baseline_copy("alerts"))
     raised, judged = warehouse.raised, warehouse.judged
 
     def judge(batch: DataFrame, _: int) -> None:
         days = judged.days_of(batch)
-        new = materialize(judged.unseen(warehouse.live.unseen(first_arrivals(batch), days), days))
+        not_live = warehouse.live.unseen_in_batch(first_arrivals(batch), batch)
+        new = materialize(judged.unseen_in_batch(not_live, batch))
         raised.append(raised.unseen(detect_alerts(stage_readings(new), limits), days))
         judged.append(new)
 
@@ -48,7 +51,7 @@ def stream_outbox(
     ``baseline`` is copied as in ``stream_alerts``. ``receipts`` is asked after every batch for the
     delivery receipts that have come so far.
     """
-    limits = warehouse.pinned_baseline("outbox", baseline)
+    limits = _pinned(baseline, warehouse.baseline_copy("outbox"))
     ledger, outbox = warehouse.ledger, warehouse.outbox
 
     def emit(batch: DataFrame, _: int) -> None:
@@ -62,3 +65,9 @@ def stream_outbox(
         emit,
         warehouse.checkpoint("outbox"),
     )
+
+
+def _pinned(baseline: DataFrame, copy: Table) -> DataFrame:
+    copy.load_once(lambda: baseline)
+    limits = copy.read()
+    return sized_for_join(limits, limits.count())

@@ -1,4 +1,4 @@
-"""The loaders' rules applied one row at a time with the standard library, to check Spark against."""
+"""The loaders' rules applied row by row with the standard library, to check Spark against."""
 
 import csv
 import json
@@ -202,7 +202,7 @@ def _archive_file(file, stations):
         readable = all(re.fullmatch(r" ?|-?[0-9]+(,[0-9]+)?", cell) for cell in measures.values())
         if len(line) > len(header) or not readable:
             return "bad_cell", []
-        date = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", cells.get("fecha_medicion", ""))
+        date = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", cells.get("fecha_medicion", ""))
         try:
             day = datetime(*map(int, reversed(date.groups())))
         except (AttributeError, ValueError):

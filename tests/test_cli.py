@@ -47,7 +47,8 @@ def test_from_landed_files_to_messages_reports_and_retention(run, warehouse, tmp
     assert len(exported.splitlines()) == 3
 
     arrivals = tmp_path / "arrivals"
-    land(arrivals, [reading(1, "2026-01-07T10", no2=99.0, calidad_am="?")], schemas.INCOMING_READINGS)
+    mislabelled = reading(1, "2026-01-07T10", no2=99.0, calidad_am="?")
+    land(arrivals, [mislabelled], schemas.INCOMING_READINGS)
     run("stream", "alerts", "--landing", arrivals)
     assert values(warehouse.raised.read(), "value_no2") == [99]
     run("merge", "--incoming", arrivals)

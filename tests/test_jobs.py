@@ -82,7 +82,7 @@ def test_second_cycle_over_the_same_responses_does_nothing(snapshot):
     assert (warehouse.outbox.read().count(), warehouse.live.read().count()) == (n_sent, n_live)
 
 
-def test_publish_after_a_stop_leaves_complete_marts_for_the_dashboard(snapshot, warehouse, tmp_path):
+def test_publish_after_a_stop_gives_complete_marts_and_dashboard(snapshot, warehouse, tmp_path):
     stale = [{"station_id": 99, "hour_ts": AS_OF - timedelta(days=900)}]
     warehouse.hourly.append(frame(stale, schemas.HOURLY))
     stop_while_writing(warehouse.unified, lambda: publish_marts(snapshot, warehouse, AS_OF, CITY))
@@ -112,15 +112,18 @@ def test_rebuild_recovers_from_a_stop_in_each_load(snapshot, warehouse):
     folders = snapshot.path("archive_files"), snapshot.path("backfill_files")
 
     def run():
-        history.rebuild_from_sources(warehouse, snapshot.responses, *folders, snapshot.catalog, AS_OF)
+        history.rebuild_from_sources(
+            warehouse, snapshot.responses, *folders, snapshot.catalog, AS_OF
+        )
 
     stop_while_writing(warehouse.archive, run)
     stop_while_writing(warehouse.live, run)
     run()
-    given = {name: read_table(snapshot.folder, name) for name in ("archive_files", "feed_responses")}
-    _, archive = row_by_row.archive_load(given["archive_files"], records(snapshot.catalog))
+    files = read_table(snapshot.folder, "archive_files")
+    _, archive = row_by_row.archive_load(files, records(snapshot.catalog))
     assert_same_rows(warehouse.archive.read().drop("id", "ingested_at"), archive)
-    assert warehouse.detail.read().count() == len(row_by_row.ingested(given["feed_responses"], []))
+    responses = records(snapshot.responses)
+    assert warehouse.detail.read().count() == len(row_by_row.ingested(responses, []))
 
 
 def test_increment_ends_in_the_full_rollup_after_any_stop(snapshot):

@@ -78,9 +78,10 @@ def test_second_start_adds_nothing(spark, any_snapshot):
 
 
 def test_rebuild_gives_the_daily_table_of_the_loaded_rows(spark, any_snapshot, tmp_path):
+    responses = read_table(any_snapshot, "feed_responses")
     loaded = write_snapshot(
         tmp_path,
-        live_readings=_numbered(row_by_row.ingested(read_table(any_snapshot, "feed_responses"), [])),
+        live_readings=_numbered(row_by_row.ingested(responses, [])),
         backfill_readings=_numbered(
             row_by_row.backfill_load(read_table(any_snapshot, "backfill_files"))[1]
         ),

@@ -45,7 +45,8 @@ def test_each_rule_counts_its_failures_and_only_errors_fail_the_audit():
         ("unique", 2, "error"),
     ]
     assert not audit(tables, [warning]).has_errors
-    assert values(list_failures(tables, [warning]), "station_id", "ts", "value") == [(1, at(0), 501)]
+    failures = list_failures(tables, [warning])
+    assert values(failures, "station_id", "ts", "value") == [(1, at(0), 501)]
 
 
 def test_freshness_limits_are_exclusive_and_an_empty_table_is_an_error():

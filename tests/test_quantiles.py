@@ -64,7 +64,9 @@ def _readings_by(folder, key):
 
 
 def test_approximate_baseline_keeps_its_rank_bound(spark, any_snapshot):
-    groups = _readings_by(any_snapshot, lambda r: (r["station_id"], r["station_name"], r["ts"].hour))
+    groups = _readings_by(
+        any_snapshot, lambda row: (row["station_id"], row["station_name"], row["ts"].hour)
+    )
     for row in records(marts.approx_percentile_baseline(spark, any_snapshot)):
         *key, n_values, p75 = row.values()
         ordered = sorted(reading[row["pollutant"]] for reading in groups.pop(tuple(key)))

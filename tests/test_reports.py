@@ -64,7 +64,7 @@ def test_health_index_equals_interpolation_hour_by_hour(spark, awkward):
     for row in records(reports.health_index(spark, awkward)):
         readings = hours.pop((row["station_id"], row["hour_ts"]))
         indexes = [
-            int(np.interp(np.mean(valid), health.BREAKPOINTS[name], health.INDEX_STEPS) + 0.5 + 1e-9)
+            round(np.interp(np.mean(valid), health.BREAKPOINTS[name], health.INDEX_STEPS) + 1e-9)
             for name in POLLUTANTS
             if (valid := [r[name] for r in readings if r[name] is not None and r[name] >= 0])
         ]

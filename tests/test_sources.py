@@ -44,7 +44,9 @@ def test_each_record_gets_the_first_error_that_applies():
 
 def test_each_body_gets_its_outcome():
     outcomes = feed.response_outcomes(feed.check_responses(responses(dict(BODY_OUTCOMES))))
-    assert values(outcomes, "response_id", "outcome") == list(enumerate(dict(BODY_OUTCOMES).values()))
+    assert values(outcomes, "response_id", "outcome") == [
+        (response_id, outcome) for response_id, (_, outcome) in enumerate(BODY_OUTCOMES)
+    ]
 
 
 def test_one_bad_record_rejects_its_response_unless_ingest_is_not_atomic(warehouse):
@@ -108,7 +110,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
 
 def test_exported_hourly_rows_survive_the_round_trip(spark, any_snapshot):
     exported = marts.export_hourly_json(spark, any_snapshot).toArrow()
-    assert_same_rows(exported.drop_columns("record"), run_sql(marts_sql.HOURLY_ROLLUP, any_snapshot))
+    expected = run_sql(marts_sql.HOURLY_ROLLUP, any_snapshot)
+    assert_same_rows(exported.drop_columns("record"), expected)
     for row in records(exported):
         line = json.loads(row.pop("record"))
         assert line == row | {"hour_ts": f"{row['hour_ts']:%FT%T}.000Z"}

@@ -136,7 +136,8 @@ def test_outbox_and_ledger(snapshot, replay):
     assert_same_rows(messages.drop("display_name", "unit"), expected)
     delivered = values(messages.filter("delivered"), *outbox.key)
     assert delivered
-    assert values(ledger.read(), *ledger.key) == sorted(values(snapshot.ledger, *ledger.key) + delivered)
+    sent_before = values(snapshot.ledger, *ledger.key)
+    assert values(ledger.read(), *ledger.key) == sorted(sent_before + delivered)
 
 
 def test_stream_with_an_interval_keeps_taking_new_files(warehouse, tmp_path):

@@ -46,11 +46,18 @@ def test_reading_some_days_skips_other_periods(table, period):
         table.replace(raw([]))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 2, 100])
+def test_stored_keys_are_found_in_broadcast_and_shuffled_partitions(table, max_broadcast_rows):
+    table.append(raw([reading(1, "2025-03-01"), reading(3, 0), reading(2, 0)]))
+    batch = raw([reading(s, "2025-03-01" if s < 3 else 0) for s in range(1, 6)])
+    assert values(table.unseen_in_batch(batch, batch, max_broadcast_rows), "objectid") == [2, 4, 5]
+
+
 def test_files_left_by_a_killed_job_are_not_published_by_the_next(table):
     leftover = Path(table.location.uri, "_temporary/0/task_1_0001_m_000000", f"period={MONDAY}")
     leftover.mkdir(parents=True)
     write_parquet(leftover / "part-0.parquet", [reading(1, 0)], schemas.RAW_READINGS)
-    table.append_unseen(raw([reading(1, 0)]))
+    table.append(table.unseen(raw([reading(1, 0)])))
     assert stations(table) == [1]
 
 
@@ -77,7 +84,7 @@ def test_stopped_revision_is_finished_before_the_next_write(table):
         table.revise(lambda rows: rows.withColumn("objectid", F.col("objectid") * 10), [MONDAY])
 
     stop_while_writing(table, renumber)
-    table.append_unseen(raw([reading(s, 0) for s in (20, 30, 40)]))
+    table.append(table.unseen(raw([reading(s, 0) for s in (20, 30, 40)])))
     assert stations(table) == [10, 20, 30, 40]
 
     stop_while_writing(table, renumber)
