@@ -1,32 +1,51 @@
 """Each station's usual upper level per hour of day, which serves as its alert limit."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import rounded
 from airlens.functions.times import hour_of_day
-from airlens.operators.quantiles import GroupSizes, exact_quantiles, measure_groups
+from airlens.operators.quantiles import MAX_SORTED_ROWS, exact_quantiles, measure_shares
 from airlens.operators.relational import for_station, per_pollutant
 from airlens.operators.rollups import STATION, rounded_each
+from airlens.operators.staging import competing_readings, winning_readings
 from airlens.standards import GUIDELINES, POLLUTANTS
 
 _KEY = (*STATION, "hour_of_day")
+# Readings that compete for one instant may differ in name, so all names share a task.
+_SHARE_KEY = ("station_id", "hour_of_day")
 
 
-def baseline_group_sizes(readings: DataFrame) -> GroupSizes:
-    """How many rows a baseline of these readings has, and how many readings go into each."""
-    return measure_groups(_with_hour_of_day(readings), _KEY)
+class Baseline(NamedTuple):
+    """A baseline, and a bound on its rows that is known before it is computed."""
 
+    levels: DataFrame
+    max_rows: int
 
-def percentile_baseline(
-    readings: DataFrame, quantile: float = 0.75, sizes: GroupSizes | None = None
-) -> DataFrame:
+
+def percentile_baseline(unified: DataFrame, quantile: float = 0.75) -> DataFrame:
     """The exact quantile of each pollutant per station, name and UTC hour of day.
 
-    The columns are named ``p75_*`` for any quantile. ``sizes`` spares counting the groups again.
+    The columns are named ``p75_*`` for any quantile.
     """
-    levels = exact_quantiles(_with_hour_of_day(readings), _KEY, POLLUTANTS, quantile, sizes)
-    return levels.select(*_KEY, *rounded_each("p75", F.col), F.col("n_rows").alias("n_readings"))
+    return _as_baseline(exact_quantiles(_with_hour_of_day(unified), _KEY, POLLUTANTS, quantile))
+
+
+def baseline_from_sources(
+    live: DataFrame,
+    backfill: DataFrame,
+    quantile: float = 0.75,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
+) -> Baseline:
+    """The ``percentile_baseline`` of staged readings, unified on the way in the same shuffle."""
+    readings = _with_hour_of_day(competing_readings(live, backfill))
+    shares = measure_shares(readings, _KEY, _SHARE_KEY)
+    unify = partial(winning_readings, partitioned_by=_SHARE_KEY)
+    levels = exact_quantiles(readings, _KEY, POLLUTANTS, quantile, shares, unify, max_sorted_rows)
+    return Baseline(_as_baseline(levels), shares.n_groups)
 
 
 def approx_percentile_baseline(
@@ -65,5 +84,9 @@ def station_limits(baseline: DataFrame, catalog: DataFrame | None = None) -> Dat
     return stations.agg(*limits, is_default.alias("is_default"))
 
 
+def _as_baseline(levels: DataFrame) -> DataFrame:
+    return levels.select(*_KEY, *rounded_each("p75", F.col), F.col("n_rows").alias("n_readings"))
+
+
 def _with_hour_of_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour_of_day", hour_of_day("ts"))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.operators.relational import for_station, lookup_join, pollutant_values, stacked
+from airlens.operators.relational import for_station, pollutant_values, sized_for_join, stacked
 from airlens.operators.rollups import SENSOR
 from airlens.scratch import materialize
 from airlens.standards import POLLUTANTS
@@ -34,8 +34,10 @@ def sensor_normal_ranges(
     readings = for_station(live, None).select("station_id", *POLLUTANTS)
     sizes = readings.groupBy("station_id").count()
     busy = materialize(sizes.filter(F.col("count") > max_local_readings).select("station_id"))
-    if busy.isEmpty():
+    n_busy = busy.count()
+    if not n_busy:
         return _clip_in_tasks(readings, deviations)
+    busy = sized_for_join(busy, n_busy)
     return _clip_in_tasks(readings.join(busy, "station_id", "left_anti"), deviations).unionByName(
         _clip_across_tasks(readings.join(busy, "station_id", "left_semi"), deviations)
     )
@@ -79,15 +81,17 @@ def _clip_across_tasks(readings: DataFrame, deviations: float) -> DataFrame:
     clips = ~F.isnan(reach) & ((low > F.col("kept_min")) | (high < F.col("kept_max")))
 
     settled = []
-    while True:
-        inside = F.col("value").between(F.col("low"), F.col("high"))
-        ranges = materialize(_summarize(lookup_join(histogram, intervals, SENSOR).filter(inside)))
+    n_unsettled = intervals.count()
+    while n_unsettled or not settled:
+        bounded = histogram.join(sized_for_join(intervals, n_unsettled), list(SENSOR))
+        kept = bounded.filter(F.col("value").between(F.col("low"), F.col("high")))
+        ranges = materialize(_summarize(kept))
         settled.append(ranges.filter(~clips).drop("deviation"))
         intervals = ranges.filter(clips).select(
             *SENSOR, "n_values", low.alias("low"), high.alias("high")
         )
-        if intervals.isEmpty():
-            return stacked(settled)
+        n_unsettled = intervals.count()
+    return stacked(settled)
 
 
 def _summarize(histogram: DataFrame) -> DataFrame:

@@ -1,31 +1,34 @@
 """Exact grouped quantiles that never hold a large group in one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.relational import join_null_safe
+from airlens.operators.relational import join_null_safe, sized_for_join
 from airlens.scratch import materialize
 
-# The most rows of one group that a task sorts in memory.
+# The most rows of one share that a task sorts in memory.
 MAX_SORTED_ROWS = 200_000
 
 
-class GroupSizes(NamedTuple):
-    """The ``count`` of rows under each key, the number of keys, and the highest count."""
+class Shares(NamedTuple):
+    """How rows fall into shares: sets of whole groups that agree on part of the group key."""
 
-    counts: DataFrame
-    n_groups: int
+    key: Sequence[str]
+    sizes: DataFrame
     largest: int
+    n_groups: int
 
 
-def measure_groups(rows: DataFrame, key: Sequence[str]) -> GroupSizes:
-    """Count the rows by key, now. This reads only the key and shuffles only partial counts."""
-    counts = rows.groupBy(*key).count()
-    n_groups, largest = counts.agg(F.count("*"), F.max("count")).first()
-    return GroupSizes(counts, n_groups, largest or 0)
+def measure_shares(rows: DataFrame, key: Sequence[str], share_key: Sequence[str]) -> Shares:
+    """Count the rows of each share, now. This reads only the key and shuffles only counts."""
+    groups = rows.groupBy(*key).count()
+    sizes = groups.groupBy(*share_key).agg(F.sum("count").alias("size"), F.count("*").alias("n"))
+    largest, n_groups = sizes.agg(F.max("size"), F.sum("n")).first()
+    return Shares(share_key, sizes, largest or 0, n_groups or 0)
 
 
 def exact_quantiles(
@@ -33,29 +36,33 @@ def exact_quantiles(
     key: Sequence[str],
     columns: Sequence[str],
     quantile: float,
-    sizes: GroupSizes | None = None,
+    shares: Shares | None = None,
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """The linearly interpolated quantile of each column's non-null values, and ``n_rows``, by key.
 
-    Groups are counted first. Small ones are sorted whole; large ones take a second pass that
-    keeps only the values near the quantile. ``sizes`` may come from any superset of the rows that
-    is cheaper to scan, such as the same rows before deduplication.
+    Small ``shares``, which by default are the groups themselves, each go to one task to be sorted.
+    Large ones stay spread out and take two passes, the second of which keeps only the values near
+    the quantile. A ``deduplicate`` step that works within shares needs no shuffle of its own for
+    the small ones.
     """
     if not 0 <= quantile <= 1:
         raise ValueError("quantile must lie between 0 and 1")
-    sizes = sizes or measure_groups(rows, key)
-    rows = rows.select(*key, *columns)
-    if sizes.largest <= max_sorted_rows:
-        return _by_sorting(rows, key, columns, quantile)
-
-    large_keys = materialize(sizes.counts.filter(F.col("count") > max_sorted_rows).select(*key))
-    small = join_null_safe(rows, large_keys, key, "left_anti")
-    large = join_null_safe(rows, large_keys, key, "left_semi")
-    # Sketch and bracket both hold about as many values as the root of the group's size.
-    accuracy = max(100, 2 * int(sizes.largest**0.5))
-    return _by_sorting(small, key, columns, quantile).unionByName(
-        _by_bracketing(large, key, columns, quantile, accuracy)
+    shares = shares or measure_shares(rows, key, key)
+
+    def sort_whole(small: DataFrame) -> DataFrame:
+        return _by_sorting(deduplicate(small.repartition(*shares.key)), key, columns, quantile)
+
+    if shares.largest <= max_sorted_rows:
+        return sort_whole(rows)
+    hot = materialize(shares.sizes.filter(F.col("size") > max_sorted_rows).select(*shares.key))
+    hot = sized_for_join(hot, hot.count())
+    large = deduplicate(join_null_safe(rows, hot, shares.key, "left_semi")).select(*key, *columns)
+    # Sketch and bracket then both hold about as many values as the root of the group's size.
+    accuracy = max(100, 2 * math.isqrt(shares.largest))
+    return sort_whole(join_null_safe(rows, hot, shares.key, "left_anti")).unionByName(
+        _by_bracketing(materialize(large), key, columns, quantile, accuracy)
     )
 
 
@@ -68,9 +75,7 @@ def _by_sorting(
         above = F.get(values, F.ceil(position).cast("int"))
         return below + (above - below) * (position - F.floor(position))
 
-    # Building lists does not shrink the data, so it is left until after the shuffle.
-    groups = rows.repartition(*key).groupBy(*key)
-    lists = groups.agg(
+    lists = rows.groupBy(*key).agg(
         *(F.sort_array(F.collect_list(name)).alias(name) for name in columns),
         F.count("*").alias("n_rows"),
     )

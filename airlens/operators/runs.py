@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airlens.scratch import materialize
 
+_SLICES_PER_CORE = 4
+
 
 def unbroken_runs(
     rows: DataFrame, key: str, time: str, tiebreak: str, state: Sequence[str]
@@ -19,9 +21,14 @@ def unbroken_runs(
     The ordered rows are cut into slices of about equal size, so a busy key spans many tasks. Runs
     are found within each slice and then joined up across the cuts.
     """
+    spark = rows.sparkSession
+    n_slices = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        _SLICES_PER_CORE * spark.sparkContext.defaultParallelism,
+    )
     sliced = (
         rows.select(key, time, tiebreak, F.struct(*state).alias("state"))
-        .repartitionByRange(key, time, tiebreak)
+        .repartitionByRange(n_slices, key, time, tiebreak)
         .withColumn("slice", F.spark_partition_id())
     )
     in_slice = Window.partitionBy(key, "slice").orderBy(time, tiebreak)

@@ -84,10 +84,7 @@ def unify_readings(live: DataFrame, backfill: DataFrame, city: str | None = None
     A measured reading beats a modelled one as a whole row, its nulls included. Within one source
     the lowest row id wins.
     """
-    candidates = live.withColumn("modelled", F.lit(False)).unionByName(
-        backfill.withColumn("modelled", F.lit(True))
-    )
-    winners = first_per_key(candidates, ["ts", "station_id"], ["modelled", "row_id"])
+    winners = winning_readings(competing_readings(live, backfill))
     origin = F.when(F.col("modelled"), "simulated").otherwise("real")
     return (
         with_coordinates(winners)
@@ -96,6 +93,22 @@ def unify_readings(live: DataFrame, backfill: DataFrame, city: str | None = None
     )
 
 
+def competing_readings(live: DataFrame, backfill: DataFrame) -> DataFrame:
+    """All staged readings of both sources, those of the backfill marked as ``modelled``."""
+    measured = live.withColumn("modelled", F.lit(False))
+    return measured.unionByName(backfill.withColumn("modelled", F.lit(True)))
+
+
+def winning_readings(competing: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    """The best of the ``competing_readings`` for each station and instant.
+
+    If the rows are already partitioned by columns derived from those two, naming them here spares
+    the shuffle.
+    """
+    key = dict.fromkeys(["ts", "station_id", *partitioned_by])
+    return first_per_key(competing, list(key), ["modelled", "row_id"])
+
+
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw rows with the catalog's attributes in place of their own; unknown stations drop out."""
     attributes = catalog.select("objectid", *schemas.STATION_ATTRIBUTES)

@@ -11,8 +11,7 @@ from airlens.concurrency import run_together
 from airlens.functions.times import midnight_before
 from airlens.operators import rollups, staging
 from airlens.operators.alerts import detect_alerts
-from airlens.operators.baseline import baseline_group_sizes, percentile_baseline
-from airlens.operators.quantiles import GroupSizes
+from airlens.operators.baseline import Baseline, baseline_from_sources, percentile_baseline
 from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
 from airlens.sources.warehouse import RawTables, Warehouse
@@ -73,11 +72,11 @@ class MartViews:
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return percentile_baseline(self.unified, sizes=self._baseline_sizes)
+        return self._baseline.levels
 
     @cached_property
     def alerts(self) -> DataFrame:
-        limits = sized_for_join(self.baseline, self._baseline_sizes.n_groups)
+        limits = sized_for_join(self.baseline, self._baseline.max_rows)
         return detect_alerts(self.live, limits)
 
     @cached_property
@@ -85,9 +84,8 @@ class MartViews:
         return rank_stations(station_stats(self.live, self.as_of))
 
     @cached_property
-    def _baseline_sizes(self) -> GroupSizes:
-        """Upper bounds, from the readings as they are before the shuffle that unifies them."""
-        return baseline_group_sizes(self.live.unionByName(self.backfill))
+    def _baseline(self) -> Baseline:
+        return baseline_from_sources(self.live, self.backfill)
 
     def _from_start(self, readings: DataFrame) -> DataFrame:
         return readings if self.start is None else readings.filter(F.col("ts") >= self.start)

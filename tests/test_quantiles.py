@@ -8,10 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
+from airlens.operators.baseline import baseline_from_sources
 from airlens.operators.quantiles import exact_quantiles
+from airlens.plans.marts import MartViews
 from airlens.queries import marts, marts_sql, reports
+from airlens.sources.snapshot import Snapshot
 from airlens.standards import POLLUTANTS
-from tests.builders import frame
+from tests.builders import AS_OF, frame
 from tests.compare import assert_same_rows, records, run_sql
 
 
@@ -47,6 +50,14 @@ def test_quantiles_are_exact_for_small_and_large_groups(quantile, max_sorted_row
     )
 
 
+def test_baseline_is_the_same_when_busy_hours_are_spread_over_tasks(spark, awkward):
+    views = MartViews(Snapshot(spark, awkward), AS_OF)
+    baseline = baseline_from_sources(views.live, views.backfill, max_sorted_rows=4)
+    expected = run_sql(marts_sql.PERCENTILE_BASELINE, awkward)
+    assert_same_rows(baseline.levels, expected)
+    assert baseline.max_rows >= expected.num_rows
+
+
 def _within_one_percent_of_rank(estimate, ordered, quantile):
     n = len(ordered)
     low = max(1, math.floor((quantile - 0.01) * n))
