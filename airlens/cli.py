@@ -87,7 +87,7 @@ def check(warehouse: Warehouse, args: Args) -> int:
 
 def refresh_dashboard(warehouse: Warehouse, args: Args) -> None:
     """Replace the dashboard's data sets from the published marts."""
-    published = dashboard.DashboardMarts.published(warehouse)
+    published = dashboard.DashboardMarts.published(warehouse, args.as_of)
     dashboard.refresh_dashboard(published, args.output, args.as_of, args.zone)
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from airlens.functions.numbers import clamped_to_plausible, plausible
 from airlens.functions.times import as_utc
 from airlens.models.regression import fit_linear
-from airlens.operators.relational import lookup_join
+from airlens.operators.relational import lookup_join, named
+from airlens.standards import PLAUSIBLE_MAXIMA
 
 _GASES = ("no2", "so2", "o3", "co")
-# Training rows that a first fit misses by more than this, in logarithms, are sensor spikes.
-_OUTLIER = 1.0
 # A station's own offset counts half once it rests on this many readings.
 _READINGS_FOR_HALF_WEIGHT = 5
 
@@ -26,18 +25,18 @@ def estimate_missing_pm25(live: DataFrame, train_until: datetime) -> DataFrame:
     The model is linear in the logarithms of the other pollutants, with an offset per station for
     how fine its dust is.
     """
-    readings = live.filter(plausible(F.col("pm10"), "pm10").isNotNull()).withColumn(
-        "actual", plausible(F.col("pm25"), "pm25")
+    inputs = {"log_pm10": F.log1p("pm10")}
+    for gas in _GASES:
+        usable = plausible(F.col(gas), gas)
+        inputs[f"log_{gas}"] = F.log1p(F.coalesce(usable, F.lit(0.0)))
+        inputs[f"lacks_{gas}"] = usable.isNull().cast("double")
+    readings = live.filter(F.col("pm10").between(0, PLAUSIBLE_MAXIMA["pm10"])).select(
+        "station_id", "ts", plausible(F.col("pm25"), "pm25").alias("actual"), *named(inputs)
     )
     is_training = F.col("actual").isNotNull() & (F.col("ts") < as_utc(train_until))
-    target = F.log1p("actual")
-    features = [F.log1p("pm10")]
-    for gas in _GASES:
-        level = F.log1p(plausible(F.col(gas), gas))
-        features += [F.coalesce(level, F.lit(0.0)), level.isNull().cast("double")]
+    features, target = list(map(F.col, inputs)), F.log1p("actual")
 
     training = readings.filter(is_training)
-    training = training.filter(F.abs(target - fit_linear(training, features, target)) < _OUTLIER)
     network_level = fit_linear(training, features, target)
     offsets = training.groupBy("station_id").agg(
         (F.sum(target - network_level) / (F.count("*") + _READINGS_FOR_HALF_WEIGHT)).alias("offset")

@@ -1,11 +1,11 @@
 """Air quality against health guidelines and legal limits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens import standards
 from airlens.functions.labels import lookup
-from airlens.functions.numbers import rounded
+from airlens.functions.numbers import any_of, rounded
 from airlens.functions.times import utc_day
 from airlens.operators.relational import pollutant_values
 from airlens.operators.rollups import SENSOR, station_hours
@@ -24,7 +24,7 @@ def eight_hour_peaks(readings: DataFrame) -> DataFrame:
     hours = station_hours(readings, *(F.avg(name).alias(name) for name in pollutants))
     last_eight = Window.partitionBy("station_id").orderBy("hour_no").rangeBetween(-7, 0)
 
-    def running_mean(name: str):
+    def running_mean(name: str) -> Column:
         covered = F.count(name).over(last_eight) >= _HOURS_FOR_VALID_WINDOW
         return F.when(F.col(name).isNotNull() & covered, F.avg(name).over(last_eight)).alias(name)
 
@@ -38,6 +38,11 @@ def eight_hour_peaks(readings: DataFrame) -> DataFrame:
     return peaks.withColumn("exceeded", F.col("peak_mean") > lookup("pollutant", pollutants))
 
 
+def above_alert_threshold() -> Column:
+    """True for a reading above a legal alert threshold. Every hour of an episode has one."""
+    return any_of(F.col(name) > level for name, level in standards.ALERT_THRESHOLDS.items())
+
+
 def sustained_exceedances(readings: DataFrame) -> DataFrame:
     """Runs of consecutive hours above a legal alert threshold that last long enough to count."""
     thresholds = standards.ALERT_THRESHOLDS
@@ -66,7 +71,7 @@ def annual_limit_compliance(daily: DataFrame) -> DataFrame:
     The two columns on the daily limit are null for pollutants that have none.
     """
 
-    def days_above(levels):
+    def days_above(levels: dict[str, float]) -> Column:
         return F.sum((F.col("value") > lookup("pollutant", levels)).cast("long"))
 
     annual_mean = rounded(F.avg("value"))

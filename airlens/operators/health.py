@@ -44,15 +44,14 @@ def health_index(readings: DataFrame) -> DataFrame:
     hours = station_hours(readings, *means)
     scored = hours.withColumns({f"index_{name}": _pollutant_index(name) for name in POLLUTANTS})
     indexes = {name: F.col(f"index_{name}") for name in POLLUTANTS}
-    overall = F.greatest(*indexes.values())
-    return scored.select(
+    overall = F.col("health_index")
+    main_pollutant = first_match((index == overall, name) for name, index in indexes.items())
+    return scored.withColumn("health_index", F.greatest(*indexes.values())).select(
         "station_id",
         "hour_ts",
-        overall.alias("health_index"),
+        overall,
         band(overall, HEALTH_SCALE, missing="no data").alias("health_band"),
-        first_match((index == overall, name) for name, index in indexes.items()).alias(
-            "main_pollutant"
-        ),
+        main_pollutant.alias("main_pollutant"),
         total(index.isNotNull().cast("int") for index in indexes.values()).alias("n_pollutants"),
         *indexes.values(),
     )
@@ -60,9 +59,9 @@ def health_index(readings: DataFrame) -> DataFrame:
 
 def _pollutant_index(name: str) -> Column:
     value = F.col(name)
-    segments = [
-        (value <= high, (value - low) * ((top - bottom) / (high - low)) + bottom)
-        for (low, bottom), (high, top) in pairwise(zip(BREAKPOINTS[name], INDEX_STEPS))
-    ]
+    segments = []
+    for (low, bottom), (high, top) in pairwise(zip(BREAKPOINTS[name], INDEX_STEPS)):
+        slope = (top - bottom) / (high - low)
+        segments.append((value <= high, value * slope + (bottom - low * slope)))
     exact = first_match([*segments, (value.isNotNull(), INDEX_STEPS[-1])])
-    return F.floor(exact + (0.5 + NOISE)).cast("int")
+    return (exact + (0.5 + NOISE)).cast("int")

@@ -56,8 +56,8 @@ def exact_quantiles(
 
     if shares.largest <= max_sorted_rows:
         return sort_whole(rows)
-    hot = materialize(shares.sizes.filter(F.col("size") > max_sorted_rows).select(*shares.key))
-    hot = sized_for_join(hot, hot.count())
+    too_large = shares.sizes.filter(F.col("size") > max_sorted_rows).select(*shares.key)
+    hot = sized_for_join(materialize(too_large))
     large = deduplicate(join_null_safe(rows, hot, shares.key, "left_semi")).select(*key, *columns)
     # Sketch and bracket then both hold about as many values as the root of the group's size.
     accuracy = max(100, 2 * math.isqrt(shares.largest))
@@ -103,7 +103,7 @@ def _by_bracketing(
         return F.when(F.col(name).isNotNull(), F.least(F.greatest(name, low), high))
 
     brackets = rows.groupBy(*key).agg(*(bracket(name).alias(f"bracket_{name}") for name in columns))
-    bracketed = join_null_safe(rows, materialize(brackets), key, "inner")
+    bracketed = join_null_safe(rows, sized_for_join(materialize(brackets)), key, "inner")
     return bracketed.groupBy(*key).agg(
         *(F.percentile(clamped(name), quantile).alias(name) for name in columns),
         F.count("*").alias("n_rows"),

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.scratch import materialize
 from airlens.standards import POLLUTANTS
 
 # The most rows of keys or limits that are sent to every executor: some tens of megabytes.
@@ -35,24 +36,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def sized_for_join(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a join side of at most ``n_rows`` narrow rows for broadcast, if that is few enough.
+def sized_for_join(
+    rows: DataFrame, n_rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Mark a join side for broadcast if it has few rows. Without a bound ``n_rows``, it is counted.
 
     Told so in advance, Spark does not shuffle the other side at all. A larger side gets a
     sort-merge join, whose hot partitions adaptive execution splits.
     """
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    is_small = (rows.count() if n_rows is None else n_rows) <= max_rows
+    return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
 def lookup_join(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may have a hot key to an aggregate on that same key.
+    """Join many rows, which may have a hot key, to a narrow aggregate on that key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
-    aggregate that is already partitioned by the key does not, so it is given a shuffle of its own.
+    The aggregate is computed and counted first, to choose the join. Being stored, it also comes
+    straight from a shuffle if it is large, without which Spark would not split a hot partition.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
+    stored = materialize(per_key)
+    return rows.join(sized_for_join(stored), list(key), how)
 
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
@@ -94,6 +99,7 @@ def for_station(rows: DataFrame, station_id: int | None) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores, before costly work on each."""
+    """Deal out scanned rows that would keep only a few cores busy, before costly work on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    n_parts = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(cores) if n_parts < cores else rows

@@ -18,6 +18,8 @@ from airlens.standards import CORE_POLLUTANTS, NO2_SCALE, PM25_SCALE, POLLUTANTS
 STATION = ("station_id", "station_name")
 SENSOR = ("station_id", "pollutant")
 _PEAK_POLLUTANTS = ("no2", "pm10")
+# For each rollup's time column, the period in which an instant falls.
+PERIOD_OF = {"hour_ts": times.hour_start, "day": times.utc_day, "week_start": times.week_start}
 
 
 def rounded_each(
@@ -32,6 +34,12 @@ def reading_count() -> Column:
     return F.count("*").alias("n_readings")
 
 
+def within_periods(readings: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
+    """The readings whose station and period, one of ``PERIOD_OF``, are among the wanted ones."""
+    dated = readings.withColumn(period, PERIOD_OF[period]("ts"))
+    return dated.join(wanted, ["station_id", period], "left_semi").select(*readings.columns)
+
+
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Means of all pollutants per station and UTC hour."""
     hours = readings.groupBy(*STATION, times.hour_start("ts").alias("hour_ts"))

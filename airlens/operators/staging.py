@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions.geo import coordinate
 from airlens.functions.numbers import finite
-from airlens.operators.relational import first_per_key
+from airlens.operators.relational import first_per_key, sized_for_join
 from airlens.standards import POLLUTANTS
 
 # Raw column names and what the rest of the library calls them.
@@ -27,6 +27,8 @@ PLAIN_NAMES = {
     "mediciones": "measurements_text",
     "geo_point_2d": "point",
 }
+# Catalog rows are all text, so fewer of them make a small broadcast.
+_MAX_BROADCAST_STATIONS = 100_000
 
 
 def with_plain_names(raw: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def winning_readings(competing: DataFrame, partitioned_by: Sequence[str] = ()) -
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw rows with the catalog's attributes in place of their own; unknown stations drop out."""
     attributes = catalog.select("objectid", *schemas.STATION_ATTRIBUTES)
-    return raw.drop(*schemas.STATION_ATTRIBUTES).join(attributes, "objectid")
+    lookup = sized_for_join(attributes, max_rows=_MAX_BROADCAST_STATIONS)
+    return raw.drop(*schemas.STATION_ATTRIBUTES).join(lookup, "objectid")
 
 
 def first_arrivals(incoming: DataFrame) -> DataFrame:

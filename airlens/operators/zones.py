@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airlens.functions.geo import EARTH_RADIUS_M, cartesian, chord_length
 from airlens.functions.numbers import total
 from airlens.functions.times import HOUR, bucket_number
-from airlens.operators.relational import lookup_join, stacked
+from airlens.operators.relational import lookup_join, sized_for_join, stacked
 from airlens.operators.staging import with_coordinates
 from airlens.scratch import materialize
 
@@ -50,7 +50,7 @@ def alert_zones(
         raise ValueError("ring_radius_m must be between 10 m and the Earth's radius")
     places = _places(live, cell_side_m=chord_length(2 * ring_radius_m) / math.sqrt(3))
     alerting = alerts.select(bucket_number("alert_ts", HOUR).alias("hour"), "station_id").distinct()
-    members = materialize(alerting.join(places, "station_id"))
+    members = materialize(alerting.join(sized_for_join(places), "station_id"))
 
     links = _touching_cells(members, _neighbouring_cells(places), max_compared_points)
     labelled = materialize(_merge_linked(members.select("hour", "station_id", "cell"), links))

@@ -30,9 +30,20 @@ class DashboardMarts(NamedTuple):
     alerts: DataFrame
 
     @classmethod
-    def published(cls, warehouse: Warehouse) -> "DashboardMarts":
-        """The marts of the last publish."""
-        return cls(*(warehouse.published_tables[name].read() for name in cls._fields))
+    def published(cls, warehouse: Warehouse, as_of: datetime) -> "DashboardMarts":
+        """The marts of the last publish, which must be complete."""
+        version = warehouse.published_version.read_note()
+        first_day = series.period_start(as_of, "7 days").date()
+        marts = cls(
+            warehouse.hourly.read_from(first_day),
+            warehouse.daily.read_from(first_day),
+            warehouse.detail.read(),
+            warehouse.stations.read(),
+            warehouse.alerts.read(),
+        )
+        if not version or warehouse.published_version.read_note() != version:
+            raise RuntimeError("The marts are incomplete: their publish has not finished.")
+        return marts
 
     @classmethod
     def computed(cls, views: MartViews) -> "DashboardMarts":

@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.concurrency import run_together
-from airlens.functions import times
 from airlens.operators import rollups, staging
 from airlens.operators.changes import apply_changes, row_changes
+from airlens.operators.relational import sized_for_join
+from airlens.operators.rollups import PERIOD_OF, within_periods
 from airlens.scratch import materialize
 from airlens.sources.table import Days, Table
 from airlens.sources.warehouse import Warehouse
 
-# For each rollup's time column, the period in which an instant falls.
-_PERIOD_OF = {"hour_ts": times.hour_start, "day": times.utc_day, "week_start": times.week_start}
-
 
 def merge_hourly_increment(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store a batch of readings, merge its effect into the hourly mart, and return the changes."""
@@ -35,9 +33,9 @@ def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
     days, touched = _store(incoming, warehouse.live)
     week_days = _whole_weeks(days)
     readings = materialize(_unified_within(warehouse, touched, "week_start", week_days))
-    archive = _within(staging.stage_archive(warehouse.archive.read(days)), touched, "day")
-    hourly = rollups.hourly_rollup(_within(readings, touched, "hour_ts"))
-    daily = rollups.reconcile_daily(_within(readings, touched, "day"), archive)
+    archive = within_periods(staging.stage_archive(warehouse.archive.read(days)), touched, "day")
+    hourly = rollups.hourly_rollup(within_periods(readings, touched, "hour_ts"))
+    daily = rollups.reconcile_daily(within_periods(readings, touched, "day"), archive)
     run_together(
         lambda: _merge(warehouse.hourly, hourly, touched, days),
         lambda: _merge(warehouse.daily, daily, touched, days),
@@ -47,24 +45,19 @@ def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
 
 def _store(incoming: DataFrame, live: Table) -> tuple[list[date], DataFrame]:
     """Append the new readings. Returns the days, and the stations' periods, that arrived."""
-    periods = (period_of("fecha_carg").alias(name) for name, period_of in _PERIOD_OF.items())
+    periods = (period_of("fecha_carg").alias(name) for name, period_of in PERIOD_OF.items())
     arrived = incoming.select(F.col("objectid").alias("station_id"), *periods)
     days, touched, _ = run_together(
         lambda: live.days_of(incoming),
-        lambda: materialize(arrived.distinct()),
+        lambda: sized_for_join(materialize(arrived.distinct())),
         lambda: live.append(live.unseen_in_batch(staging.first_arrivals(incoming), incoming)),
     )
     return days, touched
 
 
-def _within(readings: DataFrame, touched: DataFrame, period: str) -> DataFrame:
-    dated = readings.withColumn(period, _PERIOD_OF[period]("ts"))
-    return dated.join(touched, ["station_id", period], "left_semi").drop(period)
-
-
 def _unified_within(warehouse: Warehouse, touched: DataFrame, period: str, days: Days) -> DataFrame:
     live, backfill = (
-        _within(staging.stage_readings(table.read(days)), touched, period)
+        within_periods(staging.stage_readings(table.read(days)), touched, period)
         for table in (warehouse.live, warehouse.backfill)
     )
     return staging.unify_readings(live, backfill)

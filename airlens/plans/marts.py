@@ -1,19 +1,21 @@
 """The marts: as lazy views of the raw tables, and as the job that publishes them."""
 
+import uuid
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.concurrency import run_together
-from airlens.functions.times import midnight_before
+from airlens.functions.times import HOUR, bucket_number, hour_start, midnight_before
 from airlens.operators import rollups, staging
 from airlens.operators.alerts import detect_alerts
 from airlens.operators.baseline import Baseline, baseline_from_sources, percentile_baseline
 from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
+from airlens.scratch import materialize
 from airlens.sources.warehouse import RawTables, Warehouse
 
 
@@ -23,28 +25,49 @@ class MartViews:
 
     Only ``daily`` sees the archive. ``detail``, ``ranking`` and the readings judged in ``alerts``
     are live ones alone; everything else also holds the backfill.
+
+    A question about a few hours can narrow the views first. The other readings are then dropped at
+    the scan, ahead of the shuffles that unify and aggregate.
     """
 
     raw: RawTables
     as_of: datetime
     city: str | None = None
     start: datetime | None = None
+    station_hours: DataFrame | None = None
 
     def recent(self, days: int) -> "MartViews":
         """Views that scan only the readings since midnight that many days ago."""
         return replace(self, start=midnight_before(self.as_of, days))
 
+    def newest_hours(self, n: int) -> "MartViews":
+        """Views that scan only the network's n newest hours with readings."""
+        hours = self._both_sources.select(bucket_number("ts", HOUR).alias("hour")).distinct()
+        first = hours.orderBy(F.desc("hour")).limit(n).agg(F.min("hour")).first()[0]
+        return replace(self, start=datetime.fromtimestamp((first or 0) * HOUR, UTC))
+
+    def newest_hour_per_station(self) -> "MartViews":
+        """Views of only the hour in which each station reported last."""
+        stations = self._both_sources.groupBy("station_id")
+        return self._within(stations.agg(hour_start(F.max("ts")).alias("hour_ts")))
+
+    def hours_with(self, condition: Column) -> "MartViews":
+        """Views of only the hours in which a station has some reading that meets the condition."""
+        matching = self._both_sources.filter(condition)
+        hours = matching.select("station_id", hour_start("ts").alias("hour_ts"))
+        return self._within(hours.distinct())
+
     @cached_property
     def live(self) -> DataFrame:
-        return self._from_start(staging.stage_readings(self.raw.live))
+        return self._narrowed(staging.stage_readings(self.raw.live))
 
     @cached_property
     def backfill(self) -> DataFrame:
-        return self._from_start(staging.stage_readings(self.raw.backfill))
+        return self._narrowed(staging.stage_readings(self.raw.backfill))
 
     @cached_property
     def archive(self) -> DataFrame:
-        return self._from_start(staging.stage_archive(self.raw.archive))
+        return self._narrowed(staging.stage_archive(self.raw.archive))
 
     @cached_property
     def unified(self) -> DataFrame:
@@ -87,8 +110,19 @@ class MartViews:
     def _baseline(self) -> Baseline:
         return baseline_from_sources(self.live, self.backfill)
 
-    def _from_start(self, readings: DataFrame) -> DataFrame:
-        return readings if self.start is None else readings.filter(F.col("ts") >= self.start)
+    @property
+    def _both_sources(self) -> DataFrame:
+        return staging.competing_readings(self.live, self.backfill)
+
+    def _within(self, station_hours: DataFrame) -> "MartViews":
+        return replace(self, station_hours=sized_for_join(materialize(station_hours)))
+
+    def _narrowed(self, readings: DataFrame) -> DataFrame:
+        if self.start is not None:
+            readings = readings.filter(F.col("ts") >= self.start)
+        if self.station_hours is None:
+            return readings
+        return rollups.within_periods(readings, self.station_hours, "hour_ts")
 
 
 def publish_marts(
@@ -97,9 +131,11 @@ def publish_marts(
     """Replace the warehouse's unified readings and all eight marts.
 
     The unified readings and the baseline are written first and read back, so that each is computed
-    once and everything built on it sees the same version.
+    once and everything built on it sees the same version. The version is noted only once all
+    tables are complete.
     """
     views = MartViews(raw, as_of, city)
+    warehouse.published_version.write_note("")
     run_together(
         lambda: warehouse.unified.replace(views.unified),
         lambda: warehouse.detail.replace(views.detail),
@@ -111,6 +147,7 @@ def publish_marts(
         lambda: warehouse.stations.replace(rollups.station_dimension(unified)),
         lambda: publish_rollups(unified, views.archive, warehouse),
     )
+    warehouse.published_version.write_note(uuid.uuid4().hex)
 
 
 def publish_rollups(unified: DataFrame, archive: DataFrame, warehouse: Warehouse) -> None:
@@ -125,5 +162,4 @@ def publish_rollups(unified: DataFrame, archive: DataFrame, warehouse: Warehouse
 def publish_alerts(live: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
     """Replace the baseline, and then the alerts with those that it raises."""
     warehouse.baseline.replace(baseline)
-    stored = warehouse.baseline.read()
-    warehouse.alerts.replace(detect_alerts(live, sized_for_join(stored, stored.count())))
+    warehouse.alerts.replace(detect_alerts(live, sized_for_join(warehouse.baseline.read())))

@@ -18,17 +18,17 @@ def station_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's newest hourly values."""
-    return stations.latest_per_station(marts_of(spark, data_dir).hourly)
+    return stations.latest_per_station(marts_of(spark, data_dir).newest_hour_per_station().hourly)
 
 
 def latest_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest hourly rows of the whole network."""
-    return stations.latest_hourly_metrics(marts_of(spark, data_dir).hourly)
+    return stations.latest_hourly_metrics(marts_of(spark, data_dir).newest_hours(100).hourly, 100)
 
 
 def cleanest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stations with the cleanest latest hour among those within all guidelines."""
-    return stations.cleanest_stations(marts_of(spark, data_dir).hourly)
+    return stations.cleanest_stations(marts_of(spark, data_dir).newest_hour_per_station().hourly)
 
 
 def station_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def station_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_vs_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest hourly values beside its own limits and the health guidelines."""
     marts = marts_of(spark, data_dir)
-    return stations.latest_vs_limits(marts.hourly, baseline.station_limits(marts.baseline))
+    latest_hours = marts.newest_hour_per_station().hourly
+    return stations.latest_vs_limits(latest_hours, baseline.station_limits(marts.baseline))
 
 
 def station_alert_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Checking landed inputs and loading them into the raw tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.concurrency import run_together
@@ -101,8 +103,10 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, count in zip(tables, counts):
             report.append((start_no, name, count - stored[name], count))
             stored[name] = count
-    columns = "start_no int, table_name string, rows_inserted long, rows_stored long"
-    return spark.createDataFrame(report, columns)
+    schema = StructType.fromDDL(
+        "start_no int, table_name string, rows_inserted long, rows_stored long"
+    )
+    return spark.createDataFrame(pa.table(list(zip(*report)), names=schema.names), schema)
 
 
 def rebuild_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def eight_hour_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sustained_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of very high NO2, SO2 or ozone that reach the legal alert thresholds."""
-    return compliance.sustained_exceedances(marts_of(spark, data_dir).unified)
+    suspect_hours = marts_of(spark, data_dir).hours_with(compliance.above_alert_threshold())
+    return compliance.sustained_exceedances(suspect_hours.unified)
 
 
 def annual_limit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:

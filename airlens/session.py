@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Unlike the default encoding, this one has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording where each column expression was made takes longer than making it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -11,7 +11,7 @@ from airlens import schemas
 from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
 from airlens.functions.parsing import parse_instant, parse_json, parse_number, parse_whole_number
-from airlens.operators.relational import lookup_join, spread
+from airlens.operators.relational import spread
 from airlens.sources.csv_folder import is_packed, unescaped_path
 from airlens.standards import POLLUTANTS
 
@@ -69,7 +69,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     kept = [*_RESPONSE, "readable", "position"]
     return (
         records.withColumn("members", F.col("record").try_cast("map<string, string>"))
-        .withColumns({f"text_{name}": F.col("members")[name] for name in FIELDS})
+        .withColumns({f"text_{name}": F.try_element_at("members", F.lit(name)) for name in FIELDS})
         .withColumns({name: _typed(name) for name in FIELDS})
         .select(*kept, *FIELDS, _first_error().alias("error"))
     )
@@ -107,7 +107,7 @@ def accepted_records(checked: DataFrame, atomic: bool = True) -> DataFrame:
     if not atomic:
         return passed
     spoiled = checked.filter(F.col("error").isNotNull()).select("response_id").distinct()
-    return lookup_join(passed, spoiled, ["response_id"], "left_anti")
+    return passed.join(spoiled, "response_id", "left_anti")
 
 
 def _text(name: str) -> Column:

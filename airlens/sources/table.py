@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructType
 
 from airlens.functions.times import start_of_day, utc_day
 from airlens.location import Location
-from airlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe
+from airlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe, stacked
 from airlens.scratch import materialize
 
 PERIOD_STARTS: dict[str, Callable[[date], date]] = {
@@ -49,15 +49,15 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows stored at this moment; rows appended later do not join them."""
-        rows = self._no_rows()
-        if self.location.exists():
-            rows = self._scan(self.location)
-            if self.time_column and days is not None:
-                rows = rows.filter(F.col("period").isin(self._periods(days)))
-            rows = rows.select(*self.schema.names)
-        if self.inherited is None:
-            return rows
-        return rows.unionByName(self._inherited_rows(days), allowMissingColumns=True)
+        if not self.time_column or days is None:
+            return self._read(None)
+        periods = self._periods(days)
+        return self._read(F.col("period").isin(periods), min(periods, default=None))
+
+    def read_from(self, day: date) -> DataFrame:
+        """The rows in the partition that holds the day, and in all later ones."""
+        (first,) = self._periods([day])
+        return self._read(F.col("period") >= first, first)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The UTC days on which such rows fall: a list bounded by the calendar, not by the rows."""
@@ -177,13 +177,17 @@ class Table:
         day = self._day_of_row()
         return day if self.period == "day" else F.trunc(day, self.period)
 
-    def _inherited_rows(self, days: Days) -> DataFrame:
-        if not self.time_column or days is None:
-            return self.inherited
-        periods = self._periods(days)
-        rows = self.inherited.filter(self._period_of_row().isin(periods))
-        # The plain bound adds nothing to the result, but lets Parquet skip old row groups.
-        return rows.filter(F.col(self.time_column) >= start_of_day(periods[0])) if periods else rows
+    def _read(self, wanted: Column | None, first_period: date | None = None) -> DataFrame:
+        parts = [self._scan(self.location)] if self.location.exists() else []
+        if self.inherited is not None:
+            rows = self.inherited
+            if first_period is not None:
+                # Redundant, but unlike a filter on the period it lets Parquet skip row groups.
+                rows = rows.filter(F.col(self.time_column) >= start_of_day(first_period))
+            parts.append(self._with_period(rows))
+        if wanted is not None:
+            parts = [part.filter(wanted) for part in parts]
+        return stacked([self._no_rows(), *parts]).select(*self.schema.names)
 
     def _refuse_if_inherited(self) -> None:
         if self.inherited is not None:
@@ -199,12 +203,13 @@ class Table:
             schema.add("period", DateType())
         return folder.spark.read.schema(schema).parquet(folder.uri)
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", self._period_of_row()) if self.time_column else rows
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if not self.time_column:
-            return rows
+        rows = self._with_period(rows.select(*self.schema.names).to(self.schema))
         # Rebalancing gives a small period one file and splits a large one over many tasks.
-        return rows.withColumn("period", self._period_of_row()).hint("rebalance", "period")
+        return rows.hint("rebalance", "period") if self.time_column else rows
 
     def _write(self, rows: DataFrame, folder: Location, mode: str, **options) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static").options(**options)

@@ -64,6 +64,7 @@ class Warehouse:
 
         self.unified = table("intermediate/unified", schemas.UNIFIED, ("station_id", "ts"), "ts")
 
+        self.published_version = self.root / "marts/version"
         self.hourly = table("marts/hourly", schemas.HOURLY, (*station, "hour_ts"), "hour_ts")
         self.daily = table("marts/daily", schemas.DAILY, ("station_id", "day"), "day", longer)
         self.weekly = table(

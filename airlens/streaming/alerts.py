@@ -69,5 +69,4 @@ def stream_outbox(
 
 def _pinned(baseline: DataFrame, copy: Table) -> DataFrame:
     copy.load_once(lambda: baseline)
-    limits = copy.read()
-    return sized_for_join(limits, limits.count())
+    return sized_for_join(copy.read())

@@ -1,0 +1,19 @@
+"""Hourly means held in Spark's streaming state, for displays that value speed over completeness."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airlens import schemas
+from airlens.operators.rollups import STATION, reading_count, rounded_each
+
+
+def windowed_hourly(readings: DataFrame, watermark: str) -> DataFrame:
+    """The hourly rollup of a stream of staged readings, to be written in update mode.
+
+    Repeats of a reading count once. To keep the state small, readings that are more than
+    ``watermark`` behind the newest may be ignored; ``stream_hourly`` is the job that never does.
+    """
+    distinct = readings.withWatermark("ts", watermark).dropDuplicates(["station_id", "ts"])
+    hours = distinct.groupBy(*STATION, F.window("ts", "1 hour"))
+    means = hours.agg(*rounded_each("avg", F.avg), reading_count())
+    return means.withColumn("hour_ts", F.col("window.start")).select(*schemas.HOURLY.names)

@@ -86,6 +86,8 @@ def test_publish_after_a_stop_gives_complete_marts_and_dashboard(snapshot, wareh
     stale = [{"station_id": 99, "hour_ts": AS_OF - timedelta(days=900)}]
     warehouse.hourly.append(frame(stale, schemas.HOURLY))
     stop_while_writing(warehouse.unified, lambda: publish_marts(snapshot, warehouse, AS_OF, CITY))
+    with pytest.raises(RuntimeError, match="incomplete"):
+        dashboard.DashboardMarts.published(warehouse, AS_OF)
     publish_marts(snapshot, warehouse, AS_OF, CITY)
     for table, statement in [
         (warehouse.unified, marts_sql.UNIFY_READINGS),
@@ -100,7 +102,7 @@ def test_publish_after_a_stop_gives_complete_marts_and_dashboard(snapshot, wareh
     ]:
         assert_same_rows(table.read(), run_sql(statement, snapshot.folder))
 
-    marts = dashboard.DashboardMarts.published(warehouse)
+    marts = dashboard.DashboardMarts.published(warehouse, AS_OF)
     for _ in range(2):
         data_sets = dashboard.refresh_dashboard(marts, str(tmp_path / "panels"), AS_OF, LOCAL_ZONE)
     for name, table in data_sets.items():

@@ -6,14 +6,16 @@ import pytest
 
 from airlens import schemas
 from airlens.operators.notifications import mark_recorded
+from airlens.operators.staging import stage_readings
 from airlens.plans.marts import MartViews, publish_rollups
 from airlens.queries import marts_sql, streams_sql
 from airlens.queries.loading import ingested_records
 from airlens.sources.snapshot import Snapshot
 from airlens.streaming import alerts, readings
 from airlens.streaming.landing import Landing
+from airlens.streaming.windows import windowed_hourly
 from tests import row_by_row
-from tests.builders import AS_OF, frame, land, reading
+from tests.builders import AS_OF, at, frame, land, reading
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
 from tests.interruptions import stop_while_writing
 from tests.row_by_row import with_parsed_json
@@ -140,6 +142,26 @@ def test_outbox_and_ledger(snapshot, replay):
     assert values(ledger.read(), *ledger.key) == sorted(sent_before + delivered)
 
 
+def test_windowed_means_drop_repeats_and_readings_behind_the_watermark(spark, tmp_path):
+    folder = tmp_path / "landing"
+    for batch in [
+        [reading(1, 0, no2=10.0)],
+        [reading(1, 0, no2=10.0), reading(1, 0.5, no2=20.0), reading(1, 9, no2=1.0)],
+        [reading(1, 9.5, no2=2.0)],
+        [reading(1, 0.75, no2=99.0), reading(1, 8, no2=5.0)],
+    ]:
+        land(folder, batch, schemas.RAW_READINGS)
+    stream = Landing(str(folder), files_per_batch=1).read(spark, schemas.RAW_READINGS)
+    means = {}
+    writer = windowed_hourly(stage_readings(stream), "2 hours").writeStream.foreachBatch(
+        lambda changed, _: means.update(values(changed, "hour_ts", "avg_no2"))
+    )
+    writer.trigger(availableNow=True).start(
+        outputMode="update", checkpointLocation=str(tmp_path / "checkpoint")
+    ).awaitTermination()
+    assert means == {at(0): 15.0, at(8): 5.0, at(9): 1.5}
+
+
 def test_stream_with_an_interval_keeps_taking_new_files(warehouse, tmp_path):
     folder = tmp_path / "landing"
     land(folder, [reading(1, 0, no2=10.0)], schemas.RAW_READINGS)
