@@ -7,7 +7,7 @@ from airlens import standards
 from airlens.functions.labels import lookup
 from airlens.functions.numbers import any_of, rounded
 from airlens.functions.times import utc_day
-from airlens.operators.relational import pollutant_values
+from airlens.operators.relational import per_pollutant, pollutant_values
 from airlens.operators.rollups import SENSOR, station_hours
 from airlens.operators.trends import daily_means
 
@@ -31,7 +31,8 @@ def eight_hour_peaks(readings: DataFrame) -> DataFrame:
     windows = hours.select(
         "station_id", utc_day("hour_ts").alias("day"), *map(running_mean, pollutants)
     )
-    counted = pollutant_values(windows, ["station_id", "day"], pollutants).dropna(subset="value")
+    means = per_pollutant(windows, ["station_id", "day"], lambda p: {"value": F.col(p)}, pollutants)
+    counted = means.filter(F.col("value").isNotNull())
     peaks = counted.groupBy(*SENSOR, "day").agg(
         F.count("*").alias("n_windows"), rounded(F.max("value")).alias("peak_mean")
     )

@@ -79,7 +79,10 @@ def per_pollutant(
     fields: Callable[[str], Mapping[str, Column]],
     pollutants: Iterable[str] = POLLUTANTS,
 ) -> DataFrame:
-    """A row per input row and ``pollutant``, with the columns that ``fields`` gives for it."""
+    """A row per input row and ``pollutant``, with the columns that ``fields`` gives for it.
+
+    Unlike after an unpivot, Spark still knows how these rows are partitioned.
+    """
     entries = [
         F.struct(F.lit(pollutant).alias("pollutant"), *named(fields(pollutant)))
         for pollutant in pollutants
