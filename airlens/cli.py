@@ -92,7 +92,7 @@ def refresh_dashboard(warehouse: Warehouse, args: Args) -> None:
 
 
 def export(warehouse: Warehouse, args: Args) -> None:
-    """Write the hourly mart as JSON lines, replacing what the output folder holds."""
+    """Write the hourly mart as JSON lines, replacing an earlier export."""
     write_json_lines(warehouse.hourly.read(), args.output)
 
 

@@ -26,6 +26,12 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def names(self) -> Iterator[str]:
+        """The names of the files and folders in this one; none if it does not exist."""
+        file_system, path = self._resolve()
+        if file_system.exists(path):
+            yield from (entry.getPath().getName() for entry in file_system.listStatus(path))
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

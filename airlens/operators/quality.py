@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
 from airlens.functions.times import midnight
 from airlens.operators.relational import stacked
@@ -31,9 +32,16 @@ class Rule(ABC):
             raise ValueError("severity must be warn or error")
 
     @property
-    def tables(self) -> tuple[str, ...]:
-        """The names of the tables that the rule reads."""
-        return (self.table,)
+    def reads(self) -> dict[str, tuple[str, ...]]:
+        """The columns that the rule needs, by table."""
+        return {self.table: (self.column,)}
+
+    def fits(self, tables: Tables) -> bool:
+        """Whether all the tables and columns that the rule reads exist."""
+        return all(
+            name in tables and set(columns) <= set(tables[name].columns)
+            for name, columns in self.reads.items()
+        )
 
 
 @dataclass(frozen=True)
@@ -104,6 +112,10 @@ class Unique(TableRule):
     key: tuple[str, ...]
     where: str = "true"
 
+    @property
+    def reads(self) -> dict[str, tuple[str, ...]]:
+        return {self.table: self.key}
+
     def violations(self, tables: Tables) -> DataFrame:
         keys = tables[self.table].filter(self.where).groupBy(*self.key)
         return keys.agg(F.count("*").alias("n_rows")).filter(F.col("n_rows") > 1)
@@ -117,8 +129,8 @@ class Relationship(TableRule):
     parent: str
 
     @property
-    def tables(self) -> tuple[str, ...]:
-        return (self.table, self.parent)
+    def reads(self) -> dict[str, tuple[str, ...]]:
+        return {self.table: (self.column,), self.parent: (self.column,)}
 
     def violations(self, tables: Tables) -> DataFrame:
         children = tables[self.table].filter(F.col(self.column).isNotNull())
@@ -126,23 +138,29 @@ class Relationship(TableRule):
 
 
 def quality_report(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """A row per rule with its number of failures and a status: pass, warn or error."""
+    """A row per rule with its number of failures and a status: pass, warn or error.
+
+    A rule about a table or column that does not exist is an error, with a null count.
+    """
 
     def verdict(rule: Rule, n_failures: Column) -> Column:
         kind, table, column, severity = _described(rule)
         return F.struct(kind, table, column, n_failures.alias("n_failures"), severity)
 
+    fitting = [rule for rule in rules if rule.fits(tables)]
     parts = [
         tables[name].agg(F.array(*(verdict(rule, F.count_if(rule.broken())) for rule in together)))
-        for name, together in _row_rules_by_table(rules).items()
-    ]
-    parts += [
-        rule.violations(tables).agg(F.array(verdict(rule, F.count("*"))))
-        for rule in rules
-        if isinstance(rule, TableRule)
+        for name, together in _row_rules_by_table(fitting).items()
     ]
+    for rule in rules:
+        if rule not in fitting:
+            not_counted = verdict(rule, F.lit(None).cast("long"))
+            parts.append(SparkSession.active().range(1).select(F.array(not_counted)))
+        elif isinstance(rule, TableRule):
+            parts.append(rule.violations(tables).agg(F.array(verdict(rule, F.count("*")))))
     report = stacked(part.toDF("verdicts") for part in parts).select(F.inline("verdicts"))
-    status = F.when(F.col("n_failures") == 0, "pass").otherwise(F.col("severity"))
+    n_failures = F.col("n_failures")
+    status = first_match([(n_failures == 0, "pass"), (n_failures > 0, F.col("severity"))], "error")
     return report.withColumn("status", status)
 
 

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.operators.relational import full_width
 from airlens.scratch import materialize
 
-_SLICES_PER_CORE = 4
+# Slices are hashed to tasks, and several to each task even out the luck of the draw.
+_SLICES_PER_TASK = 4
 
 
 def unbroken_runs(
@@ -21,11 +23,7 @@ def unbroken_runs(
     The ordered rows are cut into slices of about equal size, so a busy key spans many tasks. Runs
     are found within each slice and then joined up across the cuts.
     """
-    spark = rows.sparkSession
-    n_slices = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        _SLICES_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
+    n_slices = _SLICES_PER_TASK * full_width(rows.sparkSession)
     sliced = (
         rows.select(key, time, tiebreak, F.struct(*state).alias("state"))
         .repartitionByRange(n_slices, key, time, tiebreak)

@@ -96,7 +96,7 @@ def backfill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables(marts: MartViews, rules: Sequence[Rule]) -> dict[str, DataFrame]:
-    names = {name for rule in rules for name in rule.tables}
+    names = {name for rule in rules for name in rule.reads}
     return {
         name: getattr(marts.raw if name in RawTables._fields else marts, name) for name in names
     }

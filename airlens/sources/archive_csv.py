@@ -11,6 +11,7 @@ from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
 from airlens.functions.parsing import parse_comma_number, parse_day_first_date
 from airlens.functions.times import midnight
+from airlens.operators.relational import sized_for_join
 from airlens.operators.staging import attach_station_metadata
 from airlens.sources.csv_folder import CsvFolder, cell_under, header_positions
 from airlens.standards import POLLUTANTS
@@ -40,8 +41,8 @@ def parse_lines(files: CsvFolder) -> DataFrame:
     layouts = files.headers.select(
         "file_name", F.transform(F.split("header", ";"), _target).alias("names")
     ).select("file_name", F.size("names").alias("width"), *header_positions(HEADER_PATTERNS))
-    lines = files.lines.join(layouts, "file_name").withColumn("cells", F.split("line", ";"))
-    parsed = lines.withColumns(
+    lines = files.lines.join(sized_for_join(layouts), "file_name")
+    parsed = lines.withColumn("cells", F.split("line", ";")).withColumns(
         {
             "fecha_medicion": midnight(parse_day_first_date(cell_under("fecha_medicion"))),
             **{name: parse_comma_number(cell_under(name)) for name in POLLUTANTS},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions.numbers import all_of
 from airlens.functions.parsing import parse_instant, parse_json, parse_number, parse_whole_number
-from airlens.operators.relational import first_per_key
+from airlens.operators.relational import first_per_key, sized_for_join
 from airlens.sources.csv_folder import CsvFolder, cell_under, header_positions
 from airlens.standards import POLLUTANTS
 
@@ -30,7 +30,8 @@ def parse_lines(files: CsvFolder) -> DataFrame:
         .select("file_name", F.transform(_cells(header), _unquoted).alias("names"))
         .select("file_name", *header_positions(_FIELDS))
     )
-    lines = files.lines.filter(F.col("line").rlike(r"\S")).join(layouts, "file_name")
+    non_blank = files.lines.filter(F.col("line").rlike(r"\S"))
+    lines = non_blank.join(sized_for_join(layouts), "file_name")
     text = lines.withColumn("cells", F.transform(_cells(F.col("line")), _unquoted)).select(
         "file_name", "line_no", *(cell_under(name).alias(f"text_{name}") for name in _FIELDS)
     )

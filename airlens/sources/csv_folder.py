@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens import schemas
-from airlens.operators.relational import spread
+from airlens.operators.relational import full_width
 from airlens.scratch import materialize
 
+_LINES_PER_BLOCK = 256
+
 
 class CsvFolder(NamedTuple):
     """The text of a folder's files.
@@ -29,7 +31,8 @@ class CsvFolder(NamedTuple):
 def read_csv_folder(spark: SparkSession, folder: str, charset: str) -> CsvFolder:
     """Read loose files, or, if the path ends in ``.parquet``, a table of file_name and content.
 
-    Packing is the usual way to keep very many small files on object storage.
+    Packing is the usual way to keep very many small files on object storage. Among loose files,
+    Spark passes over those whose name begins with a dot or an underscore.
     """
     if is_packed(folder):
         return unpack_files(spark.read.schema(schemas.PACKED_FILES).parquet(folder), charset)
@@ -40,14 +43,14 @@ def unpack_files(files: DataFrame, charset: str) -> CsvFolder:
     """Split rows of file_name and content into lines, which end in LF or CRLF."""
     text = _decoded(F.col("content"), charset)
     header = F.when(F.length("content") > 0, F.split(text, r"\r?\n", 2)[0])
-    numbered = spread(files).select(
-        "file_name", F.posexplode(F.split(text, r"\r?\n")).alias("index", "line")
-    )
+    lines = files.select("file_name", F.posexplode(F.split(text, r"\r?\n")).alias("index", "line"))
+    # Parsing a line costs far more than moving it, so a long file is shared out in blocks.
+    block = F.floor(F.col("index") / _LINES_PER_BLOCK)
     return CsvFolder(
         files.select("file_name", header.alias("header")),
-        numbered.filter(F.col("index") > 0).select(
-            "file_name", (F.col("index").cast("long") + 1).alias("line_no"), "line"
-        ),
+        lines.filter(F.col("index") > 0)
+        .repartition(full_width(files.sparkSession), "file_name", block)
+        .select("file_name", (F.col("index").cast("long") + 1).alias("line_no"), "line"),
     )
 
 

@@ -49,6 +49,16 @@ def test_each_rule_counts_its_failures_and_only_errors_fail_the_audit():
     assert values(failures, "station_id", "ts", "value") == [(1, at(0), 501)]
 
 
+def test_rule_that_cannot_be_evaluated_is_an_error_and_stops_no_other():
+    rules = [NotNull("live", "no2"), NotNull("live", "uv", severity="warn"), NotNull("gone", "id")]
+    report = audit({"live": raw([reading(1, 0, no2=1.0)])}, rules).report
+    assert values(report, "column_name", "n_failures", "status") == [
+        ("id", None, "error"),
+        ("no2", 0, "pass"),
+        ("uv", None, "error"),
+    ]
+
+
 def test_freshness_limits_are_exclusive_and_an_empty_table_is_an_error():
     live = raw([reading(hours_old, 10 - hours_old) for hours_old in (-1, 2, 3, 6, 7)])
     report = monitoring.check_freshness({"live": live, "archive": raw([])}, at(10))

@@ -3,6 +3,7 @@
 import json
 import math
 
+import pytest
 from pyspark.sql.types import StructType
 
 from airlens import schemas
@@ -12,6 +13,7 @@ from airlens.queries import marts, marts_sql
 from airlens.sources import feed
 from airlens.sources.csv_folder import read_csv_folder
 from airlens.sources.json_lines import read_json_lines, write_json_lines
+from airlens.sources.warehouse import LAYERS
 from tests import row_by_row
 from tests.builders import feed_record, frame, packed, response, station, write_folder
 from tests.compare import assert_same_rows, records, run_sql, values
@@ -125,3 +127,17 @@ def test_export_replaces_the_last_one_and_writes_non_finite_numbers_as_null(spar
         ('a\n"b\r', r'{"name":"a\n\"b\r","x":null}'),
         (None, '{"name":null,"x":null}'),
     ]
+
+
+def test_export_refuses_a_folder_that_holds_other_files(tmp_path):
+    folder = write_folder(tmp_path / "documents", {"notes.txt": b"keep me"})
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_json_lines(frame([], schemas.HOURLY), folder)
+    assert (tmp_path / "documents/notes.txt").read_bytes() == b"keep me"
+
+
+def test_empty_folders_do_not_stop_a_start(warehouse, tmp_path):
+    folder = write_folder(tmp_path / "nothing", {})
+    history.bootstrap_warehouse(warehouse, folder, folder, frame([], schemas.STATION_CATALOG))
+    assert set(warehouse.root.names()) == set(LAYERS)
+    assert all(table.read().isEmpty() for table in warehouse.base_tables.values())
