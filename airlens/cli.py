@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from airlens import schemas
+from airlens.operators.presentation import LEADING_COLUMNS, in_presentation_order
+from airlens.operators.relational import for_station
 from airlens.plans import audit, dashboard, history, increments, ingest, marts, notify, retention
 from airlens.scratch import scratch_scope
 from airlens.session import build_session
@@ -81,10 +83,18 @@ def check(warehouse: Warehouse, args: Args) -> int:
     """Run the declared data tests; exit with status 1 if any ends in error."""
     tables = warehouse.base_tables | warehouse.published_tables
     result = audit.audit({name: table.read() for name, table in tables.items()})
-    result.report.orderBy("kind", "table_name", "column_name").show(len(audit.RULES), False)
+    result.report.orderBy("kind", "table_name", "column_name").show(len(audit.RULES))
     return int(result.has_errors)
 
 
+def show(warehouse: Warehouse, args: Args) -> None:
+    """Print the first rows of a published mart."""
+    rows = warehouse.published_tables[args.mart].read()
+    if args.station is not None:
+        rows = for_station(rows, args.station)
+    in_presentation_order(rows, args.mart).show(args.rows, truncate=False)
+
+
 def refresh_dashboard(warehouse: Warehouse, args: Args) -> None:
     """Replace the dashboard's data sets from the published marts."""
     published = dashboard.DashboardMarts.published(warehouse, args.as_of)
@@ -146,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airlens", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     parser.add_argument(
-        "--period", choices=PERIOD_STARTS, default="week", help="span of a partition of readings"
+        "--period", choices=PERIOD_STARTS, help="span of a new warehouse's partitions (week)"
     )
     parser.add_argument(
         "--as-of",
@@ -174,6 +184,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(cycle, "responses")
     command(record, "receipts")
     command(check)
+    listing = command(show)
+    listing.add_argument("mart", choices=LEADING_COLUMNS)
+    listing.add_argument("--station", type=int)
+    listing.add_argument("--rows", type=int, default=20)
     command(refresh_dashboard, "output").add_argument("--zone", default="UTC", help="local zone")
     command(export, "output")
     command(expire).add_argument("--keep-days", type=int, default=90)
@@ -189,5 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     spark = build_session()
+    warehouse = Warehouse(spark, args.warehouse, args.period)
+    warehouse.create()
     with scratch_scope(spark):
-        return args.job(Warehouse(spark, args.warehouse, args.period), args) or 0
+        return args.job(warehouse, args) or 0

@@ -14,7 +14,7 @@ from airlens.standards import PLAUSIBLE_MAXIMA
 # A result this close to a boundary is taken to lie on it.
 NOISE = 5e-10
 _RELATIVE_NOISE = 1e-15
-# From here on a double's 15 reliable digits leave no decimals to round away.
+# From here on a double's 15 reliable digits leave no decimals to drop.
 _NOTHING_TO_ROUND = 1e12
 
 

@@ -4,7 +4,7 @@ Spark's own casts are too forgiving for validation: they read "1f" as a number,
 and "{} trailing" as JSON.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import finite
@@ -58,3 +58,8 @@ def parse_json(text: Column) -> Column:
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     return F.when(in_array == 1, F.try_variant_get(in_object, "$.value", "variant"))
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Have ``parse_json`` keep the last value of a repeated key, where Spark would give up."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

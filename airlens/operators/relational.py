@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.scratch import materialize
@@ -101,10 +101,10 @@ def for_station(rows: DataFrame, station_id: int | None) -> DataFrame:
     return rows.filter(station.isNotNull() if station_id is None else station == station_id)
 
 
-def full_width(spark: SparkSession) -> int:
-    """Enough partitions for a shuffle that must use every core, however few bytes it moves."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def full_width(scan: DataFrame, per_core: int = 1) -> int:
+    """A number of partitions that grows with a scan, and uses every core however small that is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(scan.rdd.getNumPartitions(), per_core * cores)
 
 
 def spread(rows: DataFrame) -> DataFrame:

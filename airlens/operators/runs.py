@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airlens.operators.relational import full_width
 from airlens.scratch import materialize
 
-# Slices are hashed to tasks, and several to each task even out the luck of the draw.
-_SLICES_PER_TASK = 4
+# Slices are hashed to tasks, and several to each core even out the luck of the draw.
+_SLICES_PER_CORE = 4
 
 
 def unbroken_runs(
@@ -23,12 +23,9 @@ def unbroken_runs(
     The ordered rows are cut into slices of about equal size, so a busy key spans many tasks. Runs
     are found within each slice and then joined up across the cuts.
     """
-    n_slices = _SLICES_PER_TASK * full_width(rows.sparkSession)
-    sliced = (
-        rows.select(key, time, tiebreak, F.struct(*state).alias("state"))
-        .repartitionByRange(n_slices, key, time, tiebreak)
-        .withColumn("slice", F.spark_partition_id())
-    )
+    narrow = rows.select(key, time, tiebreak, F.struct(*state).alias("state"))
+    ordered = narrow.repartitionByRange(full_width(narrow, _SLICES_PER_CORE), key, time, tiebreak)
+    sliced = ordered.withColumn("slice", F.spark_partition_id())
     in_slice = Window.partitionBy(key, "slice").orderBy(time, tiebreak)
     changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_slice))
     # Stored because the cuts come from a sample, and all steps below must see the same ones.

@@ -11,8 +11,9 @@ from airlens.operators.rollups import STATION
 from airlens.plans.marts import publish_rollups
 from airlens.queries.context import marts_of
 from airlens.queries.loading import ingested_records
+from airlens.scratch import materialize
 from airlens.sources.snapshot import Snapshot
-from airlens.standards import CORE_POLLUTANTS
+from airlens.standards import CORE_POLLUTANTS, POLLUTANTS
 from airlens.streaming import alerts, readings
 from airlens.streaming.landing import Landing
 
@@ -47,7 +48,8 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox("live", "backfill", "archive")
     marts = marts_of(spark, data_dir)
-    publish_rollups(marts.unified, marts.archive, warehouse)
+    unified = materialize(marts.unified.select(*STATION, "ts", *POLLUTANTS))
+    publish_rollups(unified, marts.archive, warehouse)
     incoming = Landing(snapshot.path("incoming_readings"))
     readings.stream_refresh_marts(incoming, warehouse).awaitTermination()
 

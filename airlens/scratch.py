@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,5 +54,11 @@ def _shared_folder(spark: SparkSession) -> Location:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="airlens-"))
+        context.setCheckpointDir(_local_folder().name)
     return Location(spark, context.getCheckpointDir())
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for local mode, which lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="airlens-", ignore_cleanup_errors=True)

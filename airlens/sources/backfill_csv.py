@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens import schemas
+from airlens.functions import parsing
 from airlens.functions.numbers import all_of
-from airlens.functions.parsing import parse_instant, parse_json, parse_number, parse_whole_number
 from airlens.operators.relational import first_per_key, sized_for_join
 from airlens.sources.csv_folder import CsvFolder, cell_under, header_positions
 from airlens.standards import POLLUTANTS
@@ -24,6 +24,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def parse_lines(files: CsvFolder) -> DataFrame:
     """The feed fields of each non-blank line of the ``.csv`` files, with its ``bad_cells``."""
+    parsing.allow_repeated_json_keys(files.lines.sparkSession)
     header = F.ltrim("header", F.lit(_BYTE_ORDER_MARK))
     layouts = (
         files.headers.filter(F.col("file_name").endswith(".csv"))
@@ -77,9 +78,9 @@ def _unquoted(cell: Column) -> Column:
 def _typed(name: str) -> Column:
     text = F.col(f"text_{name}")
     if name == "objectid":
-        return parse_whole_number(text)
+        return parsing.parse_whole_number(text)
     if name == "fecha_carg":
-        return parse_instant(text, separators="T ")
+        return parsing.parse_instant(text, separators="T ")
     if name in schemas.GEO_FIELDS:
-        return F.when(parse_json(text).isNotNull(), text)
-    return parse_number(text) if name in POLLUTANTS else text
+        return F.when(parsing.parse_json(text).isNotNull(), text)
+    return parsing.parse_number(text) if name in POLLUTANTS else text

@@ -49,7 +49,7 @@ def unpack_files(files: DataFrame, charset: str) -> CsvFolder:
     return CsvFolder(
         files.select("file_name", header.alias("header")),
         lines.filter(F.col("index") > 0)
-        .repartition(full_width(files.sparkSession), "file_name", block)
+        .repartition(full_width(files), "file_name", block)
         .select("file_name", (F.col("index").cast("long") + 1).alias("line_no"), "line"),
     )
 

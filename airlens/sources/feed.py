@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens import schemas
+from airlens.functions import parsing
 from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
-from airlens.functions.parsing import parse_instant, parse_json, parse_number, parse_whole_number
 from airlens.operators.relational import spread
 from airlens.sources.csv_folder import is_packed, unescaped_path
 from airlens.standards import POLLUTANTS
@@ -55,7 +55,8 @@ def check_responses(responses: DataFrame) -> DataFrame:
     A response without records keeps one row, with a null position; ``readable`` tells whether its
     body was a JSON object at all. The functions below draw their conclusions from these rows.
     """
-    document = parse_json(F.col("body")).try_cast("struct<results: variant>")
+    parsing.allow_repeated_json_keys(responses.sparkSession)
+    document = parsing.parse_json(F.col("body")).try_cast("struct<results: variant>")
     results = F.col("document.results").try_cast("array<variant>")
     records = (
         spread(responses)
@@ -118,10 +119,10 @@ def _text(name: str) -> Column:
 def _typed(name: str) -> Column:
     text = _text(name)
     if name == "objectid":
-        return parse_whole_number(text)
+        return parsing.parse_whole_number(text)
     if name == "fecha_carg":
-        return parse_instant(text)
-    return parse_number(text) if name in POLLUTANTS else text
+        return parsing.parse_instant(text)
+    return parsing.parse_number(text) if name in POLLUTANTS else text
 
 
 def _has_wrong_type(name: str) -> Column:

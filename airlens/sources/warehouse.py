@@ -13,6 +13,7 @@ LAYERS = ("raw", "staging", "intermediate", "marts", "alerts")
 
 # Daily and weekly tables hold far fewer rows per day, so their partitions span more time.
 _LONGER_PERIOD = {"day": "month", "week": "year", "month": "year", "year": "year"}
+_PERIOD_NOTE = "period"
 
 
 class RawTables(NamedTuple):
@@ -26,21 +27,21 @@ class RawTables(NamedTuple):
 class Warehouse:
     """Where every table lives, with its schema, key and partitioning.
 
-    ``period`` is the span of one partition of readings and must stay the same for the life of the
-    warehouse. ``inherited`` maps table paths such as ``raw/live`` to existing rows to build upon.
+    ``period`` is the span of one partition of readings: a week, unless the warehouse is or was
+    created with another. ``inherited`` maps table paths such as ``raw/live`` to existing rows to
+    build upon.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        period: str = "week",
+        period: str | None = None,
         inherited: Mapping[str, DataFrame] | None = None,
     ):
-        if period not in PERIOD_STARTS:
-            raise ValueError(f"period must be one of {', '.join(PERIOD_STARTS)}")
         self.spark = spark
         self.root = Location(spark, root)
+        self.period = period = _period_of(self.root, period)
         longer = _LONGER_PERIOD[period]
         station = ("station_id", "station_name")
 
@@ -103,6 +104,8 @@ class Warehouse:
 
     def create(self) -> None:
         """Create whichever layers and base tables are missing."""
+        if not (self.root / _PERIOD_NOTE).read_note():
+            (self.root / _PERIOD_NOTE).write_note(self.period)
         for layer in LAYERS:
             (self.root / layer).make_folder()
         for table in self.base_tables.values():
@@ -119,3 +122,14 @@ class Warehouse:
     def baseline_copy(self, stream: str) -> Table:
         """Where a stream keeps the baseline by which it judges."""
         return Table(self.root / "streams" / stream / "baseline", schemas.BASELINE)
+
+
+def _period_of(root: Location, wanted: str | None) -> str:
+    """With another period than its own, jobs would look for a warehouse's keys in wrong places."""
+    recorded = (root / _PERIOD_NOTE).read_note()
+    period = wanted or recorded or "week"
+    if period not in PERIOD_STARTS:
+        raise ValueError(f"period must be one of {', '.join(PERIOD_STARTS)}")
+    if recorded and recorded != period:
+        raise ValueError(f"{root.uri} is partitioned by {recorded}")
+    return period

@@ -91,6 +91,7 @@ BODY_OUTCOMES = [
     ('{"results": {"0": 1}}', "empty"),
     ('{"Results": [1]}', "empty"),
     (f" \n{_GOOD_BODY}\n", "accepted"),
+    (_GOOD_BODY.replace('"objectid": 3', '"objectid": "x", "objectid": 5'), "accepted"),
     (json.dumps({"results": [feed_record(4), 7]}), "rejected"),
 ]
 

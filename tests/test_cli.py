@@ -1,6 +1,7 @@
 """The commands, in the order in which a team would run them."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,8 @@ def test_from_landed_files_to_messages_reports_and_retention(run, warehouse, tmp
     run("dispatch")
     assert capsys.readouterr().out == "2 readings stored\n1 messages dispatched\n"
     assert values(warehouse.ledger.read(), "valor", "limite", "ciudad") == [(60, 55, "Zulmera")]
+    run("show", "daily", "--station", 1, "--rows", 1)
+    assert re.findall(r"2026-01-\d+", capsys.readouterr().out) == ["2026-01-06"]
     assert run("check") == 0
 
     run("export", "--output", tmp_path / "export")

@@ -139,5 +139,5 @@ def test_export_refuses_a_folder_that_holds_other_files(tmp_path):
 def test_empty_folders_do_not_stop_a_start(warehouse, tmp_path):
     folder = write_folder(tmp_path / "nothing", {})
     history.bootstrap_warehouse(warehouse, folder, folder, frame([], schemas.STATION_CATALOG))
-    assert set(warehouse.root.names()) == set(LAYERS)
+    assert set(warehouse.root.names()) == {*LAYERS, "period"}
     assert all(table.read().isEmpty() for table in warehouse.base_tables.values())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.scratch import materialize, scratch_scope
 from airlens.sources.table import PERIOD_STARTS
+from airlens.sources.warehouse import Warehouse
 from tests.builders import at, raw, reading, write_parquet
 from tests.compare import values
 from tests.interruptions import stop_while_writing
@@ -46,6 +47,13 @@ def test_reading_some_days_skips_other_periods(table, period):
         table.replace(raw([]))
 
 
+def test_warehouse_remembers_its_period(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), period="day").create()
+    assert Warehouse(spark, str(tmp_path)).live.period == "day"
+    with pytest.raises(ValueError, match="partitioned by day"):
+        Warehouse(spark, str(tmp_path), period="month")
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 2, 100])
 def test_stored_keys_are_found_in_broadcast_and_shuffled_partitions(table, max_broadcast_rows):
     table.append(raw([reading(1, "2025-03-01"), reading(3, 0), reading(2, 0)]))
