@@ -69,8 +69,11 @@ def rebuild_from_sources(
     city: str | None = None,
 ) -> None:
     """Go from landed inputs to published marts. After a stop at any stage, simply run it again."""
-    bootstrap_warehouse(warehouse, archive_folder, backfill_folder, catalog)
-    ingest_feed(responses, warehouse.live, warehouse.rejected_responses)
+    warehouse.create()
+    run_together(
+        lambda: bootstrap_warehouse(warehouse, archive_folder, backfill_folder, catalog),
+        lambda: ingest_feed(responses, warehouse.live, warehouse.rejected_responses),
+    )
     publish_marts(warehouse.raw(), warehouse, as_of, city)
 
 

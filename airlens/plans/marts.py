@@ -12,7 +12,7 @@ from airlens.concurrency import run_together
 from airlens.functions.times import HOUR, bucket_number, hour_start, midnight_before
 from airlens.operators import rollups, staging
 from airlens.operators.alerts import detect_alerts
-from airlens.operators.baseline import Baseline, baseline_from_sources, percentile_baseline
+from airlens.operators.baseline import Baseline, baseline_from_sources
 from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
 from airlens.scratch import materialize
@@ -135,18 +135,22 @@ def publish_marts(
     tables are complete.
     """
     views = MartViews(raw, as_of, city)
+
+    def publish_unified_and_rollups() -> None:
+        warehouse.unified.replace(views.unified)
+        unified = warehouse.unified.read()
+        run_together(
+            lambda: publish_rollups(unified, views.archive, warehouse),
+            lambda: warehouse.stations.replace(rollups.station_dimension(unified)),
+        )
+
     warehouse.published_version.write_note("")
     run_together(
-        lambda: warehouse.unified.replace(views.unified),
+        publish_unified_and_rollups,
+        lambda: publish_alerts(views.live, views.baseline, warehouse),
         lambda: warehouse.detail.replace(views.detail),
         lambda: warehouse.ranking.replace(views.ranking),
     )
-    unified = warehouse.unified.read()
-    run_together(
-        lambda: publish_alerts(views.live, percentile_baseline(unified), warehouse),
-        lambda: warehouse.stations.replace(rollups.station_dimension(unified)),
-        lambda: publish_rollups(unified, views.archive, warehouse),
-    )
     warehouse.published_version.write_note(uuid.uuid4().hex)
 
 
