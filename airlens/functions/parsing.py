@@ -49,15 +49,15 @@ def parse_instant(text: Column, separators: str = "T") -> Column:
     return F.when(well_formed, F.concat(with_seconds, default_offset).try_cast("timestamp"))
 
 
-def parse_json(text: Column) -> Column:
-    """Exactly one complete JSON value, as a variant.
+def parse_json(text: Column, as_type: str = "variant") -> Column:
+    """Exactly one complete JSON value, as that type. A part of another type becomes null.
 
     Spark stops reading after the first value. But no trailing text is valid both inside an array
     and inside an object, so the text is tried in both.
     """
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array == 1, F.try_variant_get(in_object, "$.value", "variant"))
+    return F.when(in_array == 1, F.try_variant_get(in_object, "$.value", as_type))
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:

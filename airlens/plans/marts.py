@@ -17,6 +17,7 @@ from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
 from airlens.scratch import materialize
 from airlens.sources.warehouse import RawTables, Warehouse
+from airlens.standards import POLLUTANTS
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +36,7 @@ class MartViews:
     city: str | None = None
     start: datetime | None = None
     station_hours: DataFrame | None = None
+    stored_readings: DataFrame | None = None
 
     def recent(self, days: int) -> "MartViews":
         """Views that scan only the readings since midnight that many days ago."""
@@ -57,6 +59,11 @@ class MartViews:
         hours = matching.select("station_id", hour_start("ts").alias("hour_ts"))
         return self._within(hours.distinct())
 
+    def unified_once(self) -> "MartViews":
+        """Views whose rollups share one stored copy of what they need of the unified readings."""
+        needed = self.unified.select(*rollups.STATION, "ts", *POLLUTANTS, "lat", "lon")
+        return replace(self, stored_readings=materialize(needed))
+
     @cached_property
     def live(self) -> DataFrame:
         return self._narrowed(staging.stage_readings(self.raw.live))
@@ -71,6 +78,8 @@ class MartViews:
 
     @cached_property
     def unified(self) -> DataFrame:
+        if self.stored_readings is not None:
+            return self.stored_readings
         return staging.unify_readings(self.live, self.backfill, self.city)
 
     @cached_property

@@ -21,8 +21,8 @@ _WHERE = ("station_id", "station_name", "ts")
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each declared data test over the raw tables and marts."""
-    tables = _tables(marts_of(spark, data_dir), audit.RULES)
-    # Several rules read each of these, so they are computed once.
+    tables = _tables(marts_of(spark, data_dir).unified_once(), audit.RULES)
+    # Several rules read each of these, so they are computed once too.
     shared = ("hourly", "daily", "stations")
     stored = run_together(*(partial(materialize, tables[name]) for name in shared))
     return audit.audit(tables | dict(zip(shared, stored))).report

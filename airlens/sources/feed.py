@@ -56,23 +56,19 @@ def check_responses(responses: DataFrame) -> DataFrame:
     body was a JSON object at all. The functions below draw their conclusions from these rows.
     """
     parsing.allow_repeated_json_keys(responses.sparkSession)
-    document = parsing.parse_json(F.col("body")).try_cast("struct<results: variant>")
-    results = F.col("document.results").try_cast("array<variant>")
+    document = parsing.parse_json(F.col("body"), "struct<results: array<variant>>")
+    elements = F.posexplode_outer("document.results").alias("position", "record")
     records = (
         spread(responses)
-        .select(*_RESPONSE, document.alias("document"))
-        .select(
-            *_RESPONSE,
-            F.col("document").isNotNull().alias("readable"),
-            F.posexplode_outer(results).alias("position", "record"),
-        )
+        .withColumn("document", document)
+        .withColumn("readable", F.col("document").isNotNull())
+        .select(*_RESPONSE, "readable", elements)
     )
-    kept = [*_RESPONSE, "readable", "position"]
     return (
         records.withColumn("members", F.col("record").try_cast("map<string, string>"))
         .withColumns({f"text_{name}": F.try_element_at("members", F.lit(name)) for name in FIELDS})
         .withColumns({name: _typed(name) for name in FIELDS})
-        .select(*kept, *FIELDS, _first_error().alias("error"))
+        .select(*_RESPONSE, "readable", "position", *FIELDS, _first_error().alias("error"))
     )
 
 
