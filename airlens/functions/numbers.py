@@ -1,6 +1,9 @@
-"""Arithmetic on measurements: decimal values that are held as doubles."""
+"""Arithmetic on measurements: decimal values that are held as doubles.
+
+``finite`` and ``rounded`` take SQL text. Nearly every plan applies them dozens of times, and text
+reaches the JVM in one call where a tree of columns takes a hundred.
+"""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -18,9 +21,9 @@ _RELATIVE_NOISE = 1e-15
 _NOTHING_TO_ROUND = 1e12
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> Column:
     """The value, or null for NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
 
 
 def plausible(value: Column, pollutant: str) -> Column:
@@ -33,16 +36,16 @@ def clamped_to_plausible(value: Column, pollutant: str) -> Column:
     return F.greatest(F.least(value, F.lit(PLAUSIBLE_MAXIMA[pollutant])), F.lit(0.0))
 
 
-def rounded(value: Column, places: int = 2) -> Column:
+def rounded(value: str, places: int = 2) -> Column:
     """Round as on paper, with decimal halves going away from zero.
 
     The mean of 0.01 and 0.06 is 0.034999... as a double, yet must give 0.04. Nudging it past the
     noise does that in plain double arithmetic, far cheaper than a cast to decimal and back.
     """
     scale = 10.0**places
-    nudged = value * (scale * (1 + _RELATIVE_NOISE)) + F.signum(value) * (NOISE * scale)
-    without_negative_zero = F.rint(nudged) / scale + 0.0
-    return F.when(F.abs(value) < _NOTHING_TO_ROUND, without_negative_zero).otherwise(value)
+    nudged = f"({value}) * {scale * (1 + _RELATIVE_NOISE)}D + signum({value}) * {NOISE * scale}D"
+    without_negative_zero = f"rint({nudged}) / {scale}D + 0D"
+    return F.expr(f"if(abs({value}) < {_NOTHING_TO_ROUND}D, {without_negative_zero}, {value})")
 
 
 def fixed_point(value: Column, places: int) -> Column:

@@ -4,11 +4,11 @@ Spark's own casts are too forgiving for validation: they read "1f" as a number,
 and "{} trailing" as JSON.
 """
 
+import math
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.functions.numbers import finite
-
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _COMMA_NUMBER = r"^-?\d+(,\d+)?\z"
 _DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
@@ -19,7 +19,8 @@ _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 def parse_number(text: Column) -> Column:
     """A finite number with a decimal point and an optional exponent."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER), F.when(F.abs(number) < math.inf, number))
 
 
 def parse_whole_number(text: Column) -> Column:

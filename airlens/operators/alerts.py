@@ -46,20 +46,19 @@ def detect_alerts(live: DataFrame, baseline: DataFrame, since: datetime | None =
     """
     if since is not None:
         live = live.filter(F.col("ts") >= times.as_utc(since))
-    readings = live.select(
-        *STATION,
-        F.col("ts").alias("alert_ts"),
-        times.hour_of_day("ts").alias("hour_of_day"),
-        *(F.col(name).alias(f"value_{name}") for name in POLLUTANTS),
+    readings = live.withColumn("hour_of_day", times.hour_of_day("ts")).selectExpr(
+        *STATION, "ts AS alert_ts", "hour_of_day", *(f"{p} AS value_{p}" for p in POLLUTANTS)
     )
-    limits = baseline.select(
+    limits = baseline.selectExpr(
         *_STATION_HOUR,
-        F.col("station_name").alias("baseline_name"),
-        *(F.col(f"p75_{name}").alias(f"limit_{name}") for name in POLLUTANTS),
+        "station_name AS baseline_name",
+        *(f"p75_{p} AS limit_{p}" for p in POLLUTANTS),
+    )
+    judged = readings.join(limits, _STATION_HOUR).selectExpr(
+        "*", *(f"value_{p} > limit_{p} AS alert_{p}" for p in POLLUTANTS)
     )
-    flags = {f"alert_{p}": F.col(f"value_{p}") > F.col(f"limit_{p}") for p in POLLUTANTS}
-    judged = readings.join(limits, _STATION_HOUR).withColumns(flags)
-    return judged.filter(any_of(map(F.col, flags))).select(*schemas.ALERTS.names)
+    any_flag = " OR ".join(f"alert_{p}" for p in POLLUTANTS)
+    return judged.filter(any_flag).selectExpr(*schemas.ALERTS.names)
 
 
 def alert_severity(alerts: DataFrame, null_as_false: bool = False) -> DataFrame:
@@ -100,9 +99,7 @@ def recent_alert_details(alerts: DataFrame, zone: str, n: int = 50) -> DataFrame
     """The n newest alerts by local time, with labels like ``NO2: 41.3 (lim: 32.0)``."""
 
     def label(name: str) -> Column:
-        value, limit = (
-            fixed_point(rounded(F.col(f"{kind}_{name}"), 1), 1) for kind in ("value", "limit")
-        )
+        value, limit = (fixed_point(rounded(f"{of}_{name}", 1), 1) for of in ("value", "limit"))
         text = F.format_string(f"{LABELS[name]}: %s (lim: %s)", value, limit)
         return F.when(F.col(f"alert_{name}"), text).alias(f"label_{name}")
 

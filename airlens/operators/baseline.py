@@ -76,7 +76,7 @@ def station_limits(baseline: DataFrame, catalog: DataFrame | None = None) -> Dat
     is_default = F.count("learned") == 0
     limits = [
         F.when(is_default, GUIDELINES[name])
-        .otherwise(rounded(F.avg(f"p75_{name}")))
+        .otherwise(rounded(f"avg(p75_{name})"))
         .alias(f"limit_{name}")
         for name in POLLUTANTS
     ]
@@ -85,7 +85,7 @@ def station_limits(baseline: DataFrame, catalog: DataFrame | None = None) -> Dat
 
 
 def _as_baseline(levels: DataFrame) -> DataFrame:
-    return levels.select(*_KEY, *rounded_each("p75", F.col), F.col("n_rows").alias("n_readings"))
+    return levels.select(*_KEY, *rounded_each("p75", "{}"), F.col("n_rows").alias("n_readings"))
 
 
 def _with_hour_of_day(readings: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def eight_hour_peaks(readings: DataFrame) -> DataFrame:
     means = per_pollutant(windows, ["station_id", "day"], lambda p: {"value": F.col(p)}, pollutants)
     counted = means.filter(F.col("value").isNotNull())
     peaks = counted.groupBy(*SENSOR, "day").agg(
-        F.count("*").alias("n_windows"), rounded(F.max("value")).alias("peak_mean")
+        F.count("*").alias("n_windows"), rounded("max(value)").alias("peak_mean")
     )
     return peaks.withColumn("exceeded", F.col("peak_mean") > lookup("pollutant", pollutants))
 
@@ -47,7 +47,7 @@ def above_alert_threshold() -> Column:
 def sustained_exceedances(readings: DataFrame) -> DataFrame:
     """Runs of consecutive hours above a legal alert threshold that last long enough to count."""
     thresholds = standards.ALERT_THRESHOLDS
-    hours = station_hours(readings, *(rounded(F.avg(name)).alias(name) for name in thresholds))
+    hours = station_hours(readings, *(rounded(f"avg({name})").alias(name) for name in thresholds))
     values = pollutant_values(hours, ["station_id", "hour_ts", "hour_no"], thresholds)
     high = values.filter(F.col("value") > lookup("pollutant", thresholds))
     # Along consecutive hours, clock and row number advance together and their difference stays put.
@@ -75,7 +75,7 @@ def annual_limit_compliance(daily: DataFrame) -> DataFrame:
     def days_above(levels: dict[str, float]) -> Column:
         return F.sum((F.col("value") > lookup("pollutant", levels)).cast("long"))
 
-    annual_mean = rounded(F.avg("value"))
+    annual_mean = rounded("avg(value)")
     days_over_limit = days_above(standards.DAILY_LIMITS)
     years = daily_means(daily).groupBy("station_id", F.year("day").alias("year"), "pollutant")
     return years.agg(

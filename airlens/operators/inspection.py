@@ -42,8 +42,8 @@ def recent_daily_averages(raw_live: DataFrame, as_of: datetime, days: int = 7) -
     """Daily means and the PM10 peak per station name, since midnight ``days`` ago."""
     recent = _readings_since(raw_live, midnight_before(as_of, days))
     return recent.groupBy(utc_day("ts").alias("day"), "station_name").agg(
-        *rounded_each("avg", F.avg, CORE_POLLUTANTS),
-        *rounded_each("peak", F.max, ["pm10"]),
+        *rounded_each("avg", "avg({})", CORE_POLLUTANTS),
+        *rounded_each("peak", "max({})", ["pm10"]),
         reading_count(),
     )
 
@@ -57,7 +57,7 @@ def worst_stations(
     """
     group = ["station_name", "reported_quality"]
     recent = _readings_since(raw_live, as_utc(as_of) - timedelta(hours=hours))
-    means = recent.groupBy(*group).agg(*rounded_each("avg", F.avg, CORE_POLLUTANTS))
+    means = recent.groupBy(*group).agg(*rounded_each("avg", "avg({})", CORE_POLLUTANTS))
     descending = F.desc_nulls_last if missing_last else F.desc_nulls_first
     return top_n(means, n, [descending("avg_pm25"), *group])
 

@@ -139,7 +139,7 @@ def backfill_accuracy(live: DataFrame, backfill: DataFrame) -> DataFrame:
     pairs = pollutant_values(errors, ["station_id"]).filter(F.col("value").isNotNull())
     return pairs.groupBy("station_id", "pollutant").agg(
         F.count("*").alias("n_pairs"),
-        rounded(F.avg("value")).alias("bias"),
-        rounded(F.avg(F.abs("value"))).alias("mean_abs_error"),
-        rounded(F.max(F.abs("value"))).alias("max_abs_error"),
+        rounded("avg(value)").alias("bias"),
+        rounded("avg(abs(value))").alias("mean_abs_error"),
+        rounded("max(abs(value))").alias("max_abs_error"),
     )

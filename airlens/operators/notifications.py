@@ -88,7 +88,7 @@ def alert_messages(flagged: DataFrame) -> DataFrame:
         fixed_point(F.col("limit_value"), 2),
         "unit",
     )
-    return worded.withColumn("message", message).select(*schemas.OUTBOX.names)
+    return worded.withColumn("message", message).selectExpr(*schemas.OUTBOX.names)
 
 
 def unsent_messages(alerts: DataFrame, ledger: DataFrame, by_pollutant: bool = False) -> DataFrame:
@@ -137,4 +137,4 @@ def mark_recorded(messages: DataFrame, ledger: DataFrame, flag: str) -> DataFram
 
 def _as_ledger_rows(deliveries: DataFrame) -> DataFrame:
     identified = deliveries.withColumn("id", F.xxhash64(*schemas.LEDGER_KEY))
-    return identified.select(*schemas.LEDGER.names)
+    return identified.selectExpr(*schemas.LEDGER.names)

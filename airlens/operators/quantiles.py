@@ -69,17 +69,16 @@ def exact_quantiles(
 def _by_sorting(
     rows: DataFrame, key: Sequence[str], columns: Sequence[str], quantile: float
 ) -> DataFrame:
-    def interpolated(values: Column) -> Column:
-        position = (F.size(values) - 1) * quantile
-        below = F.get(values, F.floor(position).cast("int"))
-        above = F.get(values, F.ceil(position).cast("int"))
-        return below + (above - below) * (position - F.floor(position))
+    def interpolated(name: str) -> Column:
+        position = f"(size(`{name}`) - 1) * {quantile}D"
+        below, above = (f"get(`{name}`, int({way}({position})))" for way in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * ({position} % 1)")
 
     lists = rows.groupBy(*key).agg(
         *(F.sort_array(F.collect_list(name)).alias(name) for name in columns),
         F.count("*").alias("n_rows"),
     )
-    return lists.withColumns({name: interpolated(F.col(name)) for name in columns})
+    return lists.withColumns({name: interpolated(name) for name in columns})
 
 
 def _by_bracketing(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.functions.labels import band
-from airlens.functions.numbers import rounded, total
+from airlens.functions.numbers import rounded
 from airlens.functions.times import midnight_before
 from airlens.operators.relational import join_null_safe, pollutant_values
 from airlens.operators.rollups import STATION, reading_count, rounded_each
@@ -21,7 +21,9 @@ def station_stats(live: DataFrame, as_of: datetime, days: int = 30) -> DataFrame
     """Means, maxima and number of readings per station and name since midnight ``days`` ago."""
     recent = live.filter(F.col("ts") >= midnight_before(as_of, days))
     return recent.groupBy(*STATION).agg(
-        *rounded_each("avg", F.avg), *rounded_each("max", F.max, CORE_POLLUTANTS), reading_count()
+        *rounded_each("avg", "avg({})"),
+        *rounded_each("max", "max({})", CORE_POLLUTANTS),
+        reading_count(),
     )
 
 
@@ -49,10 +51,9 @@ def rank_stations(stats: DataFrame, missing_last: bool = False) -> DataFrame:
 
     ranked_means = join_null_safe(means, rank_of_mean, ["pollutant", "value"], "inner")
     ranks = ranked_means.groupBy(*STATION).agg(*map(rank, _RANKED_POLLUTANTS))
-    mean_rank = total(F.col(f"rank_{name}") for name in CORE_POLLUTANTS) / len(CORE_POLLUTANTS)
     return (
         join_null_safe(stats, ranks, STATION, "inner")
-        .withColumn("overall_rank", rounded(mean_rank, 1))
+        .withColumn("overall_rank", rounded("(rank_no2 + rank_pm10 + rank_pm25) / 3", 1))
         .withColumn("zone_class", band(F.col("overall_rank"), ZONE_SCALE))
-        .select(*schemas.RANKING.names)
+        .selectExpr(*schemas.RANKING.names)
     )

@@ -3,7 +3,7 @@
 Rollups group by station and name, so a renamed station has a row under each name.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ PERIOD_OF = {"hour_ts": times.hour_start, "day": times.utc_day, "week_start": ti
 
 
 def rounded_each(
-    prefix: str, statistic: Callable[[str], Column], pollutants: Iterable[str] = POLLUTANTS
+    prefix: str, statistic: str, pollutants: Iterable[str] = POLLUTANTS
 ) -> list[Column]:
-    """One statistic per pollutant, to two decimals, named like ``avg_no2``."""
-    return [rounded(statistic(name)).alias(f"{prefix}_{name}") for name in pollutants]
+    """A SQL statistic like ``avg({})`` of each pollutant, to two decimals, named by the prefix."""
+    return [rounded(statistic.format(name)).alias(f"{prefix}_{name}") for name in pollutants]
 
 
 def reading_count() -> Column:
@@ -43,7 +43,7 @@ def within_periods(readings: DataFrame, wanted: DataFrame, period: str) -> DataF
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Means of all pollutants per station and UTC hour."""
     hours = readings.groupBy(*STATION, times.hour_start("ts").alias("hour_ts"))
-    return hours.agg(*rounded_each("avg", F.avg), reading_count())
+    return hours.agg(*rounded_each("avg", "avg({})"), reading_count())
 
 
 def hourly_totals(readings: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def add_hourly_totals(stored: DataFrame, more: DataFrame, *extra: Column) -> Dat
     hours = stored.select(*more.columns).unionByName(more).groupBy(*STATION, "hour_ts")
     totals = [f"{kind}_{name}" for kind in ("sum", "n") for name in POLLUTANTS] + ["n_readings"]
     return hours.agg(
-        *rounded_each("avg", lambda name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}"))),
+        *rounded_each("avg", "try_divide(sum(sum_{0}), sum(n_{0}))"),
         *(F.sum(name).alias(name) for name in totals),
         *extra,
     )
@@ -82,8 +82,8 @@ def station_hours(readings: DataFrame, *statistics: Column) -> DataFrame:
 def daily_rollup(readings: DataFrame) -> DataFrame:
     """Means and peaks per station and UTC day, over the readings and not over hourly means."""
     return readings.groupBy(*STATION, times.utc_day("ts").alias("day")).agg(
-        *rounded_each("avg", F.avg, CORE_POLLUTANTS),
-        *rounded_each("peak", F.max, _PEAK_POLLUTANTS),
+        *rounded_each("avg", "avg({})", CORE_POLLUTANTS),
+        *rounded_each("peak", "max({})", _PEAK_POLLUTANTS),
         reading_count(),
     )
 
@@ -96,8 +96,8 @@ def reconcile_daily(readings: DataFrame, archive: DataFrame) -> DataFrame:
     official = archive.select(
         *STATION,
         times.utc_day("ts").alias("day"),
-        *rounded_each("avg", F.col, CORE_POLLUTANTS),
-        *rounded_each("peak", F.col, _PEAK_POLLUTANTS),
+        *rounded_each("avg", "{}", CORE_POLLUTANTS),
+        *rounded_each("peak", "{}", _PEAK_POLLUTANTS),
         F.lit(1).cast("long").alias("n_readings"),
         F.lit(False).alias("computed"),
         "row_id",
@@ -109,7 +109,7 @@ def reconcile_daily(readings: DataFrame, archive: DataFrame) -> DataFrame:
         ["computed", "row_id", F.asc_nulls_last("station_name")],
     )
     origin = F.when(F.col("computed"), "intermediate").otherwise("historical_real")
-    return winners.withColumn("origin", origin).select(*schemas.DAILY.names)
+    return winners.withColumn("origin", origin).selectExpr(*schemas.DAILY.names)
 
 
 def weekly_rollup(readings: DataFrame, iso_year: bool = False) -> DataFrame:
@@ -124,9 +124,9 @@ def weekly_rollup(readings: DataFrame, iso_year: bool = False) -> DataFrame:
     # One bit per weekday counts distinct days without the second shuffle of a distinct count.
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(day))
     weeks = readings.groupBy(*STATION, monday.alias("monday"), year.alias("year")).agg(
-        *rounded_each("avg", F.avg),
-        *rounded_each("max", F.max, CORE_POLLUTANTS),
-        *rounded_each("min", F.min, CORE_POLLUTANTS),
+        *rounded_each("avg", "avg({})"),
+        *rounded_each("max", "max({})", CORE_POLLUTANTS),
+        *rounded_each("min", "min({})", CORE_POLLUTANTS),
         reading_count(),
         F.bit_count(F.bit_or(weekday_bit)).cast("long").alias("days_with_data"),
         band(F.avg("pm25"), WEEK_SCALE, tolerance=NOISE).alias("week_class"),
@@ -137,7 +137,7 @@ def weekly_rollup(readings: DataFrame, iso_year: bool = False) -> DataFrame:
             "week_end": times.midnight(F.date_add("monday", 6)),
             "week_no": F.weekofyear("monday"),
         }
-    ).select(*schemas.WEEKLY.names)
+    ).selectExpr(*schemas.WEEKLY.names)
 
 
 def approx_daily_network_profile(readings: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def approx_daily_network_profile(readings: DataFrame) -> DataFrame:
 
 
 def station_dimension(readings: DataFrame) -> DataFrame:
-    """Position, period of activity and number of readings of each station and name."""
+    """Position, period of activity and number of unified readings of each station and name."""
     active_seconds = times.seconds_between(F.min("ts"), F.max("ts"))
     return readings.groupBy(*STATION).agg(
         F.max("lat").alias("lat"),

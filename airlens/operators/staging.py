@@ -38,14 +38,14 @@ def with_plain_names(raw: DataFrame) -> DataFrame:
 
 def with_finite_measures(readings: DataFrame) -> DataFrame:
     """Readings with null in place of NaN and infinite measures, which would poison every mean."""
-    return readings.withColumns({name: finite(F.col(name)) for name in POLLUTANTS})
+    return readings.withColumns({name: finite(name) for name in POLLUTANTS})
 
 
 def stage_readings(raw: DataFrame) -> DataFrame:
     """Raw live or backfill rows as readings. Rows without a time are dropped.
 
-    The position is there as ``lat`` and ``lon`` and, for steps that can parse it later on fewer
-    rows, as the JSON text ``point``. Spark computes only the columns that are used.
+    The position stays JSON text in ``point``. Most steps never need it, and the others apply
+    ``with_coordinates`` as late as they can, when fewer rows are left to parse.
     """
     return _stage(raw, ("reported_quality", "parameters_text", "measurements_text"))
 
@@ -56,28 +56,18 @@ def stage_archive(raw: DataFrame) -> DataFrame:
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
-    """The rows with ``lat`` and ``lon`` read from their JSON ``point``."""
-    return rows.withColumns({axis: coordinate(F.col("point"), axis) for axis in ("lat", "lon")})
+    """The rows with ``lat`` and ``lon`` in the place of their JSON ``point``."""
+    columns = rows.columns
+    place = columns.index("point")
+    axes = (coordinate(F.col("point"), axis).alias(axis) for axis in ("lat", "lon"))
+    return rows.select(*columns[:place], *axes, *columns[place + 1 :])
 
 
 def _stage(raw: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
     timed = with_plain_names(raw).filter(F.col("ts").isNotNull())
-    return with_coordinates(with_finite_measures(timed)).select(
-        "row_id",
-        "station_id",
-        "station_name",
-        "ts",
-        *POLLUTANTS,
-        "address",
-        "zone_type",
-        "emission_type",
-        "device_id",
-        "lat",
-        "lon",
-        "ingested_at",
-        *extra_columns,
-        "point",
-    )
+    columns = ["row_id", "station_id", "station_name", "ts", *POLLUTANTS]
+    columns += ["address", "zone_type", "emission_type", "device_id", "point", "ingested_at"]
+    return with_finite_measures(timed.selectExpr(*columns, *extra_columns))
 
 
 def unify_readings(live: DataFrame, backfill: DataFrame, city: str | None = None) -> DataFrame:
@@ -91,7 +81,7 @@ def unify_readings(live: DataFrame, backfill: DataFrame, city: str | None = None
     return (
         with_coordinates(winners)
         .withColumns({"city": F.lit(city).cast("string"), "origin": origin})
-        .select(*schemas.UNIFIED.names)
+        .selectExpr(*schemas.UNIFIED.names)
     )
 
 

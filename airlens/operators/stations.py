@@ -67,8 +67,9 @@ def cleanest_stations(hourly: DataFrame, n: int = 3, min_measures: int = 0) -> D
         & all_of(value <= GUIDELINES[name] for name, value in values.items())
         & (total(mean.isNotNull().cast("int") for mean in means.values()) >= min_measures)
     )
-    index = rounded(total(values.values())).alias("pollution_index")
-    scored = qualified.select(*STATION, *means.values(), index)
+    summed = qualified.withColumn("sum_of_means", total(values.values()))
+    index = rounded("sum_of_means").alias("pollution_index")
+    scored = summed.select(*STATION, *means.values(), index)
     return top_n(scored, n, ["pollution_index", "station_id"])
 
 

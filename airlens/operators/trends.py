@@ -21,7 +21,7 @@ def daily_means(daily: DataFrame) -> DataFrame:
 def monthly_comparison(daily: DataFrame) -> DataFrame:
     """Monthly means beside those exactly one and twelve months earlier, where these exist."""
     by_month = daily_means(daily).groupBy(*SENSOR, F.trunc("day", "month").alias("month_start"))
-    months = by_month.agg(F.count("*").alias("n_days"), rounded(F.avg("value")).alias("month_mean"))
+    months = by_month.agg(F.count("*").alias("n_days"), rounded("avg(value)").alias("month_mean"))
     month_no = F.year("month_start") * 12 + F.month("month_start")
     in_order = Window.partitionBy(*SENSOR).orderBy(month_no)
 

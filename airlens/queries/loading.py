@@ -79,7 +79,7 @@ def load_hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     history.load_hourly_backfill(
         snapshot.path("backfill_files"), warehouse.backfill, warehouse.bad_cells
     )
-    return warehouse.backfill.read().select(*schemas.FEED_RECORD.names)
+    return warehouse.backfill.read().selectExpr(*schemas.FEED_RECORD.names)
 
 
 def backfill_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:

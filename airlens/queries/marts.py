@@ -16,17 +16,17 @@ from airlens.standards import POLLUTANTS
 
 def stage_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw live rows as typed, plainly named readings with coordinates."""
-    return marts_of(spark, data_dir).live.drop("point")
+    return staging.with_coordinates(marts_of(spark, data_dir).live)
 
 
 def stage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw backfill rows that have a time, shaped like the live readings."""
-    return marts_of(spark, data_dir).backfill.drop("point")
+    return staging.with_coordinates(marts_of(spark, data_dir).backfill)
 
 
 def stage_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily archive rows as typed, plainly named readings with coordinates."""
-    return marts_of(spark, data_dir).archive.drop("point")
+    return staging.with_coordinates(marts_of(spark, data_dir).archive)
 
 
 def attach_station_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox()
     readings.stream_hourly(Landing(snapshot.path("live_readings")), warehouse).awaitTermination()
-    return warehouse.live_hourly.read().select(*schemas.HOURLY.names)
+    return warehouse.live_hourly.read().selectExpr(*schemas.HOURLY.names)
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
         if not _PART_OF_EXPORT.fullmatch(name):
             raise FileExistsError(f"{folder} holds {name}, which is not part of an export.")
     fractional = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    strict = rows.withColumns({name: finite(F.col(name)) for name in fractional})
+    strict = rows.withColumns({name: finite(f"`{name}`") for name in fractional})
     strict.write.option("timeZone", "UTC").json(folder, mode="overwrite", ignoreNullFields=False)
 
 

@@ -187,7 +187,7 @@ class Table:
             parts.append(self._with_period(rows))
         if wanted is not None:
             parts = [part.filter(wanted) for part in parts]
-        return stacked([self._no_rows(), *parts]).select(*self.schema.names)
+        return stacked([self._no_rows(), *parts]).selectExpr(*self.schema.names)
 
     def _refuse_if_inherited(self) -> None:
         if self.inherited is not None:
@@ -207,7 +207,7 @@ class Table:
         return rows.withColumn("period", self._period_of_row()) if self.time_column else rows
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = self._with_period(rows.select(*self.schema.names).to(self.schema))
+        rows = self._with_period(rows.selectExpr(*self.schema.names).to(self.schema))
         # Rebalancing gives a small period one file and splits a large one over many tasks.
         return rows.hint("rebalance", "period") if self.time_column else rows
 

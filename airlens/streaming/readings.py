@@ -68,7 +68,7 @@ def stream_latest_reading(incoming: Landing, warehouse: Warehouse) -> StreamingQ
         return first_per_key(readings, ["station_id"], order)
 
     def candidates(raw: DataFrame) -> DataFrame:
-        return with_plain_names(raw).select(*table.schema.names)
+        return with_plain_names(raw).selectExpr(*table.schema.names)
 
     stored = warehouse.live.read().withColumn("arrival_id", F.lit(None).cast("long"))
     table.load_once(lambda: newest(candidates(stored)))

@@ -15,5 +15,5 @@ def windowed_hourly(readings: DataFrame, watermark: str) -> DataFrame:
     """
     distinct = readings.withWatermark("ts", watermark).dropDuplicates(["station_id", "ts"])
     hours = distinct.groupBy(*STATION, F.window("ts", "1 hour"))
-    means = hours.agg(*rounded_each("avg", F.avg), reading_count())
-    return means.withColumn("hour_ts", F.col("window.start")).select(*schemas.HOURLY.names)
+    means = hours.agg(*rounded_each("avg", "avg({})"), reading_count())
+    return means.withColumn("hour_ts", F.col("window.start")).selectExpr(*schemas.HOURLY.names)

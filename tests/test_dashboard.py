@@ -9,6 +9,7 @@ from airlens import schemas
 from airlens.operators import series, stations
 from airlens.operators.baseline import station_limits
 from airlens.operators.rollups import daily_rollup, hourly_rollup, station_dimension
+from airlens.operators.staging import with_coordinates
 from tests.builders import AS_OF, at, frame, limits, point, reading, staged
 from tests.compare import values
 
@@ -56,7 +57,8 @@ def test_status_compares_with_the_guideline_and_not_the_stations_limit():
 
 
 def test_rings_close_and_keep_their_radius():
-    located = station_dimension(staged([reading(1, 0, geo_point_2d=point(60, 179.999))]))
+    live = staged([reading(1, 0, geo_point_2d=point(60, 179.999))])
+    located = station_dimension(with_coordinates(live))
     ring = values(stations.station_rings(located, {"now": 700}), "point_no", "ring_lat", "ring_lon")
     assert len(ring) == 61 and ring[0][1:] == ring[-1][1:]
     for _, lat, lon in ring:

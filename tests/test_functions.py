@@ -24,13 +24,17 @@ def check(function, cases, kind="string"):
     assert dict(zip(cases, evaluate(function, cases, kind))) == cases
 
 
+def rounded(_):
+    return numbers.rounded("x")
+
+
 def test_decimal_halves_round_away_from_zero():
     cases = {(0.01 + 0.06) / 2: 0.04, 2.675: 2.68, -1.005: -1.01, 1.0049: 1.0, 1e300: 1e300}
-    check(numbers.rounded, cases | {123456789.125: 123456789.13, None: None}, "double")
+    check(rounded, cases | {123456789.125: 123456789.13, None: None}, "double")
 
 
 def test_rounding_gives_no_negative_zero():
-    assert math.copysign(1, evaluate(numbers.rounded, [-0.001], "double")[0]) == 1
+    assert math.copysign(1, evaluate(rounded, [-0.001], "double")[0]) == 1
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -38,12 +42,12 @@ def test_rounding_gives_no_negative_zero():
 def test_rounded_means_equal_exact_decimal_arithmetic(groups):
     means = [sum(cents / 100 for cents in group) / len(group) for group in groups]
     exact = [(Decimal(sum(group)) / len(group)).quantize(1, ROUND_HALF_UP) for group in groups]
-    assert evaluate(numbers.rounded, means, "double") == [float(cents / 100) for cents in exact]
+    assert evaluate(rounded, means, "double") == [float(cents / 100) for cents in exact]
 
 
 def test_only_finite_values_survive():
     inputs = [math.nan, math.inf, -math.inf, -999.0]
-    assert evaluate(numbers.finite, inputs, "double") == [None, None, None, -999.0]
+    assert evaluate(lambda _: numbers.finite("x"), inputs, "double") == [None, None, None, -999.0]
 
 
 def test_fixed_point_text():

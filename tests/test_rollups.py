@@ -4,7 +4,7 @@ import math
 
 from airlens.operators import rollups
 from airlens.operators.ranking import rank_stations, station_stats
-from airlens.operators.staging import unify_readings
+from airlens.operators.staging import unify_readings, with_coordinates
 from tests.builders import AS_OF, archived, at, point, reading, staged
 from tests.compare import values
 
@@ -56,7 +56,7 @@ def test_week_class_follows_the_exact_mean():
 
 def test_station_has_independent_coordinate_maxima_and_whole_active_days():
     rows = [reading(1, 23, geo_point_2d=point(2, 3)), reading(1, 49, geo_point_2d=point(1, 4))]
-    stations = rollups.station_dimension(staged(rows))
+    stations = rollups.station_dimension(with_coordinates(staged(rows)))
     assert values(stations, "lat", "lon", "days_active") == [(2.0, 4.0, 1)]
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airlens import schemas
@@ -47,6 +48,13 @@ def test_reading_some_days_skips_other_periods(table, period):
         table.replace(raw([]))
 
 
+def test_rows_that_lack_a_column_are_refused_before_anything_is_replaced(table):
+    table.append(raw([reading(1, 0)]))
+    with pytest.raises(AnalysisException, match="no2"):
+        table.replace(raw([reading(2, 0)]).drop("no2"))
+    assert stations(table) == [1]
+
+
 def test_warehouse_remembers_its_period(spark, tmp_path):
     Warehouse(spark, str(tmp_path), period="day").create()
     assert Warehouse(spark, str(tmp_path)).live.period == "day"
