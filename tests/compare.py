@@ -18,9 +18,9 @@ def records(table: DataFrame | pa.Table) -> list[dict]:
     return pa.table(columns, names=arrow.column_names).to_pylist()
 
 
-def values(frame: DataFrame, *columns: str) -> list:
+def values(table: DataFrame | pa.Table, *columns: str) -> list:
     """The sorted rows of these columns; plain values if there is only one."""
-    rows = sorted((tuple(row.values()) for row in records(frame.select(*columns))), key=_order)
+    rows = sorted((tuple(row.values()) for row in records(table.select(list(columns)))), key=_order)
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 

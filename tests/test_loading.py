@@ -1,11 +1,37 @@
 """The loading queries against the same rules applied row by row."""
 
+import pytest
+
 from airlens.queries import alerts, alerts_sql, loading, marts_sql, quality, streams
 from tests import row_by_row
+from tests.background import started
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
 from tests.row_by_row import with_parsed_json
 from tests.snapshots import write_snapshot
 
+QUERIES = (
+    loading.validate_feed_records,
+    loading.feed_response_outcomes,
+    quality.feed_outages,
+    loading.rejected_responses,
+    loading.ingest_feed,
+    streams.stream_ingest,
+    loading.map_archive_headers,
+    loading.screen_archive_files,
+    loading.load_daily_archive,
+    loading.load_hourly_backfill,
+    loading.backfill_bad_cells,
+    loading.bootstrap_warehouse,
+    loading.rebuild_from_sources,
+    alerts.feed_to_notifications,
+)
+
+
+@pytest.fixture(scope="module")
+def result(any_snapshot):
+    with started(QUERIES, any_snapshot) as wait_for:
+        yield wait_for
+
 
 def _numbered(rows):
     return [row | {"id": number} for number, row in enumerate(rows)]
@@ -16,17 +42,17 @@ def _archive_load(folder):
     return row_by_row.archive_load(files, catalog)
 
 
-def test_record_verdicts_outcomes_and_outages(spark, any_snapshot):
+def test_record_verdicts_outcomes_and_outages(result, any_snapshot):
     responses = read_table(any_snapshot, "feed_responses")
     for query, rules in [
         (loading.validate_feed_records, row_by_row.record_verdicts),
         (loading.feed_response_outcomes, row_by_row.response_outcomes),
         (quality.feed_outages, row_by_row.feed_outages),
     ]:
-        assert_same_rows(query(spark, any_snapshot), rules(responses))
+        assert_same_rows(result(query), rules(responses))
 
 
-def test_rejected_responses_give_their_first_fault(spark, any_snapshot):
+def test_rejected_responses_give_their_first_fault(result, any_snapshot):
     responses = read_table(any_snapshot, "feed_responses")
     expected = {
         row["response_id"]: (row["response_id"], None, row["outcome"])
@@ -36,48 +62,48 @@ def test_rejected_responses_give_their_first_fault(spark, any_snapshot):
     for row in reversed(row_by_row.record_verdicts(responses)):
         if row["error"]:
             expected[row["response_id"]] = (row["response_id"], row["position"], row["error"])
-    rejected = loading.rejected_responses(spark, any_snapshot)
+    rejected = result(loading.rejected_responses)
     assert values(rejected, "response_id", "position", "reason") == sorted(expected.values())
 
 
-def test_batch_and_stream_ingest_the_same_readings(spark, any_snapshot):
+def test_batch_and_stream_ingest_the_same_readings(result, any_snapshot):
     expected = row_by_row.ingested(
         read_table(any_snapshot, "feed_responses"), read_table(any_snapshot, "live_readings")
     )
     for query in (loading.ingest_feed, streams.stream_ingest):
-        inserted = records(query(spark, any_snapshot))
+        inserted = records(result(query))
         assert_same_rows(with_parsed_json(inserted), with_parsed_json(expected))
 
 
-def test_archive_headers_verdicts_and_rows(spark, any_snapshot):
+def test_archive_headers_verdicts_and_rows(result, any_snapshot):
     headers = row_by_row.archive_headers(read_table(any_snapshot, "archive_files"))
     verdicts, rows = _archive_load(any_snapshot)
-    assert_same_rows(loading.map_archive_headers(spark, any_snapshot), headers)
-    assert_same_rows(loading.screen_archive_files(spark, any_snapshot), verdicts)
-    assert_same_rows(loading.load_daily_archive(spark, any_snapshot), rows)
+    assert_same_rows(result(loading.map_archive_headers), headers)
+    assert_same_rows(result(loading.screen_archive_files), verdicts)
+    assert_same_rows(result(loading.load_daily_archive), rows)
 
 
-def test_backfill_rows_and_bad_cells(spark, any_snapshot):
+def test_backfill_rows_and_bad_cells(result, any_snapshot):
     bad_cells, rows = row_by_row.backfill_load(read_table(any_snapshot, "backfill_files"))
-    assert_same_rows(loading.load_hourly_backfill(spark, any_snapshot), rows)
-    assert_same_rows(loading.backfill_bad_cells(spark, any_snapshot), bad_cells)
+    assert_same_rows(result(loading.load_hourly_backfill), rows)
+    assert_same_rows(result(loading.backfill_bad_cells), bad_cells)
 
 
-def test_second_start_adds_nothing(spark, any_snapshot):
+def test_second_start_adds_nothing(result, any_snapshot):
     sizes = {
         "archive": len(_archive_load(any_snapshot)[1]),
         "backfill": len(row_by_row.backfill_load(read_table(any_snapshot, "backfill_files"))[1]),
         "ledger": 0,
         "live": 0,
     }
-    report = loading.bootstrap_warehouse(spark, any_snapshot)
-    assert values(report, *report.columns) == [
+    report = result(loading.bootstrap_warehouse)
+    assert values(report, *report.column_names) == [
         *((1, name, size, size) for name, size in sizes.items()),
         *((2, name, 0, size) for name, size in sizes.items()),
     ]
 
 
-def test_rebuild_gives_the_daily_table_of_the_loaded_rows(spark, any_snapshot, tmp_path):
+def test_rebuild_gives_the_daily_table_of_the_loaded_rows(result, any_snapshot, tmp_path):
     responses = read_table(any_snapshot, "feed_responses")
     loaded = write_snapshot(
         tmp_path,
@@ -88,10 +114,10 @@ def test_rebuild_gives_the_daily_table_of_the_loaded_rows(spark, any_snapshot, t
         archive_readings=_numbered(_archive_load(any_snapshot)[1]),
     )
     expected = run_sql(marts_sql.RECONCILE_DAILY, loaded)
-    assert_same_rows(loading.rebuild_from_sources(spark, any_snapshot), expected)
+    assert_same_rows(result(loading.rebuild_from_sources), expected)
 
 
-def test_cycle_sends_the_messages_of_the_enlarged_table(spark, any_snapshot, tmp_path):
+def test_cycle_sends_the_messages_of_the_enlarged_table(result, any_snapshot, tmp_path):
     live = read_table(any_snapshot, "live_readings")
     inserted = row_by_row.ingested(read_table(any_snapshot, "feed_responses"), live)
     enlarged = write_snapshot(
@@ -106,4 +132,4 @@ def test_cycle_sends_the_messages_of_the_enlarged_table(spark, any_snapshot, tmp
         row | {"from_feed": (row["station_id"], row["alert_ts"]) in new}
         for row in records(messages)
     ]
-    assert_same_rows(alerts.feed_to_notifications(spark, any_snapshot), expected)
+    assert_same_rows(result(alerts.feed_to_notifications), expected)

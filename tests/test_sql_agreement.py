@@ -2,11 +2,11 @@
 
 import importlib
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from airlens import queries
+from tests.background import started
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -26,21 +26,16 @@ PAIRS = _queries_with_sql()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, any_snapshot):
-    """The selected queries, started side by side because each alone leaves most cores idle."""
-    tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-
-    def run(name):
-        return PAIRS[name][0](spark, any_snapshot).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+def result(request, any_snapshot):
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    with started((PAIRS[name][0] for name in names), any_snapshot) as wait_for:
+        yield wait_for
 
 
 @pytest.mark.parametrize("name", PAIRS)
-def test_query_matches_its_sql(name, results, any_snapshot):
-    actual, expected = results[name].result(), run_sql(PAIRS[name][1], any_snapshot)
+def test_query_matches_its_sql(name, result, any_snapshot):
+    query, statement = PAIRS[name]
+    actual, expected = result(query), run_sql(statement, any_snapshot)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
