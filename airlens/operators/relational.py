@@ -111,4 +111,4 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal out scanned rows that would keep only a few cores busy, before costly work on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_parts = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(cores) if n_parts < cores else rows
+    return rows.repartition(full_width(rows)) if n_parts < cores else rows

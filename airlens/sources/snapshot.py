@@ -26,7 +26,7 @@ class Snapshot:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     @cached_property
     def live(self) -> DataFrame:

@@ -12,7 +12,7 @@ from airlens.queries import alerts_sql, dashboard_sql, loading, marts_sql
 from airlens.queries.context import CITY, LOCAL_ZONE
 from airlens.sources.snapshot import Snapshot
 from tests import row_by_row
-from tests.builders import AS_OF, delivery, feed_record, frame, reading, response
+from tests.builders import AS_OF, at, delivery, feed_record, frame, raw, reading, response
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
 from tests.interruptions import stop_while_writing
 
@@ -142,6 +142,20 @@ def test_increment_ends_in_the_full_rollup_after_any_stop(snapshot):
     assert_same_rows(warehouse.hourly.read(), expected)
 
 
+def test_live_reading_under_another_name_deletes_the_modelled_hour(warehouse):
+    modelled = [reading(1, hour, nombre=None, no2=5.0) for hour in (0, 1, 1.5, 2)]
+    warehouse.backfill.append(raw(modelled))
+    warehouse.hourly.replace(MartViews(warehouse.raw(), AS_OF).hourly)
+    incoming = frame([reading(1, 0, no2=9.0), reading(1, 1, no2=7.0)], schemas.INCOMING_READINGS)
+    changes = increments.merge_hourly_increment(incoming, warehouse)
+    assert values(changes, "hour_ts", "action", "station_name", "avg_no2", "n_readings") == [
+        (at(0), "delete", None, None, None),
+        (at(0), "insert", "Station 1", 9.0, 1),
+        (at(1), "insert", "Station 1", 7.0, 1),
+        (at(1), "update", None, 5.0, 1),
+    ]
+
+
 def test_retention_neither_loses_nor_repeats_a_row(warehouse):
     cutoff = AS_OF - timedelta(days=90)
     old = [reading(1, cutoff - age) for age in (timedelta.resolution, timedelta(30), timedelta(31))]

@@ -3,13 +3,14 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airlens import schemas
-from airlens.scratch import materialize, scratch_scope
+from airlens.scratch import materialize, scratch_path, scratch_scope
 from airlens.sources.table import PERIOD_STARTS
 from airlens.sources.warehouse import Warehouse
 from tests.builders import at, raw, reading, write_parquet
@@ -109,6 +110,14 @@ def test_stopped_revision_is_finished_before_the_next_write(table):
     assert stations(table) == [7]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "rows")
+
+
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(raw([reading(1, 0)]))
