@@ -56,8 +56,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keep small data spread over many partitions, as large data would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def setting(spark):
+    """A function that changes a session setting until the test ends."""
+    originals = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from airlens import schemas
+from airlens.operators.alerts import detect_alerts
+from airlens.operators.baseline import baseline_from_sources
 from airlens.operators.relational import sized_for_join
+from airlens.operators.staging import stage_readings
 from airlens.queries import alerts, dashboard, inspection, marts, quality, reports
 from airlens.sources.snapshot import Snapshot
 
@@ -64,3 +68,21 @@ def test_a_side_is_broadcast_only_while_it_is_small(spark, network, plan_of):
     for max_rows, join in [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")]:
         catalog = sized_for_join(snapshot.catalog, max_rows=max_rows)
         assert join in plan_of(snapshot.live.join(catalog, "objectid"))
+
+
+def test_busy_station_is_split_when_the_baseline_is_too_large_to_broadcast(spark, setting, plan_of):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
+    setting("spark.sql.shuffle.partitions", "32")
+    # A third of the readings come from one station within one hour.
+    readings = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "id",
+        "if(id % 3 = 0, 0, id % 500) AS objectid",
+        "timestamp_millis(id) AS fecha_carg",
+        "sin(id) AS no2",
+    )
+    live = stage_readings(readings.to(schemas.RAW_READINGS))
+    baseline = baseline_from_sources(live, live.limit(0), max_sorted_rows=1000)
+    raised = detect_alerts(live, sized_for_join(*baseline, max_rows=10))
+    raised.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(raised)

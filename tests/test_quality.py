@@ -83,7 +83,8 @@ def test_gaps_begin_just_above_two_hours():
 
 
 @pytest.mark.parametrize("chance_of_change", [0.0, 0.004, 0.6])
-def test_runs_are_joined_up_across_slices(uncoalesced, chance_of_change):
+def test_runs_are_joined_up_across_slices(setting, chance_of_change):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(3)
     rows, expected = [], []
     for key, size in {"busy": 3000, "quiet": 40, "single": 1}.items():

@@ -96,18 +96,14 @@ def test_backfill_folder_loads_once_in_order_and_reports_bad_cells(warehouse, tm
     assert_same_rows(warehouse.bad_cells.read(), bad_cells)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, setting, tmp_path):
     text = "\n".join(map(str, range(1, 3001))).encode()
     folder = write_folder(tmp_path / "files", {"big.csv": text, "small.csv": b"1\n2"})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        files = read_csv_folder(spark, folder, "UTF-8")
-        lines = values(files.lines, "file_name", "line_no", "line")
-        headers = values(files.headers, "header")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    files = read_csv_folder(spark, folder, "UTF-8")
+    lines = values(files.lines, "file_name", "line_no", "line")
     assert lines == [*(("big.csv", n, str(n)) for n in range(2, 3001)), ("small.csv", 2, "2")]
-    assert headers == ["1", "1"]
+    assert values(files.headers, "header") == ["1", "1"]
 
 
 def test_exported_hourly_rows_survive_the_round_trip(spark, any_snapshot):
