@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.times import utc_day
-from airlens.operators.relational import lookup_join, pollutant_values, stacked
+from airlens.operators.relational import lookup_join, pollutant_values, sized_for_join, stacked
 from airlens.operators.rollups import SENSOR, station_hours
 from airlens.scratch import materialize
 from airlens.standards import PLAUSIBLE_MAXIMA, POLLUTANTS
@@ -120,7 +120,7 @@ def _stuck_runs(hours: DataFrame) -> DataFrame:
         .filter(F.col("n_hours") >= _STUCK_HOURS)
     )
     habits = (
-        hours.join(long_runs, value, "left_semi")
+        hours.join(sized_for_join(long_runs), value, "left_semi")
         .groupBy(*value)
         .agg(F.count("*").alias("all_hours"), F.count_if("repeats").alias("all_repeats"))
     )

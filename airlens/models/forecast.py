@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airlens.functions import times
@@ -48,7 +48,7 @@ def _with_history(hours: DataFrame) -> DataFrame:
     series = Window.partitionBy("station_id").orderBy("hour_no")
     same_hour = Window.partitionBy("station_id", times.hour_of_day("hour_ts")).orderBy("hour_no")
 
-    def until(window, hours_back: int):
+    def until(window: WindowSpec, hours_back: int) -> WindowSpec:
         return window.rangeBetween(Window.unboundedPreceding, -hours_back)
 
     def trailing_mean(span: int) -> Column:

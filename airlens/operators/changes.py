@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.labels import first_match
-from airlens.operators.relational import join_null_safe
+from airlens.operators.relational import join_null_safe, sized_for_join
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -27,6 +27,6 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows as they are after the given ``row_changes``."""
-    untouched = join_null_safe(rows, changes.select(*key), key, "left_anti")
+    """The rows as they are after the given ``row_changes``, which are read more than once."""
+    untouched = join_null_safe(rows, sized_for_join(changes.select(*key)), key, "left_anti")
     return untouched.unionByName(changes.filter(F.col("action") != "delete").drop("action"))
