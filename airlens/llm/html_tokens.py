@@ -40,6 +40,7 @@ _FURNITURE_NAMES = frozenset(
 # Class names that describe an element's surroundings or subject, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile(r"<[A-Za-z/!]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,14 +60,15 @@ class _Element(NamedTuple):
     name: str
     text_feature: str
     in_landmark: int
-    # The outermost enclosing element that is furniture, if any.
+    # The enclosing element that makes this one furniture, if any.
     furniture: str
 
 
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page in order. A piece of furniture is one tag, and its text is left out."""
     reader = _Reader()
-    reader.feed(html)
+    cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(html[: cut_off_tag.start()] if cut_off_tag else html)
     reader.close()
     return reader.tokens
 
@@ -85,7 +87,7 @@ class _Reader(HTMLParser):
         # Some sites wrap all of a page in a form, or in a layout element with a misleading name.
         is_unwrapped = tag == "main" or (own_rank and parent.furniture == "form")
         furniture = "" if is_unwrapped else parent.furniture
-        if not furniture and _is_furniture(tag, attributes, parent):
+        if furniture in ("", "form") and _is_furniture(tag, attributes, parent):
             furniture = tag
             self.tokens.append(Token("<furniture>", "", tag in _BLOCKS, parent.in_landmark))
         elif not furniture:
