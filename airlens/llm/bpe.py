@@ -32,7 +32,9 @@ _NONE = -1
 class Vocabulary:
     """The tokens of a trained byte-level vocabulary, in the order in which they were merged.
 
-    A token's rank is its id. Every single byte must be a token.
+    A token's rank is its id. Every single byte must be a token. The split pattern knows letters and
+    digits by the Unicode version of the ``regex`` package, so tokenizers built on another version
+    can split the very newest characters differently.
     """
 
     def __init__(self, tokens: Sequence[bytes], split_pattern: str = SPLIT_PATTERN):

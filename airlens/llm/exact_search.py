@@ -66,7 +66,7 @@ def exact_top_k(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         query_ids = block["id"].to_numpy()
-        board = _Scoreboard(block["floor"].fill_null(_NO_FLOOR).to_numpy(), k)
+        board = Scoreboard(block["floor"].fill_null(_NO_FLOOR).to_numpy(), k)
         if len(shard) and len(block):
             tree = BallTree(shard["id"].to_numpy(), as_matrix(shard["vector"]))
             excluded = query_ids if exclude_own_id else None
@@ -107,7 +107,7 @@ class BallTree:
         self._longest = np.linalg.norm(points, axis=1).max()
         self._root = self._build(np.arange(len(ids)))
 
-    def search(self, queries: np.ndarray, excluded: np.ndarray | None, board: "_Scoreboard") -> int:
+    def search(self, queries: np.ndarray, excluded: np.ndarray | None, board: "Scoreboard") -> int:
         """Offer the board every vector that could enter it, and return how many scores that took.
 
         The queries walk the tree together; each ball is opened only for those that it can serve.
@@ -149,7 +149,7 @@ class BallTree:
         return _Ball(members, centre, distances.max() + 1e-9 * self._longest, children)
 
 
-class _Scoreboard:
+class Scoreboard:
     """The best hits so far of a block of queries, and the ``floor`` that a new one must reach."""
 
     def __init__(self, floor: np.ndarray, k: int):
