@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airlens.functions.parsing import parse_json, parse_number
+from airlens.functions.parsing import is_json, parse_number
 
 EARTH_RADIUS_M = 6378137.0
 
@@ -33,7 +33,7 @@ def coordinate_text(point: Column, axis: str) -> Column:
     Numbers are put in quotes first, or the JSON parser would respell 12.50 as 12.5.
     """
     quoted = F.regexp_replace(point, _NEXT_JSON_NUMBER, '$1"$2"')
-    return F.when(parse_json(point).isNotNull(), F.get_json_object(quoted, f"$.{axis}"))
+    return F.when(is_json(point), F.get_json_object(quoted, f"$.{axis}"))
 
 
 def displaced(lat: Column, lon: Column, metres: Column, bearing: Column) -> tuple[Column, Column]:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _COMMA_NUMBER = r"^-?\d+(,\d+)?\z"
 _DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
-_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_TIME = r"\d\d:\d\d(:\d\d([.,]\d+)?)?"
+# A date and a time down to the hour, minute or second, in the extended or the basic format.
+_ISO_EXTENDED = r"\d{4}-\d\d-\d\dT\d\d(:\d\d(:\d\d([.,]\d+)?)?)?"
+_ISO_BASIC = r"\d{8}T\d\d(\d\d(\d\d([.,]\d+)?)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_number(text: Column) -> Column:
@@ -25,9 +27,14 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A 64-bit integer, however written: 12, 12.0 and 1.2e1 pass, and 1.5 does not."""
-    exact = text.try_cast("decimal(38,18)")
+    digits = F.regexp_replace(text, r"[eE].*|\D", "")
+    n_decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
+    n_significant = F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE](\S+)", 1).try_cast("double"), F.lit(0))
+    is_whole = (n_significant == 0) | (n_decimals - (F.length(digits) - n_significant) <= exponent)
+    in_range = F.abs(parse_number(text)) < 1e19
     return F.when(text.rlike(r"^\d+\z"), text.try_cast("long")).when(
-        text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast("long")
+        in_range & is_whole, text.try_cast("decimal(38,0)").try_cast("long")
     )
 
 
@@ -44,23 +51,32 @@ def parse_day_first_date(text: Column) -> Column:
 
 def parse_instant(text: Column, separators: str = "T") -> Column:
     """A real ISO 8601 date and time, taken as UTC when it has no offset."""
-    well_formed = text.rlike(rf"^{_ISO_DATE}[{separators}]{_ISO_TIME}{_ISO_OFFSET}?\z")
-    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"^(.{16})(?!:)", "$1:00")
-    default_offset = F.when(text.rlike(rf"{_ISO_OFFSET}\z"), "").otherwise("Z")
-    return F.when(well_formed, F.concat(with_seconds, default_offset).try_cast("timestamp"))
+    local_time = f"({_ISO_EXTENDED}|{_ISO_BASIC})".replace("T", f"[{separators}]")
+    well_formed = text.rlike(rf"^(?!0000){local_time}{_ISO_OFFSET}?\z")
+    digits = F.translate(F.regexp_extract(text, r"^[\d-]+.[\d:]+", 0), f"-:{separators}", "")
+    to_the_second = F.regexp_replace(
+        F.rpad(digits, 14, "0"), r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6"
+    )
+    fraction = F.translate(F.regexp_extract(text, r"[.,]\d+", 0), ",", ".")
+    offset = F.coalesce(F.regexp_substr(text, F.lit(rf"{_ISO_OFFSET}\z")), F.lit("Z"))
+    return F.when(well_formed, F.concat(to_the_second, fraction, offset).try_cast("timestamp"))
 
 
-def parse_json(text: Column, as_type: str = "variant") -> Column:
-    """Exactly one complete JSON value, as that type. A part of another type becomes null.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON value, of any size.
 
     Spark stops reading after the first value. But no trailing text is valid both inside an array
-    and inside an object, so the text is tried in both.
+    and inside an object, so the text is skipped over in both.
     """
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array == 1, F.try_variant_get(in_object, "$.value", as_type))
+    in_object = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    ended = F.from_json(in_object, "ended boolean", _STRICT_JSON)["ended"]
+    return F.coalesce((in_array == 1) & ended, F.lit(False))
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:
-    """Have ``parse_json`` keep the last value of a repeated key, where Spark would give up."""
+    """Have variants keep the last value of a repeated key, where Spark would give up.
+
+    Spark offers this only for a whole session, and plans run later, so the setting stays.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -32,6 +32,12 @@ class Location:
         if file_system.exists(path):
             yield from (entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern. The names stay in the JVM."""
+        file_system, path = self._resolve()
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(file_system.listStatus(path, matching)) if file_system.exists(path) else 0
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -47,6 +53,14 @@ class Location:
         finally:
             file_system.delete(path, True)
 
+    def folder_until_exit(self) -> "Location":
+        """Make a new folder of a random name in this one, to be removed when the process ends."""
+        made_here = self / f"temporary-{uuid.uuid4().hex}"
+        file_system, path = made_here._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return made_here
+
     def write_note(self, text: str) -> None:
         """Set the content of a small text file."""
         file_system, path = self._resolve()

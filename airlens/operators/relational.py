@@ -11,6 +11,8 @@ from airlens.standards import POLLUTANTS
 
 # The most rows of keys or limits that are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# The most bytes of text that those rows may hold besides.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,14 +39,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 
 
 def sized_for_join(
-    rows: DataFrame, n_rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    n_rows: int | None = None,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Mark a join side for broadcast if it has few rows. Without a bound ``n_rows``, it is counted.
+    """Mark a join side for broadcast if it has few rows and little text.
 
-    Told so in advance, Spark does not shuffle the other side at all. A larger side gets a
-    sort-merge join, whose hot partitions adaptive execution splits.
+    Both are measured, unless the caller vouches for at most ``n_rows`` short rows. Told so in
+    advance, Spark does not shuffle the other side at all. A larger side gets a sort-merge join,
+    whose hot partitions adaptive execution splits.
     """
-    is_small = (rows.count() if n_rows is None else n_rows) <= max_rows
+    text_bytes = []
+    if n_rows is None:
+        texts = [f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "binary")]
+        lengths = (F.sum(F.octet_length(name)) for name in texts)
+        n_rows, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    is_small = n_rows <= max_rows and sum(filter(None, text_bytes)) <= max_bytes
     return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
@@ -110,5 +121,24 @@ def full_width(scan: DataFrame, per_core: int = 1) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out scanned rows that would keep only a few cores busy, before costly work on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_parts = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(full_width(rows)) if n_parts < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def with_running_total(
+    rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the sum of ``amount`` up to and including each row, over all rows in that order.
+
+    The ordered rows are cut into slices that are summed separately. Only one total per slice meets
+    in a single task. The input is read twice, so pass stored rows.
+    """
+    # Stored because the cuts come from a sample, and both steps below must see the same ones.
+    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    totals = sliced.groupBy("_slice").agg(F.sum(amount).alias("total"))
+    earlier = F.sum("total").over(Window.orderBy("_slice")) - F.col("total")
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.join(F.broadcast(totals.select("_slice", earlier.alias("_earlier"))), "_slice")
+        .withColumn(name, F.col("_earlier") + F.sum(amount).over(so_far))
+        .drop("_slice", "_earlier")
+    )

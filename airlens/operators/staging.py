@@ -27,8 +27,6 @@ PLAIN_NAMES = {
     "mediciones": "measurements_text",
     "geo_point_2d": "point",
 }
-# Catalog rows are all text, so fewer of them make a small broadcast.
-_MAX_BROADCAST_STATIONS = 100_000
 
 
 def with_plain_names(raw: DataFrame) -> DataFrame:
@@ -104,8 +102,7 @@ def winning_readings(competing: DataFrame, partitioned_by: Sequence[str] = ()) -
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw rows with the catalog's attributes in place of their own; unknown stations drop out."""
     attributes = catalog.select("objectid", *schemas.STATION_ATTRIBUTES)
-    lookup = sized_for_join(attributes, max_rows=_MAX_BROADCAST_STATIONS)
-    return raw.drop(*schemas.STATION_ATTRIBUTES).join(lookup, "objectid")
+    return raw.drop(*schemas.STATION_ATTRIBUTES).join(sized_for_join(attributes), "objectid")
 
 
 def first_arrivals(incoming: DataFrame) -> DataFrame:

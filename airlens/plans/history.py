@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.concurrency import run_together
+from airlens.operators.relational import sized_for_join, with_running_total
 from airlens.plans.ingest import ingest_feed
 from airlens.plans.marts import publish_marts
 from airlens.scratch import materialize
@@ -26,7 +27,7 @@ def load_daily_archive(folder: str, catalog: DataFrame, archive: Table, skipped:
         parsed = materialize(archive_csv.parse_lines(files))
         screened = materialize(archive_csv.screen_files(files, parsed, catalog))
         skipped.replace(screened.filter(F.col("status") != "loaded"))
-        return _stamped(archive_csv.loadable_rows(parsed, screened, catalog))
+        return _stamped(archive_csv.loadable_rows(parsed, screened, catalog), parsed)
 
     return archive.load_once(rows)
 
@@ -41,7 +42,7 @@ def load_hourly_backfill(folder: str, backfill: Table, bad_cells: Table) -> bool
         files = read_csv_folder(backfill.location.spark, folder, backfill_csv.CHARSET)
         parsed = materialize(backfill_csv.parse_lines(files))
         bad_cells.replace(backfill_csv.bad_cells(parsed))
-        return _stamped(backfill_csv.loadable_rows(parsed))
+        return _stamped(backfill_csv.loadable_rows(parsed), parsed)
 
     return backfill.load_once(rows)
 
@@ -77,8 +78,11 @@ def rebuild_from_sources(
     publish_marts(warehouse.raw(), warehouse, as_of, city)
 
 
-def _stamped(lines: DataFrame) -> DataFrame:
-    """Add the ingestion time, and row ids that ascend, with gaps, by file name and line."""
-    return lines.orderBy("file_name", "line_no").withColumns(
-        {"id": F.monotonically_increasing_id(), "ingested_at": F.current_timestamp()}
+def _stamped(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add the ingestion time, and as row id the line's number among those of all files by name."""
+    files = parsed.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
+    files = with_running_total(files, "last_id", F.col("n_lines"), ["file_name"])
+    row_id = F.col("last_id") - F.col("n_lines") + F.col("line_no")
+    return lines.join(sized_for_join(files), "file_name").withColumns(
+        {"id": row_id, "ingested_at": F.current_timestamp()}
     )

@@ -1,6 +1,7 @@
 """Adding live readings. The first write of a station and instant wins, however late it comes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.concurrency import run_together
@@ -27,7 +28,8 @@ def ingest_feed(
 
     def store() -> DataFrame:
         accepted = feed.accepted_records(checked, atomic)
-        first = first_per_key(accepted, schemas.FEED_KEY, ["response_id", "position"])
+        order = [*map(F.asc_nulls_last, schemas.RESPONSE_KEY), "position"]
+        first = first_per_key(accepted, schemas.FEED_KEY, order)
         rows = as_live_rows(first, source_id="response_id", ingested_at="fetched_at")
         return live.insert(live.unseen_in_batch(rows, checked))
 

@@ -57,9 +57,14 @@ FEED_RESPONSES = _schema(
     _columns(TIMESTAMP, "fetched_at"),
     _columns(STRING, "feed", "body"),
 )
+# Each feed numbers its own responses. The path is that of the landed file, if there is one.
+RESPONSE_KEY = ("response_id", "feed", "path")
 INCOMING_READINGS = _schema(
     _columns(LONG, "arrival_id"), _columns(TIMESTAMP, "received_at"), FEED_RECORD
 )
+TRIAL_READINGS = _schema(
+    _columns(LONG, "id", "objectid"), _columns(TIMESTAMP, "fecha_carg"), _measures("")
+)
 PACKED_FILES = _schema(_columns(STRING, "file_name"), _columns(BinaryType(), "content"))
 
 STATION_ATTRIBUTES = ("nombre", "direccion", "tipozona", "tipoemisio", "fiwareid", *GEO_FIELDS)
@@ -89,7 +94,7 @@ RAW_ARCHIVE = _schema(
 
 REJECTED_RESPONSES = _schema(
     _columns(LONG, "response_id"),
-    _columns(STRING, "feed"),
+    _columns(STRING, "feed", "path"),
     _columns(TIMESTAMP, "fetched_at"),
     _columns(INT, "position"),
     _columns(STRING, "reason"),
@@ -185,7 +190,11 @@ MESSAGE_KEY = ("station_id", "alert_ts", "pollutant")
 # State of the streams
 
 LIVE_HOURLY = _schema(
-    HOURLY, _measures("sum_"), _measures("n_", kind=LONG), _columns(LONG, "batch_id")
+    HOURLY,
+    _measures("sum_"),
+    _measures("n_", kind=LONG),
+    _columns(STRING, "stream_id"),
+    _columns(LONG, "batch_id"),
 )
 LATEST_READING = _schema(_READING, _columns(LONG, "arrival_id"))
 JUDGED_READINGS = _schema(_columns(LONG, "objectid"), _columns(TIMESTAMP, "fecha_carg"))

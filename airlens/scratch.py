@@ -16,7 +16,7 @@ _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    folder = _scope.get() or _shared_folder(spark)
+    folder = _scope.get() or _folder_of_process(_shared_folder(spark))
     return (folder / f"{purpose}-{uuid.uuid4().hex}").uri
 
 
@@ -36,7 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch data of a block in a folder of its own, which goes when the block ends.
 
-    DataFrames made in the block may be unreadable afterwards. Outside a scope, scratch data stays.
+    DataFrames made in the block may be unreadable afterwards. Outside a scope, scratch data stays
+    until the process ends.
     """
     with _shared_folder(spark).temporary_folder() as folder:
         previous = _scope.set(folder)
@@ -58,6 +59,11 @@ def _shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
+@cache
+def _folder_of_process(shared: Location) -> Location:
+    return shared.folder_until_exit()
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """A folder for local mode, which lasts as long as the process."""

@@ -87,7 +87,7 @@ def loadable_rows(parsed: DataFrame, screened: DataFrame, catalog: DataFrame) ->
     """The dated lines of the files that passed screening, with their station's attributes."""
     loaded = screened.filter(F.col("status") == "loaded").select("file_name", _station_of_file())
     dated = parsed.filter(F.col("fecha_medicion").isNotNull())
-    return dated.join(attach_station_metadata(loaded, catalog), "file_name")
+    return dated.join(sized_for_join(attach_station_metadata(loaded, catalog)), "file_name")
 
 
 def _target(header: Column) -> Column:

@@ -24,7 +24,6 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def parse_lines(files: CsvFolder) -> DataFrame:
     """The feed fields of each non-blank line of the ``.csv`` files, with its ``bad_cells``."""
-    parsing.allow_repeated_json_keys(files.lines.sparkSession)
     header = F.ltrim("header", F.lit(_BYTE_ORDER_MARK))
     layouts = (
         files.headers.filter(F.col("file_name").endswith(".csv"))
@@ -82,5 +81,5 @@ def _typed(name: str) -> Column:
     if name == "fecha_carg":
         return parsing.parse_instant(text, separators="T ")
     if name in schemas.GEO_FIELDS:
-        return F.when(parsing.parse_json(text).isNotNull(), text)
+        return F.when(parsing.is_json(text), text)
     return parsing.parse_number(text) if name in POLLUTANTS else text

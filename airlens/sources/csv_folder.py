@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.operators.relational import full_width
 from airlens.scratch import materialize
+from airlens.sources.listing import list_files, with_content
 
 _LINES_PER_BLOCK = 256
 
@@ -31,8 +32,7 @@ class CsvFolder(NamedTuple):
 def read_csv_folder(spark: SparkSession, folder: str, charset: str) -> CsvFolder:
     """Read loose files, or, if the path ends in ``.parquet``, a table of file_name and content.
 
-    Packing is the usual way to keep very many small files on object storage. Among loose files,
-    Spark passes over those whose name begins with a dot or an underscore.
+    Packing is the usual way to keep very many small files on object storage.
     """
     if is_packed(folder):
         return unpack_files(spark.read.schema(schemas.PACKED_FILES).parquet(folder), charset)
@@ -73,7 +73,7 @@ def is_packed(folder: str) -> bool:
     return folder.rstrip("/").endswith(".parquet")
 
 
-def unescaped_path(path: Column) -> Column:
+def _unescaped(path: Column) -> Column:
     """Part of a file URI as plain text."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
@@ -83,7 +83,7 @@ def _read_loose_files(spark: SparkSession, folder: str, charset: str) -> CsvFold
     text = spark.read.text(folder, lineSep="\n")
     scanned = materialize(
         text.select(
-            unescaped_path(F.col("_metadata.file_name")).alias("file_name"),
+            _unescaped(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace(_decoded(F.col("value"), charset), r"\r\z", "").alias("line"),
@@ -97,14 +97,13 @@ def _read_loose_files(spark: SparkSession, folder: str, charset: str) -> CsvFold
     lines = scanned.join(offsets, ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line"
     )
-
-    # An empty file has no line to give its name, so the names come from Spark's own listing.
-    listing = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-    names = listing.select(unescaped_path(F.substring_index("uri", "/", -1)).alias("file_name"))
     first_blocks = scanned.filter(F.col("block") == 0).groupBy("file_name")
-    first_lines = first_blocks.agg(F.min_by("line", "serial").alias("header"))
+    headers = first_blocks.agg(F.min_by("line", "serial").alias("header"))
+
+    passed_over = list_files(spark, folder).join(headers, "file_name", "left_anti")
+    rest = unpack_files(materialize(with_content(passed_over, folder)), charset)
     return CsvFolder(
-        names.join(first_lines, "file_name", "left"), lines.filter(F.col("line_no") > 1)
+        headers.unionByName(rest.headers), lines.filter(F.col("line_no") > 1).unionByName(rest.lines)
     )
 
 

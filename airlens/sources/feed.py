@@ -11,8 +11,9 @@ from airlens import schemas
 from airlens.functions import parsing
 from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
-from airlens.operators.relational import spread
-from airlens.sources.csv_folder import is_packed, unescaped_path
+from airlens.operators.relational import join_null_safe, spread
+from airlens.sources.csv_folder import is_packed
+from airlens.sources.listing import list_files, with_content
 from airlens.standards import POLLUTANTS
 
 FIELDS = tuple(schemas.FEED_RECORD.names)
@@ -27,26 +28,26 @@ MAX_LENGTHS = {
 }
 
 _NUMERIC_FIELDS = ("objectid", *POLLUTANTS)
-_RESPONSE = ("response_id", "feed", "fetched_at")
+_RESPONSE = (*schemas.RESPONSE_KEY, "fetched_at")
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read files landed as ``<feed>/<response id>.json``, or a ``.parquet`` table of responses.
 
-    A file counts as fetched when it was written.
+    Every ``.json`` file is a response, fetched when it was written, and keeps its ``path``. One whose
+    name is no number has a null id, and an empty one an empty body.
     """
     if is_packed(folder):
         return spark.read.schema(schemas.FEED_RESPONSES).parquet(folder)
-    files = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    files = list_files(spark, folder, recursive=True).filter(F.col("file_name").endswith(".json"))
+    full_path = F.concat(F.lit(f"{folder.rstrip('/')}/"), "path")
+    return with_content(files, folder).select(
+        F.regexp_extract("file_name", r"^(\d+)\.json\z", 1).try_cast("long").alias("response_id"),
+        F.col("modified").alias("fetched_at"),
+        F.element_at(F.split(full_path, "/"), -2).alias("feed"),
+        F.col("content").cast("string").alias("body"),
+        "path",
     )
-    layout = r"([^/]+)/(\d+)\.json$"
-    return files.select(
-        F.regexp_extract("_metadata.file_path", layout, 2).try_cast("long").alias("response_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        unescaped_path(F.regexp_extract("_metadata.file_path", layout, 1)).alias("feed"),
-        F.col("value").alias("body"),
-    ).filter(F.col("response_id").isNotNull())
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -56,13 +57,15 @@ def check_responses(responses: DataFrame) -> DataFrame:
     body was a JSON object at all. The functions below draw their conclusions from these rows.
     """
     parsing.allow_repeated_json_keys(responses.sparkSession)
-    document = parsing.parse_json(F.col("body"), "struct<results: array<variant>>")
-    elements = F.posexplode_outer("document.results").alias("position", "record")
+    if "path" not in responses.columns:
+        responses = responses.withColumn("path", F.lit(None).cast("string"))
+    # A variant's size is limited, so there is one for each record and none for the whole body.
+    document = F.from_json(F.when(F.col("readable"), F.col("body")), "results array<variant>")
     records = (
         spread(responses)
-        .withColumn("document", document)
-        .withColumn("readable", F.col("document").isNotNull())
-        .select(*_RESPONSE, "readable", elements)
+        .withColumn("readable", parsing.is_json(F.col("body")) & F.col("body").rlike(r"^\s*\{"))
+        .select(*_RESPONSE, "readable", F.posexplode_outer(document["results"]))
+        .withColumnsRenamed({"pos": "position", "col": "record"})
     )
     return (
         records.withColumn("members", F.col("record").try_cast("map<string, string>"))
@@ -75,17 +78,18 @@ def check_responses(responses: DataFrame) -> DataFrame:
 def record_verdicts(checked: DataFrame) -> DataFrame:
     """Each record's error, and whether its response is ``accepted``."""
     records = checked.filter(F.col("position").isNotNull())
-    accepted = F.count("error").over(Window.partitionBy("response_id")) == 0
+    accepted = F.count("error").over(Window.partitionBy(*schemas.RESPONSE_KEY)) == 0
     return records.select("response_id", "position", "error", accepted.alias("accepted"))
 
 
 def response_outcomes(checked: DataFrame) -> DataFrame:
     """Whether each response is unreadable, empty, rejected or accepted, with its record counts."""
-    return checked.groupBy(*_RESPONSE).agg(
+    outcomes = checked.groupBy(*_RESPONSE).agg(
         _outcome().alias("outcome"),
         F.count("position").alias("n_records"),
         F.count("error").alias("n_bad"),
     )
+    return outcomes.drop("path")
 
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
@@ -103,8 +107,8 @@ def accepted_records(checked: DataFrame, atomic: bool = True) -> DataFrame:
     passed = checked.filter(F.col("position").isNotNull() & F.col("error").isNull())
     if not atomic:
         return passed
-    spoiled = checked.filter(F.col("error").isNotNull()).select("response_id").distinct()
-    return passed.join(spoiled, "response_id", "left_anti")
+    spoiled = checked.filter(F.col("error").isNotNull()).select(*schemas.RESPONSE_KEY).distinct()
+    return join_null_safe(passed, spoiled, schemas.RESPONSE_KEY, "left_anti")
 
 
 def _text(name: str) -> Column:

@@ -1,6 +1,6 @@
 """Tables as strict JSON, one object per line, for readers outside Spark."""
 
-import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from airlens.functions.numbers import finite
 from airlens.location import Location
 
-_PART_OF_EXPORT = re.compile(r"part-.*\.json|_SUCCESS|_temporary|\..*\.crc")
+_PARTS_OF_EXPORT = ("part-*.json", "_SUCCESS", "_temporary", ".*.crc")
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
@@ -18,9 +18,10 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
     Every object has every key. JSON has no NaN or infinity, so these become null like missing
     values. Instants are ISO 8601 in UTC. A folder that holds anything else is refused.
     """
-    for name in Location(rows.sparkSession, folder).names():
-        if not _PART_OF_EXPORT.fullmatch(name):
-            raise FileExistsError(f"{folder} holds {name}, which is not part of an export.")
+    target = Location(rows.sparkSession, folder)
+    if target.count("*") > sum(map(target.count, _PARTS_OF_EXPORT)):
+        strays = (n for n in target.names() if not any(fnmatchcase(n, p) for p in _PARTS_OF_EXPORT))
+        raise FileExistsError(f"{folder} holds {next(strays)}, which is not part of an export.")
     fractional = [name for name, kind in rows.dtypes if kind in ("double", "float")]
     strict = rows.withColumns({name: finite(f"`{name}`") for name in fractional})
     strict.write.option("timeZone", "UTC").json(folder, mode="overwrite", ignoreNullFields=False)

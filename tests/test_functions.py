@@ -62,6 +62,20 @@ def test_numbers_are_read_strictly():
     check(parsing.parse_whole_number, whole | {"1.5": None, str(2**63): None} | unreadable)
 
 
+def test_wholeness_is_decided_by_the_digits_not_by_rounding():
+    fractions = dict.fromkeys(["1e-30", "12.0000000000000000001", "1205e-2", "-0.5", "1e400"])
+    whole = {"1200e-2": 12, "0.0e-40": 0, "-.5E1": -5, " 7. ": 7, "12." + "0" * 50: 12}
+    check(parsing.parse_whole_number, fractions | whole)
+
+
+def test_basic_and_hour_only_times_are_read_but_mixed_formats_are_not():
+    same = ["20260105T100000Z", "20260105T1000", "20260105T1130+0130", "2026-01-05T10Z"]
+    check(parsing.parse_instant, dict.fromkeys([*same, "2026-01-05T10", "20260105T08-02"], at(10)))
+    check(parsing.parse_instant, {"20260105T100001,25": at("2026-01-05T10:00:01.25")})
+    mixed = ["2026-01-05T1000", "20260105T10:00", "202601-05T10", "20260230T10", "20260105T100"]
+    check(parsing.parse_instant, dict.fromkeys(mixed))
+
+
 def test_instants_are_utc_unless_they_say_otherwise():
     same = ["10:00:00", "10:00", "10:00Z", "11:00:00+01:00", "06:30:00-0330", "12:00:00,000+02"]
     check(parsing.parse_instant, {f"2026-01-05T{clock}": at(10) for clock in same})

@@ -4,6 +4,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlens import schemas
@@ -15,7 +16,7 @@ from airlens.sources.csv_folder import read_csv_folder
 from airlens.sources.json_lines import read_json_lines, write_json_lines
 from airlens.sources.warehouse import LAYERS
 from tests import row_by_row
-from tests.builders import feed_record, frame, packed, response, station, write_folder
+from tests.builders import at, feed_record, frame, packed, response, station, write_folder
 from tests.compare import assert_same_rows, records, run_sql, values
 from tests.snapshots import (
     ARCHIVE_FILES,
@@ -67,6 +68,47 @@ def test_response_files_are_named_by_feed_and_id(spark, tmp_path):
     ]
 
 
+def test_a_response_larger_than_any_variant_is_accepted(spark):
+    record = json.dumps(feed_record(mediciones="x" * 50_000))
+    body = F.concat(F.lit('{"results": ['), F.repeat(F.lit(record + ","), "n"), F.lit(record + "]}"))
+    large = spark.range(2799, 2800, numPartitions=64).selectExpr("id AS response_id", "int(id) AS n")
+    checked = feed.check_responses(large.withColumn("body", body).to(schemas.FEED_RESPONSES))
+    assert values(feed.response_outcomes(checked), "outcome", "n_records") == [("accepted", 2800)]
+
+
+def test_every_response_file_is_loaded_or_reported_and_judged_by_itself(spark, warehouse, tmp_path):
+    def body(*arguments, **fields):
+        return json.dumps({"results": [feed_record(*arguments, **fields)]}).encode()
+
+    north = {"7.json": body(1), "poll-9.json": body(2), "_3.json": body(3, "20260105T100000Z")}
+    write_folder(tmp_path / "feeds/north", north | {"8.json": b"", "late.json": b"{"})
+    write_folder(tmp_path / "feeds/south", {"7.json": body(1e-30)})
+    landed = feed.read_responses(spark, str(tmp_path / "feeds"))
+    for _ in range(2):
+        ingest_feed(landed, warehouse.live, warehouse.rejected_responses)
+    assert values(warehouse.live.read(), "objectid", "fecha_carg") == [(s, at(10)) for s in (1, 2, 3)]
+    assert values(warehouse.rejected_responses.read(), "path", "response_id", "reason") == [
+        ("north/8.json", 8, "unreadable"),
+        ("north/late.json", None, "unreadable"),
+        ("south/7.json", 7, "bad_type"),
+    ]
+
+
+def test_equal_ids_of_two_feeds_are_judged_apart():
+    rows = [response(7, [feed_record(1)]), response(7, [feed_record(2, wind=3)], feed="south")]
+    checked = feed.check_responses(frame(rows, schemas.FEED_RESPONSES))
+    assert values(feed.accepted_records(checked), "objectid") == [1]
+
+
+def test_csv_files_that_spark_hides_are_loaded_too(warehouse, tmp_path):
+    names = ("b.csv", "_a.csv", ".c.csv")
+    files = {name: b"objectid,fecha_carg\n%d,20260105T10Z" % n for n, name in enumerate(names)}
+    folder = write_folder(tmp_path / "hourly", files)
+    history.load_hourly_backfill(folder, warehouse.backfill, warehouse.bad_cells)
+    loaded = [(row["objectid"], row["fecha_carg"]) for row in in_id_order(warehouse.backfill)]
+    assert loaded == [(2, at(10)), (1, at(10)), (0, at(10))]
+
+
 def test_archive_folder_loads_in_order_and_reports_skipped_files(warehouse, tmp_path):
     stations = [station(s) for s in range(1, 13)]
     folder = write_folder(tmp_path / "daily", ARCHIVE_FILES)
@@ -135,5 +177,5 @@ def test_export_refuses_a_folder_that_holds_other_files(tmp_path):
 def test_empty_folders_do_not_stop_a_start(warehouse, tmp_path):
     folder = write_folder(tmp_path / "nothing", {})
     history.bootstrap_warehouse(warehouse, folder, folder, frame([], schemas.STATION_CATALOG))
-    assert set(warehouse.root.names()) == {*LAYERS, "period"}
+    assert set(warehouse.root.names()) == {*LAYERS, "period", "station_buckets"}
     assert all(table.read().isEmpty() for table in warehouse.base_tables.values())
