@@ -63,8 +63,10 @@ def approx_percentile_baseline(
     ).filter(F.col("n_values") > 0)
 
 
-def station_limits(baseline: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """One limit per station and pollutant: the mean of its hourly levels under any name.
+def station_limits(
+    baseline: DataFrame, catalog: DataFrame | None = None, station_id: int | None = None
+) -> DataFrame:
+    """One limit per pollutant for every station, or for one: the mean of its hourly levels.
 
     Catalogued stations without any history get the health guidelines, marked ``is_default``. A
     station that has history but lacks a sensor keeps a null limit for it.
@@ -80,7 +82,7 @@ def station_limits(baseline: DataFrame, catalog: DataFrame | None = None) -> Dat
         .alias(f"limit_{name}")
         for name in POLLUTANTS
     ]
-    stations = for_station(levels, None).groupBy("station_id")
+    stations = for_station(levels, station_id).groupBy("station_id")
     return stations.agg(*limits, is_default.alias("is_default"))
 
 

@@ -13,11 +13,14 @@ from airlens.functions import times
 from airlens.functions.labels import band
 from airlens.functions.numbers import NOISE, rounded
 from airlens.operators.relational import first_per_key, pollutant_values
+from airlens.operators.staging import competing_readings, winning_readings
 from airlens.standards import CORE_POLLUTANTS, NO2_SCALE, PM25_SCALE, POLLUTANTS, WEEK_SCALE
 
 STATION = ("station_id", "station_name")
 SENSOR = ("station_id", "pollutant")
 _PEAK_POLLUTANTS = ("no2", "pm10")
+# With more busy stations than this, all stations are treated as busy.
+_MAX_BUSY_STATIONS = 10_000
 # For each rollup's time column, the period in which an instant falls.
 PERIOD_OF = {"hour_ts": times.hour_start, "day": times.utc_day, "week_start": times.week_start}
 
@@ -42,8 +45,30 @@ def within_periods(readings: DataFrame, wanted: DataFrame, period: str) -> DataF
 
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Means of all pollutants per station and UTC hour."""
-    hours = readings.groupBy(*STATION, times.hour_start("ts").alias("hour_ts"))
-    return hours.agg(*rounded_each("avg", "avg({})"), reading_count())
+    return _hourly_means(readings.withColumn("hour_ts", times.hour_start("ts")))
+
+
+def hourly_from_sources(
+    live: DataFrame, backfill: DataFrame, max_station_rows: int = 1_000_000
+) -> DataFrame:
+    """The ``hourly_rollup`` of staged readings, unified on the way in the same shuffle.
+
+    That puts each hour of a station into one task. Only a station with very many readings can have
+    an hour too large for that, so those are unified by instant first, in a shuffle of their own.
+    """
+    readings = competing_readings(live, backfill).withColumn("hour_ts", times.hour_start("ts"))
+    sizes = readings.groupBy("station_id").count().filter(F.col("count") > max_station_rows)
+    busy = [row.station_id for row in sizes.limit(_MAX_BUSY_STATIONS + 1).collect()]
+    if len(busy) > _MAX_BUSY_STATIONS:
+        return _hourly_means(winning_readings(readings))
+    is_busy = F.coalesce(F.col("station_id").isin(set(busy) - {None}), F.lit(None in busy))
+    by_hour = (readings.filter(~is_busy) if busy else readings).repartition("station_id", "hour_ts")
+    hours = _hourly_means(winning_readings(by_hour, partitioned_by=["hour_ts"]))
+    return hours.union(_hourly_means(winning_readings(readings.filter(is_busy)))) if busy else hours
+
+
+def _hourly_means(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*STATION, "hour_ts").agg(*rounded_each("avg", "avg({})"), reading_count())
 
 
 def hourly_totals(readings: DataFrame) -> DataFrame:
@@ -57,14 +82,12 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def add_hourly_totals(stored: DataFrame, more: DataFrame, *extra: Column) -> DataFrame:
-    """The hourly rollup of two sets of totals, with the sums and counts to add to it again."""
-    hours = stored.select(*more.columns).unionByName(more).groupBy(*STATION, "hour_ts")
-    totals = [f"{kind}_{name}" for kind in ("sum", "n") for name in POLLUTANTS] + ["n_readings"]
-    return hours.agg(
+def add_hourly_totals(totals: DataFrame) -> DataFrame:
+    """The hourly rollup of any number of totals, with the sums and counts to add to it again."""
+    columns = [f"{kind}_{name}" for kind in ("sum", "n") for name in POLLUTANTS] + ["n_readings"]
+    return totals.groupBy(*STATION, "hour_ts").agg(
         *rounded_each("avg", "try_divide(sum(sum_{0}), sum(n_{0}))"),
-        *(F.sum(name).alias(name) for name in totals),
-        *extra,
+        *(F.sum(name).alias(name) for name in columns),
     )
 
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.geo import displaced
@@ -12,9 +12,10 @@ from airlens.functions.labels import first_match, lookup
 from airlens.functions.numbers import all_of, rounded, total
 from airlens.functions.times import day_first_text, wall_clock
 from airlens.operators.alerts import current_alert
+from airlens.operators.baseline import station_limits
 from airlens.operators.relational import first_per_key, for_station, per_pollutant, stacked, top_n
 from airlens.operators.rollups import STATION
-from airlens.standards import GUIDELINES, LABELS
+from airlens.standards import GUIDELINES, LABELS, POLLUTANTS
 
 # The pollutants that the app compares with a guideline, in the order in which it shows them.
 SHOWN_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2")
@@ -113,11 +114,7 @@ def station_status(
     stations: DataFrame, alerts: DataFrame, station_id: int | None = None
 ) -> DataFrame:
     """The public banner of each station, under the name with which it has reported most."""
-    main_rows = first_per_key(
-        for_station(stations, station_id),
-        ["station_id"],
-        [F.desc("n_readings"), F.asc_nulls_last("station_name")],
-    )
+    main_rows = _under_main_name(for_station(stations, station_id))
     newest_alerts = current_alert(alerts, station_id).drop("station_name")
     alerted = F.col("alert_ts").isNotNull()
     note = lookup("main_pollutant", HEALTH_NOTES, GENERAL_HEALTH_NOTE)
@@ -125,7 +122,7 @@ def station_status(
         *STATION,
         "lat",
         "lon",
-        F.when(alerted, "bad air").otherwise("clear").alias("status"),
+        _status(),
         "alert_ts",
         "main_pollutant",
         "severity",
@@ -133,6 +130,42 @@ def station_status(
     )
 
 
+def station_pages(
+    requested: DataFrame,
+    stations: DataFrame,
+    alerts: DataFrame,
+    hourly: DataFrame,
+    baseline: DataFrame,
+) -> DataFrame:
+    """All that the public app shows of a station: its banner, advice, latest hour and limits.
+
+    There is a page for each ``station_id`` that is requested or occurs in the marts. A station
+    without readings is clear and has the default limits.
+    """
+    parts = [
+        _under_main_name(for_station(stations, None)).drop("n_readings"),
+        current_alert(alerts).drop("station_name"),
+        latest_per_station(hourly).drop("station_name"),
+    ]
+    known = stacked(rows.select("station_id") for rows in (requested, stations, alerts, hourly))
+    pages = station_limits(baseline, known.toDF("objectid"))
+    for part in parts:
+        pages = pages.join(part, "station_id", "left")
+    return pages.select(
+        *STATION,
+        "lat",
+        "lon",
+        _status(),
+        "alert_ts",
+        "main_pollutant",
+        "severity",
+        "advice",
+        "hour_ts",
+        *(f"{prefix}_{name}" for prefix in ("avg", "limit") for name in POLLUTANTS),
+        "is_default",
+    )
+
+
 def network_summary(
     live: DataFrame,
     stations: DataFrame,
@@ -180,3 +213,12 @@ def station_rings(
     return points.select(
         *STATION, "time_range", "radius_m", "point_no", lat.alias("ring_lat"), lon.alias("ring_lon")
     )
+
+
+def _under_main_name(stations: DataFrame) -> DataFrame:
+    most_used_first = [F.desc("n_readings"), F.asc_nulls_last("station_name")]
+    return first_per_key(stations, ["station_id"], most_used_first)
+
+
+def _status() -> Column:
+    return F.when(F.col("alert_ts").isNull(), "clear").otherwise("bad air").alias("status")

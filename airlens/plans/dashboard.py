@@ -1,10 +1,12 @@
-"""The data sets behind the operators' dashboard."""
+"""The data sets behind the operators' dashboard and the public app."""
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airlens.concurrency import run_together
 from airlens.location import Location
@@ -13,15 +15,11 @@ from airlens.operators.alerts import recent_alert_details
 from airlens.plans.marts import MartViews
 from airlens.scratch import materialize
 from airlens.sources.table import Table
-from airlens.sources.warehouse import Warehouse
+from airlens.sources.warehouse import Marts, Warehouse
 
 
 class DashboardMarts(NamedTuple):
-    """One version of the marts that the dashboard reads.
-
-    A DataFrame keeps the list of files that it was opened with. If a publish replaces them during a
-    refresh, the refresh fails; it never mixes versions.
-    """
+    """One version of the marts that the dashboard reads."""
 
     hourly: DataFrame
     daily: DataFrame
@@ -31,19 +29,18 @@ class DashboardMarts(NamedTuple):
 
     @classmethod
     def published(cls, warehouse: Warehouse, as_of: datetime) -> "DashboardMarts":
-        """The marts of the last publish, which must be complete."""
-        version = warehouse.published_version.read_note()
+        """The marts of the last finished publish."""
+        marts = warehouse.marts
+        if not marts.version:
+            raise RuntimeError("The marts are incomplete: no publish has finished.")
         first_day = series.period_start(as_of, "7 days").date()
-        marts = cls(
-            warehouse.hourly.read_from(first_day),
-            warehouse.daily.read_from(first_day),
-            warehouse.detail.read(),
-            warehouse.stations.read(),
-            warehouse.alerts.read(),
+        return cls(
+            marts.hourly.read_from(first_day),
+            marts.daily.read_from(first_day),
+            marts.detail.read(),
+            marts.stations.read(),
+            marts.alerts.read(),
         )
-        if not version or warehouse.published_version.read_note() != version:
-            raise RuntimeError("The marts are incomplete: their publish has not finished.")
-        return marts
 
     @classmethod
     def computed(cls, views: MartViews) -> "DashboardMarts":
@@ -77,3 +74,19 @@ def refresh_dashboard(
     tables = {name: Table(root / name, rows.schema) for name, rows in data_sets.items()}
     run_together(*(partial(tables[name].replace, rows) for name, rows in data_sets.items()))
     return tables
+
+
+def serve_station_pages(
+    marts: Marts, catalog: DataFrame, station_ids: Collection[int] | None = None
+) -> DataFrame:
+    """The public app's page for each of some stations, or for all in the catalog or the marts.
+
+    No raw reading is read, and for picked stations only the files of their buckets are.
+    """
+    tables = marts.stations, marts.alerts, marts.hourly, marts.baseline
+    if station_ids is None:
+        requested = catalog.select(F.col("objectid").alias("station_id"))
+        return stations.station_pages(requested, *(table.read() for table in tables))
+    picked = F.explode(F.lit(list(station_ids)).cast("array<long>")).alias("station_id")
+    requested = catalog.sparkSession.range(1).select(picked)
+    return stations.station_pages(requested, *(t.read_stations(station_ids) for t in tables))

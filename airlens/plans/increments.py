@@ -1,8 +1,9 @@
 """Bringing stored rollups up to date with new readings, without a full publish.
 
 A new reading may displace a modelled one, which no running total could take back. So each period
-that it touches is recomputed for its station from the raw tables. Periods are taken from all that
-arrived, not only from what was inserted, so a repeated run finishes what a stopped one began.
+that it touches is recomputed for its station from the raw tables, cold readings included, and only
+the partitions of changed rows are rewritten. Periods are taken from all that arrived, not only from
+what was inserted, so a repeated run finishes what a stopped one began.
 """
 
 from collections.abc import Iterable
@@ -25,7 +26,7 @@ def merge_hourly_increment(incoming: DataFrame, warehouse: Warehouse) -> DataFra
     """Store a batch of readings, merge its effect into the hourly mart, and return the changes."""
     days, touched = _store(incoming, warehouse.live)
     readings = _unified_within(warehouse, touched, "hour_ts", days)
-    return _merge(warehouse.hourly, rollups.hourly_rollup(readings), touched, days)
+    return _merge(warehouse.marts.hourly, rollups.hourly_rollup(readings), touched, days)
 
 
 def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
@@ -36,10 +37,11 @@ def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
     archive = within_periods(staging.stage_archive(warehouse.archive.read(days)), touched, "day")
     hourly = rollups.hourly_rollup(within_periods(readings, touched, "hour_ts"))
     daily = rollups.reconcile_daily(within_periods(readings, touched, "day"), archive)
+    marts = warehouse.marts
     run_together(
-        lambda: _merge(warehouse.hourly, hourly, touched, days),
-        lambda: _merge(warehouse.daily, daily, touched, days),
-        lambda: _merge(warehouse.weekly, rollups.weekly_rollup(readings), touched, week_days),
+        lambda: _merge(marts.hourly, hourly, touched, days),
+        lambda: _merge(marts.daily, daily, touched, days),
+        lambda: _merge(marts.weekly, rollups.weekly_rollup(readings), touched, week_days),
     )
 
 
@@ -57,7 +59,7 @@ def _store(incoming: DataFrame, live: Table) -> tuple[list[date], DataFrame]:
 
 def _unified_within(warehouse: Warehouse, touched: DataFrame, period: str, days: Days) -> DataFrame:
     live, backfill = (
-        within_periods(staging.stage_readings(table.read(days)), touched, period)
+        within_periods(staging.stage_readings(table.read_with_cold(days)), touched, period)
         for table in (warehouse.live, warehouse.backfill)
     )
     return staging.unify_readings(live, backfill)
@@ -68,7 +70,7 @@ def _merge(table: Table, recomputed: DataFrame, touched: DataFrame, days: Days)
     table.recover()
     stored = table.read(days).join(touched, ["station_id", table.time_column], "left_semi")
     changes = materialize(row_changes(stored, recomputed, table.key))
-    table.revise(lambda rows: apply_changes(rows, changes, table.key), table.days_of(changes))
+    table.revise(lambda rows: apply_changes(rows, changes, table.key), table.partitions_of(changes))
     return changes
 
 

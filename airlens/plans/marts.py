@@ -1,6 +1,5 @@
 """The marts: as lazy views of the raw tables, and as the job that publishes them."""
 
-import uuid
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
@@ -12,11 +11,11 @@ from airlens.concurrency import run_together
 from airlens.functions.times import HOUR, bucket_number, hour_start, midnight_before
 from airlens.operators import rollups, staging
 from airlens.operators.alerts import detect_alerts
-from airlens.operators.baseline import Baseline, baseline_from_sources
+from airlens.operators.baseline import Baseline, baseline_from_sources, percentile_baseline
 from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
 from airlens.scratch import materialize
-from airlens.sources.warehouse import RawTables, Warehouse
+from airlens.sources.warehouse import Marts, RawTables, Warehouse
 from airlens.standards import POLLUTANTS
 
 
@@ -84,6 +83,8 @@ class MartViews:
 
     @cached_property
     def hourly(self) -> DataFrame:
+        if self.stored_readings is None and self.station_hours is None:
+            return rollups.hourly_from_sources(self.live, self.backfill)
         return rollups.hourly_rollup(self.unified)
 
     @cached_property
@@ -137,42 +138,43 @@ class MartViews:
 def publish_marts(
     raw: RawTables, warehouse: Warehouse, as_of: datetime, city: str | None = None
 ) -> None:
-    """Replace the warehouse's unified readings and all eight marts.
+    """Build a new version of the unified readings and all eight marts, and then switch to it.
 
-    The unified readings and the baseline are written first and read back, so that each is computed
-    once and everything built on it sees the same version. The version is noted only once all
-    tables are complete.
+    It takes the place of the version before last, so the current one stays readable meanwhile, and
+    also if the publish stops. The unified readings and the baseline are written first and read
+    back, so that each is computed once and everything built on it sees the same rows.
     """
-    views = MartViews(raw, as_of, city)
+    views, marts = MartViews(raw, as_of, city), warehouse.spare_marts
+    version = warehouse.marts.version + 1
 
-    def publish_unified_and_rollups() -> None:
-        warehouse.unified.replace(views.unified)
-        unified = warehouse.unified.read()
+    def publish_unified_and_derived() -> None:
+        marts.unified.replace(views.unified)
+        unified = marts.unified.read()
         run_together(
-            lambda: publish_rollups(unified, views.archive, warehouse),
-            lambda: warehouse.stations.replace(rollups.station_dimension(unified)),
+            lambda: publish_alerts(views.live, percentile_baseline(unified), marts),
+            lambda: publish_rollups(unified, views.archive, marts),
+            lambda: marts.stations.replace(rollups.station_dimension(unified)),
         )
 
-    warehouse.published_version.write_note("")
+    marts.version_note.write_note("")
     run_together(
-        publish_unified_and_rollups,
-        lambda: publish_alerts(views.live, views.baseline, warehouse),
-        lambda: warehouse.detail.replace(views.detail),
-        lambda: warehouse.ranking.replace(views.ranking),
+        publish_unified_and_derived,
+        lambda: marts.detail.replace(views.detail),
+        lambda: marts.ranking.replace(views.ranking),
     )
-    warehouse.published_version.write_note(uuid.uuid4().hex)
+    marts.version_note.write_note(str(version))
 
 
-def publish_rollups(unified: DataFrame, archive: DataFrame, warehouse: Warehouse) -> None:
+def publish_rollups(unified: DataFrame, archive: DataFrame, marts: Marts) -> None:
     """Replace the hourly, daily and weekly marts."""
     run_together(
-        lambda: warehouse.hourly.replace(rollups.hourly_rollup(unified)),
-        lambda: warehouse.daily.replace(rollups.reconcile_daily(unified, archive)),
-        lambda: warehouse.weekly.replace(rollups.weekly_rollup(unified)),
+        lambda: marts.hourly.replace(rollups.hourly_rollup(unified)),
+        lambda: marts.daily.replace(rollups.reconcile_daily(unified, archive)),
+        lambda: marts.weekly.replace(rollups.weekly_rollup(unified)),
     )
 
 
-def publish_alerts(live: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
+def publish_alerts(live: DataFrame, baseline: DataFrame, marts: Marts) -> None:
     """Replace the baseline, and then the alerts with those that it raises."""
-    warehouse.baseline.replace(baseline)
-    warehouse.alerts.replace(detect_alerts(live, sized_for_join(warehouse.baseline.read())))
+    marts.baseline.replace(baseline)
+    marts.alerts.replace(detect_alerts(live, sized_for_join(marts.baseline.read())))

@@ -2,10 +2,13 @@
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.times import as_utc
-from airlens.sources.table import Table
+from airlens.plans.increments import refresh_rollups
+from airlens.sources.table import UNFINISHED_MOVE, Table
+from airlens.sources.warehouse import Warehouse
 
 
 def expire_raw_readings(live: Table, cold: Table, as_of: datetime, keep_days: int = 90) -> None:
@@ -16,7 +19,22 @@ def expire_raw_readings(live: Table, cold: Table, as_of: datetime, keep_days: in
     """
     is_expired = F.col(live.time_column) < as_utc(as_of) - timedelta(days=keep_days)
     live.recover()
-    days = live.days_of(live.read().filter(is_expired))
-    if days:
-        cold.append(cold.unseen(live.read(days).filter(is_expired), days))
-        live.revise(lambda rows: rows.filter(~is_expired), days)
+    expired = live.read().filter(is_expired)
+    if days := live.days_of(expired):
+        live.note(UNFINISHED_MOVE).write_note("started")
+        cold.append(cold.unseen(expired, days))
+        live.revise(lambda rows: rows.filter(~is_expired), live.partitions_of(expired))
+    live.note(UNFINISHED_MOVE).write_note("")
+
+
+def retention_cycle(
+    warehouse: Warehouse, incoming: DataFrame, as_of: datetime, keep_days: int = 90
+) -> None:
+    """Expire old readings, take in new ones, and revise the hours, days and weeks that they touch.
+
+    A reading that either store holds is not stored again. One that is old on arrival ends up in the
+    cold store. After a stop at any stage, simply run it again.
+    """
+    expire_raw_readings(warehouse.live, warehouse.cold, as_of, keep_days)
+    refresh_rollups(incoming, warehouse)
+    expire_raw_readings(warehouse.live, warehouse.cold, as_of, keep_days)

@@ -4,8 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from airlens.plans.marts import MartViews
+from airlens.operators.rollups import STATION
+from airlens.plans.marts import MartViews, publish_rollups
+from airlens.scratch import materialize
 from airlens.sources.snapshot import Snapshot
+from airlens.sources.warehouse import Warehouse
+from airlens.standards import POLLUTANTS
 
 # When the snapshot was taken. Trailing periods end here, so results never depend on the clock.
 AS_OF = datetime(2026, 1, 31, 12, 30, tzinfo=UTC)
@@ -16,3 +20,9 @@ LOCAL_ZONE = "Europe/Madrid"
 def marts_of(spark: SparkSession, data_dir: str) -> MartViews:
     """The marts as views of a snapshot's raw tables."""
     return MartViews(Snapshot(spark, data_dir), AS_OF, CITY)
+
+
+def store_rollups(views: MartViews, warehouse: Warehouse) -> None:
+    """Give a sandbox the hourly, daily and weekly marts that a job is to revise."""
+    unified = materialize(views.unified.select(*STATION, "ts", *POLLUTANTS))
+    publish_rollups(unified, views.archive, warehouse.marts)

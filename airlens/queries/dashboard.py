@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.concurrency import run_together
 from airlens.operators import baseline, series, stations
 from airlens.operators.relational import stacked
 from airlens.plans import dashboard
+from airlens.plans.marts import publish_alerts
 from airlens.queries.context import AS_OF, LOCAL_ZONE, marts_of
 from airlens.scratch import scratch_path
 from airlens.sources.snapshot import Snapshot
@@ -90,3 +92,15 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         table.read().agg(F.lit(name).alias("data_set"), F.count("*").alias("n_rows"))
         for name, table in tables.items()
     )
+
+
+def serve_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's page in the public app, answered from stored marts."""
+    snapshot, views = Snapshot(spark, data_dir), marts_of(spark, data_dir).unified_once()
+    marts = snapshot.sandbox().marts
+    run_together(
+        lambda: publish_alerts(views.live, baseline.percentile_baseline(views.unified), marts),
+        lambda: marts.hourly.replace(views.hourly),
+        lambda: marts.stations.replace(views.stations),
+    )
+    return dashboard.serve_station_pages(marts, snapshot.catalog)

@@ -138,3 +138,12 @@ REFRESH_DASHBOARD = " UNION ALL ".join(
         "series_summary": SERIES_SUMMARY,
     }.items()
 )
+
+SERVE_STATION_PAGES = f"""
+SELECT station_id, s.station_name, lat, lon, coalesce(status, 'clear') AS status, s.alert_ts,
+    s.main_pollutant, s.severity, advice, hour_ts, {each("avg_@")}, {each("limit_@")}, is_default
+FROM ({STATION_LIMITS})
+LEFT JOIN ({STATION_STATUS}) s USING (station_id)
+LEFT JOIN ({CURRENT_ALERT}) USING (station_id)
+LEFT JOIN ({LATEST_PER_STATION}) USING (station_id)
+"""

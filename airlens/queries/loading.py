@@ -7,13 +7,17 @@ from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.concurrency import run_together
+from airlens.functions.times import utc_day, week_start
 from airlens.operators.monitoring import store_contents
+from airlens.operators.relational import join_null_safe, stacked
+from airlens.operators.rollups import STATION
+from airlens.operators.staging import with_plain_names
 from airlens.plans import history, ingest, retention
-from airlens.queries.context import AS_OF, CITY
+from airlens.queries.context import AS_OF, CITY, marts_of, store_rollups
 from airlens.sources import archive_csv, backfill_csv, feed
 from airlens.sources.csv_folder import read_csv_folder
 from airlens.sources.snapshot import Snapshot
-from airlens.standards import POLLUTANTS
+from airlens.standards import CORE_POLLUTANTS, POLLUTANTS
 
 
 def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +32,8 @@ def feed_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response that gave no readings, with the reason and its first bad record."""
-    return feed.rejected_responses(feed.check_responses(Snapshot(spark, data_dir).responses))
+    checked = feed.check_responses(Snapshot(spark, data_dir).responses)
+    return feed.rejected_responses(checked).drop("path")
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,7 @@ def rebuild_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     history.rebuild_from_sources(
         warehouse, snapshot.responses, *folders, snapshot.catalog, AS_OF, CITY
     )
-    return warehouse.daily.read()
+    return warehouse.marts.daily.read()
 
 
 def expire_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +135,33 @@ def expire_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_contents({"live": warehouse.live.read(), "cold": warehouse.cold.read()})
 
 
+def retention_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly mart once old readings have gone cold and the incoming ones are taken in.
+
+    Each row tells how many of its readings each store holds, and how many of those are new.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox("backfill", "archive")
+    run_together(
+        lambda: warehouse.live.replace(snapshot.sandbox("live").live.read()),
+        lambda: store_rollups(marts_of(spark, data_dir), warehouse),
+    )
+    retention.retention_cycle(warehouse, snapshot.incoming, AS_OF)
+
+    stores = {"live": warehouse.live, "cold": warehouse.cold}
+    stored = stacked(table.read().withColumn("store", F.lit(name)) for name, table in stores.items())
+    counted = {f"n_{name}": F.col("store") == name for name in stores}
+    counted["n_new"] = F.col("source_id").isNotNull()
+    counts = (
+        with_plain_names(stored)
+        .groupBy(*STATION, week_start("ts").alias("week_start"), F.year(utc_day("ts")).alias("year"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )
+    weekly = warehouse.marts.weekly
+    weeks = weekly.read().select(*weekly.key, *(f"avg_{p}" for p in CORE_POLLUTANTS), "n_readings")
+    return join_null_safe(weeks, counts, weekly.key, "left").fillna(0, list(counted))
+
+
 def ingested_records(live_rows: DataFrame) -> DataFrame:
     """Live rows that came from feed responses, as their records and the response of each."""
     response_id = F.col("source_id").alias("response_id")

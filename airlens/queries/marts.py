@@ -99,7 +99,7 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = (F.count("*").alias("n_rows"), F.count_distinct("station_id").alias("n_stations"))
     return stacked(
         table.read().agg(F.lit(name).alias("table_name"), *sizes)
-        for name, table in warehouse.published_tables.items()
+        for name, table in warehouse.marts.tables.items()
     )
 
 
@@ -107,7 +107,7 @@ def merge_hourly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the incoming readings insert, update or delete in the stored hourly mart."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox("live", "backfill")
-    warehouse.hourly.replace(marts_of(spark, data_dir).hourly)
+    warehouse.marts.hourly.replace(marts_of(spark, data_dir).hourly)
     return increments.merge_hourly_increment(snapshot.incoming, warehouse)
 
 

@@ -60,6 +60,10 @@ class Snapshot:
     def receipts(self) -> DataFrame:
         return self._read("delivery_receipts", schemas.DELIVERY_RECEIPTS)
 
+    @cached_property
+    def trial(self) -> DataFrame:
+        return self._read("trial_readings", schemas.TRIAL_READINGS)
+
     def sandbox(self, *tables: str) -> Warehouse:
         """A new warehouse in scratch space, whose named tables start as the snapshot's.
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
 from airlens.functions.times import start_of_day, utc_day
 from airlens.location import Location
@@ -23,6 +23,8 @@ PERIOD_STARTS: dict[str, Callable[[date], date]] = {
 }
 
 Days = Collection[date] | None
+# The note that is set while some rows may be both in a table and in its cold one.
+UNFINISHED_MOVE = "unfinished_move"
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,8 +32,12 @@ class Table:
     """A folder of Parquet files with a declared schema.
 
     With a ``time_column`` the files are partitioned by ``period``, and methods that take ``days``
-    touch only the partitions holding those days. ``inherited`` rows are stored elsewhere and count
-    as part of the table without being copied; such a table can only be appended to.
+    touch only the partitions holding those days. With ``station_buckets`` they are also partitioned
+    by a hash of ``station_id`` and sorted by it, so that one station is read or revised cheaply.
+
+    ``inherited`` rows are stored elsewhere and count as part of the table without being copied;
+    such a table can only be appended to. Rows that have moved on to the ``cold`` table are no longer
+    read, but their keys still count as seen.
     """
 
     location: Location
@@ -40,12 +46,15 @@ class Table:
     time_column: str | None = None
     period: str = "week"
     inherited: DataFrame | None = None
+    station_buckets: int = 0
+    cold: "Table | None" = None
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.location.exists():
-            folder = self._partition(date(1970, 1, 1)) if self.time_column else self.location
-            self._no_rows().write.mode("append").parquet(folder.uri)
+            first = {"period": date(1970, 1, 1), "bucket": 0}
+            partition = "/".join(f"{name}={first[name]}" for name in self._partitioning)
+            self._no_rows().write.mode("append").parquet((self.location / partition).uri)
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows stored at this moment; rows appended later do not join them."""
@@ -54,11 +63,39 @@ class Table:
         periods = self._periods(days)
         return self._read(F.col("period").isin(periods), min(periods, default=None))
 
+    def read_with_cold(self, days: Days = None) -> DataFrame:
+        """The rows of this table and its cold one, each once even if a move was cut short."""
+        rows = self.read(days)
+        if self.cold is None or not self.cold.location.exists():
+            return rows
+        if self.note(UNFINISHED_MOVE).read_note():
+            rows = self.cold.unseen(rows, days)
+        return rows.unionByName(self.cold.read(days))
+
     def read_from(self, day: date) -> DataFrame:
         """The rows in the partition that holds the day, and in all later ones."""
         (first,) = self._periods([day])
         return self._read(F.col("period") >= first, first)
 
+    def read_stations(self, station_ids: Collection[int]) -> DataFrame:
+        """The rows of a few stations, from the files of their buckets alone."""
+        ids = [F.lit(station_id).cast("long") for station_id in station_ids]
+        in_bucket = F.col("bucket").isin(*map(self._bucket_of, ids)) if self.station_buckets else True
+        return self._read(F.col("station_id").isin(*ids) & in_bucket)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows in some of the partitions that ``partitions_of`` names."""
+        return self._read(self._partition_name().isin(*partitions))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which such rows fall: at most the periods times the buckets."""
+        names = rows.withColumns(self._partitioning).select(self._partition_name())
+        return sorted(name for (name,) in names.distinct().collect())
+
+    def note(self, name: str) -> Location:
+        """A small file beside the table, in which a job notes what it must finish after a stop."""
+        return self._journal / name
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The UTC days on which such rows fall: a list bounded by the calendar, not by the rows."""
         days = rows.select(self._day_of_row().alias("day")).dropna().distinct()
@@ -67,7 +104,8 @@ class Table:
     def unseen(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """The rows whose key is not stored. ``days``, if given, must cover all of them."""
         self.recover()
-        return join_null_safe(rows, self.read(days).select(*self.key), self.key, "left_anti")
+        stored = self.read_with_cold(days).select(*self.key)
+        return join_null_safe(rows, stored, self.key, "left_anti")
 
     def unseen_in_batch(
         self, rows: DataFrame, batch: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
@@ -85,8 +123,8 @@ class Table:
             n_rows += size
             (sparse if n_rows <= max_broadcast_rows else dense).append(period)
         few_keys = F.broadcast(keys.filter(self._period_of_row().isin(sparse)))
-        found = self.read(sparse).join(few_keys, list(self.key), "left_semi")
-        stored = found.unionByName(self.read(dense)).select(*self.key)
+        found = self.read_with_cold(sparse).join(few_keys, list(self.key), "left_semi")
+        stored = found.unionByName(self.read_with_cold(dense)).select(*self.key)
         return rows.join(stored, list(self.key), "left_anti").select(*rows.columns)
 
     def insert(self, rows: DataFrame) -> DataFrame:
@@ -112,7 +150,7 @@ class Table:
 
     def load_once(self, rows: Callable[[], DataFrame]) -> bool:
         """Fill the table if it is empty, or if its load was cut short. Tells whether it loaded."""
-        unfinished = self._journal / "unfinished_load"
+        unfinished = self.note("unfinished_load")
         if not unfinished.read_note() and not self.read().isEmpty():
             return False
         content = rows()
@@ -121,19 +159,21 @@ class Table:
         unfinished.write_note("")
         return True
 
-    def revise(self, change: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
-        """Replace the partitions holding those days with ``change`` of their rows.
+    def revise(
+        self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+    ) -> None:
+        """Replace some partitions, or else the whole table, with ``change`` of their rows.
 
         The changed rows must stay within these partitions. Overwriting Parquet is not atomic, so
         the new content is first saved beside the table, from where ``recover`` can finish the job.
         """
         self._refuse_if_inherited()
         self.recover()
-        periods = self._periods(days) if self.time_column and days is not None else None
-        if periods == []:
+        if partitions is not None and not partitions:
             return
-        self._write(self._laid_out(change(self.read(days))), self._revised_rows, "overwrite")
-        self._pending_revision.write_note(json.dumps({"periods": periods}, default=str))
+        rows = self.read() if partitions is None else self.read_partitions(partitions)
+        self._write(self._laid_out(change(rows)), self._revised_rows, "overwrite")
+        self._pending_revision.write_note(json.dumps({"partitions": partitions and [*partitions]}))
         self.recover()
 
     def recover(self) -> None:
@@ -141,14 +181,14 @@ class Table:
         pending = self._pending_revision.read_note()
         if not pending:
             return
-        periods = json.loads(pending)["periods"]
-        scope = "static" if periods is None else "dynamic"
+        partitions = json.loads(pending)["partitions"]
+        scope = "static" if partitions is None else "dynamic"
         revised = self._scan(self._revised_rows)
         self._write(revised, self.location, "overwrite", partitionOverwriteMode=scope)
-        for period in periods or ():
+        for partition in partitions or ():
             # A dynamic overwrite passes over partitions that are left without rows.
-            if not (self._revised_rows / f"period={period}").exists():
-                self._no_rows().write.mode("overwrite").parquet(self._partition(period).uri)
+            if not (self._revised_rows / partition).exists():
+                self._no_rows().write.mode("overwrite").parquet((self.location / partition).uri)
         self._pending_revision.write_note("")
 
     @property
@@ -163,8 +203,20 @@ class Table:
     def _revised_rows(self) -> Location:
         return self._journal / "rows"
 
-    def _partition(self, period: date | str) -> Location:
-        return self.location / f"period={period}"
+    @property
+    def _partitioning(self) -> dict[str, Column]:
+        by_time = {"period": self._period_of_row()} if self.time_column else {}
+        return by_time | ({"bucket": self._bucket_of("station_id")} if self.station_buckets else {})
+
+    def _partition_name(self) -> Column:
+        def level(name: str) -> Column:
+            value = F.coalesce(F.col(name).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+            return F.concat(F.lit(f"{name}="), value)
+
+        return F.concat_ws("/", *map(level, self._partitioning))
+
+    def _bucket_of(self, station_id: Column | str) -> Column:
+        return F.pmod(F.xxhash64(station_id), F.lit(self.station_buckets)).cast("int")
 
     def _periods(self, days: Collection[date]) -> list[date]:
         return sorted({PERIOD_STARTS[self.period](day) for day in days})
@@ -184,7 +236,7 @@ class Table:
             if first_period is not None:
                 # Redundant, but unlike a filter on the period it lets Parquet skip row groups.
                 rows = rows.filter(F.col(self.time_column) >= start_of_day(first_period))
-            parts.append(self._with_period(rows))
+            parts.append(rows.withColumns(self._partitioning))
         if wanted is not None:
             parts = [part.filter(wanted) for part in parts]
         return stacked([self._no_rows(), *parts]).selectExpr(*self.schema.names)
@@ -201,16 +253,19 @@ class Table:
         schema = StructType(list(self.schema))
         if self.time_column:
             schema.add("period", DateType())
+        if self.station_buckets:
+            schema.add("bucket", IntegerType())
         return folder.spark.read.schema(schema).parquet(folder.uri)
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", self._period_of_row()) if self.time_column else rows
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = self._with_period(rows.selectExpr(*self.schema.names).to(self.schema))
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
-        return rows.hint("rebalance", "period") if self.time_column else rows
+        partitioning = self._partitioning
+        rows = rows.selectExpr(*self.schema.names).to(self.schema).withColumns(partitioning)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return rows.hint("rebalance", *partitioning) if partitioning else rows
 
     def _write(self, rows: DataFrame, folder: Location, mode: str, **options) -> None:
+        levels = list(self._partitioning)
+        if self.station_buckets:
+            rows = rows.sortWithinPartitions(*levels, "station_id", *filter(None, [self.time_column]))
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static").options(**options)
-        writer.parquet(folder.uri, partitionBy="period" if self.time_column else None)
+        writer.parquet(folder.uri, partitionBy=levels or None)

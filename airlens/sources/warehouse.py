@@ -1,6 +1,7 @@
 """The stored tables of one sensor network, in layers under one root folder."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ LAYERS = ("raw", "staging", "intermediate", "marts", "alerts")
 
 # Daily and weekly tables hold far fewer rows per day, so their partitions span more time.
 _LONGER_PERIOD = {"day": "month", "week": "year", "month": "year", "year": "year"}
-_PERIOD_NOTE = "period"
+_DEFAULT_LAYOUT = {"period": "week", "station_buckets": "2"}
+_STATION = ("station_id", "station_name")
+_ALERT_KEY = ("station_id", "alert_ts", "baseline_name")
 
 
 class RawTables(NamedTuple):
@@ -24,12 +27,38 @@ class RawTables(NamedTuple):
     archive: DataFrame
 
 
+@dataclass(frozen=True)
+class Marts:
+    """One version of the unified readings and the eight marts."""
+
+    unified: Table
+    hourly: Table
+    daily: Table
+    weekly: Table
+    detail: Table
+    baseline: Table
+    alerts: Table
+    ranking: Table
+    stations: Table
+    version_note: Location
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
+    @property
+    def version(self) -> int:
+        """The number of the publish that filled these tables; 0 unless it has finished."""
+        return int(self.version_note.read_note() or 0)
+
+
 class Warehouse:
     """Where every table lives, with its schema, key and partitioning.
 
-    ``period`` is the span of one partition of readings: a week, unless the warehouse is or was
-    created with another. ``inherited`` maps table paths such as ``raw/live`` to existing rows to
-    build upon.
+    ``period`` is the span of one partition of readings, and ``station_buckets`` the number of parts
+    into which marts split their stations. Both are fixed when the warehouse is created, by default
+    at a week and 2, which suits a city; allow a bucket per ten thousand stations. ``inherited`` maps
+    table paths such as ``raw/live`` to existing rows to build upon.
     """
 
     def __init__(
@@ -37,25 +66,28 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         period: str | None = None,
+        station_buckets: int | None = None,
         inherited: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, root)
-        self.period = period = _period_of(self.root, period)
-        longer = _LONGER_PERIOD[period]
-        station = ("station_id", "station_name")
-
-        def table(path, schema, key=(), time_column=None, span=period) -> Table:
-            base = (inherited or {}).get(path)
-            return Table(self.root / path, schema, key, time_column, span, base)
-
-        self.live = table("raw/live", schemas.RAW_LIVE, schemas.FEED_KEY, "fecha_carg")
-        self.backfill = table("raw/backfill", schemas.RAW_READINGS, schemas.FEED_KEY, "fecha_carg")
+        self.period = self._layout("period", period)
+        self.station_buckets = int(self._layout("station_buckets", station_buckets))
+        if self.period not in PERIOD_STARTS:
+            raise ValueError(f"period must be one of {', '.join(PERIOD_STARTS)}")
+        self._inherited = inherited or {}
+        table, longer, reading_key = self._table, _LONGER_PERIOD[self.period], schemas.FEED_KEY
+
+        self.cold = table("raw/cold", schemas.RAW_LIVE, ("id", *reading_key), "fecha_carg")
+        self.live = table("raw/live", schemas.RAW_LIVE, reading_key, "fecha_carg", cold=self.cold)
+        self.backfill = table("raw/backfill", schemas.RAW_READINGS, reading_key, "fecha_carg")
         self.archive = table("raw/archive", schemas.RAW_ARCHIVE, ("id",), "fecha_medicion", longer)
-        self.cold = table("raw/cold", schemas.RAW_LIVE, ("id", *schemas.FEED_KEY), "fecha_carg")
 
         self.rejected_responses = table(
-            "staging/rejected_responses", schemas.REJECTED_RESPONSES, ("response_id",), "fetched_at"
+            "staging/rejected_responses",
+            schemas.REJECTED_RESPONSES,
+            schemas.RESPONSE_KEY,
+            "fetched_at",
         )
         self.skipped_files = table("staging/skipped_files", schemas.SCREENED_FILES)
         self.bad_cells = table("staging/bad_cells", schemas.BAD_CELLS)
@@ -63,22 +95,9 @@ class Warehouse:
             "staging/refused_receipts", schemas.DELIVERY_RECEIPTS, ("receipt_id",)
         )
 
-        self.unified = table("intermediate/unified", schemas.UNIFIED, ("station_id", "ts"), "ts")
-
-        self.published_version = self.root / "marts/version"
-        self.hourly = table("marts/hourly", schemas.HOURLY, (*station, "hour_ts"), "hour_ts")
-        self.daily = table("marts/daily", schemas.DAILY, ("station_id", "day"), "day", longer)
-        self.weekly = table(
-            "marts/weekly", schemas.WEEKLY, (*station, "week_start", "year"), "week_start", longer
-        )
-        self.detail = table("marts/detail", schemas.DETAIL, ("station_id", "ts"), "ts")
-        self.baseline = table("marts/baseline", schemas.BASELINE, (*station, "hour_of_day"))
-        alert_key = ("station_id", "alert_ts", "baseline_name")
-        self.alerts = table("marts/alerts", schemas.ALERTS, alert_key, "alert_ts")
-        self.ranking = table("marts/ranking", schemas.RANKING, station)
-        self.stations = table("marts/stations", schemas.STATIONS, station)
-        self.live_hourly = table(
-            "marts/live_hourly", schemas.LIVE_HOURLY, (*station, "hour_ts"), "hour_ts"
+        self._versions = self._marts_in("a"), self._marts_in("b")
+        self.live_hourly = self._mart(
+            "marts/live_hourly", schemas.LIVE_HOURLY, (*_STATION, "hour_ts"), "hour_ts"
         )
         self.latest_reading = table("marts/latest_reading", schemas.LATEST_READING, ("station_id",))
 
@@ -86,10 +105,11 @@ class Warehouse:
             "alerts/ledger", schemas.LEDGER, schemas.LEDGER_KEY, "fecha_hora_alerta"
         )
         self.outbox = table("alerts/outbox", schemas.OUTBOX, schemas.MESSAGE_KEY, "alert_ts")
-        self.raised = table("alerts/raised", schemas.ALERTS, alert_key, "alert_ts")
-        self.judged = table(
-            "alerts/judged", schemas.JUDGED_READINGS, schemas.FEED_KEY, "fecha_carg"
+        self.receipts = table(
+            "alerts/receipts", schemas.LEDGER, schemas.LEDGER_KEY, "fecha_hora_alerta"
         )
+        self.raised = table("alerts/raised", schemas.ALERTS, _ALERT_KEY, "alert_ts")
+        self.judged = table("alerts/judged", schemas.JUDGED_READINGS, reading_key, "fecha_carg")
 
     @property
     def base_tables(self) -> dict[str, Table]:
@@ -97,23 +117,31 @@ class Warehouse:
         return {name: getattr(self, name) for name in ("live", "archive", "backfill", "ledger")}
 
     @property
-    def published_tables(self) -> dict[str, Table]:
-        """The unified readings and the eight marts, by name."""
-        names = ("hourly", "daily", "weekly", "detail", "baseline", "alerts", "ranking", "stations")
-        return {name: getattr(self, name) for name in ("unified", *names)}
+    def marts(self) -> Marts:
+        """The marts of the last finished publish. They stay readable throughout the next one."""
+        return max(self._versions, key=lambda marts: marts.version)
+
+    @property
+    def spare_marts(self) -> Marts:
+        """The other of the two sets of tables, which the next publish fills."""
+        first, second = self._versions
+        return second if self.marts is first else first
 
     def create(self) -> None:
         """Create whichever layers and base tables are missing."""
-        if not (self.root / _PERIOD_NOTE).read_note():
-            (self.root / _PERIOD_NOTE).write_note(self.period)
+        for name in _DEFAULT_LAYOUT:
+            if not (self.root / name).read_note():
+                (self.root / name).write_note(str(getattr(self, name)))
         for layer in LAYERS:
             (self.root / layer).make_folder()
         for table in self.base_tables.values():
             table.create()
 
     def raw(self, days: Days = None) -> RawTables:
-        """The raw readings; with ``days``, only the partitions that hold those days."""
-        return RawTables(self.live.read(days), self.backfill.read(days), self.archive.read(days))
+        """The raw readings, cold ones included; with ``days``, only the partitions of those days."""
+        return RawTables(
+            self.live.read_with_cold(days), self.backfill.read(days), self.archive.read(days)
+        )
 
     def checkpoint(self, stream: str) -> Location:
         """Where a stream notes its progress. It belongs with the tables that the stream fills."""
@@ -123,13 +151,35 @@ class Warehouse:
         """Where a stream keeps the baseline by which it judges."""
         return Table(self.root / "streams" / stream / "baseline", schemas.BASELINE)
 
+    def _marts_in(self, folder: str) -> Marts:
+        def mart(name: str, *layout) -> Table:
+            return self._mart(f"marts/{folder}/{name}", *layout)
+
+        longer, reading_key = _LONGER_PERIOD[self.period], ("station_id", "ts")
+        return Marts(
+            self._table(f"intermediate/{folder}/unified", schemas.UNIFIED, reading_key, "ts"),
+            mart("hourly", schemas.HOURLY, (*_STATION, "hour_ts"), "hour_ts"),
+            mart("daily", schemas.DAILY, ("station_id", "day"), "day", longer),
+            mart("weekly", schemas.WEEKLY, (*_STATION, "week_start", "year"), "week_start", longer),
+            mart("detail", schemas.DETAIL, reading_key, "ts"),
+            mart("baseline", schemas.BASELINE, (*_STATION, "hour_of_day")),
+            mart("alerts", schemas.ALERTS, _ALERT_KEY, "alert_ts"),
+            mart("ranking", schemas.RANKING, _STATION),
+            mart("stations", schemas.STATIONS, _STATION),
+            self.root / f"marts/{folder}/version",
+        )
+
+    def _table(self, path, schema, key=(), time_column=None, span=None, **options) -> Table:
+        period, base = span or self.period, self._inherited.get(path)
+        return Table(self.root / path, schema, key, time_column, period, base, **options)
+
+    def _mart(self, *layout) -> Table:
+        return self._table(*layout, station_buckets=self.station_buckets)
 
-def _period_of(root: Location, wanted: str | None) -> str:
-    """With another period than its own, jobs would look for a warehouse's keys in wrong places."""
-    recorded = (root / _PERIOD_NOTE).read_note()
-    period = wanted or recorded or "week"
-    if period not in PERIOD_STARTS:
-        raise ValueError(f"period must be one of {', '.join(PERIOD_STARTS)}")
-    if recorded and recorded != period:
-        raise ValueError(f"{root.uri} is partitioned by {recorded}")
-    return period
+    def _layout(self, name: str, wanted: str | int | None) -> str:
+        """With another layout than its own, jobs would look for a warehouse's rows in wrong places."""
+        recorded = (self.root / name).read_note()
+        chosen = str(wanted or recorded or _DEFAULT_LAYOUT[name])
+        if recorded and recorded != chosen:
+            raise ValueError(f"{self.root.uri} is partitioned by {recorded} as its {name}")
+        return chosen

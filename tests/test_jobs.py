@@ -2,15 +2,17 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from airlens import schemas
 from airlens.plans import dashboard, history, increments, ingest, notify, retention
 from airlens.plans.marts import MartViews, publish_marts
-from airlens.queries import alerts_sql, dashboard_sql, loading, marts_sql
-from airlens.queries.context import CITY, LOCAL_ZONE
+from airlens.queries import alerts_sql, dashboard_sql, loading, loading_sql, marts_sql
+from airlens.queries.context import CITY, LOCAL_ZONE, store_rollups
 from airlens.sources.snapshot import Snapshot
+from airlens.sources.warehouse import Warehouse
 from tests import row_by_row
 from tests.builders import AS_OF, at, delivery, feed_record, frame, raw, reading, response
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
@@ -55,11 +57,11 @@ def test_receipts_enter_the_ledger_once_and_incomplete_ones_are_reported(warehou
 
 def test_dispatch_loses_no_message_and_records_none_twice(snapshot):
     warehouse = snapshot.sandbox("ledger")
-    warehouse.alerts.replace(MartViews(snapshot, AS_OF).alerts)
+    warehouse.marts.alerts.replace(MartViews(snapshot, AS_OF).alerts)
     ledger, outbox = warehouse.ledger, warehouse.outbox
 
     def run():
-        return notify.dispatch_alerts(warehouse.alerts.read(), ledger, outbox, AS_OF)
+        return notify.dispatch_alerts(warehouse.marts.alerts.read(), ledger, outbox, AS_OF)
 
     stop_while_writing(outbox, run, rows_written=7)
     stop_while_writing(ledger, run, rows_written=7)
@@ -70,13 +72,28 @@ def test_dispatch_loses_no_message_and_records_none_twice(snapshot):
     assert values(ledger.read(), *ledger.key) == sorted(sent)
 
 
+def test_a_notifier_round_reads_no_old_outbox_partition(warehouse):
+    def run(*hours):
+        flagged = {"station_id": 1, "value_no2": 9.0, "limit_no2": 1.0, "alert_no2": True}
+        alerts = frame([flagged | {"alert_ts": at(hour)} for hour in hours], schemas.ALERTS)
+        sent = notify.dispatch_alerts(alerts, warehouse.ledger, warehouse.outbox, AS_OF)
+        return values(sent, "alert_ts")
+
+    assert run(0) == [at(0)]
+    for path in Path(warehouse.outbox.location.uri).rglob("*.parquet"):
+        path.write_bytes(b"spoiled on purpose, so that reading it would fail")
+    assert run(0) == []
+    assert run(0, 500) == [at(500)]
+    assert values(warehouse.ledger.read(), "fecha_hora_alerta") == [at(0), at(500)]
+
+
 def test_second_cycle_over_the_same_responses_does_nothing(snapshot):
     warehouse = snapshot.sandbox("live", "backfill", "ledger")
 
     def run():
         return notify.feed_to_notifications(snapshot.responses, warehouse, AS_OF)
 
-    stop_while_writing(warehouse.alerts, run)
+    stop_while_writing(warehouse.marts.alerts, run)
     n_sent, n_live = run().count(), warehouse.live.read().count()
     assert run().isEmpty()
     assert (warehouse.outbox.read().count(), warehouse.live.read().count()) == (n_sent, n_live)
@@ -84,21 +101,22 @@ def test_second_cycle_over_the_same_responses_does_nothing(snapshot):
 
 def test_publish_after_a_stop_gives_complete_marts_and_dashboard(snapshot, warehouse, tmp_path):
     stale = [{"station_id": 99, "hour_ts": AS_OF - timedelta(days=900)}]
-    warehouse.hourly.append(frame(stale, schemas.HOURLY))
-    stop_while_writing(warehouse.unified, lambda: publish_marts(snapshot, warehouse, AS_OF, CITY))
+    target = warehouse.spare_marts
+    target.hourly.append(frame(stale, schemas.HOURLY))
+    stop_while_writing(target.unified, lambda: publish_marts(snapshot, warehouse, AS_OF, CITY))
     with pytest.raises(RuntimeError, match="incomplete"):
         dashboard.DashboardMarts.published(warehouse, AS_OF)
     publish_marts(snapshot, warehouse, AS_OF, CITY)
     for table, statement in [
-        (warehouse.unified, marts_sql.UNIFY_READINGS),
-        (warehouse.hourly, marts_sql.HOURLY_ROLLUP),
-        (warehouse.daily, marts_sql.RECONCILE_DAILY),
-        (warehouse.weekly, marts_sql.WEEKLY_ROLLUP),
-        (warehouse.detail, marts_sql.CLASSIFY_READINGS),
-        (warehouse.baseline, marts_sql.PERCENTILE_BASELINE),
-        (warehouse.alerts, alerts_sql.DETECT_ALERTS),
-        (warehouse.ranking, marts_sql.RANK_STATIONS),
-        (warehouse.stations, marts_sql.STATION_DIMENSION),
+        (warehouse.marts.unified, marts_sql.UNIFY_READINGS),
+        (warehouse.marts.hourly, marts_sql.HOURLY_ROLLUP),
+        (warehouse.marts.daily, marts_sql.RECONCILE_DAILY),
+        (warehouse.marts.weekly, marts_sql.WEEKLY_ROLLUP),
+        (warehouse.marts.detail, marts_sql.CLASSIFY_READINGS),
+        (warehouse.marts.baseline, marts_sql.PERCENTILE_BASELINE),
+        (warehouse.marts.alerts, alerts_sql.DETECT_ALERTS),
+        (warehouse.marts.ranking, marts_sql.RANK_STATIONS),
+        (warehouse.marts.stations, marts_sql.STATION_DIMENSION),
     ]:
         assert_same_rows(table.read(), run_sql(statement, snapshot.folder))
 
@@ -110,6 +128,24 @@ def test_publish_after_a_stop_gives_complete_marts_and_dashboard(snapshot, wareh
         assert_same_rows(table.read(), run_sql(statement, snapshot.folder))
 
 
+def test_last_version_stays_readable_while_a_publish_is_unfinished(warehouse):
+    def publish():
+        publish_marts(warehouse.raw(), warehouse, AS_OF)
+
+    def pages():
+        catalog = frame([], schemas.STATION_CATALOG)
+        served = dashboard.serve_station_pages(warehouse.marts, catalog, [1, 77, 1])
+        return values(served, "station_id", "avg_no2", "limit_no2", "status", "is_default")
+
+    warehouse.backfill.append(raw([reading(1, 0, no2=5.0), reading(2, 0, no2=6.0)]))
+    publish()
+    warehouse.backfill.append(raw([reading(1, 1, no2=7.0)]))
+    stop_while_writing(warehouse.spare_marts.hourly, publish)
+    assert pages() == [(1, 5, 5, "clear", False), (77, None, 25, "clear", True)]
+    publish()
+    assert pages()[0] == (1, 7, 6, "clear", False) and warehouse.marts.version == 2
+
+
 def test_rebuild_recovers_from_a_stop_in_each_load(snapshot, warehouse):
     folders = snapshot.path("archive_files"), snapshot.path("backfill_files")
 
@@ -125,27 +161,27 @@ def test_rebuild_recovers_from_a_stop_in_each_load(snapshot, warehouse):
     _, archive = row_by_row.archive_load(files, records(snapshot.catalog))
     assert_same_rows(warehouse.archive.read().drop("id", "ingested_at"), archive)
     responses = records(snapshot.responses)
-    assert warehouse.detail.read().count() == len(row_by_row.ingested(responses, []))
+    assert warehouse.marts.detail.read().count() == len(row_by_row.ingested(responses, []))
 
 
 def test_increment_ends_in_the_full_rollup_after_any_stop(snapshot):
     warehouse = snapshot.sandbox("live", "backfill")
-    warehouse.hourly.replace(MartViews(snapshot, AS_OF).hourly)
+    warehouse.marts.hourly.replace(MartViews(snapshot, AS_OF).hourly)
 
     def run():
         return increments.merge_hourly_increment(snapshot.incoming, warehouse)
 
     stop_while_writing(warehouse.live, run)
-    stop_while_writing(warehouse.hourly, run)
+    stop_while_writing(warehouse.marts.hourly, run)
     assert run().isEmpty()
     expected = run_sql(marts_sql.hourly(marts_sql.UNIFIED_WITH_ARRIVALS), snapshot.folder)
-    assert_same_rows(warehouse.hourly.read(), expected)
+    assert_same_rows(warehouse.marts.hourly.read(), expected)
 
 
 def test_live_reading_under_another_name_deletes_the_modelled_hour(warehouse):
     modelled = [reading(1, hour, nombre=None, no2=5.0) for hour in (0, 1, 1.5, 2)]
     warehouse.backfill.append(raw(modelled))
-    warehouse.hourly.replace(MartViews(warehouse.raw(), AS_OF).hourly)
+    warehouse.marts.hourly.replace(MartViews(warehouse.raw(), AS_OF).hourly)
     incoming = frame([reading(1, 0, no2=9.0), reading(1, 1, no2=7.0)], schemas.INCOMING_READINGS)
     changes = increments.merge_hourly_increment(incoming, warehouse)
     assert values(changes, "hour_ts", "action", "station_name", "avg_no2", "n_readings") == [
@@ -156,6 +192,60 @@ def test_live_reading_under_another_name_deletes_the_modelled_hour(warehouse):
     ]
 
 
+def test_one_late_reading_rewrites_one_partition_of_each_rollup(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), station_buckets=4)
+    rows = [reading(s, hour, no2=5.0) for s in range(20) for hour in (0, 200, -9000)]
+    warehouse.backfill.append(raw(rows))
+    store_rollups(MartViews(warehouse.raw(), AS_OF), warehouse)
+    tables = warehouse.marts.hourly, warehouse.marts.daily, warehouse.marts.weekly
+    before = [set(table.read().inputFiles()) for table in tables]
+    late = frame([reading(3, -9000, no2=9.0)], schemas.INCOMING_READINGS)
+    increments.refresh_rollups(late, warehouse)
+    for table, files in zip(tables, before):
+        assert len(files) >= 8 and len(files - set(table.read().inputFiles())) == 1
+        assert values(table.read(), "avg_no2") == [5] * 59 + [9]
+
+
+def test_readings_that_come_after_their_week_went_cold_leave_it_whole(warehouse):
+    week = [reading(1, hour, no2=10.0) for hour in range(168)]
+    warehouse.live.append(frame(week, schemas.RAW_LIVE))
+    store_rollups(MartViews(warehouse.raw(), AS_OF), warehouse)
+    repeated, late = reading(1, 5, no2=99.0), reading(1, 5.5, no2=179.0)
+    incoming = frame([repeated, late], schemas.INCOMING_READINGS)
+
+    def run():
+        retention.retention_cycle(warehouse, incoming, AS_OF, keep_days=1)
+
+    stop_while_writing(warehouse.cold, run, rows_written=50)
+    assert warehouse.raw().live.count() == 168
+    stop_while_writing(warehouse.marts.weekly, run, rows_written=0)
+    for _ in range(2):
+        run()
+        assert values(warehouse.marts.weekly.read(), "avg_no2", "n_readings") == [(11, 169)]
+        assert (warehouse.live.read().count(), warehouse.cold.read().count()) == (0, 169)
+    rebuilt = MartViews(warehouse.raw(), AS_OF)
+    assert_same_rows(warehouse.marts.hourly.read(), rebuilt.hourly)
+    assert_same_rows(warehouse.marts.daily.read(), rebuilt.daily)
+
+
+def test_retention_cycle_gives_the_weeks_of_all_readings_and_where_they_lie(spark, any_snapshot):
+    cutoff = AS_OF.replace(tzinfo=None) - timedelta(days=90)
+    counts = defaultdict(lambda: {"n_live": 0, "n_cold": 0, "n_new": 0})
+    arrivals = records(run_sql(loading_sql.APPEND_NEW_READINGS, any_snapshot))
+    for row in read_table(any_snapshot, "live_readings") + arrivals:
+        ts = row["fecha_carg"]
+        week = counts[row["objectid"], row["nombre"], ts.date() - timedelta(ts.weekday()), ts.year]
+        week["n_cold" if ts < cutoff else "n_live"] += 1
+        week["n_new"] += "arrival_id" in row
+    report = loading.retention_cycle(spark, any_snapshot)
+    weeks = run_sql(marts_sql.weekly(marts_sql.UNIFIED_WITH_ARRIVALS), any_snapshot)
+    expected = [
+        row | counts[row["station_id"], row["station_name"], row["week_start"].date(), row["year"]]
+        for row in records(weeks.select(report.columns[:-3]))
+    ]
+    assert_same_rows(report, expected)
+
+
 def test_retention_neither_loses_nor_repeats_a_row(warehouse):
     cutoff = AS_OF - timedelta(days=90)
     old = [reading(1, cutoff - age) for age in (timedelta.resolution, timedelta(30), timedelta(31))]

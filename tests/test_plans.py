@@ -8,9 +8,12 @@ from airlens import schemas
 from airlens.operators.alerts import detect_alerts
 from airlens.operators.baseline import baseline_from_sources
 from airlens.operators.relational import sized_for_join
-from airlens.operators.staging import stage_readings
-from airlens.queries import alerts, dashboard, inspection, marts, quality, reports
+from airlens.operators.rollups import hourly_from_sources
+from airlens.operators.staging import attach_station_metadata, stage_readings
+from airlens.queries import alerts, dashboard, inspection, marts, marts_sql, quality, reports
+from airlens.queries.context import marts_of
 from airlens.sources.snapshot import Snapshot
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -32,7 +35,7 @@ def plan_of(capsys):
         (marts.unify_readings, 1),
         (marts.percentile_baseline, 1),
         (alerts.detect_alerts, 1),
-        (marts.hourly_rollup, 2),
+        (marts.hourly_rollup, 1),
         (marts.weekly_rollup, 2),
         (quality.reporting_gaps, 2),
         (reports.eight_hour_peaks, 3),
@@ -65,24 +68,48 @@ def test_time_bounds_and_columns_reach_every_scan(spark, network, plan_of, query
 
 def test_a_side_is_broadcast_only_while_it_is_small(spark, network, plan_of):
     snapshot = Snapshot(spark, network)
-    for max_rows, join in [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")]:
-        catalog = sized_for_join(snapshot.catalog, max_rows=max_rows)
+    for bounds, join in [
+        ({"max_rows": 1000}, "BroadcastHashJoin"),
+        ({"max_rows": 10}, "SortMergeJoin"),
+        ({"max_bytes": 1000}, "SortMergeJoin"),
+    ]:
+        catalog = sized_for_join(snapshot.catalog, **bounds)
         assert join in plan_of(snapshot.live.join(catalog, "objectid"))
 
 
-def test_busy_station_is_split_when_the_baseline_is_too_large_to_broadcast(spark, setting, plan_of):
+@pytest.fixture
+def skewed(spark, setting):
+    """Raw readings of which a third come from one station within one hour."""
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
     setting("spark.sql.shuffle.partitions", "32")
-    # A third of the readings come from one station within one hour.
     readings = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "id",
         "if(id % 3 = 0, 0, id % 500) AS objectid",
         "timestamp_millis(id) AS fecha_carg",
         "sin(id) AS no2",
     )
-    live = stage_readings(readings.to(schemas.RAW_READINGS))
+    return readings.to(schemas.RAW_READINGS)
+
+
+def test_busy_station_is_split_when_the_baseline_is_too_large_to_broadcast(skewed, plan_of):
+    live = stage_readings(skewed)
     baseline = baseline_from_sources(live, live.limit(0), max_sorted_rows=1000)
     raised = detect_alerts(live, sized_for_join(*baseline, max_rows=10))
     raised.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(raised)
+
+
+def test_busy_station_is_split_when_the_catalog_has_too_much_text(spark, skewed, plan_of):
+    catalog = spark.range(500).selectExpr("id AS objectid", "repeat(hex(id), 50000) AS direccion")
+    attached = attach_station_metadata(skewed, catalog.to(schemas.STATION_CATALOG))
+    measured = attached.selectExpr("no2", "octet_length(direccion)")
+    assert len(measured.collect()) == 30_000
+    assert "SortMergeJoin(skew=true)" in plan_of(measured)
+
+
+def test_hours_of_a_busy_station_are_the_same_by_the_longer_way(spark, awkward):
+    views = marts_of(spark, awkward)
+    for max_station_rows in (0, 500):
+        hourly = hourly_from_sources(views.live, views.backfill, max_station_rows)
+        assert_same_rows(hourly, run_sql(marts_sql.HOURLY_ROLLUP, awkward))

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from airlens import schemas
 from airlens.scratch import materialize, scratch_path, scratch_scope
 from airlens.sources.table import PERIOD_STARTS
 from airlens.sources.warehouse import Warehouse
-from tests.builders import at, raw, reading, write_parquet
+from tests.builders import at, frame, raw, reading, write_parquet
 from tests.compare import values
 from tests.interruptions import stop_while_writing
 
@@ -56,8 +57,9 @@ def test_rows_that_lack_a_column_are_refused_before_anything_is_replaced(table):
     assert stations(table) == [1]
 
 
-def test_warehouse_remembers_its_period(spark, tmp_path):
-    Warehouse(spark, str(tmp_path), period="day").create()
+def test_warehouse_remembers_its_layout(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), period="day", station_buckets=7).create()
+    assert Warehouse(spark, str(tmp_path)).marts.hourly.station_buckets == 7
     assert Warehouse(spark, str(tmp_path)).live.period == "day"
     with pytest.raises(ValueError, match="partitioned by day"):
         Warehouse(spark, str(tmp_path), period="month")
@@ -89,7 +91,7 @@ def test_load_that_was_cut_short_is_done_again_and_a_finished_one_is_not(table):
 def test_revision_can_empty_a_partition_and_leaves_other_files_alone(table):
     table.append(raw([reading(1, 0), reading(2, "2026-02-01")]))
     (untouched,) = (name for name in table.read().inputFiles() if str(MONDAY) not in name)
-    table.revise(lambda rows: rows.filter("objectid <> 1"), [MONDAY])
+    table.revise(lambda rows: rows.filter("objectid <> 1"), [f"period={MONDAY}"])
     assert stations(table) == [2]
     assert untouched in table.read().inputFiles()
 
@@ -98,7 +100,8 @@ def test_stopped_revision_is_finished_before_the_next_write(table):
     table.append(raw([reading(s, 0) for s in (1, 2, 3)]))
 
     def renumber():
-        table.revise(lambda rows: rows.withColumn("objectid", F.col("objectid") * 10), [MONDAY])
+        partitions = table.partitions_of(table.read())
+        table.revise(lambda rows: rows.withColumn("objectid", F.col("objectid") * 10), partitions)
 
     stop_while_writing(table, renumber)
     table.append(table.unseen(raw([reading(s, 0) for s in (20, 30, 40)])))
@@ -110,6 +113,18 @@ def test_stopped_revision_is_finished_before_the_next_write(table):
     assert stations(table) == [7]
 
 
+def test_one_station_is_read_from_its_own_bucket_whose_files_are_sorted(warehouse):
+    table = replace(warehouse.marts.hourly, station_buckets=4)
+    rows = [{"station_id": s * 7 % 40, "hour_ts": at(h)} for h in (1, 0) for s in range(40)]
+    table.replace(frame(rows, schemas.HOURLY))
+    for path in Path(table.location.uri).rglob("*.parquet"):
+        stored = pq.ParquetFile(path).read()["station_id"].to_pylist()
+        assert stored == sorted(stored) and len(stored) < 40
+        if 5 not in stored:
+            path.write_bytes(b"spoiled on purpose, so that reading it would fail")
+    assert values(table.read_stations([5, 5]), "station_id", "hour_ts") == [(5, at(0)), (5, at(1))]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
