@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions.labels import lookup
 from airlens.functions.numbers import any_of, fixed_point
-from airlens.functions.times import as_utc
-from airlens.operators.relational import first_per_key, per_pollutant
+from airlens.functions.times import as_utc, seconds_between, utc_day
+from airlens.operators.quantiles import exact_quantiles
+from airlens.operators.relational import first_per_key, per_pollutant, with_running_total
 from airlens.operators.rollups import STATION
+from airlens.scratch import materialize
 from airlens.standards import DISPLAY_NAMES, POLLUTANTS, UNITS
 
 # Column names of the ledger and of delivery receipts, and what messages call them.
@@ -112,16 +114,70 @@ def ledger_rows_of_messages(messages: DataFrame, sent_at: datetime, city: str |
     )
 
 
-def ledger_rows_of_receipts(receipts: DataFrame, messages: DataFrame | None = None) -> DataFrame:
-    """The first complete receipt of each message as a ledger row; optionally of these only."""
+def ledger_rows_of_receipts(receipts: DataFrame) -> DataFrame:
+    """The first complete receipt of each message as a ledger row."""
     complete = receipts.dropna(subset=list(schemas.LEDGER_KEY))
     first = first_per_key(complete, schemas.LEDGER_KEY, ["receipt_id"])
-    if messages is not None:
-        keys = messages.select(*schemas.MESSAGE_KEY).toDF(*schemas.LEDGER_KEY)
-        first = first.join(keys, list(schemas.LEDGER_KEY), "left_semi")
     return _as_ledger_rows(first.withColumnRenamed("received_at", "fecha_envio"))
 
 
+def deliveries_of(ledger_rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Those ledger rows that are about one of the messages."""
+    keys = messages.select(*schemas.MESSAGE_KEY).toDF(*schemas.LEDGER_KEY)
+    return ledger_rows.join(keys, list(schemas.LEDGER_KEY), "left_semi")
+
+
+def outbox_backlog(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The messages that no receipt confirms, in sending order, with their ``position`` from 1.
+
+    The newest alert goes first, then the lowest station, then the pollutants in their usual order.
+    """
+    confirmed = receipts.select(*schemas.LEDGER_KEY).toDF(*schemas.MESSAGE_KEY).distinct()
+    waiting = materialize(outbox.join(confirmed, list(schemas.MESSAGE_KEY), "left_anti"))
+    pollutant_no = F.array_position(F.lit(list(POLLUTANTS)), F.col("pollutant"))
+    order = [F.desc("alert_ts"), "station_id", pollutant_no]
+    numbered = with_running_total(waiting, "position", F.lit(1), order)
+    return numbered.select("position", *outbox.columns).orderBy("position")
+
+
+def delivery_latency(ledger: DataFrame, receipts: DataFrame, live: DataFrame) -> DataFrame:
+    """Seconds from reading to ingestion to first delivery, per station and UTC day of the reading.
+
+    Messages whose reading is not among the ``live`` ones are only counted, as ``n_unmatched``.
+    """
+    reports = ledger.unionByName(
+        receipts.withColumnRenamed("received_at", "fecha_envio"), allowMissingColumns=True
+    )
+    delivered = (
+        sent_messages(reports)
+        .dropna(subset=list(schemas.MESSAGE_KEY))
+        .groupBy(*schemas.MESSAGE_KEY)
+        .agg(F.min("sent_at").alias("sent_at"))
+    )
+    ingested = live.groupBy("station_id", F.col("ts").alias("alert_ts")).agg(
+        F.min("ingested_at").alias("ingested_at")
+    )
+    is_matched = F.col("ingested_at").isNotNull()
+    legs = {
+        "ingest": seconds_between("alert_ts", "ingested_at"),
+        "notify": seconds_between("ingested_at", "sent_at"),
+        "total": F.when(is_matched, seconds_between("alert_ts", "sent_at")),
+    }
+    key = ["station_id", "day"]
+    messages = materialize(
+        delivered.join(ingested, _READING_KEY, "left")
+        .withColumns({"day": utc_day("alert_ts"), **legs})
+        .select(*key, *legs)
+    )
+    days = messages.groupBy(*key).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("ingest").isNull()).alias("n_unmatched"),
+        *(F.expr(f"{how}({leg}) AS {how}_{leg}_seconds") for leg in legs for how in ("avg", "max")),
+    )
+    medians = exact_quantiles(messages, key, ["total"], 0.5)
+    return days.join(medians.select(*key, F.col("total").alias("median_total_seconds")), key)
+
+
 def incomplete_receipts(receipts: DataFrame) -> DataFrame:
     """The receipts that do not say which message they confirm, each once."""
     lacks_key = any_of(F.col(name).isNull() for name in schemas.LEDGER_KEY)

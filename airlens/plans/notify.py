@@ -1,6 +1,6 @@
 """Sending alerts exactly once, through an outbox table and a ledger of what has been sent."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airlens.operators import notifications
 from airlens.plans.ingest import ingest_feed
 from airlens.plans.marts import MartViews, publish_alerts
-from airlens.sources.table import Table
+from airlens.scratch import materialize
+from airlens.sources.table import Days, Table
 from airlens.sources.warehouse import Warehouse
 
 
@@ -22,13 +23,21 @@ def dispatch_alerts(
 ) -> DataFrame:
     """Put the messages that are due in the outbox, record them as sent, and return them.
 
-    The ledger is filled from the outbox, not from this run's messages. So a run that stopped
-    between the two writes, or in the middle of one, is completed by the next.
+    Alerts have no age limit, so all are compared with the ledger, once. Everything after that touches
+    only the days of the messages due. Those days are noted first, and the ledger is filled from the
+    outbox, so a run that stopped between the two writes, or in one, is completed by the next.
     """
-    due = notifications.unsent_messages(alerts, ledger.read(), by_pollutant)
-    messages = outbox.insert(outbox.unseen(due))
-    handed_over = notifications.ledger_rows_of_messages(outbox.read(), sent_at, city)
-    ledger.append(ledger.unseen(handed_over))
+    due = materialize(notifications.unsent_messages(alerts, ledger.read(), by_pollutant))
+    unrecorded = outbox.note("unrecorded_days")
+    days = {*outbox.days_of(due), *map(date.fromisoformat, unrecorded.read_note().split())}
+    if not days:
+        return due
+    unrecorded.write_note(" ".join(map(str, days)))
+    messages = outbox.unseen(due, days)
+    outbox.append(messages)
+    handed_over = notifications.ledger_rows_of_messages(outbox.read(days), sent_at, city)
+    ledger.append(ledger.unseen(handed_over, days))
+    unrecorded.write_note("")
     return messages
 
 
@@ -42,10 +51,17 @@ def record_sent_alerts(receipts: DataFrame, ledger: Table, refused: Table) -> Da
     return ledger.insert(ledger.unseen_in_batch(confirmed, receipts))
 
 
-def confirm_deliveries(receipts: DataFrame, ledger: Table, outbox: Table) -> None:
-    """Enter in the ledger those outbox messages for which a delivery receipt has come."""
-    days = ledger.days_of(receipts)
-    confirmed = notifications.ledger_rows_of_receipts(receipts, outbox.read(days))
+def confirm_deliveries(receipts: DataFrame, warehouse: Warehouse, message_days: Days = ()) -> None:
+    """Keep new delivery receipts, and enter in the ledger the outbox messages that have one.
+
+    A receipt may come before or after its message. So the days of these receipts are looked at, and
+    the ``message_days`` on which the outbox has gained messages, but no others.
+    """
+    kept, ledger = warehouse.receipts, warehouse.ledger
+    if receipt_days := kept.days_of(receipts):
+        kept.append(kept.unseen(notifications.ledger_rows_of_receipts(receipts), receipt_days))
+    days = {*receipt_days, *message_days}
+    confirmed = notifications.deliveries_of(kept.read(days), warehouse.outbox.read(days))
     ledger.append(ledger.unseen(confirmed, days))
 
 
@@ -59,10 +75,9 @@ def feed_to_notifications(
     """
     inserted = ingest_feed(responses, warehouse.live, warehouse.rejected_responses)
     views = MartViews(warehouse.raw(), as_of, city)
-    publish_alerts(views.live, views.baseline, warehouse)
-    messages = dispatch_alerts(
-        warehouse.alerts.read(), warehouse.ledger, warehouse.outbox, as_of, city
-    )
+    marts = warehouse.marts
+    publish_alerts(views.live, views.baseline, marts)
+    messages = dispatch_alerts(marts.alerts.read(), warehouse.ledger, warehouse.outbox, as_of, city)
     new_readings = inserted.select(
         F.col("objectid").alias("station_id"),
         F.col("fecha_carg").alias("alert_ts"),

@@ -82,3 +82,18 @@ def feed_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.sandbox("live", "backfill", "ledger")
     messages = notify.feed_to_notifications(snapshot.responses, warehouse, AS_OF, CITY)
     return messages.select(*schemas.FLAGGED_POLLUTANT.names, "from_feed", "message")
+
+
+def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored outbox's messages that no receipt confirms, numbered in sending order."""
+    snapshot = Snapshot(spark, data_dir)
+    outbox = snapshot.sandbox().outbox
+    outbox.append(notifications.unsent_messages(marts_of(spark, data_dir).alerts, snapshot.ledger))
+    messages = outbox.read().select(*schemas.FLAGGED_POLLUTANT.names, "message")
+    return notifications.outbox_backlog(messages, snapshot.receipts)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long delivered alerts took from reading to ingestion to delivery, per station and day."""
+    snapshot, live = Snapshot(spark, data_dir), marts_of(spark, data_dir).live
+    return notifications.delivery_latency(snapshot.ledger, snapshot.receipts, live)

@@ -121,3 +121,31 @@ SELECT *, false AS inserted FROM sent
 UNION ALL
 SELECT *, true FROM ({CONFIRMED}) ANTI JOIN sent USING (station_id, alert_ts, pollutant)
 """
+
+OUTBOX_BACKLOG = f"""
+SELECT row_number() OVER (
+        ORDER BY alert_ts DESC, station_id, list_position([{each("'@'")}], pollutant)) AS position,
+    * EXCLUDE (display_name, unit)
+FROM ({DISPATCH_ALERTS}) ANTI JOIN ({CONFIRMED}) USING (station_id, alert_ts, pollutant)
+"""
+
+_LEGS = ("ingest", "notify", "total")
+DELIVERY_LATENCY = f"""
+SELECT id_estacion AS station_id, {utc("fecha_hora_alerta")}::DATE AS day, count(*) AS n_messages,
+    count(*) - count(ingested) AS n_unmatched,
+    {each("avg(@) AS avg_@_seconds, max(@) AS max_@_seconds", _LEGS)},
+    median(total) AS median_total_seconds
+FROM (
+    SELECT *, (ingested - epoch_us(fecha_hora_alerta)) / 1e6 AS ingest,
+        (delivered - ingested) / 1e6 AS notify, ingest + notify AS total
+    FROM (
+        SELECT id_estacion, fecha_hora_alerta, parametro,
+            epoch_us(min(coalesce(fecha_envio, received_at))) AS delivered
+        FROM (FROM alert_ledger UNION ALL BY NAME FROM delivery_receipts)
+        WHERE id_estacion IS NOT NULL AND fecha_hora_alerta IS NOT NULL AND parametro IS NOT NULL
+        GROUP BY ALL)
+    LEFT JOIN (
+        SELECT objectid, fecha_carg, epoch_us(min(ingested_at)) AS ingested
+        FROM live_readings GROUP BY ALL) ON objectid = id_estacion AND fecha_carg = fecha_hora_alerta)
+GROUP BY ALL
+"""

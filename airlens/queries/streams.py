@@ -8,12 +8,10 @@ from airlens.functions.times import midnight, utc_day
 from airlens.operators.notifications import mark_recorded
 from airlens.operators.relational import stacked
 from airlens.operators.rollups import STATION
-from airlens.plans.marts import publish_rollups
-from airlens.queries.context import marts_of
+from airlens.queries.context import marts_of, store_rollups
 from airlens.queries.loading import ingested_records
-from airlens.scratch import materialize
 from airlens.sources.snapshot import Snapshot
-from airlens.standards import CORE_POLLUTANTS, POLLUTANTS
+from airlens.standards import CORE_POLLUTANTS
 from airlens.streaming import alerts, readings
 from airlens.streaming.landing import Landing
 
@@ -47,16 +45,14 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly, daily and weekly marts, revised by a stream of the incoming readings."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox("live", "backfill", "archive")
-    marts = marts_of(spark, data_dir)
-    unified = materialize(marts.unified.select(*STATION, "ts", *POLLUTANTS))
-    publish_rollups(unified, marts.archive, warehouse)
+    store_rollups(marts_of(spark, data_dir), warehouse)
     incoming = Landing(snapshot.path("incoming_readings"))
     readings.stream_refresh_marts(incoming, warehouse).awaitTermination()
 
     grains = [
-        ("hour", warehouse.hourly, F.col("hour_ts"), F.year(utc_day("hour_ts"))),
-        ("day", warehouse.daily, midnight("day"), F.year("day")),
-        ("week", warehouse.weekly, F.col("week_start"), F.col("year")),
+        ("hour", warehouse.marts.hourly, F.col("hour_ts"), F.year(utc_day("hour_ts"))),
+        ("day", warehouse.marts.daily, midnight("day"), F.year("day")),
+        ("week", warehouse.marts.weekly, F.col("week_start"), F.col("year")),
     ]
     return stacked(
         table.read().select(
@@ -84,8 +80,8 @@ def stream_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after a stream of the live readings, and which messages were delivered."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox("ledger")
-    live = Landing(snapshot.path("live_readings"))
+    live, receipts = (Landing(snapshot.path(n)) for n in ("live_readings", "delivery_receipts"))
     baseline = marts_of(spark, data_dir).baseline
-    alerts.stream_outbox(live, baseline, lambda: snapshot.receipts, warehouse).awaitTermination()
+    alerts.stream_outbox(live, baseline, receipts, warehouse).awaitTermination()
     outbox = mark_recorded(warehouse.outbox.read(), warehouse.ledger.read(), "delivered")
     return outbox.select(*schemas.FLAGGED_POLLUTANT.names, "delivered", "message")

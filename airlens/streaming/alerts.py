@@ -1,14 +1,13 @@
 """Streams that judge readings as they arrive. No later baseline revises a judgement."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
 from airlens.operators.alerts import detect_alerts
 from airlens.operators.notifications import unsent_messages
-from airlens.operators.relational import sized_for_join
+from airlens.operators.relational import sized_for_join, stacked
 from airlens.operators.staging import first_arrivals, stage_readings
 from airlens.plans.notify import confirm_deliveries
 from airlens.scratch import materialize
@@ -41,30 +40,30 @@ def stream_alerts(incoming: Landing, baseline: DataFrame, warehouse: Warehouse)
 
 
 def stream_outbox(
-    stored_readings: Landing,
-    baseline: DataFrame,
-    receipts: Callable[[], DataFrame],
-    warehouse: Warehouse,
+    stored_readings: Landing, baseline: DataFrame, receipts: Landing, warehouse: Warehouse
 ) -> StreamingQuery:
     """Put the messages of raw live rows in the outbox once, and confirmed ones in the ledger.
 
-    ``baseline`` is copied as in ``stream_alerts``. ``receipts`` is asked after every batch for the
-    delivery receipts that have come so far.
+    ``baseline`` is copied as in ``stream_alerts``. Receipts are a stream too, so one that lands after
+    the last reading is still recorded. Both feed one query, which keeps the ledger to one writer
+    and goes at the pace of ``stored_readings``.
     """
     limits = _pinned(baseline, warehouse.baseline_copy("outbox"))
     ledger, outbox = warehouse.ledger, warehouse.outbox
+    sources = {
+        "reading": stored_readings.read(warehouse.spark, schemas.RAW_READINGS),
+        "receipt": receipts.read(warehouse.spark, schemas.DELIVERY_RECEIPTS),
+    }
 
     def emit(batch: DataFrame, _: int) -> None:
-        days = warehouse.live.days_of(batch)
-        messages = unsent_messages(detect_alerts(stage_readings(batch), limits), ledger.read(days))
-        outbox.append(outbox.unseen(messages, days))
-        confirm_deliveries(receipts(), ledger, outbox)
+        readings, reports = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in sources)
+        if days := warehouse.live.days_of(readings):
+            alerts = detect_alerts(stage_readings(readings), limits)
+            outbox.append(outbox.unseen(unsent_messages(alerts, ledger.read(days)), days))
+        confirm_deliveries(reports, warehouse, days)
 
-    return stored_readings.consume(
-        stored_readings.read(warehouse.spark, schemas.RAW_READINGS),
-        emit,
-        warehouse.checkpoint("outbox"),
-    )
+    both = stacked(rows.select(F.struct("*").alias(kind)) for kind, rows in sources.items())
+    return stored_readings.consume(both, emit, warehouse.checkpoint("outbox"))
 
 
 def _pinned(baseline: DataFrame, copy: Table) -> DataFrame:

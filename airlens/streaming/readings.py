@@ -1,15 +1,18 @@
 """Streams that keep the tables of readings and their rollups current."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
-from airlens.operators.relational import first_per_key
+from airlens.operators.relational import first_per_key, join_null_safe, sized_for_join
 from airlens.operators.rollups import add_hourly_totals, hourly_totals
 from airlens.operators.staging import stage_readings, with_plain_names
 from airlens.plans.increments import refresh_rollups
 from airlens.plans.ingest import ingest_feed
+from airlens.scratch import materialize
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.landing import Landing
 
@@ -36,23 +39,38 @@ def stream_hourly(stored_readings: Landing, warehouse: Warehouse) -> StreamingQu
     """Keep ``live_hourly`` current from raw live rows, each of which arrives once, in any order.
 
     The table holds the sums and counts behind its means, so any hour can still be added to. It also
-    holds the last batch added to each hour, which tells when a batch is being replayed.
+    holds the stream and batch that last added to each hour. That tells when a batch is being
+    replayed, and when the checkpoint is not the one that filled the table: such a stream cannot know
+    which readings are counted already, and fails.
     """
-    table = warehouse.live_hourly
+    table, checkpoint = warehouse.live_hourly, warehouse.checkpoint("hourly")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        totals = hourly_totals(stage_readings(batch)).withColumn("batch_id", F.lit(batch_id))
-        days = warehouse.live.days_of(batch)
+        stream_id = json.loads((checkpoint / "metadata").read_note())["id"]
         table.recover()
-        if table.read(days).filter(F.col("batch_id") >= batch_id).isEmpty():
-            last_batch = F.max("batch_id").alias("batch_id")
-            table.revise(lambda stored: add_hourly_totals(stored, totals, last_batch), days)
-
-    return stored_readings.consume(
-        stored_readings.read(warehouse.spark, schemas.RAW_READINGS),
-        upsert,
-        warehouse.checkpoint("hourly"),
-    )
+        if any(row.stream_id != stream_id for row in table.read().select("stream_id").take(1)):
+            raise RuntimeError(
+                f"{table.location.uri} was filled under another checkpoint. Restore that one, or "
+                "empty the table and stream all readings again."
+            )
+        totals = materialize(add_hourly_totals(batch))
+        partitions = table.partitions_of(totals)
+        last_batch = table.read_partitions(partitions).agg(F.max("batch_id")).first()[0]
+        stamp = {"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)}
+
+        def add_batch(stored: DataFrame) -> DataFrame:
+            hours = sized_for_join(totals.select(*table.key))
+            touched = join_null_safe(stored, hours, table.key, "left_semi")
+            added = add_hourly_totals(totals.unionByName(touched.drop(*stamp))).withColumns(stamp)
+            return join_null_safe(stored, hours, table.key, "left_anti").unionByName(added)
+
+        if last_batch is None:
+            table.revise(lambda _: totals.withColumns(stamp), partitions)
+        elif last_batch < batch_id:
+            table.revise(add_batch, partitions)
+
+    readings = stage_readings(stored_readings.read(warehouse.spark, schemas.RAW_READINGS))
+    return stored_readings.consume(hourly_totals(readings), upsert, checkpoint)
 
 
 def stream_latest_reading(incoming: Landing, warehouse: Warehouse) -> StreamingQuery:

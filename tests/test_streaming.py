@@ -6,16 +6,14 @@ import pytest
 
 from airlens import schemas
 from airlens.operators.notifications import mark_recorded
-from airlens.operators.staging import stage_readings
 from airlens.plans.marts import MartViews, publish_rollups
 from airlens.queries import marts_sql, streams_sql
 from airlens.queries.loading import ingested_records
 from airlens.sources.snapshot import Snapshot
 from airlens.streaming import alerts, readings
 from airlens.streaming.landing import Landing
-from airlens.streaming.windows import windowed_hourly
 from tests import row_by_row
-from tests.builders import AS_OF, at, frame, land, reading
+from tests.builders import AS_OF, delivery, frame, land, limits, reading
 from tests.compare import assert_same_rows, read_table, records, run_sql, values
 from tests.interruptions import stop_while_writing
 from tests.row_by_row import with_parsed_json
@@ -96,17 +94,17 @@ def test_latest_reading(snapshot, replay):
 def test_refreshed_marts_equal_a_full_rebuild_in_every_column(snapshot, replay):
     warehouse = snapshot.sandbox("live", "backfill", "archive")
     views = MartViews(snapshot, AS_OF)
-    publish_rollups(views.unified, views.archive, warehouse)
+    publish_rollups(views.unified, views.archive, warehouse.marts)
     replay(
         "incoming_readings",
         lambda landing: readings.stream_refresh_marts(landing, warehouse),
-        stops=[warehouse.live, warehouse.daily],
+        stops=[warehouse.live, warehouse.marts.daily],
         order_by="arrival_id",
     )
     for table, rollup in [
-        (warehouse.hourly, marts_sql.hourly),
-        (warehouse.daily, marts_sql.daily),
-        (warehouse.weekly, marts_sql.weekly),
+        (warehouse.marts.hourly, marts_sql.hourly),
+        (warehouse.marts.daily, marts_sql.daily),
+        (warehouse.marts.weekly, marts_sql.weekly),
     ]:
         expected = run_sql(rollup(marts_sql.UNIFIED_WITH_ARRIVALS), snapshot.folder)
         assert_same_rows(table.read(), expected)
@@ -130,7 +128,8 @@ def test_outbox_and_ledger(snapshot, replay):
     baseline = MartViews(snapshot, AS_OF).baseline
 
     def start(landing):
-        return alerts.stream_outbox(landing, baseline, lambda: snapshot.receipts, warehouse)
+        receipts = Landing(snapshot.path("delivery_receipts"))
+        return alerts.stream_outbox(landing, baseline, receipts, warehouse)
 
     replay("live_readings", start, stops=[outbox, ledger])
     messages = mark_recorded(outbox.read(), ledger.read(), "delivered")
@@ -142,24 +141,29 @@ def test_outbox_and_ledger(snapshot, replay):
     assert values(ledger.read(), *ledger.key) == sorted(sent_before + delivered)
 
 
-def test_windowed_means_drop_repeats_and_readings_behind_the_watermark(spark, tmp_path):
-    folder = tmp_path / "landing"
-    for batch in [
-        [reading(1, 0, no2=10.0)],
-        [reading(1, 0, no2=10.0), reading(1, 0.5, no2=20.0), reading(1, 9, no2=1.0)],
-        [reading(1, 9.5, no2=2.0)],
-        [reading(1, 0.75, no2=99.0), reading(1, 8, no2=5.0)],
-    ]:
-        land(folder, batch, schemas.RAW_READINGS)
-    stream = Landing(str(folder), files_per_batch=1).read(spark, schemas.RAW_READINGS)
-    means = {}
-    writer = windowed_hourly(stage_readings(stream), "2 hours").writeStream.foreachBatch(
-        lambda changed, _: means.update(values(changed, "hour_ts", "avg_no2"))
-    )
-    writer.trigger(availableNow=True).start(
-        outputMode="update", checkpointLocation=str(tmp_path / "checkpoint")
-    ).awaitTermination()
-    assert means == {at(0): 15.0, at(8): 5.0, at(9): 1.5}
+def test_receipt_that_lands_after_the_last_reading_enters_the_ledger_once(warehouse, tmp_path):
+    live, receipts = tmp_path / "live", tmp_path / "receipts"
+    baseline = frame([limits(1, 0, no2=10.0, o3=10.0)], schemas.BASELINE)
+    land(live, [reading(1, 0, no2=50.0, o3=50.0)], schemas.RAW_READINGS)
+    confirmation = [delivery(1, 0, "no2"), delivery(2, 0, "no2")]
+    for reports, recorded in [([], []), (confirmation, ["no2"]), (confirmation, ["no2"])]:
+        land(receipts, reports, schemas.DELIVERY_RECEIPTS)
+        query = alerts.stream_outbox(Landing(str(live)), baseline, Landing(str(receipts)), warehouse)
+        query.awaitTermination()
+        assert values(warehouse.ledger.read(), "parametro") == recorded
+
+
+def test_hourly_stream_refuses_a_table_filled_under_another_checkpoint(warehouse, tmp_path):
+    def stream(station_id):
+        folder = tmp_path / f"landing-{station_id}"
+        land(folder, [reading(station_id, 0, no2=10.0)], schemas.RAW_READINGS)
+        warehouse.checkpoint = lambda _: warehouse.root / f"checkpoint-{station_id}"
+        readings.stream_hourly(Landing(str(folder)), warehouse).awaitTermination()
+
+    stream(1)
+    with pytest.raises(Exception, match="another checkpoint"):
+        stream(2)
+    assert values(warehouse.live_hourly.read(), "station_id") == [1]
 
 
 def test_stream_with_an_interval_keeps_taking_new_files(warehouse, tmp_path):
