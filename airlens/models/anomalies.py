@@ -1,8 +1,8 @@
 """Faulty sensors, told apart from polluted air.
 
-Real pollution builds up over hours and moves several pollutants, or the whole network. A fault
-shows in one sensor alone. Each sensor is judged against its own learned behaviour, so a coarse
-sensor may repeat itself and a noisy one may jump without being flagged.
+Real pollution builds up or lasts for hours, and moves several pollutants or the whole network. A
+fault shows in one sensor alone. Each sensor is judged against its own learned behaviour, so a coarse
+sensor may repeat itself, a noisy one may jump, and a slow one may report every few hours.
 """
 
 import math
@@ -10,16 +10,22 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.times import utc_day
+from airlens.functions.times import HOUR
 from airlens.operators.relational import lookup_join, pollutant_values, sized_for_join, stacked
 from airlens.operators.rollups import SENSOR, station_hours
 from airlens.scratch import materialize
 from airlens.standards import PLAUSIBLE_MAXIMA, POLLUTANTS
 
-# A spike is this many of the sensor's usual hourly steps above both neighbouring hours, and at
-# least three times as high. A third of such a jump in another pollutant marks it as real.
-_SPIKE_STEPS = 8
+# A silence of more than this many of a sensor's usual intervals is an outage.
+_OUTAGE_INTERVALS = 3
+
+# A spike is this many of the sensor's usual steps above the median of the clock hours around it, and
+# at least three times as high. Half of that comes and goes from one reading to the next. A third of
+# such a jump in another pollutant marks it as real.
+_SURROUNDING_HOURS = 9
+_SPIKE_STEPS = 7
 _SPIKE_JUMP = math.log(3)
+_ABRUPTNESS = 1 / 2
 _CORROBORATION = 1 / 3
 
 # A stuck sensor repeats one value for half a day or more, at odds below one in ten million. The
@@ -28,31 +34,41 @@ _STUCK_HOURS = 12
 _STUCK_ODDS = 1e-7
 _PRIOR_REPEATS, _PRIOR_HOURS = 1, 4
 
-# A drifting sensor's weekly level stays away from that of its first three weeks for a week or
-# more: by a factor of 1.5 at least, and by this many of its usual daily deviations.
-_LEARNING_DAYS = 21
+# A drifting sensor's weekly level stays away from the median of its whole series for more than a
+# week: by a factor of 1.5 at least, and by this many of its usual changes from day to day.
 _DRIFT_DAYS = 7
 _DRIFT_SHIFT = math.log(1.5)
-_DRIFT_DEVIATIONS = 2.5
-_HOURS_FOR_A_DAY = 12
-_SENSORS_FOR_A_NETWORK = 5
+_DRIFT_STEPS = 3.5
 
 
-def detect_sensor_anomalies(live: DataFrame) -> DataFrame:
+def detect_sensor_anomalies(
+    live: DataFrame, max_spike_hours: int = 3, min_sensors: int = 3, min_days: int = 21
+) -> DataFrame:
     """One row per fault episode of a sensor, whose ``kind`` is spike, stuck or drift.
 
     ``n_hours`` counts the episode's hours with data. ``score`` is its strength as a multiple of
     what it takes to be flagged. Negative values are error codes, and are left to the range tests.
+    A jump that lasts more than ``max_spike_hours`` is taken for pollution.
+
+    Drift can be told from weather only on days when ``min_sensors`` measure the pollutant. A sensor
+    with fewer than ``min_days`` such days gets a row of kind unjudged, without a score; it is still
+    checked for the other faults.
     """
     hours = materialize(_sensor_hours(live))
-    episodes = {"spike": _spikes(hours), "stuck": _stuck_runs(hours), "drift": _drifts(hours)}
+    days = materialize(_daily_departures(hours, min_sensors, min_days))
+    episodes = {
+        "spike": _spikes(hours, max_spike_hours),
+        "stuck": _stuck_runs(hours),
+        "drift": _drifts(days.filter("is_judged").dropna(subset="departure")),
+        "unjudged": days.filter("NOT is_judged").groupBy(*SENSOR).agg(*_extent_of_days()),
+    }
     return stacked(rows.withColumn("kind", F.lit(kind)) for kind, rows in episodes.items()).select(
         *SENSOR, "kind", "first_hour", "last_hour", "n_hours", "score"
     )
 
 
 def _sensor_hours(live: DataFrame) -> DataFrame:
-    """Each sensor's hours, how they relate to their neighbours, and the sensor's habits."""
+    """Each sensor's hours, how they relate to the hours around them, and the sensor's habits."""
 
     def summary(name: str) -> Column:
         value = F.when(F.col(name) >= 0, F.col(name))
@@ -64,50 +80,69 @@ def _sensor_hours(live: DataFrame) -> DataFrame:
             F.when(F.min(value) == F.max(value), F.max(value)).alias("constant"),
         ).alias(name)
 
-    hour = ["station_id", "hour_ts"]
-    hours = (
+    hour = ["station_id", "hour_ts", "hour_no"]
+    series, whole = Window.partitionBy(*SENSOR).orderBy("hour_no"), Window.partitionBy(*SENSOR)
+    around = series.rangeBetween(-_SURROUNDING_HOURS, _SURROUNDING_HOURS)
+    peak, follows = F.col("peak"), F.col("follows")
+    same_value = follows & (F.col("constant") == F.lag("constant").over(series))
+    rolling_median = F.get("around", ((F.size("around") - 1) / 2).cast("int"))
+    usual_step = F.median(F.abs("rise")).over(whole)
+    return (
         pollutant_values(station_hours(live, *map(summary, POLLUTANTS)), hour)
         .select(*hour, "pollutant", "value.*")
         .filter(F.col("level").isNotNull())
-    )
-    series = Window.partitionBy(*SENSOR).orderBy("hour_ts")
-    peak, before, after = F.col("peak"), F.lag("peak").over(series), F.lead("peak").over(series)
-    repeats = F.coalesce(F.col("constant") == F.lag("constant").over(series), F.lit(False))
-    compared = hours.select(
-        *SENSOR,
-        "hour_ts",
-        "level",
-        "constant",
-        F.abs(peak - before).alias("step"),
-        (peak - F.greatest(before, after)).alias("jump"),
-        repeats.alias("repeats"),
-    )
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spike_jump = F.greatest(F.avg("step").over(whole_series) * _SPIKE_STEPS, F.lit(_SPIKE_JUMP))
-    return compared.select(
-        *SENSOR,
-        "hour_ts",
-        "level",
-        "constant",
-        "repeats",
-        (F.col("jump") / spike_jump).alias("spike_score"),
-        F.max(F.when(~F.col("repeats"), F.col("hour_ts"))).over(series).alias("unchanged_since"),
+        .withColumns(
+            {
+                "pause": F.col("hour_no") - F.lag("hour_no").over(series),
+                "rise": peak - F.lag(peak).over(series),
+            }
+        )
+        .withColumns(
+            {
+                "follows": F.col("pause") <= _OUTAGE_INTERVALS * F.median("pause").over(whole),
+                "jump": F.greatest(usual_step * _SPIKE_STEPS, F.lit(_SPIKE_JUMP)),
+            }
+        )
+        .withColumn("rise", F.when(follows, F.col("rise") / F.col("jump")))
+        .withColumns(
+            {
+                "around": F.sort_array(F.collect_list(peak).over(around)),
+                "fall": -F.lead("rise").over(series),
+                "repeats": F.coalesce(same_value, F.lit(False)),
+            }
+        )
+        .withColumns(
+            {
+                "spike_score": (peak - rolling_median) / F.col("jump"),
+                "serial": F.row_number().over(series),
+                "unchanged_since": F.max(F.when(~F.col("repeats"), F.col("hour_ts"))).over(series),
+            }
+        )
+        .drop("around", "jump", "pause", "peak", "follows")
     )
 
 
-def _spikes(hours: DataFrame) -> DataFrame:
-    jumps = hours.filter(F.col("spike_score") > _CORROBORATION)
-    alone = F.count("*").over(Window.partitionBy("station_id", "hour_ts")) == 1
+def _spikes(hours: DataFrame, max_hours: int) -> DataFrame:
+    score, series = F.col("spike_score"), Window.partitionBy(*SENSOR).orderBy("hour_no")
+    at_station = F.collect_list(score).over(Window.partitionBy("station_id", "hour_no"))
+    alone = F.size(F.filter("at_station", lambda other: other > score * _CORROBORATION)) == 1
     return (
-        jumps.withColumn("alone", alone)
-        .filter(F.col("alone") & (F.col("spike_score") > 1))
-        .select(
-            *SENSOR,
-            F.col("hour_ts").alias("first_hour"),
-            F.col("hour_ts").alias("last_hour"),
-            F.lit(1).cast("long").alias("n_hours"),
-            F.col("spike_score").alias("score"),
+        hours.filter(score > _CORROBORATION)
+        .withColumn("at_station", at_station)
+        .filter(score > 1)
+        .withColumns({"alone": alone, "episode": F.col("serial") - F.row_number().over(series)})
+        .groupBy(*SENSOR, "episode")
+        .agg(
+            F.min("hour_ts").alias("first_hour"),
+            F.max("hour_ts").alias("last_hour"),
+            F.count("*").alias("n_hours"),
+            F.max(score).alias("score"),
+            F.bool_or("alone").alias("alone"),
+            (F.max("hour_no") - F.min("hour_no") < max_hours).alias("brief"),
+            (F.min_by("rise", "hour_no") > _ABRUPTNESS).alias("comes_at_once"),
+            (F.max_by("fall", "hour_no") > _ABRUPTNESS).alias("goes_at_once"),
         )
+        .filter("alone AND brief AND comes_at_once AND goes_at_once")
     )
 
 
@@ -117,7 +152,7 @@ def _stuck_runs(hours: DataFrame) -> DataFrame:
         hours.filter("repeats")
         .groupBy(*value, F.col("unchanged_since").alias("first_hour"))
         .agg(F.max("hour_ts").alias("last_hour"), (F.count("*") + 1).alias("n_hours"))
-        .filter(F.col("n_hours") >= _STUCK_HOURS)
+        .filter(_is_long_run("first_hour", "last_hour"))
     )
     habits = (
         hours.join(sized_for_join(long_runs), value, "left_semi")
@@ -132,17 +167,19 @@ def _stuck_runs(hours: DataFrame) -> DataFrame:
     return long_runs.join(habits, value).withColumn("score", score).filter(F.col("score") > 1)
 
 
-def _drifts(hours: DataFrame) -> DataFrame:
-    series = Window.partitionBy(*SENSOR).orderBy("day_no")
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = _daily_departures(hours).withColumn("age", F.row_number().over(series))
-    learning = F.when(F.col("age") <= _LEARNING_DAYS, F.col("departure"))
-    weekly = F.avg("departure").over(series.rangeBetween(-3, 3))
-    tolerance = F.stddev_pop(learning).over(whole_series) * _DRIFT_DEVIATIONS
-    shifted = days.withColumns(
+def _is_long_run(first_hour: str, last_hour: str) -> Column:
+    return F.unix_seconds(last_hour) - F.unix_seconds(first_hour) >= (_STUCK_HOURS - 1) * HOUR
+
+
+def _drifts(days: DataFrame) -> DataFrame:
+    series, whole = Window.partitionBy(*SENSOR).orderBy("day_no"), Window.partitionBy(*SENSOR)
+    week, departure, weight = series.rangeBetween(-3, 3), F.col("departure"), F.col("n_hours")
+    weekly = F.sum(departure * weight).over(week) / F.sum(weight).over(week)
+    shifted = days.withColumn("step", F.abs(departure - F.lag(departure).over(series))).withColumns(
         {
-            "shift": weekly - F.avg(learning).over(whole_series),
-            "tolerance": F.greatest(tolerance, F.lit(_DRIFT_SHIFT)),
+            "age": F.row_number().over(series),
+            "shift": weekly - F.percentile(departure, 0.5, weight).over(whole),
+            "tolerance": F.greatest(F.median("step").over(whole) * _DRIFT_STEPS, F.lit(_DRIFT_SHIFT)),
         }
     )
 
@@ -150,16 +187,13 @@ def _drifts(hours: DataFrame) -> DataFrame:
     shift = F.col("shift")
     station_shifts = F.collect_list(shift).over(Window.partitionBy("station_id", "day_no"))
     alone = F.size(F.filter("station_shifts", lambda other: other * shift > shift * shift / 2)) == 1
-    drifting = shifted.withColumn("station_shifts", station_shifts).filter(
-        (F.col("age") > _LEARNING_DAYS) & (F.abs(shift) > F.col("tolerance")) & alone
-    )
     return (
-        drifting.withColumn("episode", F.col("age") - F.row_number().over(series))
+        shifted.withColumn("station_shifts", station_shifts)
+        .filter((F.abs(shift) > F.col("tolerance")) & alone)
+        .withColumn("episode", F.col("age") - F.row_number().over(series))
         .groupBy(*SENSOR, "episode")
         .agg(
-            F.min("first_hour").alias("first_hour"),
-            F.max("last_hour").alias("last_hour"),
-            F.sum("n_hours").alias("n_hours"),
+            *_extent_of_days(),
             F.max(F.abs(shift) / F.col("tolerance")).alias("score"),
             F.count("*").alias("n_days"),
         )
@@ -167,23 +201,41 @@ def _drifts(hours: DataFrame) -> DataFrame:
     )
 
 
-def _daily_departures(hours: DataFrame) -> DataFrame:
-    """Each sensor's daily level, less what season and weather did to the whole network."""
-    days = (
-        hours.groupBy(*SENSOR, F.unix_date(utc_day("hour_ts")).alias("day_no"))
+def _extent_of_days() -> list[Column]:
+    return [
+        F.min("first_hour").alias("first_hour"),
+        F.max("last_hour").alias("last_hour"),
+        F.sum("n_hours").alias("n_hours"),
+    ]
+
+
+def _daily_departures(hours: DataFrame, min_sensors: int, min_days: int) -> DataFrame:
+    """Each sensor's daily level, less what season and weather did to the whole network.
+
+    Levels are relative to the sensor's usual one for the hour of day, so that a day with only a few
+    hours counts fairly. Hours in which a sensor has long stood still say nothing about its level.
+    """
+    level = F.when(~_is_long_run("unchanged_since", "hour_ts"), F.col("level"))
+    usual = F.avg(level).over(Window.partitionBy(*SENSOR, F.pmod("hour_no", F.lit(24))))
+    departure, whole = F.col("departure"), Window.partitionBy(*SENSOR)
+    days = materialize(
+        hours.repartition(*SENSOR)
+        .withColumn("departure", level - usual)
+        .groupBy(*SENSOR, F.floor(F.col("hour_no") / 24).alias("day_no"))
         .agg(
-            F.avg("level").alias("level"),
+            F.avg(departure).alias("departure"),
             F.min("hour_ts").alias("first_hour"),
             F.max("hour_ts").alias("last_hour"),
             F.count("*").alias("n_hours"),
         )
-        .filter(F.col("n_hours") >= _HOURS_FOR_A_DAY)
+        .withColumn("departure", departure - F.median(departure).over(whole))
     )
-    own_mean = F.avg("level").over(Window.partitionBy(*SENSOR))
-    days = materialize(days.withColumn("departure", F.col("level") - own_mean))
-    typical = F.percentile_approx("departure", 0.5, 1000)
+    typical = F.percentile_approx(departure, 0.5, 1000)
     network = days.groupBy("pollutant", "day_no").agg(
-        F.when(F.count("*") >= _SENSORS_FOR_A_NETWORK, typical).otherwise(0.0).alias("shared")
+        F.when(F.count(departure) >= min_sensors, typical).alias("shared")
+    )
+    return (
+        lookup_join(days, network, ["pollutant", "day_no"])
+        .withColumn("departure", departure - F.col("shared"))
+        .withColumn("is_judged", F.count(departure).over(whole) >= min_days)
     )
-    joined = lookup_join(days, network, ["pollutant", "day_no"])
-    return joined.withColumn("departure", F.col("departure") - F.col("shared"))

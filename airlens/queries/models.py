@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.functions.times import midnight_before
 from airlens.models import anomalies, clustering, forecast, imputation
 from airlens.operators import clipping
+from airlens.operators.staging import with_finite_measures, with_plain_names
 from airlens.queries.context import AS_OF, marts_of
+from airlens.sources.snapshot import Snapshot
 
 TRAIN_UNTIL = midnight_before(AS_OF, days=7)
 
@@ -26,10 +28,16 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes in which a sensor was stuck, spiking or drifting."""
+    """The episodes in which a sensor was stuck, spiking or drifting, and the sensors not judged."""
     return anomalies.detect_sensor_anomalies(marts_of(spark, data_dir).live)
 
 
+def detect_trial_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the unserviced units of the field trial, to decide which need recalibrating."""
+    readings = with_finite_measures(with_plain_names(Snapshot(spark, data_dir).trial))
+    return anomalies.detect_sensor_anomalies(readings)
+
+
 def sensor_normal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's own plausible range, found by repeatedly clipping outliers."""
     return clipping.sensor_normal_ranges(marts_of(spark, data_dir).live)
