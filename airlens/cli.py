@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from airlens import schemas
+from airlens.operators.notifications import outbox_backlog
 from airlens.operators.presentation import LEADING_COLUMNS, in_presentation_order
-from airlens.operators.relational import for_station
 from airlens.plans import audit, dashboard, history, increments, ingest, marts, notify, retention
 from airlens.scratch import scratch_scope
 from airlens.session import build_session
@@ -60,7 +60,7 @@ def publish(warehouse: Warehouse, args: Args) -> None:
 def dispatch(warehouse: Warehouse, args: Args) -> None:
     """Put the messages of unsent alerts in the outbox and record them."""
     messages = notify.dispatch_alerts(
-        warehouse.alerts.read(), warehouse.ledger, warehouse.outbox, args.as_of, args.city
+        warehouse.marts.alerts.read(), warehouse.ledger, warehouse.outbox, args.as_of, args.city
     )
     print(f"{messages.count()} messages dispatched")
 
@@ -80,18 +80,29 @@ def record(warehouse: Warehouse, args: Args) -> None:
 
 
 def check(warehouse: Warehouse, args: Args) -> int:
-    """Run the declared data tests; exit with status 1 if any ends in error."""
-    tables = warehouse.base_tables | warehouse.published_tables
-    result = audit.audit({name: table.read() for name, table in tables.items()})
-    result.report.orderBy("kind", "table_name", "column_name").show(len(audit.RULES))
+    """Run the data tests, layer counts and freshness check; exit with status 1 on an error."""
+    result = audit.check_warehouse(warehouse, args.as_of)
+    result.report.orderBy("kind", "table_name", "column_name").show(result.report.count())
     return int(result.has_errors)
 
 
+def page(warehouse: Warehouse, args: Args) -> None:
+    """Print the public app's page of one station."""
+    catalog = _parquet(warehouse, args.catalog, schemas.STATION_CATALOG)
+    pages = dashboard.serve_station_pages(warehouse.marts, catalog, [args.station])
+    pages.show(truncate=False, vertical=True)
+
+
+def backlog(warehouse: Warehouse, args: Args) -> None:
+    """Print the undelivered messages that are next in line, newest alert first."""
+    receipts = _parquet(warehouse, args.receipts, schemas.DELIVERY_RECEIPTS)
+    outbox_backlog(warehouse.outbox.read(), receipts).show(args.rows, truncate=False)
+
+
 def show(warehouse: Warehouse, args: Args) -> None:
     """Print the first rows of a published mart."""
-    rows = warehouse.published_tables[args.mart].read()
-    if args.station is not None:
-        rows = for_station(rows, args.station)
+    table = warehouse.marts.tables[args.mart]
+    rows = table.read() if args.station is None else table.read_stations([args.station])
     in_presentation_order(rows, args.mart).show(args.rows, truncate=False)
 
 
@@ -103,7 +114,7 @@ def refresh_dashboard(warehouse: Warehouse, args: Args) -> None:
 
 def export(warehouse: Warehouse, args: Args) -> None:
     """Write the hourly mart as JSON lines, replacing an earlier export."""
-    write_json_lines(warehouse.hourly.read(), args.output)
+    write_json_lines(warehouse.marts.hourly.read(), args.output)
 
 
 def expire(warehouse: Warehouse, args: Args) -> None:
@@ -117,14 +128,10 @@ def stream(warehouse: Warehouse, args: Args) -> None:
         raise SystemExit("the outbox stream needs --receipts")
     landing = Landing(args.landing, args.files_per_batch, args.interval)
     if args.name == "alerts":
-        query = alert_streams.stream_alerts(landing, warehouse.baseline.read(), warehouse)
+        query = alert_streams.stream_alerts(landing, warehouse.marts.baseline.read(), warehouse)
     elif args.name == "outbox":
-        query = alert_streams.stream_outbox(
-            landing,
-            warehouse.baseline.read(),
-            lambda: _parquet(warehouse, args.receipts, schemas.DELIVERY_RECEIPTS),
-            warehouse,
-        )
+        baseline, receipts = warehouse.marts.baseline.read(), Landing(args.receipts)
+        query = alert_streams.stream_outbox(landing, baseline, receipts, warehouse)
     else:
         query = _READING_STREAMS[args.name](landing, warehouse)
     query.awaitTermination()
@@ -158,6 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--period", choices=PERIOD_STARTS, help="span of a new warehouse's partitions (week)"
     )
+    parser.add_argument(
+        "--station-buckets", type=int, help="parts into which a new warehouse's marts are split (2)"
+    )
     parser.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
@@ -184,6 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(cycle, "responses")
     command(record, "receipts")
     command(check)
+    command(page, "catalog").add_argument("station", type=int)
+    command(backlog, "receipts").add_argument("--rows", type=int, default=20)
     listing = command(show)
     listing.add_argument("mart", choices=LEADING_COLUMNS)
     listing.add_argument("--station", type=int)
@@ -203,7 +215,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     spark = build_session()
-    warehouse = Warehouse(spark, args.warehouse, args.period)
+    warehouse = Warehouse(spark, args.warehouse, args.period, args.station_buckets)
     warehouse.create()
     with scratch_scope(spark):
         return args.job(warehouse, args) or 0

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.labels import band
+from airlens.functions.labels import band, first_match
 from airlens.functions.numbers import rounded
 from airlens.functions.times import HOUR, as_utc, bucket_number, seconds_between, utc_day
 from airlens.operators.relational import first_per_key, pollutant_values, stacked
+from airlens.operators.rollups import station_hours
 from airlens.operators.runs import unbroken_runs
 from airlens.standards import POLLUTANTS, Scale
 
@@ -19,7 +20,9 @@ ERROR_AFTER = 6 * HOUR
 _SILENCE_SCALE = Scale({WARN_AFTER: "pass", ERROR_AFTER: "warn"}, "error")
 
 
-def check_freshness(raw_tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+def check_freshness(
+    raw_tables: Mapping[str, DataFrame], as_of: datetime, by_station: bool = True
+) -> DataFrame:
     """The age of the last ingestion of each raw table, and of each station in the one named live.
 
     A table's own row has a null station. An empty table is an error.
@@ -30,7 +33,7 @@ def check_freshness(raw_tables: Mapping[str, DataFrame], as_of: datetime) -> Dat
         rows.agg(F.lit(name).alias("table_name"), no_station, newest)
         for name, rows in raw_tables.items()
     ]
-    if "live" in raw_tables:
+    if by_station and "live" in raw_tables:
         stations = raw_tables["live"].groupBy(F.col("objectid").alias("station_id"))
         parts.append(stations.agg(F.lit("live").alias("table_name"), newest))
     age = seconds_between("last_ingested_at", F.lit(as_utc(as_of)))
@@ -96,6 +99,44 @@ def reporting_gaps(live: DataFrame) -> DataFrame:
     )
 
 
+def sensor_availability(live: DataFrame) -> DataFrame:
+    """Each sensor's data capture and outages over the clock hours that its station's readings span.
+
+    An hour is covered if it has a value. The ``state`` is working if the last hour is covered,
+    not_measured if none is, and otherwise down.
+    """
+    hour, series = F.col("hour_no"), Window.partitionBy("station_id").orderBy("hour_no")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+
+    def covered(name: str) -> Column:
+        return F.when(F.col(name) > 0, hour)
+
+    def outage_before(name: str) -> Column:
+        previous = F.coalesce(F.max(covered(name)).over(earlier), F.min(hour).over(series) - 1)
+        return covered(name) - previous - 1
+
+    def figures(name: str) -> Column:
+        outage, open_outage = F.col(f"outage_{name}"), F.max(hour) - F.max(covered(name))
+        n_hours, n_covered = F.max(hour) - F.min(hour) + 1, F.count(covered(name))
+        states = [(n_covered == 0, "not_measured"), (open_outage == 0, "working")]
+        return F.struct(
+            n_hours.alias("n_hours"),
+            n_covered.alias("n_covered"),
+            (n_covered / n_hours).alias("capture"),
+            (F.count_if(outage > 0) + (open_outage > 0).cast("long")).alias("n_outages"),
+            F.greatest(F.max(outage), open_outage).alias("longest_outage_hours"),
+            first_match(states, "down").alias("state"),
+        ).alias(name)
+
+    stations = (
+        station_hours(live, *(F.count(name).alias(name) for name in POLLUTANTS))
+        .withColumns({f"outage_{name}": outage_before(name) for name in POLLUTANTS})
+        .groupBy("station_id")
+        .agg(*map(figures, POLLUTANTS))
+    )
+    return pollutant_values(stations, ["station_id"]).select("station_id", "pollutant", "value.*")
+
+
 def feed_outages(outcomes: DataFrame) -> DataFrame:
     """Runs of more than two hours in which no response of a feed was accepted.
 

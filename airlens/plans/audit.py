@@ -1,11 +1,14 @@
-"""The data tests declared for the raw tables and marts, and the job that runs them."""
+"""The data tests declared for the raw tables and marts, and the jobs that run them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.functions.labels import first_match
+from airlens.operators import monitoring
 from airlens.operators.quality import (
     AcceptedValues,
     InRange,
@@ -16,7 +19,10 @@ from airlens.operators.quality import (
     Unique,
     quality_report,
 )
+from airlens.operators.relational import stacked
+from airlens.operators.staging import stage_readings
 from airlens.scratch import materialize
+from airlens.sources.warehouse import Warehouse
 from airlens.standards import (
     CORE_POLLUTANTS,
     NO_DATA,
@@ -78,3 +84,36 @@ def audit(tables: Tables, rules: Sequence[Rule] = RULES) -> Audit:
     """Evaluate every rule. One that is broken never stops the others."""
     report = materialize(quality_report(tables, rules))
     return Audit(report, has_errors=not report.filter(F.col("status") == "error").isEmpty())
+
+
+def check_warehouse(warehouse: Warehouse, as_of: datetime) -> Audit:
+    """The data tests, layer counts and freshness of the tables as stored, and an overall verdict.
+
+    Each row has what was ``observed``: failures, rows, seconds since the last ingestion, or for the
+    verdict the number of errors. The two histories load only once, so their age does not count
+    towards it. A dead live feed does.
+    """
+    raw = warehouse.raw()
+    tables = raw._asdict() | {name: table.read() for name, table in warehouse.marts.tables.items()}
+    tests = quality_report(tables, RULES).withColumnRenamed("n_failures", "observed")
+    layers = monitoring.layer_counts(
+        raw.live, stage_readings(raw.live), tables["unified"], tables["hourly"], tables["daily"]
+    ).selectExpr(
+        "'layer_count' AS kind",
+        "layer AS table_name",
+        "n_rows AS observed",
+        "if(as_expected, 'pass', 'error') AS status",
+    )
+    freshness = monitoring.check_freshness(raw._asdict(), as_of, by_station=False).selectExpr(
+        "'freshness' AS kind", "table_name", "age_seconds AS observed", "status"
+    )
+    checks = materialize(stacked([tests.drop("severity"), layers, freshness]))
+
+    n_errors, n_warnings = (F.count_if(F.col("status") == status) for status in ("error", "warn"))
+    overall = checks.filter("kind != 'freshness' OR table_name = 'live'").agg(
+        F.lit("overall").alias("kind"),
+        F.lit("warehouse").alias("table_name"),
+        n_errors.alias("observed"),
+        first_match([(n_errors > 0, "error"), (n_warnings > 0, "warn")], "pass").alias("status"),
+    )
+    return Audit(stacked([checks, overall]), has_errors=overall.first().status == "error")

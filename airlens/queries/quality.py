@@ -9,8 +9,8 @@ from airlens.concurrency import run_together
 from airlens.operators import monitoring
 from airlens.operators.quality import Rule, list_failures
 from airlens.plans import audit
-from airlens.plans.marts import MartViews
-from airlens.queries.context import AS_OF, marts_of
+from airlens.plans.marts import MartViews, publish_marts
+from airlens.queries.context import AS_OF, CITY, marts_of
 from airlens.scratch import materialize
 from airlens.sources import feed
 from airlens.sources.snapshot import Snapshot
@@ -28,6 +28,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit(tables | dict(zip(shared, stored))).report
 
 
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data tests, layer counts and freshness of a published warehouse, ending in one verdict."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox(*RawTables._fields)
+    publish_marts(snapshot, warehouse, AS_OF, CITY)
+    return audit.check_warehouse(warehouse, AS_OF).report
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of raw tables and marts that lack a required value."""
     failures = _failures(marts_of(spark, data_dir), audit.NOT_NULL_RULES)
@@ -84,6 +92,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reporting_gaps(marts_of(spark, data_dir).live)
 
 
+def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's data capture and outages, and whether it works, is down or was never there."""
+    return monitoring.sensor_availability(marts_of(spark, data_dir).live)
+
+
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's names and addresses over time, which explain split rows in the marts."""
     return monitoring.station_name_history(marts_of(spark, data_dir).live)

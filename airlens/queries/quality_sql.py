@@ -190,3 +190,43 @@ FROM (
     ON {each("@")} INTO NAME pollutant VALUE miss)
 GROUP BY ALL
 """
+
+CHECK_WAREHOUSE = f"""
+WITH checks AS MATERIALIZED (
+    SELECT kind, table_name, column_name, n_failures::DOUBLE AS observed, status
+    FROM ({QUALITY_REPORT})
+    UNION ALL SELECT 'layer_count', layer, NULL, n_rows, if(as_expected, 'pass', 'error')
+    FROM ({LAYER_COUNTS})
+    UNION ALL SELECT 'freshness', table_name, NULL, age_seconds, status
+    FROM ({CHECK_FRESHNESS}) WHERE station_id IS NULL)
+SELECT * FROM checks
+UNION ALL SELECT 'overall', 'warehouse', NULL, count_if(status = 'error'),
+    arg_max(status, list_position(['pass', 'warn', 'error'], status))
+FROM checks WHERE kind <> 'freshness' OR table_name = 'live'
+"""
+
+SENSOR_AVAILABILITY = f"""
+WITH readings AS (SELECT *, date_trunc('hour', ts) AS hour FROM ({STAGE_LIVE})),
+span AS (
+    SELECT station_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+    FROM readings GROUP BY station_id),
+hours AS (
+    UNPIVOT (
+        SELECT station_id, hour, {each("count(@) > 0 AS @")}
+        FROM span LEFT JOIN readings USING (station_id, hour) GROUP BY ALL)
+    ON {each("@")} INTO NAME pollutant VALUE covered),
+runs AS (
+    SELECT station_id, pollutant, covered, island, count(*) AS n, max(hour) AS last_hour
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id, pollutant ORDER BY hour)
+            - row_number() OVER (PARTITION BY station_id, pollutant, covered ORDER BY hour) AS island
+        FROM hours)
+    GROUP BY ALL)
+SELECT station_id, pollutant, sum(n)::BIGINT AS n_hours, sum(n * covered::INT)::BIGINT AS n_covered,
+    n_covered / n_hours AS capture,
+    if(n_covered > 0, count_if(NOT covered), NULL)::BIGINT AS n_outages,
+    if(n_covered > 0, max(if(covered, 0, n)), NULL) AS longest_outage_hours,
+    CASE WHEN n_covered = 0 THEN 'not_measured' WHEN arg_max(covered, last_hour) THEN 'working'
+        ELSE 'down' END AS state
+FROM runs GROUP BY station_id, pollutant
+"""

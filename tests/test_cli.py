@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -43,7 +44,10 @@ def test_from_landed_files_to_messages_reports_and_retention(run, warehouse, tmp
     assert values(warehouse.ledger.read(), "valor", "limite", "ciudad") == [(60, 55, "Zulmera")]
     run("show", "daily", "--station", 1, "--rows", 1)
     assert re.findall(r"2026-01-\d+", capsys.readouterr().out) == ["2026-01-06"]
+    run("page", 1, "--catalog", catalog)
+    assert "bad air" in capsys.readouterr().out
     assert run("check") == 0
+    assert run("--as-of", datetime.now(UTC) + timedelta(hours=7), "check") == 1
 
     run("export", "--output", tmp_path / "export")
     exported = "".join(path.read_text() for path in Path(tmp_path, "export").rglob("*.json"))
@@ -55,11 +59,14 @@ def test_from_landed_files_to_messages_reports_and_retention(run, warehouse, tmp
     run("stream", "alerts", "--landing", arrivals)
     assert values(warehouse.raised.read(), "value_no2") == [99]
     run("merge", "--incoming", arrivals)
-    assert values(warehouse.daily.read(), "avg_no2") == [7.5, 10, 50, 60, 99]
+    assert values(warehouse.marts.daily.read(), "avg_no2") == [7.5, 10, 50, 60, 99]
     assert run("check") == 1
 
     land(tmp_path / "receipts", [delivery(1, 0, "o3")], schemas.DELIVERY_RECEIPTS)
     run("record", "--receipts", tmp_path / "receipts")
     assert values(warehouse.ledger.read(), "parametro") == ["no2", "o3"]
+    capsys.readouterr()
+    run("backlog", "--receipts", tmp_path / "receipts")
+    assert "has reached 60.00" in capsys.readouterr().out
     run("expire", "--keep-days", 2)
     assert values(warehouse.cold.read(), "no2") == [50]
