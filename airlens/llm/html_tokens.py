@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that start a new block of text.
@@ -44,22 +45,26 @@ _TAG_START = re.compile(r"<[A-Za-z/!]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Token(NamedTuple):
-    """A tag, such as ``<p>``, or a run of ``text``, whose ``feature`` names the element it is in.
+class Place(NamedTuple):
+    """The number, from 1, of the outermost ``article`` around a token, and whether it is in ``main``."""
+
+    article: int = 0
+    in_main: bool = False
 
-    ``in_landmark`` is 2 within an ``article``, 1 within ``main`` only, and else 0.
-    """
+
+class Token(NamedTuple):
+    """A tag, such as ``<p>``, or a run of ``text``, whose ``feature`` names the element it is in."""
 
     feature: str
     text: str
     breaks_block: bool
-    in_landmark: int
+    place: Place
 
 
 class _Element(NamedTuple):
     name: str
     text_feature: str
-    in_landmark: int
+    place: Place
     # The enclosing element that makes this one furniture, if any.
     furniture: str
 
@@ -77,42 +82,48 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.tokens: list[Token] = []
-        self._open = [_Element("", "body", 0, "")]
+        self._open = [_Element("", "body", Place(), "")]
         self._n_open = Counter()
+        self._article_numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_implied(tag)
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        own_rank = _landmark_rank(tag, attributes)
+        role, place, furniture = attributes.get("role"), parent.place, parent.furniture
         # Some sites wrap all of a page in a form, or in a layout element with a misleading name.
-        is_unwrapped = tag == "main" or (own_rank and parent.furniture == "form")
-        furniture = "" if is_unwrapped else parent.furniture
-        if furniture in ("", "form") and _is_furniture(tag, attributes, parent):
+        if "main" in (tag, role):
+            place, furniture = place._replace(in_main=True), ""
+        if "article" in (tag, role) and furniture in ("", "form"):
+            place, furniture = place._replace(article=place.article or next(self._article_numbers)), ""
+        if furniture in ("", "form") and _is_furniture(tag, attributes, any(parent.place)):
             furniture = tag
-            self.tokens.append(Token("<furniture>", "", tag in _BLOCKS, parent.in_landmark))
+            self.tokens.append(Token("<furniture>", "", tag in _BLOCKS, parent.place))
         elif not furniture:
-            self.tokens.append(Token(f"<{tag}>", "", tag in _BLOCKS, parent.in_landmark))
+            self.tokens.append(Token(f"<{tag}>", "", tag in _BLOCKS, parent.place))
         if tag not in _VOID:
             in_link = tag == "a" or parent.text_feature == "a"
             feature = "a" if in_link else tag if tag in _BLOCKS else parent.text_feature
-            self._open.append(_Element(tag, feature, max(own_rank, parent.in_landmark), furniture))
+            self._open.append(_Element(tag, feature, place, furniture))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         """End the innermost element of this name, and any left open inside it."""
         while self._n_open[tag]:
-            ended = self._open.pop()
-            self._n_open[ended.name] -= 1
-            if not ended.furniture:
-                token = Token(f"<{ended.name}>", "", ended.name in _BLOCKS, self._open[-1].in_landmark)
-                self.tokens.append(token)
-            if ended.name == tag:
+            name, _, _, furniture = self._open.pop()
+            self._n_open[name] -= 1
+            if not furniture:
+                self.tokens.append(Token(f"<{name}>", "", name in _BLOCKS, self._open[-1].place))
+            if name == tag:
                 return
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.furniture:
-            self.tokens.append(Token(element.text_feature, data, False, element.in_landmark))
+            self.tokens.append(Token(element.text_feature, data, False, element.place))
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do, where the standard parser fails on unknown kinds."""
+        return self.parse_bogus_comment(i, report)
 
     def _end_implied(self, tag: str) -> None:
         if tag in _BLOCKS and tag != "br":
@@ -127,13 +138,8 @@ class _Reader(HTMLParser):
                 break
 
 
-def _landmark_rank(tag: str, attributes: dict[str, str]) -> int:
-    role = attributes.get("role", tag)
-    return 2 if "article" in (tag, role) else int("main" in (tag, role))
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> bool:
-    if tag in _FURNITURE_ELEMENTS or (tag == "header" and not parent.in_landmark):
+def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
+    if tag in _FURNITURE_ELEMENTS or (tag == "header" and not in_content):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
@@ -141,7 +147,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> boo
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return (
         not words.isdisjoint(_FURNITURE_NAMES)
-        or ("header" in words and not parent.in_landmark and words.isdisjoint({"entry", "post"}))
+        or ("header" in words and not in_content and words.isdisjoint({"entry", "post"}))
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"

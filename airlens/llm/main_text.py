@@ -4,9 +4,8 @@ Words score positive and tags negative, and one linear scan finds the contiguous
 the highest sum. A word weighs as much as words in its kind of element are likely to be content, and
 a tag costs as much as it is likely not to be.
 
-Those likelihoods are counted on labelled pages. Pages that mark their content with ``article`` or
-``main`` are labelled by their own authors, so a crawl supplies its training set. Each feature is
-counted both with its side of that mark, for pages that have one, and without, for those that do not.
+Those likelihoods are counted on labelled pages: pages whose article is known or, where there are
+none, pages whose authors have marked it with an ``article`` or ``main`` element.
 """
 
 from collections import Counter
@@ -22,50 +21,56 @@ from airlens.llm.text import map_texts
 
 # Pages can invent element names without end. The rarest beyond this many get the default weight.
 MAX_FEATURES = 10_000
-# No word is worthless and no tag free, which keeps stray ones from extending a region.
-_MIN_WEIGHT = 0.01
+# No tag is free, which keeps a region from reaching out for a stray word.
+_MIN_TAG_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Per feature, how many of its words or tags were inside and outside labelled content."""
+    """Per feature, how many of its words or tags were content, and how many there were."""
 
     counts: dict[str, tuple[int, int]]
     tag_cost: float = 3.25
 
     def scores(self, tokens: list[Token]) -> Iterator[float]:
-        for token, side in zip(tokens, _sides(tokens)):
-            inside, outside = self.counts.get(token.feature, (0, 0))
-            # The side of the mark counts as a few observations, in case the feature is a new one.
-            if side is None:
-                chance = (inside + 1) / (inside + outside + 2)
-            else:
-                chance = 1 - 1 / (inside + 50) if side else 1 / (outside + 50)
+        for token, features in zip(tokens, _features(tokens)):
+            # Each feature refines the estimate of the more general one, as far as it has been seen.
+            chance = 0.5
+            for feature in features:
+                n_content, n_all = self.counts.get(feature, (0, 0))
+                chance = (n_content + 2 * chance) / (n_all + 2)
             if token.text:
-                yield len(token.text.split()) * (max(chance, _MIN_WEIGHT) if side is None else chance)
+                yield len(token.text.split()) * chance
             else:
-                yield -self.tag_cost * max(1 - chance, _MIN_WEIGHT)
+                yield -self.tag_cost * max(1 - chance, _MIN_TAG_SHARE)
 
 
 def fit_content_model(
-    pages: DataFrame, *, sample_pages: int = 5_000, id_col: str = "page_id", html_col: str = "html"
+    pages: DataFrame,
+    *,
+    article_col: str | None = None,
+    sample_pages: int = 5_000,
+    id_col: str = "page_id",
+    html_col: str = "html",
 ) -> ContentModel:
     """Count on about ``sample_pages`` whole pages, chosen by the hash of their id.
 
-    Pages that are null or do not mark their content teach nothing. Without any that do, all words
-    weigh the same and so do all tags.
+    ``article_col`` holds a page's true text. Where there is none, the page's own markup labels it;
+    pages that are null or have neither teach nothing. Without any labelled page, all words weigh
+    the same and so do all tags.
     """
     draw = F.pmod(F.xxhash64(id_col), F.lit(max(pages.count(), 1)))
+    article = F.make_valid_utf8(article_col or F.lit(None).cast("string"))
     totals = (
         pages.filter((draw < sample_pages) & F.col(html_col).isNotNull())
-        .select(F.make_valid_utf8(html_col).alias("html"))
-        .mapInArrow(_count_features, "feature string, inside long, outside long")
+        .select(F.make_valid_utf8(html_col).alias("html"), article.alias("article"))
+        .mapInArrow(_count_features, "feature string, n_content long, n_all long")
         .groupBy("feature")
-        .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "feature")
+        .agg(F.sum("n_content").alias("n_content"), F.sum("n_all").alias("n_all"))
+        .orderBy(F.desc("n_all"), "feature")
         .limit(MAX_FEATURES)
     )
-    return ContentModel({row.feature: (row.inside, row.outside) for row in totals.collect()})
+    return ContentModel({row.feature: (row.n_content, row.n_all) for row in totals.collect()})
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, *, html_col: str = "html") -> DataFrame:
@@ -106,24 +111,53 @@ def _main_text(html: str, model: ContentModel) -> str:
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
-def _sides(tokens: list[Token]) -> list[bool | None]:
-    """Whether each token is inside the narrowest landmark with words; None if the page has none."""
-    mark = max((token.in_landmark for token in tokens if token.text.strip()), default=0)
-    return [token.in_landmark >= mark if mark else None for token in tokens]
+def _features(tokens: list[Token]) -> list[tuple[str, ...]]:
+    """Each token's element and, if the page marks its content, its side of that mark."""
+    marked = _marked(tokens)
+    if marked is None:
+        return [(token.feature,) for token in tokens]
+    sides = ("inside mark" if inside else "outside mark" for inside in marked)
+    return [(token.feature, side, f"{token.feature} {side}") for token, side in zip(tokens, sides)]
+
+
+def _marked(tokens: list[Token]) -> list[bool] | None:
+    """Which tokens the page itself marks as content; None if it marks none.
+
+    Teasers are ``article`` elements too, so one counts only with a headline or a fair share of words.
+    """
+    words = Counter()
+    for token in tokens:
+        words[token.place.article] += len(token.text.split())
+    headed = {token.place.article for token in tokens if token.feature == "<h1>"}
+    fair_share = words.total() / 5
+    articles = [n for n in +words if n and (n in headed or words[n] >= fair_share)]
+    if articles:
+        chosen = max(articles, key=lambda number: (number in headed, words[number]))
+        return [token.place.article == chosen for token in tokens]
+    if any(token.place.in_main and token.text.strip() for token in tokens):
+        return [token.place.in_main for token in tokens]
+    return None
+
+
+def _aligned(tokens: list[Token], article: str) -> list[bool]:
+    """Which tokens make up a known article: the run in which most words are among its own."""
+    known = set(article.split())
+    agreement = (sum(1 if word in known else -1 for word in token.text.split()) for token in tokens)
+    run = range(len(tokens))[best_run(agreement)]
+    return [position in run for position in range(len(tokens))]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter()
-        for html in batch["html"]:
+        n_content, n_all = Counter(), Counter()
+        for html, article in zip(batch["html"], batch["article"]):
             tokens = page_tokens(html.as_py())
-            for token, side in zip(tokens, _sides(tokens)):
-                counts[token.feature, side] += len(token.text.split()) if token.text else 1
-        features = {feature for feature, side in counts if side is not None}
-        if features:
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"feature": name, "inside": counts[name, True], "outside": counts[name, False]}
-                    for name in features
-                ]
-            )
+            labels = _aligned(tokens, article.as_py()) if article.is_valid else _marked(tokens)
+            for token, features, is_content in zip(tokens, _features(tokens), labels or []):
+                n = len(token.text.split()) if token.text else 1
+                for feature in features:
+                    n_all[feature] += n
+                    n_content[feature] += n * is_content
+        if n_all:
+            columns = [list(n_all), [n_content[name] for name in n_all], list(n_all.values())]
+            yield pa.record_batch(columns, ["feature", "n_content", "n_all"])

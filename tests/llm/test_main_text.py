@@ -52,6 +52,17 @@ def test_weights_learned_from_marked_pages_find_the_article_of_unmarked_ones(mod
     assert extracted(htmls, model) == list(texts)
 
 
+def test_known_articles_teach_a_site_whose_markup_misleads(model):
+    def cell_page(seed):
+        notice, story = prose(seed, 80), prose(seed + 500, 30)
+        return f"<article><p>{notice}</p></article><table><tr><td>{story}</table>", story
+
+    known = table("page_id long, html string, story string", [(n, *cell_page(n)) for n in range(20)])
+    html, story = cell_page(99)
+    assert extracted([html], fit_content_model(known, article_col="story")) == [story]
+    assert extracted([html], model) != [story]
+
+
 def test_furniture_is_left_out_even_inside_the_article(model):
     html = f"""<!DOCTYPE html><head><title>Tab</title><script>x = "</p><article>no"</script></head>
     <body class="has-sidebar"><form><header><h1>Site</h1></header>
@@ -75,6 +86,8 @@ def test_odd_pages(model):
         ("no  markup", "no markup"),
         ("</b></div><article><p>cut <i>off<a href='", "cut off"),
         ("<article><p>one</p></article><hr><article><p>two</p></article>", "one"),
+        ("<p>a <![broken[ x ]]><![if IE]>b<![ ]></p>", "a b"),
+        (f"<article><h1>Lead</h1></article><article><p>{prose(1, 90)}</p></article>", "Lead"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
     ]
