@@ -43,15 +43,22 @@ class Rule(ABC):
             for name, columns in self.reads.items()
         )
 
+    def tally(self) -> Column | None:
+        """The failures as an aggregate, if they can be counted in a scan shared with other rules."""
+        return None
+
 
 @dataclass(frozen=True)
 class RowRule(Rule):
-    """A rule that each row meets or breaks by itself. Those on one table share a single scan."""
+    """A rule that each row meets or breaks by itself."""
 
     @abstractmethod
     def broken(self) -> Column:
         """True for a row that breaks the rule."""
 
+    def tally(self) -> Column:
+        return F.count_if(self.broken())
+
     def offending_value(self) -> Column:
         return F.lit(None).cast("double")
 
@@ -64,6 +71,10 @@ class TableRule(Rule):
     def violations(self, tables: Tables) -> DataFrame:
         """A row for each failure."""
 
+    def failure_counts(self, tables: Tables) -> DataFrame:
+        """Rows whose column ``n`` adds up to the number of failures."""
+        return self.violations(tables).select(F.lit(1).alias("n"))
+
 
 @dataclass(frozen=True)
 class NotNull(RowRule):
@@ -102,6 +113,10 @@ class AcceptedValues(TableRule):
         strays = tables[self.table].filter(~value.isin(*self.values))
         return strays.groupBy(value.alias("value")).agg(F.count("*").alias("n_rows"))
 
+    def tally(self) -> Column:
+        value = F.col(self.column)
+        return F.count_distinct(F.when(~value.isin(*self.values), value))
+
 
 @dataclass(frozen=True)
 class Unique(TableRule):
@@ -133,7 +148,14 @@ class Relationship(TableRule):
         return {self.table: (self.column,), self.parent: (self.column,)}
 
     def violations(self, tables: Tables) -> DataFrame:
-        children = tables[self.table].filter(F.col(self.column).isNotNull())
+        return self._orphans(tables[self.table], tables)
+
+    def failure_counts(self, tables: Tables) -> DataFrame:
+        values = tables[self.table].groupBy(self.column).agg(F.count("*").alias("n"))
+        return self._orphans(values, tables)
+
+    def _orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        children = rows.filter(F.col(self.column).isNotNull())
         return children.join(tables[self.parent].select(self.column), self.column, "left_anti")
 
 
@@ -147,17 +169,17 @@ def quality_report(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         kind, table, column, severity = _described(rule)
         return F.struct(kind, table, column, n_failures.alias("n_failures"), severity)
 
-    fitting = [rule for rule in rules if rule.fits(tables)]
-    parts = [
-        tables[name].agg(F.array(*(verdict(rule, F.count_if(rule.broken())) for rule in together)))
-        for name, together in _row_rules_by_table(fitting).items()
-    ]
+    parts, sharing_a_scan = [], defaultdict(list)
     for rule in rules:
-        if rule not in fitting:
+        if not rule.fits(tables):
             not_counted = verdict(rule, F.lit(None).cast("long"))
             parts.append(SparkSession.active().range(1).select(F.array(not_counted)))
-        elif isinstance(rule, TableRule):
-            parts.append(rule.violations(tables).agg(F.array(verdict(rule, F.count("*")))))
+        elif (tally := rule.tally()) is not None:
+            sharing_a_scan[rule.table].append(verdict(rule, tally))
+        else:
+            total = verdict(rule, F.coalesce(F.sum("n"), F.lit(0)))
+            parts.append(rule.failure_counts(tables).agg(F.array(total)))
+    parts += [tables[name].agg(F.array(*verdicts)) for name, verdicts in sharing_a_scan.items()]
     report = stacked(part.toDF("verdicts") for part in parts).select(F.inline("verdicts"))
     n_failures = F.col("n_failures")
     status = first_match([(n_failures == 0, "pass"), (n_failures > 0, F.col("severity"))], "error")
