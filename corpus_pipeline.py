@@ -29,7 +29,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by markers and ``n_chars`` brought up to date."""
+    """Keep every document, with markers in place of its secrets and ``n_chars`` counted anew."""
     return _recounted(scan_secrets(docs).redacted())
 
 
