@@ -55,8 +55,8 @@ class _Router:
 class PostingIndex:
     """An index that ``build_index`` has made. Queries have the same two columns as its vectors.
 
-    ``postings`` has an ``id`` and its ``vector`` for each ``list`` that it is in, and the ``part`` of
-    that list.
+    ``postings`` has an ``id`` and its ``vector`` for each ``list`` that it is in, and the ``part``
+    of that list.
     """
 
     postings: DataFrame
@@ -69,7 +69,7 @@ class PostingIndex:
     def search(
         self, queries: DataFrame, k: int, ratio: float, *, block_rows: int = 4_096
     ) -> DataFrame:
-        """Each query's k best found: ``query_id``, ``rank``, the vector's id and the exact ``score``.
+        """Each query's k best found: ``query_id``, ``rank``, the vector's id and exact ``score``.
 
         ``ratio`` selects the lists (see ``ratio_for_recall``). A query never finds its own id, ties
         go to the smaller id, and it gets k hits whenever there are that many candidates. The
@@ -195,7 +195,8 @@ def build_index(
         sample = usable.filter(draw < 2 * sample_rows).orderBy(draw, "id").limit(sample_rows)
         points = _on_sphere(sample.select("vector").toArrow()["vector"], width, longest)
         n_lists = min(math.ceil(n / list_rows), max_lists)
-        centroids = balanced_centroids(np.unique(points, axis=0), n_lists, np.random.default_rng(seed))
+        distinct = np.unique(points, axis=0)
+        centroids = balanced_centroids(distinct, n_lists, np.random.default_rng(seed))
     router = _Router(CentroidGraph.of(centroids), width, longest, replicas, boundary_ratio)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,9 @@
 
 A task takes its share of the corpus in slabs, and lays out each slab's distinct words as one linked
 list of bytes. An inverted index leads from each pair of neighbouring tokens to its positions in all
-those words. The merges are applied in rank order, each everywhere at once, and only the pairs beside
-a merged token are indexed anew. So a word is encoded once however often it occurs in the slab, a
-word of n bytes costs O(n log n), and no text is shuffled.
+those words. The merges are applied in rank order, each everywhere at once, and only the pairs
+beside a merged token are indexed anew. So a word is encoded once however often it occurs in the
+slab, a word of n bytes costs O(n log n), and no text is shuffled.
 """
 
 import base64

@@ -21,7 +21,7 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def balanced_centroids(points: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
-    """Up to n centroids of clusters of like size, by hierarchical k-means that penalises crowding."""
+    """Up to n centroids of like-sized clusters, by hierarchical k-means that penalises crowding."""
     n = min(n, len(points))
     centroids = points[random.choice(len(points), min(n, _BRANCHES), replace=False)]
     handicap = np.zeros(len(centroids))
@@ -41,7 +41,7 @@ def balanced_centroids(points: np.ndarray, n: int, random: np.random.Generator)
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid is linked to its nearest ones, and to a few ever farther along the hierarchy."""
+    """Each centroid is linked to its nearest, and to a few ever farther along the hierarchy."""
 
     centroids: np.ndarray
     neighbours: np.ndarray
@@ -49,8 +49,9 @@ class CentroidGraph:
     @classmethod
     def of(cls, centroids: np.ndarray) -> "CentroidGraph":
         n = len(centroids)
+        degree = min(_DEGREE, n - 1)
         nearest = [
-            np.argpartition(distances(part, centroids), min(_DEGREE, n - 1))[:, : _DEGREE + 1].copy()
+            np.argpartition(distances(part, centroids), degree)[:, : degree + 1].copy()
             for part in np.array_split(centroids, n // 256 + 1)
         ]
         # The strides include 1, which makes a ring, so that every centroid can be reached.

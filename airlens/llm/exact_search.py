@@ -2,8 +2,8 @@
 
 No vector in a ball scores more against a query q than ``q . centre + |q| * radius``. A search opens
 the most promising ball first, and skips those that cannot reach the k-th best score so far. That
-score is shared between shards: they are searched in waves of growing size, and each wave starts from
-the k-th scores of all before it, so that few of its hits have to be shuffled at all.
+score is shared between shards: they are searched in waves of growing size, and each wave starts
+from the k-th scores of all before it, so that few of its hits have to be shuffled at all.
 """
 
 import heapq
@@ -52,8 +52,8 @@ def exact_top_k(
     Components are integers (see ``quantize``). Ties go to the smaller id, and a query with fewer
     than k candidates gets all of them. A shorter vector counts as filled with zeros. Rows take no
     part if the id, the vector or a component is null, or the vector's length reaches 2**31. Of rows
-    that repeat an id, the greatest vector counts. Other columns are ignored, and an empty side gives
-    no rows. A task holds about ``shard_rows`` vectors and ``block_rows`` queries at a time.
+    that repeat an id, the greatest vector counts. Other columns are ignored, and an empty side
+    gives no rows. A task holds about ``shard_rows`` vectors and ``block_rows`` queries at a time.
     """
     vectors, queries = (
         materialize(usable_vectors(side, id_col, vector_col, _MAX_NORM, keep_zero=True))

@@ -33,10 +33,10 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that describe an element's surroundings or subject, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
@@ -46,14 +46,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Place(NamedTuple):
-    """The number, from 1, of the outermost ``article`` around a token, and whether it is in ``main``."""
+    """Which outermost ``article`` a token is in, counted from 1, and whether it is in ``main``."""
 
     article: int = 0
     in_main: bool = False
 
 
 class Token(NamedTuple):
-    """A tag, such as ``<p>``, or a run of ``text``, whose ``feature`` names the element it is in."""
+    """A tag, such as ``<p>``, or a run of ``text``, whose ``feature`` names its element."""
 
     feature: str
     text: str
@@ -94,7 +94,8 @@ class _Reader(HTMLParser):
         if "main" in (tag, role):
             place, furniture = place._replace(in_main=True), ""
         if "article" in (tag, role) and furniture in ("", "form"):
-            place, furniture = place._replace(article=place.article or next(self._article_numbers)), ""
+            number = place.article or next(self._article_numbers)
+            place, furniture = place._replace(article=number), ""
         if furniture in ("", "form") and _is_furniture(tag, attributes, any(parent.place)):
             furniture = tag
             self.tokens.append(Token("<furniture>", "", tag in _BLOCKS, parent.place))

@@ -1,8 +1,8 @@
 """Identifying the languages of a text, span by span.
 
 A word's script narrows the candidates to the languages that are written in it. Those are scored by
-naive Bayes over the word's character n-grams. The Viterbi algorithm then finds the best language for
-every word of the text when each change of language costs a penalty, so that a foreign sentence
+naive Bayes over the word's character n-grams. The Viterbi algorithm then finds the best language
+for every word of the text when each change of language costs a penalty, so that a foreign sentence
 becomes a span of its own but an ambiguous word does not.
 """
 
@@ -55,12 +55,13 @@ _MIN_SCRIPT_SHARE = 0.02
 _GRAM_BITS = 16
 _N_BUCKETS = 1 << _GRAM_BITS
 _LONGEST_GRAM = 4
+_HASH_FACTOR = np.uint32(2654435761)
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "lang": pa.string()}))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log probability of each hashed n-gram and which scripts it is written in."""
+    """Per language, the log probability of each hashed n-gram, and the scripts that it uses."""
 
     languages: tuple[str, ...]
     gram_log_probs: np.ndarray
@@ -131,12 +132,12 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``spans``, ``lang_pred`` and ``score``, replacing any columns of those names.
 
-    The spans cover the whole text, however long, each with a ``start``, an exclusive ``end`` in code
-    points, and a ``lang``. ``lang_pred`` is the language with the most letters, the first in
+    The spans cover the whole text, however long, each with a ``start``, an exclusive ``end`` in
+    code points, and a ``lang``. ``lang_pred`` is the language with the most letters, the first in
     alphabetical order on a tie. ``score`` is its share of the letters times the model's confidence
-    in it there. A text that is null or has no letter is ``und`` with score 0 and no spans, as is any
-    text if the model knows no language. Each row is judged by its text alone, repeated or not. No
-    rows give no rows, and nothing is shuffled.
+    in it there. A text that is null or has no letter is ``und`` with score 0 and no spans, as is
+    any text if the model knows no language. Each row is judged by its text alone, repeated or not.
+    No rows give no rows, and nothing is shuffled.
     """
     labelled = map_texts(
         text_col,
@@ -194,7 +195,7 @@ class _Spelling(NamedTuple):
         """For each length in turn, the word and the hash bucket of every n-gram."""
         rolling = np.ones(len(self.points) + 1, np.uint32)
         for skip in range(_LONGEST_GRAM):
-            rolling = ((rolling ^ (rolling >> 15))[:-1] + self.points[skip:]) * np.uint32(2654435761)
+            rolling = ((rolling ^ (rolling >> 15))[:-1] + self.points[skip:]) * _HASH_FACTOR
             word = self.word_of[skip:]
             inside = word == self.word_of[: len(word)]
             yield word[inside], (rolling[inside] >> (32 - _GRAM_BITS)).astype(np.intp)

@@ -73,7 +73,9 @@ def fit_content_model(
     return ContentModel({row.feature: (row.n_content, row.n_all) for row in totals.collect()})
 
 
-def extract_main_text(pages: DataFrame, model: ContentModel, *, html_col: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, model: ContentModel, *, html_col: str = "html"
+) -> DataFrame:
     """Add ``text``: the article's blocks in page order, one to a line.
 
     Character references are decoded and white space inside a block becomes one space. Menus,
@@ -123,7 +125,8 @@ def _features(tokens: list[Token]) -> list[tuple[str, ...]]:
 def _marked(tokens: list[Token]) -> list[bool] | None:
     """Which tokens the page itself marks as content; None if it marks none.
 
-    Teasers are ``article`` elements too, so one counts only with a headline or a fair share of words.
+    Teasers are ``article`` elements too, so one counts only with a headline or a fair share of
+    words.
     """
     words = Counter()
     for token in tokens:

@@ -66,10 +66,10 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, taking a document as a repository and a source as an owner.
+    """Where each document holds secrets, with documents as repositories and sources as owners.
 
-    ``spans`` lists them as ``kind:start:end`` and ``verdicts`` in the same order. ``base_sha256`` is
-    the checksum of that list without the spans that rest on ownership alone.
+    ``spans`` lists them as ``kind:start:end`` and ``verdicts`` in the same order. ``base_sha256``
+    is the checksum of that list without the spans that rest on ownership alone.
     """
 
     def those(condition) -> Column:
@@ -100,7 +100,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main language and number of language spans, learned from the column ``lang``."""
+    """Each document's main language and number of language spans, learned from ``lang``."""
     docs = spread(read_table(spark, data_dir, "documents"))
     labelled = identify_languages(docs, fit_language_model(docs.filter(~is_held_out())))
     n_spans = F.size("spans").alias("n_spans")
@@ -111,7 +111,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(spread(pages), fit_content_model(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,9 @@ class SignatureTree:
             for child in a.children:
                 yield from self._candidates(child, b, threshold)
 
-    def _leaf_candidates(self, a: _Node, b: _Node, threshold: Fraction) -> Iterator[tuple[int, int]]:
+    def _leaf_candidates(
+        self, a: _Node, b: _Node, threshold: Fraction
+    ) -> Iterator[tuple[int, int]]:
         is_open = self.group[a.sets, None] != self.group[b.sets]
         rows, columns = (is_open & (a.sets[:, None] < b.sets) if a is b else is_open).nonzero()
         first, second = a.sets[rows], b.sets[columns]
@@ -90,7 +92,7 @@ class SignatureTree:
         return self._shingles[self._bounds[number] : self._bounds[number + 1]]
 
     def _leaf_order(self) -> np.ndarray:
-        """Alike sets side by side: by rough size, then by smallest hash, which they tend to share."""
+        """Alike sets side by side: by rough size, then by their often equal smallest hash."""
         return np.lexsort((self._shingles[self._bounds[:-1]], np.rint(2 * np.log2(self._sizes))))
 
     def _build(self, sets: np.ndarray) -> _Node:

@@ -83,4 +83,4 @@ def top_k(vectors: dict, query_ids, k: int) -> list[tuple]:
 def encoder(path: Path) -> tiktoken.Encoding:
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -13,7 +13,7 @@ from tests.compare import records, values
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose, table, with_clashing_columns
 
-FRAGMENTS = [*"aab=-. \n\t\r0é😀中", "\x00", "\x1c", "\x85", "\xa0", "'s", "'LL", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aab=-. \n\t\r0é😀中\x00\x1c\x85\xa0", "'s", "'LL", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])

@@ -40,8 +40,8 @@ def test_traversal_finds_exactly_the_similar_pairs_and_merging_keeps_their_group
         for a, b in combinations(range(len(sets)), 2)
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
-    assert sorted((*sorted(link[:2]), link[2]) for link in tree_over(sets).links(threshold)) == expected
     tree = tree_over(sets)
+    assert sorted((*sorted(link[:2]), link[2]) for link in tree.links(threshold)) == expected
     n_links = len(list(tree.links(threshold, merge=True)))
     groups = brute_force.components(range(len(sets)), (link[:2] for link in expected))
     assert dict(enumerate(tree.group)) == groups
@@ -62,10 +62,13 @@ def test_components_of_a_shuffled_chain_a_star_and_later_links():
     found = Components().joined_by(table("a long, b long", links))
     found = found.joined_by(table("a long, b long", [(259, 150)]))
     expected = brute_force.components([*chain, *range(200, 260), 150, 999], [*links, (259, 150)])
-    assert dict(values(found.roots, "node", "root")) == {n: r for n, r in expected.items() if n != r}
+    moved = [(node, root) for node, root in expected.items() if node != root]
+    assert values(found.roots, "node", "root") == sorted(moved)
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile_weight"), [(5, "0.8", 5000), (4, "0.85", 10**6)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile_weight"), [(5, "0.8", 5000), (4, "0.85", 10**6)]
+)
 def test_join_equals_all_pairs_when_a_third_are_near_copies(width, threshold, tile_weight):
     rng, passage = random.Random(3), prose(0, 60)
     texts = [edited(prose(1, 150), rng.randrange(6), rng) for _ in range(110)]
@@ -74,8 +77,8 @@ def test_join_equals_all_pairs_when_a_third_are_near_copies(width, threshold, ti
     texts.append(prose(2, 120))
     for _ in range(15):
         texts.append(edited(texts[-1], 1, rng))
-    texts += [None, None, "", " \n", "One two", "one\tTWO ", "one", "É", "é", "a a a a a a", "a " * 9]
-    texts += [prose(3, 60_000), edited(prose(3, 60_000), 500, rng)]
+    texts += [None, None, "", " \n", "One two", "one\tTWO ", "one", "É", "é"]
+    texts += ["a a a a a a", "a " * 9, prose(3, 60_000), edited(prose(3, 60_000), 500, rng)]
     # Exactly at each threshold, and just below.
     texts += [prose(4, 24), prose(4, 20), prose(5, 24), prose(5, 19), prose(6, 23), prose(6, 20)]
     by_id = dict(zip(rng.sample(range(-50, 10**6), len(texts)), texts))

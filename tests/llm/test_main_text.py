@@ -48,7 +48,7 @@ def test_scan_finds_the_best_of_all_runs(scores):
 
 
 def test_weights_learned_from_marked_pages_find_the_article_of_unmarked_ones(model):
-    htmls, texts = zip(*(page(seed, ["div", "main", "article"][seed % 3]) for seed in range(50, 110)))
+    htmls, texts = zip(*map(page, range(50, 110), ["article", "div", "main"] * 20))
     assert extracted(htmls, model) == list(texts)
 
 
@@ -57,7 +57,8 @@ def test_known_articles_teach_a_site_whose_markup_misleads(model):
         notice, story = prose(seed, 80), prose(seed + 500, 30)
         return f"<article><p>{notice}</p></article><table><tr><td>{story}</table>", story
 
-    known = table("page_id long, html string, story string", [(n, *cell_page(n)) for n in range(20)])
+    rows = [(n, *cell_page(n)) for n in range(20)]
+    known = table("page_id long, html string, story string", rows)
     html, story = cell_page(99)
     assert extracted([html], fit_content_model(known, article_col="story")) == [story]
     assert extracted([html], model) != [story]

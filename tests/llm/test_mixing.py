@@ -16,9 +16,10 @@ from tests.llm.brute_force import words
 from tests.llm.samples import documents, table, with_clashing_columns
 
 # Every word names its document and place. Source "big" has most of the rows.
+SOURCES = ["big", "big", "big", "a", None] * 30
 ROWS = [
-    (n, " \n".join(f"{n}.{i}" for i in range(5 + n * 7 % 40)), ["big", "big", "big", "a", None][n % 5])
-    for n in range(150)
+    (n, " \n".join(f"{n}.{i}" for i in range(5 + n * 7 % 40)), source)
+    for n, source in enumerate(SOURCES)
 ]
 OPTIONS = {"budget": 1.2, "block_tokens": 16, "shard_blocks": 50}
 

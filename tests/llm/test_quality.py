@@ -45,7 +45,8 @@ def test_few_rules_recover_a_noisy_conjunction_and_compile_to_spark():
     truth = (features["a"] > 0.4) & (features["b"] <= 0.7)
     model = fit_rule_ensemble(features, truth ^ (rng.random(3000) < 0.1), penalty=0.005)
     assert 0 < len(model.weights) <= 25
-    assert {condition.feature for condition in max(model.weights, key=model.weights.get)} >= {"a", "b"}
+    strongest = max(model.weights, key=model.weights.get)
+    assert {condition.feature for condition in strongest} >= {"a", "b"}
 
     probes = [(0.8, 0.2, 0.5, 0.5), (0.1, 0.2, 0.5, 0.5), (0.8, 0.9, 0.5, 0.5)]
     rows = table("a double, b double, c double, d double", probes)

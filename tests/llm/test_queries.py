@@ -136,9 +136,11 @@ def test_page_texts(result, corpus):
     expected = []
     for page in read_table(corpus, "pages"):
         blocks = re.split("<[^>]+>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert values(result(queries.page_texts), "page_id", "url", "text", "n_chars") == sorted(expected)
+    extracted = result(queries.page_texts)
+    assert values(extracted, "page_id", "url", "text", "n_chars") == sorted(expected)
 
 
 def test_neighbours(result, corpus):
@@ -174,7 +176,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, corp
         assert not brute_force.secret_spans(redacted[doc_id])
     mixed = values(stages[4], "doc_id", "text", "n_chars")
     n_words = sum(len(brute_force.words(text)) for text in redacted.values())
-    assert sum(len(brute_force.words(row[1])) for row in mixed) == pytest.approx(1.5 * n_words, abs=11)
+    n_taken = sum(len(brute_force.words(text)) for _, text, _ in mixed)
+    assert n_taken == pytest.approx(1.5 * n_words, abs=11)
     assert all(len(text) == n_chars for _, text, n_chars in mixed)
     assert values(stages[5], "doc_id", "token_ids") == sorted((n, encode(t)) for n, t, _ in mixed)
 

@@ -23,7 +23,8 @@ def embeddings(rows, kind="double"):
 
 def clustered(n, width, seed=0):
     rng = np.random.default_rng(seed)
-    return rng.normal(size=(12, width))[rng.integers(12, size=n)] + 0.3 * rng.normal(size=(n, width))
+    centres = rng.normal(size=(12, width))
+    return centres[rng.integers(12, size=n)] + 0.3 * rng.normal(size=(n, width))
 
 
 def test_exact_search_over_many_shards_and_blocks_breaks_ties_by_id():
@@ -41,11 +42,13 @@ def test_ball_tree_skips_most_vectors_and_more_when_it_is_told_the_kth_score():
     board = Scoreboard(np.full(50, -(10**9)), 5)
     n_scored = tree.search(queries, None, board)
     assert (board.best()[2].reshape(50, 5) == -np.sort(-queries @ points.T)[:, :5]).all()
-    assert tree.search(queries, None, Scoreboard(board.floor, 5)) < n_scored < 0.4 * 50 * len(points)
+    assert tree.search(queries, None, Scoreboard(board.floor, 5)) < n_scored
+    assert n_scored < 0.4 * 50 * len(points)
 
 
 def test_exact_search_of_odd_rows():
-    usable = {1: [0.0, 0.0], 2: [-0.01], 3: [], 4: [2.0**24 + 1 / 64, 1], 5: [2.0**24 - 1 / 64, 0, 3]}
+    usable = {1: [0.0, 0.0], 2: [-0.01], 3: []}
+    usable |= {4: [2.0**24 + 1 / 64, 1], 5: [2.0**24 - 1 / 64, 0, 3]}
     rows = embeddings([*usable.items(), *UNUSABLE, (4, [0.0]), (2, [-0.01]), (94, [1e30])])
     rows = rows.withColumn("embedding", quantize("embedding", 64))
     whole = {n: [math.floor(64 * x) for x in [*v, 0, 0, 0][:3]] for n, v in usable.items()}

@@ -21,7 +21,7 @@ def spans_by_id(scan):
 
 def test_base_spans_equal_those_of_plain_regular_expressions():
     rng = random.Random(4)
-    parts = ["token", "PassWord", "api_key", "apiKey", "toKen", "=", ":", " = ", '"', "'", " ", "\n"]
+    parts = ["token", "PassWord", "api_key", "apiKey", "toKen", " = ", *"=:\"' \n"]
     parts += ["😀", "é", "short", "abc", "AKIA", ACCESS, ACCESS[:-1], HEX, HEX[:23], HEX[:24], "=="]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     texts += ["token=token: abcdefgh", None, "", f"{'é ' * 500_000}{HEX} {'a' * 300_000}"]
