@@ -1,8 +1,8 @@
 """Faulty sensors, told apart from polluted air.
 
 Real pollution builds up or lasts for hours, and moves several pollutants or the whole network. A
-fault shows in one sensor alone. Each sensor is judged against its own learned behaviour, so a coarse
-sensor may repeat itself, a noisy one may jump, and a slow one may report every few hours.
+fault shows in one sensor alone. Each sensor is judged against its own learned behaviour, so a
+coarse sensor may repeat itself, a noisy one may jump, and a slow one may report every few hours.
 """
 
 import math
@@ -19,9 +19,9 @@ from airlens.standards import PLAUSIBLE_MAXIMA, POLLUTANTS
 # A silence of more than this many of a sensor's usual intervals is an outage.
 _OUTAGE_INTERVALS = 3
 
-# A spike is this many of the sensor's usual steps above the median of the clock hours around it, and
-# at least three times as high. Half of that comes and goes from one reading to the next. A third of
-# such a jump in another pollutant marks it as real.
+# A spike is this many of the sensor's usual steps above the median of the clock hours around it,
+# and at least three times as high. Half of that comes and goes from one reading to the next. A
+# third of such a jump in another pollutant marks it as real.
 _SURROUNDING_HOURS = 9
 _SPIKE_STEPS = 7
 _SPIKE_JUMP = math.log(3)
@@ -175,11 +175,12 @@ def _drifts(days: DataFrame) -> DataFrame:
     series, whole = Window.partitionBy(*SENSOR).orderBy("day_no"), Window.partitionBy(*SENSOR)
     week, departure, weight = series.rangeBetween(-3, 3), F.col("departure"), F.col("n_hours")
     weekly = F.sum(departure * weight).over(week) / F.sum(weight).over(week)
+    usual_step = F.median("step").over(whole)
     shifted = days.withColumn("step", F.abs(departure - F.lag(departure).over(series))).withColumns(
         {
             "age": F.row_number().over(series),
             "shift": weekly - F.percentile(departure, 0.5, weight).over(whole),
-            "tolerance": F.greatest(F.median("step").over(whole) * _DRIFT_STEPS, F.lit(_DRIFT_SHIFT)),
+            "tolerance": F.greatest(usual_step * _DRIFT_STEPS, F.lit(_DRIFT_SHIFT)),
         }
     )
 

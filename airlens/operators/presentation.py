@@ -1,6 +1,7 @@
 """The order in which people expect to read each mart.
 
-Marts are stored by station within each file: a global sort costs a shuffle, and only the rows shown need it.
+Marts are stored by station within each file: a global sort costs a shuffle, and only the rows shown
+need it.
 """
 
 from pyspark.sql import DataFrame

@@ -44,7 +44,7 @@ class Rule(ABC):
         )
 
     def tally(self) -> Column | None:
-        """The failures as an aggregate, if they can be counted in a scan shared with other rules."""
+        """The failures as an aggregate, if a scan shared with other rules can count them."""
         return None
 
 

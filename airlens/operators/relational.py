@@ -132,8 +132,9 @@ def with_running_total(
     The ordered rows are cut into slices that are summed separately. Only one total per slice meets
     in a single task. The input is read twice, so pass stored rows.
     """
+    ordered = rows.repartitionByRange(*order)
     # Stored because the cuts come from a sample, and both steps below must see the same ones.
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
     totals = sliced.groupBy("_slice").agg(F.sum(amount).alias("total"))
     earlier = F.sum("total").over(Window.orderBy("_slice")) - F.col("total")
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

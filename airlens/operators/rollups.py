@@ -68,7 +68,8 @@ def hourly_from_sources(
 
 
 def _hourly_means(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*STATION, "hour_ts").agg(*rounded_each("avg", "avg({})"), reading_count())
+    hours = readings.groupBy(*STATION, "hour_ts")
+    return hours.agg(*rounded_each("avg", "avg({})"), reading_count())
 
 
 def hourly_totals(readings: DataFrame) -> DataFrame:

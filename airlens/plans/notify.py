@@ -23,9 +23,10 @@ def dispatch_alerts(
 ) -> DataFrame:
     """Put the messages that are due in the outbox, record them as sent, and return them.
 
-    Alerts have no age limit, so all are compared with the ledger, once. Everything after that touches
-    only the days of the messages due. Those days are noted first, and the ledger is filled from the
-    outbox, so a run that stopped between the two writes, or in one, is completed by the next.
+    Alerts have no age limit, so all are compared with the ledger, once. Everything after that
+    touches only the days of the messages due. Those days are noted first, and the ledger is filled
+    from the outbox, so a run that stopped between the two writes, or in one, is completed by the
+    next.
     """
     due = materialize(notifications.unsent_messages(alerts, ledger.read(), by_pollutant))
     unrecorded = outbox.note("unrecorded_days")

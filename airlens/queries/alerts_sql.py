@@ -146,6 +146,7 @@ FROM (
         GROUP BY ALL)
     LEFT JOIN (
         SELECT objectid, fecha_carg, epoch_us(min(ingested_at)) AS ingested
-        FROM live_readings GROUP BY ALL) ON objectid = id_estacion AND fecha_carg = fecha_hora_alerta)
+        FROM live_readings GROUP BY ALL)
+    ON objectid = id_estacion AND fecha_carg = fecha_hora_alerta)
 GROUP BY ALL
 """

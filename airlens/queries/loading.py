@@ -148,13 +148,14 @@ def retention_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     retention.retention_cycle(warehouse, snapshot.incoming, AS_OF)
 
-    stores = {"live": warehouse.live, "cold": warehouse.cold}
-    stored = stacked(table.read().withColumn("store", F.lit(name)) for name, table in stores.items())
+    stores = {"live": warehouse.live.read(), "cold": warehouse.cold.read()}
+    stored = stacked(rows.withColumn("store", F.lit(name)) for name, rows in stores.items())
+    week = week_start("ts").alias("week_start"), F.year(utc_day("ts")).alias("year")
     counted = {f"n_{name}": F.col("store") == name for name in stores}
     counted["n_new"] = F.col("source_id").isNotNull()
     counts = (
         with_plain_names(stored)
-        .groupBy(*STATION, week_start("ts").alias("week_start"), F.year(utc_day("ts")).alias("year"))
+        .groupBy(*STATION, *week)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
     weekly = warehouse.marts.weekly

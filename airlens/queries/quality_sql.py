@@ -219,7 +219,8 @@ runs AS (
     SELECT station_id, pollutant, covered, island, count(*) AS n, max(hour) AS last_hour
     FROM (
         SELECT *, row_number() OVER (PARTITION BY station_id, pollutant ORDER BY hour)
-            - row_number() OVER (PARTITION BY station_id, pollutant, covered ORDER BY hour) AS island
+            - row_number() OVER (PARTITION BY station_id, pollutant, covered ORDER BY hour)
+            AS island
         FROM hours)
     GROUP BY ALL)
 SELECT station_id, pollutant, sum(n)::BIGINT AS n_hours, sum(n * covered::INT)::BIGINT AS n_covered,

@@ -100,11 +100,11 @@ def _read_loose_files(spark: SparkSession, folder: str, charset: str) -> CsvFold
     first_blocks = scanned.filter(F.col("block") == 0).groupBy("file_name")
     headers = first_blocks.agg(F.min_by("line", "serial").alias("header"))
 
+    # Empty files, and those whose names Spark hides.
     passed_over = list_files(spark, folder).join(headers, "file_name", "left_anti")
     rest = unpack_files(materialize(with_content(passed_over, folder)), charset)
-    return CsvFolder(
-        headers.unionByName(rest.headers), lines.filter(F.col("line_no") > 1).unionByName(rest.lines)
-    )
+    below_header = lines.filter(F.col("line_no") > 1)
+    return CsvFolder(headers.unionByName(rest.headers), below_header.unionByName(rest.lines))
 
 
 def _decoded(content: Column, charset: str) -> Column:

@@ -34,8 +34,8 @@ _RESPONSE = (*schemas.RESPONSE_KEY, "fetched_at")
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read files landed as ``<feed>/<response id>.json``, or a ``.parquet`` table of responses.
 
-    Every ``.json`` file is a response, fetched when it was written, and keeps its ``path``. One whose
-    name is no number has a null id, and an empty one an empty body.
+    Every ``.json`` file is a response, fetched when it was written, and keeps its ``path``. One
+    whose name is no number has a null id, and an empty one an empty body.
     """
     if is_packed(folder):
         return spark.read.schema(schemas.FEED_RESPONSES).parquet(folder)

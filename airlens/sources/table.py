@@ -36,8 +36,8 @@ class Table:
     by a hash of ``station_id`` and sorted by it, so that one station is read or revised cheaply.
 
     ``inherited`` rows are stored elsewhere and count as part of the table without being copied;
-    such a table can only be appended to. Rows that have moved on to the ``cold`` table are no longer
-    read, but their keys still count as seen.
+    such a table can only be appended to. Rows that have moved on to the ``cold`` table are no
+    longer read, but their keys still count as seen.
     """
 
     location: Location
@@ -80,8 +80,10 @@ class Table:
     def read_stations(self, station_ids: Collection[int]) -> DataFrame:
         """The rows of a few stations, from the files of their buckets alone."""
         ids = [F.lit(station_id).cast("long") for station_id in station_ids]
-        in_bucket = F.col("bucket").isin(*map(self._bucket_of, ids)) if self.station_buckets else True
-        return self._read(F.col("station_id").isin(*ids) & in_bucket)
+        wanted = F.col("station_id").isin(*ids)
+        if self.station_buckets:
+            wanted &= F.col("bucket").isin(*map(self._bucket_of, ids))
+        return self._read(wanted)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows in some of the partitions that ``partitions_of`` names."""
@@ -266,6 +268,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: Location, mode: str, **options) -> None:
         levels = list(self._partitioning)
         if self.station_buckets:
-            rows = rows.sortWithinPartitions(*levels, "station_id", *filter(None, [self.time_column]))
+            by_time = [self.time_column] if self.time_column else []
+            rows = rows.sortWithinPartitions(*levels, "station_id", *by_time)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static").options(**options)
         writer.parquet(folder.uri, partitionBy=levels or None)

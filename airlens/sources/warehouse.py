@@ -57,8 +57,8 @@ class Warehouse:
 
     ``period`` is the span of one partition of readings, and ``station_buckets`` the number of parts
     into which marts split their stations. Both are fixed when the warehouse is created, by default
-    at a week and 2, which suits a city; allow a bucket per ten thousand stations. ``inherited`` maps
-    table paths such as ``raw/live`` to existing rows to build upon.
+    at a week and 2, which suits a city; allow a bucket per ten thousand stations. ``inherited``
+    maps table paths such as ``raw/live`` to existing rows to build upon.
     """
 
     def __init__(
@@ -138,7 +138,7 @@ class Warehouse:
             table.create()
 
     def raw(self, days: Days = None) -> RawTables:
-        """The raw readings, cold ones included; with ``days``, only the partitions of those days."""
+        """The raw readings, cold ones too; with ``days``, only the partitions of those days."""
         return RawTables(
             self.live.read_with_cold(days), self.backfill.read(days), self.archive.read(days)
         )
@@ -177,7 +177,7 @@ class Warehouse:
         return self._table(*layout, station_buckets=self.station_buckets)
 
     def _layout(self, name: str, wanted: str | int | None) -> str:
-        """With another layout than its own, jobs would look for a warehouse's rows in wrong places."""
+        """With a layout other than the recorded one, jobs would look for rows in wrong places."""
         recorded = (self.root / name).read_note()
         chosen = str(wanted or recorded or _DEFAULT_LAYOUT[name])
         if recorded and recorded != chosen:

@@ -44,9 +44,9 @@ def stream_outbox(
 ) -> StreamingQuery:
     """Put the messages of raw live rows in the outbox once, and confirmed ones in the ledger.
 
-    ``baseline`` is copied as in ``stream_alerts``. Receipts are a stream too, so one that lands after
-    the last reading is still recorded. Both feed one query, which keeps the ledger to one writer
-    and goes at the pace of ``stored_readings``.
+    ``baseline`` is copied as in ``stream_alerts``. Receipts are a stream too, so one that lands
+    after the last reading is still recorded. Both feed one query, which keeps the ledger to one
+    writer and goes at the pace of ``stored_readings``.
     """
     limits = _pinned(baseline, warehouse.baseline_copy("outbox"))
     ledger, outbox = warehouse.ledger, warehouse.outbox

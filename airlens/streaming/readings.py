@@ -40,8 +40,8 @@ def stream_hourly(stored_readings: Landing, warehouse: Warehouse) -> StreamingQu
 
     The table holds the sums and counts behind its means, so any hour can still be added to. It also
     holds the stream and batch that last added to each hour. That tells when a batch is being
-    replayed, and when the checkpoint is not the one that filled the table: such a stream cannot know
-    which readings are counted already, and fails.
+    replayed, and when the checkpoint is not the one that filled the table: such a stream cannot
+    know which readings are counted already, and fails.
     """
     table, checkpoint = warehouse.live_hourly, warehouse.checkpoint("hourly")
 

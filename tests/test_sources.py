@@ -70,8 +70,9 @@ def test_response_files_are_named_by_feed_and_id(spark, tmp_path):
 
 def test_a_response_larger_than_any_variant_is_accepted(spark):
     record = json.dumps(feed_record(mediciones="x" * 50_000))
-    body = F.concat(F.lit('{"results": ['), F.repeat(F.lit(record + ","), "n"), F.lit(record + "]}"))
-    large = spark.range(2799, 2800, numPartitions=64).selectExpr("id AS response_id", "int(id) AS n")
+    repeated = F.repeat(F.lit(record + ","), F.col("id").cast("int"))
+    body = F.concat(F.lit('{"results": ['), repeated, F.lit(record + "]}"))
+    large = spark.range(2799, 2800, numPartitions=64)
     checked = feed.check_responses(large.withColumn("body", body).to(schemas.FEED_RESPONSES))
     assert values(feed.response_outcomes(checked), "outcome", "n_records") == [("accepted", 2800)]
 
@@ -86,7 +87,8 @@ def test_every_response_file_is_loaded_or_reported_and_judged_by_itself(spark, w
     landed = feed.read_responses(spark, str(tmp_path / "feeds"))
     for _ in range(2):
         ingest_feed(landed, warehouse.live, warehouse.rejected_responses)
-    assert values(warehouse.live.read(), "objectid", "fecha_carg") == [(s, at(10)) for s in (1, 2, 3)]
+    stored = values(warehouse.live.read(), "objectid", "fecha_carg")
+    assert stored == [(1, at(10)), (2, at(10)), (3, at(10))]
     assert values(warehouse.rejected_responses.read(), "path", "response_id", "reason") == [
         ("north/8.json", 8, "unreadable"),
         ("north/late.json", None, "unreadable"),

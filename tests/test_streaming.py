@@ -148,8 +148,8 @@ def test_receipt_that_lands_after_the_last_reading_enters_the_ledger_once(wareho
     confirmation = [delivery(1, 0, "no2"), delivery(2, 0, "no2")]
     for reports, recorded in [([], []), (confirmation, ["no2"]), (confirmation, ["no2"])]:
         land(receipts, reports, schemas.DELIVERY_RECEIPTS)
-        query = alerts.stream_outbox(Landing(str(live)), baseline, Landing(str(receipts)), warehouse)
-        query.awaitTermination()
+        inputs = Landing(str(live)), baseline, Landing(str(receipts))
+        alerts.stream_outbox(*inputs, warehouse).awaitTermination()
         assert values(warehouse.ledger.read(), "parametro") == recorded
 
 
