@@ -34,7 +34,7 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, and its shard once a further one has opened a new region.
+    """Each document's shard and slot, and its shard if there were one more.
 
     ``size`` is the text's bytes and one for a separator. A null text has no bytes, and checksum 0.
     """

@@ -5,10 +5,16 @@ own name, at a rate equal to the weight beneath it, and the earliest wins (the "
 CRUSH). A child therefore wins in proportion to its weight, and its draw depends on no sibling. When
 a weight changes, rows only enter or leave the subtrees above it; none moves between two others.
 
+A closed shard keeps its weight in the tree but takes no rows. Where it would have won, its rack and
+region are delayed by the time until an open shard arrives. Waiting times have no memory, so the
+open shards still fill in proportion, and opening or closing a shard moves only that shard's own
+rows.
+
 Everything here is a Spark SQL expression.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -18,19 +24,20 @@ from pyspark.sql import functions as F
 
 from airlens.llm.offsets import with_offsets
 
-_NODES = "array<struct<path: string, weight: double, below: {}>>"
+_NODES = "array<struct<path: string, weight: double, delay: double, below: {}>>"
 _LEAF = "struct<region: string, rack: string, shard: int>"
 _LEVELS = ("region", "rack", "shard")
 
 
 @dataclass(frozen=True, order=True)
 class Shard:
-    """A numbered shard, where it stands, and its capacity relative to the others."""
+    """A numbered shard, where it stands, its relative capacity, and whether it takes rows."""
 
     region: str
     rack: str
     number: int
     weight: float = 1.0
+    is_open: bool = True
 
     @property
     def path(self) -> tuple[str, str, int]:
@@ -42,13 +49,12 @@ def regular_layout(
 ) -> list[Shard]:
     """Equal shards, numbered from 0, that fill rack after rack and region after region.
 
-    A further shard that opens a region takes rows only into itself. One that joins a region also
-    draws some rows to the other shards of that region.
+    The last region's empty places are closed shards, so one more shard takes rows only into itself.
     """
-    racks = [number // shards_per_rack for number in range(n_shards)]
+    per_region = shards_per_rack * racks_per_region
     return [
-        Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number)
-        for number, rack in enumerate(racks)
+        Shard(f"region-{n // per_region}", f"rack-{n // shards_per_rack}", n, is_open=n < n_shards)
+        for n in range(math.ceil(n_shards / per_region) * per_region)
     ]
 
 
@@ -60,14 +66,14 @@ def placement(key: Column, layout: Sequence[Shard], seed: int = 0) -> Column:
     """
     if len({shard.number for shard in layout}) < len(layout):
         raise ValueError("shard numbers must be distinct")
-    open_shards = sorted(shard for shard in layout if shard.weight > 0)
-    if not open_shards:
-        raise ValueError("at least one shard must have a positive weight")
+    shards = sorted(shard for shard in layout if shard.weight > 0)
+    if not any(shard.is_open for shard in shards):
+        raise ValueError("at least one open shard must have a positive weight")
     key_hash = F.xxhash64(F.lit(seed), key.cast("string"))
     schema = _NODES.format(_NODES.format(_NODES.format(_LEAF)))
-    below = F.from_json(F.lit(json.dumps(_subtrees(open_shards, 1))), schema)
-    for _ in _LEVELS:
-        below = _below_winner(below, key_hash)
+    below = F.from_json(F.lit(json.dumps(_subtrees(shards, 1))), schema)
+    for depth in range(1, len(_LEVELS) + 1):
+        below = _winner(below, depth, key_hash)["below"]
     return below
 
 
@@ -86,8 +92,8 @@ def assign_shards(
     when sharding by site, name the columns that tell its rows apart in ``row_key``: they fix the
     order and spread the numbering of a frequent key over many tasks. No rows give no rows.
     """
-    place = placement(F.col(key), layout, seed)
-    placed = rows.withColumns({level: place[level] for level in _LEVELS})
+    placed = rows.withColumn("shard", placement(F.col(key), layout, seed))
+    placed = placed.withColumns({level: F.col("shard")[level] for level in _LEVELS})
     return with_offsets(placed, "slot", F.col("shard"), F.struct(key, *row_key), F.lit(1), seed)
 
 
@@ -107,16 +113,31 @@ def _subtrees(shards: list[Shard], depth: int) -> list[dict] | dict:
     nodes = []
     for path, members in groupby(shards, lambda shard: shard.path[:depth]):
         members = list(members)
-        weight = sum(shard.weight for shard in members)
-        below = _subtrees(members, depth + 1)
-        nodes.append({"path": json.dumps(path), "weight": weight, "below": below})
+        is_open = [shard.is_open for shard in members]
+        nodes.append(
+            {
+                "path": json.dumps(path),
+                "weight": sum(shard.weight for shard in members),
+                # Only the delay of a partly closed node depends on the key.
+                "delay": 0 if all(is_open) else None if any(is_open) else math.inf,
+                "below": _subtrees(members, depth + 1),
+            }
+        )
     return nodes
 
 
-def _below_winner(nodes: Column, key_hash: Column) -> Column:
-    def with_draw(node: Column) -> Column:
+def _winner(nodes: Column, depth: int, key_hash: Column) -> Column:
+    """The ``arrival`` of the earliest of some sibling nodes, and what is ``below`` it."""
+
+    def draw(node: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, node["path"]), 11) + 1) / 2.0**53
-        waiting_time = -F.log(uniform) / node["weight"]
-        return F.struct(waiting_time.alias("draw"), node["below"].alias("below"))
+        return -F.log(uniform) / node["weight"]
+
+    def with_arrival(node: Column) -> Column:
+        delay, below = node["delay"], node["below"]
+        if depth < len(_LEVELS):
+            first_open = _winner(below, depth + 1, key_hash)["arrival"]
+            delay = F.coalesce(delay, first_open - F.array_min(F.transform(below, draw)))
+        return F.struct((draw(node) + delay).alias("arrival"), below.alias("below"))
 
-    return F.array_min(F.transform(nodes, with_draw))["below"]
+    return F.array_min(F.transform(nodes, with_arrival))

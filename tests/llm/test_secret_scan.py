@@ -37,7 +37,7 @@ def test_holders_decide_the_verdict_and_whether_a_bare_token_is_reported():
     everywhere = [(n, f"{ACCESS} {BARE[::-1]}", f"owner{n % 4}") for n in range(300)]
     one_owner = [(n, f"{HEX} {BARE}", "acme") for n in range(300, 320)]
     rare = [(400, "secret=fork3d", "a"), (401, "secret=fork3d", None), (402, "token=changeme", "a")]
-    clean = [(500, "AbstractSingletonProxyFactoryBean2 docs/Reference/Version10/Index", "a")]
+    clean = [(500, "AbstractSingletonProxyFactoryBean2 docs/Tutorials/Version10/Index", "a")]
     scan = scan_secrets(documents(everywhere + one_owner + one_owner + rare + clean))
     found = spans_by_id(scan)
     assert found[0] == [("access", 0, 20, "example")]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,10 +29,17 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     assert places(spark, layout[::-1], "int") == places(spark, layout)
 
 
-def test_a_shard_that_opens_a_region_takes_its_share_and_moves_nothing_else(spark):
-    before, after = (places(spark, regular_layout(n)) for n in (8, 9))
-    moved_to = [new["shard"] for old, new in zip(before, after) if old != new]
-    assert set(moved_to) == {8} and len(moved_to) / N == pytest.approx(1 / 9, abs=0.01)
+def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark):
+    shards = [[place["shard"] for place in places(spark, regular_layout(n))] for n in range(4, 11)]
+    for added, (before, after) in enumerate(pairwise(shards), 4):
+        assert {new for old, new in zip(before, after) if old != new} == {added}
+        assert all(n == pytest.approx(N / (added + 1), rel=0.08) for n in Counter(after).values())
+
+
+def test_closing_a_shard_moves_only_its_own_rows(spark):
+    layout = regular_layout(8)
+    after = places(spark, [replace(shard, is_open=shard.number != 2) for shard in layout])
+    assert {old["shard"] for old, new in zip(places(spark, layout), after) if old != new} == {2}
 
 
 def test_movement_is_confined_to_subtrees_whose_weight_changes(spark):
