@@ -72,7 +72,7 @@ def test_dispatch_loses_no_message_and_records_none_twice(snapshot):
     assert values(ledger.read(), *ledger.key) == sorted(sent)
 
 
-def test_a_notifier_round_reads_no_old_outbox_partition(warehouse):
+def test_dispatch_reads_no_old_outbox_partition(warehouse):
     def run(*hours):
         flagged = {"station_id": 1, "value_no2": 9.0, "limit_no2": 1.0, "alert_no2": True}
         alerts = frame([flagged | {"alert_ts": at(hour)} for hour in hours], schemas.ALERTS)
