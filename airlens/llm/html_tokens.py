@@ -32,11 +32,12 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_NAME = re.compile(
+    r"ads?|adsbygoogle|alert|announcement|aside|copyright|discussion|disqus|foot|gdpr|legal|login"
+    r"|masthead|modal|pager|pagination|popup|promo|rail|recommended|related|repl(y|ies)|responses"
+    r"|shar(e|ing)|side|signup|social|subscribe|toolbar|topbar|widget"
+    r"|.*(advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|newsletter|notice).*"
+    r"|.*(sidebar|sponsor).*|.*nav(bar|igation)?"
 )
 # Class names that describe an element's surroundings or subject, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
@@ -102,7 +103,7 @@ class _Reader(HTMLParser):
         elif not furniture:
             self.tokens.append(Token(f"<{tag}>", "", tag in _BLOCKS, parent.place))
         if tag not in _VOID:
-            in_link = tag == "a" or parent.text_feature == "a"
+            in_link = "a" in (tag, parent.text_feature) and "h1" not in (tag, parent.text_feature)
             feature = "a" if in_link else tag if tag in _BLOCKS else parent.text_feature
             self._open.append(_Element(tag, feature, place, furniture))
             self._n_open[tag] += 1
@@ -147,7 +148,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> boo
     names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return (
-        not words.isdisjoint(_FURNITURE_NAMES)
+        any(map(_FURNITURE_NAME.fullmatch, words))
         or ("header" in words and not in_content and words.isdisjoint({"entry", "post"}))
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes

@@ -8,9 +8,11 @@ Those likelihoods are counted on labelled pages: pages whose article is known or
 none, pages whose authors have marked it with an ``article`` or ``main`` element.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -104,13 +106,14 @@ def best_run(scores: Iterable[float]) -> slice:
 
 
 def _main_text(html: str, model: ContentModel) -> str:
-    tokens, blocks = page_tokens(html), [[]]
-    for token in tokens[best_run(model.scores(tokens))]:
-        if token.breaks_block:
-            blocks.append([])
-        else:
-            blocks[-1].append(token.text)
-    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+    """The blocks that the best run reaches into, each whole."""
+    tokens = page_tokens(html)
+    block_of = list(accumulate(token.breaks_block for token in tokens))
+    blocks = {number: [] for number in block_of[best_run(model.scores(tokens))]}
+    for number, token in zip(block_of, tokens):
+        if number in blocks:
+            blocks[number].append(token.text)
+    return "\n".join(filter(None, (" ".join("".join(texts).split()) for texts in blocks.values())))
 
 
 def _features(tokens: list[Token]) -> list[tuple[str, ...]]:
@@ -123,31 +126,33 @@ def _features(tokens: list[Token]) -> list[tuple[str, ...]]:
 
 
 def _marked(tokens: list[Token]) -> list[bool] | None:
-    """Which tokens the page itself marks as content; None if it marks none.
+    """Which tokens the page marks as content, less links at the ends; None if it marks none.
 
-    Teasers are ``article`` elements too, so one counts only with a headline or a fair share of
-    words.
+    Teasers are ``article`` elements too, so one counts only with a headline or a fair share of the
+    page's words.
     """
-    words = Counter()
-    for token in tokens:
-        words[token.place.article] += len(token.text.split())
+    sizes, words = [len(token.text.split()) for token in tokens], Counter()
+    for token, size in zip(tokens, sizes):
+        words[token.place.article] += size
     headed = {token.place.article for token in tokens if token.feature == "<h1>"}
     fair_share = words.total() / 5
     articles = [n for n in +words if n and (n in headed or words[n] >= fair_share)]
-    if articles:
-        chosen = max(articles, key=lambda number: (number in headed, words[number]))
-        return [token.place.article == chosen for token in tokens]
-    if any(token.place.in_main and token.text.strip() for token in tokens):
-        return [token.place.in_main for token in tokens]
-    return None
+    chosen = max(articles, key=lambda number: (number in headed, words[number]), default=0)
+    inside = (token.place.article == chosen if chosen else token.place.in_main for token in tokens)
+    signs = (-1 if token.feature == "a" else 1 for token in tokens)
+    marked = _in_best_run(list(map(math.prod, zip(inside, signs, sizes))))
+    return marked if any(marked) else None
 
 
 def _aligned(tokens: list[Token], article: str) -> list[bool]:
     """Which tokens make up a known article: the run in which most words are among its own."""
     known = set(article.split())
-    agreement = (sum(1 if word in known else -1 for word in token.text.split()) for token in tokens)
-    run = range(len(tokens))[best_run(agreement)]
-    return [position in run for position in range(len(tokens))]
+    return _in_best_run([sum(1 if w in known else -1 for w in t.text.split()) for t in tokens])
+
+
+def _in_best_run(scores: list[int]) -> list[bool]:
+    run = range(len(scores))[best_run(scores)]
+    return [position in run for position in range(len(scores))]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,6 +89,8 @@ def test_odd_pages(model):
         ("<article><p>one</p></article><hr><article><p>two</p></article>", "one"),
         ("<p>a <![broken[ x ]]><![if IE]>b<![ ]></p>", "a b"),
         (f"<article><h1>Lead</h1></article><article><p>{prose(1, 90)}</p></article>", "Lead"),
+        (f"<main>{LINKS}<h1><a>Up</a></h1><p>See <a>this page</a></p>{LINKS}", "Up\nSee this page"),
+        ('<div class="commentary">Ours</div><div id="commentlist">Not our words</div>', "Ours"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
     ]
