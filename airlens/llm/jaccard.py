@@ -131,8 +131,8 @@ def jaccard_join(
     profiles = materialize(with_set(texts, 1.6 * float(1 - ratio)))
     members = materialize(_members(profiles))
     wanted = _possible_partners(profiles, members, spare)
-    sets = with_set(lookup_join(texts, wanted, ["id"]), 1.0).filter("fingerprint = wanted")
-    sets = materialize(first_per_key(sets.select("id", "size", "shingles"), ["id"], ["size"]))
+    whole_sets = with_set(lookup_join(texts, wanted, ["id"]), 1.0)
+    sets = materialize(_largest_per_id(whole_sets).drop("fingerprint"))
     entries = materialize(_tree_entries(sets, spare))
     return JaccardJoin(members.drop("fingerprint"), sets, entries, ratio, tile_weight, id_col)
 
@@ -144,8 +144,12 @@ def drop_near_copies(docs: DataFrame, *, id_col: str = "doc_id", **options) -> D
     return lookup_join(docs, later, [id_col], "left_anti").to(docs.schema)
 
 
+def _largest_per_id(sets: DataFrame) -> DataFrame:
+    return first_per_key(sets, ["id"], [F.desc("size"), "fingerprint"])
+
+
 def _members(profiles: DataFrame) -> DataFrame:
-    documents = first_per_key(profiles.drop("shingles"), ["id"], [F.desc("size"), "fingerprint"])
+    documents = _largest_per_id(profiles.drop("shingles"))
     copied = (
         documents.filter(F.col("size") > 0)
         .groupBy("fingerprint")
@@ -177,7 +181,7 @@ def _possible_partners(profiles: DataFrame, members: DataFrame, spare: Column) -
         .join(n_rows, "id")
         .join(private, "id", "left")
         .filter((F.coalesce("n_private", F.lit(0)) <= spare) | (F.col("n_rows") > 1))
-        .select("id", F.col("fingerprint").alias("wanted"))
+        .select("id")
     )
 
 
