@@ -32,6 +32,8 @@ from airlens.scratch import materialize
 # What a set weighs in a tile besides its shingles, which bounds the number of short ones.
 _SET_WEIGHT = 1024
 _TILES_PER_PARENT = 16
+# Tiles shrink to spread a small job evenly, but not below this weight.
+_MIN_SHARE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ def jaccard_join(
     Whole texts count, and a similarity exactly at the threshold links. A null or wordless text has
     the empty set and links with nothing. Ids are integers: rows that repeat one are a single
     document with the largest of their sets, and rows without one take no part. Other columns are
-    ignored, and no rows give no rows. A task holds two tiles of about ``tile_weight`` shingles;
+    ignored, and no rows give no rows. A task holds two tiles of up to about ``tile_weight`` shingles;
     results do not depend on it.
     """
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -134,6 +136,7 @@ def jaccard_join(
     whole_sets = with_set(lookup_join(texts, wanted, ["id"]), 1.0)
     sets = materialize(_largest_per_id(whole_sets).drop("fingerprint"))
     entries = materialize(_tree_entries(sets, spare))
+    tile_weight = min(tile_weight, max(_fair_share(entries), _MIN_SHARE))
     return JaccardJoin(members.drop("fingerprint"), sets, entries, ratio, tile_weight, id_col)
 
 
@@ -213,6 +216,12 @@ def _tree_entries(sets: DataFrame, spare: Column) -> DataFrame:
     )
 
 
+def _fair_share(entries: DataFrame) -> int:
+    """The weight that falls to each shuffle partition when every set is dealt out once."""
+    total = entries.filter("is_main").agg(F.sum("weight")).first()[0] or 0
+    return total // int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _linear_cells(entries: DataFrame, tile_weight: int) -> DataFrame:
     """Cells of a tile and its parent, the tiles of a tree being numbered as in a wide heap."""
     trees = (
