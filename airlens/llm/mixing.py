@@ -44,7 +44,7 @@ class Mixture:
     _id_col: str
 
     def usage(self) -> DataFrame:
-        """Per document: its id, ``size``, its source's size and target, and the tokens ``taken``."""
+        """Per document: its id, ``size``, its source's size and target, and tokens ``taken``."""
         taken = self.pieces.groupBy("id").agg(F.sum("length").alias("taken"))
         return self._packed.join(taken, "id", "left").select(
             F.col("id").alias(self._id_col),
@@ -138,7 +138,8 @@ def mix_sources(
         shard_blocks,
         seed,
     )
-    slots = spark.range(schedule.n_shards).mapInArrow(schedule.fill_shards, _SLOTS)
+    # Spark would size the slots by the few shard numbers that they come from, and broadcast them.
+    slots = spark.range(schedule.n_shards).mapInArrow(schedule.fill_shards, _SLOTS).hint("merge")
     pieces = (
         _block_pieces(packed, block_tokens)
         .join(slots, ["source_index", "block"])
