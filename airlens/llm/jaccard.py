@@ -11,9 +11,11 @@ and two filters that cannot lose a link decide which trees a set enters:
 
 A tree that is too large for one task is cut into tiles. To find groups, each set is first compared
 in one tree only, and each tile with one other. That connects most near copies at linear cost.
-Afterwards only tiles that still hold different groups have to meet.
+Afterwards the top level of each tree is traversed as a join, and only those tiles meet that hold
+different groups and could overlap enough.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -25,13 +27,15 @@ from pyspark.sql import functions as F
 
 from airlens.llm.components import Components
 from airlens.llm.shingles import shingle_set
-from airlens.llm.signature_tree import SignatureTree
+from airlens.llm.signature_tree import SignatureTree, suffices
 from airlens.operators.relational import first_per_key, lookup_join, sized_for_join
 from airlens.scratch import materialize
 
 # What a set weighs in a tile besides its shingles, which bounds the number of short ones.
 _SET_WEIGHT = 1024
 _TILES_PER_PARENT = 16
+# The most bands into which a large tree cuts the range of sizes that a partner may have.
+_MAX_BANDS = 16
 # Tiles shrink to spread a small job evenly, but not below this weight.
 _MIN_SHARE = 1 << 16
 
@@ -56,7 +60,8 @@ class JaccardJoin:
         entries = self._entries.withColumn("group", F.col("id"))
         first_cells = _linear_cells(entries.filter("is_main"), self._tile_weight)
         found = Components().joined_by(self._merges(first_cells))
-        other_cells = _exhaustive_cells(found.relabel(entries, "group"), self._tile_weight)
+        entries = found.relabel(entries, "group")
+        other_cells = _exhaustive_cells(entries, self._threshold, self._tile_weight)
         found = found.joined_by(self._merges(other_cells))
         return found.relabel(self.members, "representative").select(
             F.col("id").alias(self._id_col),
@@ -79,8 +84,10 @@ class JaccardJoin:
             similarity = overlap / (sizes[first] + sizes[second] - overlap)
             return pa.table({"id_a": low, "id_b": high, "similarity": similarity})
 
-        cells = _exhaustive_cells(self._entries.withColumn("group", F.col("id")), self._tile_weight)
-        return self._per_cell(cells, all_links, "id_a long, id_b long, similarity double").distinct()
+        entries = self._entries.withColumn("group", F.col("id"))
+        cells = _exhaustive_cells(entries, threshold, self._tile_weight)
+        links = self._per_cell(cells, all_links, "id_a long, id_b long, similarity double")
+        return links.distinct()
 
     def _merges(self, cells: DataFrame) -> DataFrame:
         """Each group that the links of a cell connect to a smaller one, with the smallest such."""
@@ -90,7 +97,7 @@ class JaccardJoin:
             tree, before = _tree_of(cell), cell["group"].to_numpy()
             linked = [number for link in tree.links(threshold, merge=True) for number in link[:2]]
             moved = {before[n]: tree.group[n] for n in linked if before[n] != tree.group[n]}
-            return pa.table([np.fromiter(ids, np.int64) for ids in (moved, moved.values())], ["a", "b"])
+            return pa.table({"a": np.fromiter(moved, int), "b": np.fromiter(moved.values(), int)})
 
         return self._per_cell(cells, merges, "a long, b long")
 
@@ -115,8 +122,8 @@ def jaccard_join(
     Whole texts count, and a similarity exactly at the threshold links. A null or wordless text has
     the empty set and links with nothing. Ids are integers: rows that repeat one are a single
     document with the largest of their sets, and rows without one take no part. Other columns are
-    ignored, and no rows give no rows. A task holds two tiles of up to about ``tile_weight`` shingles;
-    results do not depend on it.
+    ignored, and no rows give no rows. A task holds two tiles of up to about ``tile_weight``
+    shingles; results do not depend on it.
     """
     ratio = Fraction(threshold).limit_denominator(10**6)
     if not 0 < ratio <= 1:
@@ -210,6 +217,9 @@ def _tree_entries(sets: DataFrame, spare: Column) -> DataFrame:
         .select(
             F.xxhash64("level", "first").alias("tree"),
             "id",
+            "size",
+            # The most that it can overlap with a set whose first common shingle is of this class.
+            (F.col("size") - F.col("n_rarer")).alias("reach"),
             (F.col("size") + _SET_WEIGHT).alias("weight"),
             (F.col("n_rarer") + F.col("count") > spare).alias("is_main"),
         )
@@ -229,7 +239,7 @@ def _linear_cells(entries: DataFrame, tile_weight: int) -> DataFrame:
         .agg(F.ceil(F.sum("weight") / tile_weight).alias("n_tiles"), F.count("*").alias("n_sets"))
         .filter(F.col("n_sets") > 1)
     )
-    tile = _tile_among("n_tiles")
+    tile = _tile()
     children = F.sequence(tile * _TILES_PER_PARENT + 1, (tile + 1) * _TILES_PER_PARENT)
     return (
         lookup_join(entries, trees, ["tree"])
@@ -239,35 +249,57 @@ def _linear_cells(entries: DataFrame, tile_weight: int) -> DataFrame:
     )
 
 
-def _exhaustive_cells(entries: DataFrame, tile_weight: int) -> DataFrame:
-    """Cells of two tiles, such that any two sets of a tree meet unless they are of one group.
+def _exhaustive_cells(entries: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
+    """Cells of two tiles, in which all sets of a tree meet that could link two groups."""
+    placed = _in_top_nodes(entries, threshold, tile_weight)
+    nodes = placed.groupBy("tree", "node", "is_pure").agg(
+        F.min("size").alias("min_size"),
+        F.max("reach").alias("reach"),
+        F.ceil(F.sum("weight") / tile_weight).alias("n_tiles"),
+    )
+    other = F.col("other")
+    overlap, both_sizes = F.least("reach", other["reach"]), F.col("min_size") + other["min_size"]
+    meetings = (
+        nodes.join(nodes.select("tree", F.struct("*").alias("other")), "tree")
+        .filter(suffices(overlap, both_sizes, threshold) & ~(F.col("is_pure") & other["is_pure"]))
+        .select("node", "n_tiles", other["node"].alias("partner"), other["n_tiles"].alias("n"))
+    )
+    tiles = F.array(F.xxhash64("node", _tile()), F.xxhash64("partner", "partner_tile"))
+    return (
+        lookup_join(placed, meetings, ["node"])
+        .withColumn("partner_tile", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .withColumn("cell", F.xxhash64(F.sort_array(tiles)))
+    )
+
+
+def _in_top_nodes(entries: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
+    """The entries of trees that hold several groups, each with its ``node`` below the root.
 
-    The heaviest group of a tree gets the last tiles, which need not meet each other.
+    A small tree is one node. A large one is split into bands of size and reach, finer the more
+    tiles it has, and its heaviest group gets pure nodes, which need not meet each other.
     """
     trees = (
         entries.groupBy("tree", "group")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("tree")
         .agg(
+            F.count("*").alias("n_groups"),
             F.max_by("group", "weight").alias("heaviest"),
-            F.ceil(F.max("weight") / tile_weight).alias("n_pure"),
-            F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("n_mixed"),
+            F.floor(F.sqrt(F.sum("weight") / (2 * tile_weight))).alias("n_bands"),
         )
-        .filter(F.col("n_mixed") > 0)
+        .filter(F.col("n_groups") > 1)
     )
-    is_pure, n_mixed = F.col("group") == F.col("heaviest"), F.col("n_mixed")
-    tile = F.when(is_pure, n_mixed + _tile_among("n_pure")).otherwise(_tile_among("n_mixed"))
-    n_to_meet = F.when(is_pure, n_mixed).otherwise(n_mixed + F.col("n_pure"))
+    fineness = F.least("n_bands", F.lit(_MAX_BANDS)) / -math.log(min(threshold, 0.99))
+    bands = (F.floor(F.log(name) * fineness) for name in ("size", "reach"))
     return (
         lookup_join(entries, trees, ["tree"])
-        .withColumns({"tile": tile, "other": F.explode(F.sequence(F.lit(0), n_to_meet - 1))})
-        .filter("tile != other")
-        .withColumn("cell", F.xxhash64("tree", F.sort_array(F.array("tile", "other"))))
+        .withColumn("is_pure", F.expr("n_bands > 0 AND group = heaviest"))
+        .withColumn("node", F.xxhash64("tree", "is_pure", *bands))
     )
 
 
-def _tile_among(n_tiles: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(n_tiles))
+def _tile() -> Column:
+    return F.pmod(F.xxhash64("id"), F.col("n_tiles"))
 
 
 def _tree_of(cell: pa.Table) -> SignatureTree:

@@ -51,7 +51,7 @@ class SignatureTree:
             if low == high:
                 continue
             overlap = len(np.intersect1d(self._set(first), self._set(second), assume_unique=True))
-            if _suffices(overlap, self._sizes[first] + self._sizes[second], threshold):
+            if suffices(overlap, self._sizes[first] + self._sizes[second], threshold):
                 if merge:
                     self.group[self.group == high] = low
                 yield first, second, overlap
@@ -59,7 +59,7 @@ class SignatureTree:
     def _candidates(self, a: _Node, b: _Node, threshold: Fraction) -> Iterator[tuple[int, int]]:
         common_bits = int(np.bitwise_count(a.bitmap & b.bitmap).sum())
         most = min(common_bits + min(a.hidden, b.hidden), a.max_size, b.max_size)
-        if not _suffices(most, a.min_size + b.min_size, threshold) or self._is_one_group(a, b):
+        if not suffices(most, a.min_size + b.min_size, threshold) or self._is_one_group(a, b):
             return
         if len(a.sets) < len(b.sets):
             a, b = b, a
@@ -81,7 +81,7 @@ class SignatureTree:
         first, second = a.sets[rows], b.sets[columns]
         common = np.bitwise_count(self._bitmaps[first] & self._bitmaps[second])
         most = common.sum(axis=1, dtype=int) + np.minimum(self._hidden[first], self._hidden[second])
-        possible = _suffices(most, self._sizes[first] + self._sizes[second], threshold)
+        possible = suffices(most, self._sizes[first] + self._sizes[second], threshold)
         return zip(first[possible].tolist(), second[possible].tolist())
 
     def _is_one_group(self, a: _Node, b: _Node) -> bool:
@@ -104,7 +104,8 @@ class SignatureTree:
         return _Node(sets, combined, int(sizes.min()), int(sizes.max()), hidden, children)
 
 
-def _suffices(overlap, both_sizes, threshold: Fraction):
+def suffices(overlap, both_sizes, threshold: Fraction):
+    """Whether two sets with this overlap link. It takes numbers, arrays or columns."""
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airlens.llm.components import Components
-from airlens.llm.jaccard import drop_near_copies, jaccard_join
+from airlens.llm.jaccard import JaccardJoin, drop_near_copies, jaccard_join
 from airlens.llm.signature_tree import SignatureTree
 from tests.compare import values
 from tests.llm import brute_force
@@ -96,6 +96,25 @@ def test_join_equals_all_pairs_when_a_third_are_near_copies(width, threshold, ti
     ]
 
 
+def test_work_grows_in_step_with_a_family_of_near_copies_and_near_misses(monkeypatch):
+    original, dealt = prose(1, 200).split(), []
+    per_cell = JaccardJoin._per_cell
+
+    def counting(join, cells, *arguments):
+        dealt.append(cells.count())
+        return per_cell(join, cells, *arguments)
+
+    def member(n):
+        places = [10 + n % 150 + 6 * edit for edit in range(1 if n % 2 else 6)]
+        return " ".join(f"own{n}" if i in places else word for i, word in enumerate(original))
+
+    monkeypatch.setattr(JaccardJoin, "_per_cell", counting)
+    family = documents((n, member(n)) for n in range(6000))
+    groups = jaccard_join(family, tile_weight=30_000).groups()
+    assert values(groups, "doc_id", "component_id") == [(n, 1 if n % 2 else n) for n in range(6000)]
+    assert sum(dealt) < 3 * 6000
+
+
 def test_first_of_each_group_stays_with_all_its_columns_and_repeats():
     text = prose(1, 50)
     rows = [(5, text), (5, text), (5, "shorter"), (6, text + " x"), (6, text + " x"), (None, text)]
