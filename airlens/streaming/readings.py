@@ -88,7 +88,7 @@ def stream_latest_reading(incoming: Landing, warehouse: Warehouse) -> StreamingQ
     def candidates(raw: DataFrame) -> DataFrame:
         return with_plain_names(raw).selectExpr(*table.schema.names)
 
-    stored = warehouse.live.read().withColumn("arrival_id", F.lit(None).cast("long"))
+    stored = warehouse.live.read_with_cold().withColumn("arrival_id", F.lit(None).cast("long"))
     table.load_once(lambda: newest(candidates(stored)))
     return incoming.consume(
         candidates(incoming.read(warehouse.spark, schemas.INCOMING_READINGS)),
