@@ -42,6 +42,8 @@ _FURNITURE_NAME = re.compile(
 # Class names that describe an element's surroundings or subject, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond every character already, and thousands would make the parser fail.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _TAG_START = re.compile(r"<[A-Za-z/!]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,6 +75,7 @@ class _Element(NamedTuple):
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page in order. A piece of furniture is one tag, and its text is left out."""
     reader = _Reader()
+    html = _DECIMAL_REFERENCE.sub(r"&#\1", html)
     cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
     reader.feed(html[: cut_off_tag.start()] if cut_off_tag else html)
     reader.close()

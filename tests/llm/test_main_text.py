@@ -91,6 +91,7 @@ def test_odd_pages(model):
         (f"<article><h1>Lead</h1></article><article><p>{prose(1, 90)}</p></article>", "Lead"),
         (f"<main>{LINKS}<h1><a>Up</a></h1><p>See <a>this page</a></p>{LINKS}", "Up\nSee this page"),
         ('<div class="commentary">Ours</div><div id="commentlist">Not our words</div>', "Ours"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
     ]
