@@ -94,14 +94,14 @@ def encode_documents(
     *,
     text_col: str = "text",
     round_trip: bool = False,
-    slab_bytes: int = 12 << 20,
+    slab_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add ``token_ids``; with ``round_trip`` also ``decoded``, the bytes that they decode to.
 
     There are no special tokens: their strings are ordinary text. A null text is encoded as the
     empty one, to no ids. Texts of any length are encoded whole, and each row by itself, repeated or
     not. Columns of those two names are replaced and all others kept. No rows give no rows. A task
-    needs some twenty times ``slab_bytes`` of memory; the ids do not depend on it.
+    needs some thirty times ``slab_bytes`` of memory; the ids do not depend on it.
     """
     types = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
 

@@ -6,15 +6,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 1 << 20
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def map_texts(
@@ -26,10 +27,18 @@ def map_texts(
     """A column of type ``returns``, which ``compute`` derives from slabs of whole texts.
 
     It is handed null as the empty text, and U+FFFD for bytes that are not UTF-8.
+
+    Spark's default Arrow batch of 64 MB is held several times over outside the heap, where it
+    counts against an executor's overhead. So the session gets a smaller one, unless it has set its
+    own.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(compute, slabs(batches, slab_bytes))
+        # Workers outlive their task, and would sit on this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 
