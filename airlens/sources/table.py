@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 
 from airlens.functions.times import start_of_day, utc_day
 from airlens.location import Location
-from airlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe, stacked
+from airlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe, named, stacked
 from airlens.scratch import materialize
 
 PERIOD_STARTS: dict[str, Callable[[date], date]] = {
@@ -91,8 +91,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which such rows fall: at most the periods times the buckets."""
-        names = rows.withColumns(self._partitioning).select(self._partition_name())
-        return sorted(name for (name,) in names.distinct().collect())
+        touched = rows.select(*named(self._partitioning)).distinct()
+        return sorted(name for (name,) in touched.select(self._partition_name()).collect())
 
     def note(self, name: str) -> Location:
         """A small file beside the table, in which a job notes what it must finish after a stop."""

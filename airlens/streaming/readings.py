@@ -53,19 +53,19 @@ def stream_hourly(stored_readings: Landing, warehouse: Warehouse) -> StreamingQu
                 f"{table.location.uri} was filled under another checkpoint. Restore that one, or "
                 "empty the table and stream all readings again."
             )
-        totals = materialize(add_hourly_totals(batch))
-        partitions = table.partitions_of(totals)
+        partitions = table.partitions_of(batch)
         last_batch = table.read_partitions(partitions).agg(F.max("batch_id")).first()[0]
         stamp = {"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)}
 
         def add_batch(stored: DataFrame) -> DataFrame:
+            totals = materialize(add_hourly_totals(batch))
             hours = sized_for_join(totals.select(*table.key))
             touched = join_null_safe(stored, hours, table.key, "left_semi")
             added = add_hourly_totals(totals.unionByName(touched.drop(*stamp))).withColumns(stamp)
             return join_null_safe(stored, hours, table.key, "left_anti").unionByName(added)
 
         if last_batch is None:
-            table.revise(lambda _: totals.withColumns(stamp), partitions)
+            table.revise(lambda _: add_hourly_totals(batch).withColumns(stamp), partitions)
         elif last_batch < batch_id:
             table.revise(add_batch, partitions)
 
