@@ -36,8 +36,8 @@ _SET_WEIGHT = 1024
 _TILES_PER_PARENT = 16
 # The most bands into which a large tree cuts the range of sizes that a partner may have.
 _MAX_BANDS = 16
-# Tiles shrink to spread a small job evenly, but not below this weight.
-_MIN_SHARE = 1 << 16
+# In a small job, tiles shrink until a pair is a fair share for a task, but not below this weight.
+_MIN_TILE_WEIGHT = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ def jaccard_join(
     whole_sets = with_set(lookup_join(texts, wanted, ["id"]), 1.0)
     sets = materialize(_largest_per_id(whole_sets).drop("fingerprint"))
     entries = materialize(_tree_entries(sets, spare))
-    tile_weight = min(tile_weight, max(_fair_share(entries), _MIN_SHARE))
+    tile_weight = min(tile_weight, max(_fair_share(entries) // 2, _MIN_TILE_WEIGHT))
     return JaccardJoin(members.drop("fingerprint"), sets, entries, ratio, tile_weight, id_col)
 
 
