@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -41,6 +42,18 @@ _FURNITURE_NAME = re.compile(
 )
 # Class names that describe an element's surroundings or subject, such as "has-sidebar".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
+# Headings that open a box of reader comments, teasers or adverts.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |no |reader |user )?comments?( ?\(\d+\))?|\d+ (repl(y|ies)|responses?)"
+    r"|(add|leave|post) a (comment|reply)|related (articles|links|posts|stories)"
+    r"|you (may|might) also like|most (popular|read)|share this|advertisement|sponsored",
+    re.IGNORECASE,
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# A heading opens its box if it ends within this many tokens of the box's start.
+_OPENING_TOKENS = 12
+# A page is read again for each misleadingly named element around its headline, up to this often.
+_MAX_WRAPPERS = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond every character already, and thousands would make the parser fail.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -70,25 +83,51 @@ class _Element(NamedTuple):
     place: Place
     # The enclosing element that makes this one furniture, if any.
     furniture: str
+    first_token: int
 
 
 def page_tokens(html: str) -> list[Token]:
-    """The tokens of a page in order. A piece of furniture is one tag, and its text is left out."""
-    reader = _Reader()
+    """The tokens of a page in order. A piece of furniture is one tag, and its text is left out.
+
+    Names such as "content-sidebar-wrap" mislead. An element that is furniture by name alone counts
+    as layout if it hides the headline, and most of the page's prose with it.
+    """
     html = _DECIMAL_REFERENCE.sub(r"&#\1", html)
     cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
-    reader.feed(html[: cut_off_tag.start()] if cut_off_tag else html)
-    reader.close()
-    return reader.tokens
+    html = html[: cut_off_tag.start()] if cut_off_tag else html
+    wrappers = []
+    strict = lenient = _Reader(html, wrappers)
+    while lenient.around_headline and len(wrappers) < _MAX_WRAPPERS:
+        wrappers.append(lenient.around_headline)
+        lenient = _Reader(html, wrappers)
+    is_misled = wrappers and _prose_words(lenient.tokens) > 4 * _prose_words(strict.tokens)
+    return lenient.tokens if is_misled else strict.tokens
+
+
+def _prose_words(tokens: list[Token]) -> int:
+    return sum(len(token.text.split()) for token in tokens if token.feature not in ("a", "h1"))
 
 
 class _Reader(HTMLParser):
-    def __init__(self):
+    """Reads a page, ignoring the names of the ``wrappers``: elements by their number from 1."""
+
+    def __init__(self, html: str, wrappers: Container[int]):
         super().__init__()
         self.tokens: list[Token] = []
-        self._open = [_Element("", "body", Place(), "")]
+        self._wrappers = wrappers
+        self._open = [_Element("", "body", Place(), "", 0)]
         self._n_open = Counter()
-        self._article_numbers = count(1)
+        self._article_numbers, self._element_numbers = count(1), count(1)
+        # The latest piece of furniture if only its name made it one, and that around each h1.
+        self._named, self._named_around_headlines = 0, []
+        self._shows_headline = False
+        self.feed(html)
+        self.close()
+
+    @property
+    def around_headline(self) -> int:
+        """The element whose name hides the last headline; 0 if there is none, or one shows."""
+        return 0 if self._shows_headline else max(self._named_around_headlines, default=0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_implied(tag)
@@ -100,24 +139,30 @@ class _Reader(HTMLParser):
         if "article" in (tag, role) and furniture in ("", "form"):
             number = place.article or next(self._article_numbers)
             place, furniture = place._replace(article=number), ""
-        if furniture in ("", "form") and _is_furniture(tag, attributes, any(parent.place)):
+        element_number, first_token = next(self._element_numbers), len(self.tokens)
+        if furniture in ("", "form") and self._starts_furniture(element_number, tag, attributes):
             furniture = tag
             self.tokens.append(Token("<furniture>", "", tag in _BLOCKS, parent.place))
         elif not furniture:
             self.tokens.append(Token(f"<{tag}>", "", tag in _BLOCKS, parent.place))
+        if tag == "h1":
+            self._shows_headline |= not furniture
+            self._named_around_headlines.append(self._named)
         if tag not in _VOID:
             in_link = "a" in (tag, parent.text_feature) and "h1" not in (tag, parent.text_feature)
             feature = "a" if in_link else tag if tag in _BLOCKS else parent.text_feature
-            self._open.append(_Element(tag, feature, place, furniture))
+            self._open.append(_Element(tag, feature, place, furniture, first_token))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         """End the innermost element of this name, and any left open inside it."""
         while self._n_open[tag]:
-            name, _, _, furniture = self._open.pop()
+            name, _, _, furniture, _ = self._open.pop()
             self._n_open[name] -= 1
             if not furniture:
                 self.tokens.append(Token(f"<{name}>", "", name in _BLOCKS, self._open[-1].place))
+                if name in _SUBHEADINGS:
+                    self._judge_box_by_heading()
             if name == tag:
                 return
 
@@ -130,6 +175,26 @@ class _Reader(HTMLParser):
         """Skip ``<![...]>`` as browsers do, where the standard parser fails on unknown kinds."""
         return self.parse_bogus_comment(i, report)
 
+    def _starts_furniture(self, number: int, tag: str, attributes: dict[str, str]) -> bool:
+        in_content = any(self._open[-1].place)
+        if _is_furniture(tag, attributes, in_content):
+            self._named = 0
+            return True
+        if number not in self._wrappers and _has_furniture_name(tag, attributes, in_content):
+            self._named = number
+            return True
+        return False
+
+    def _judge_box_by_heading(self) -> None:
+        """Make furniture of the open box if all its text so far is a heading like "3 comments"."""
+        box = self._open[-1]
+        if box.name in ("div", "section") and len(self.tokens) - box.first_token <= _OPENING_TOKENS:
+            opening = self.tokens[box.first_token :]
+            heading = " ".join("".join(token.text for token in opening).split())
+            if _FURNITURE_HEADING.fullmatch(heading.rstrip(":")):
+                self.tokens[box.first_token :] = [opening[0]._replace(feature="<furniture>")]
+                self._open[-1], self._named = box._replace(furniture=box.name), 0
+
     def _end_implied(self, tag: str) -> None:
         if tag in _BLOCKS and tag != "br":
             self.handle_endtag("p")
@@ -148,13 +213,18 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> boo
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
     return (
-        any(map(_FURNITURE_NAME.fullmatch, words))
-        or ("header" in words and not in_content and words.isdisjoint({"entry", "post"}))
-        or attributes.get("role") in _FURNITURE_ROLES
+        attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
+
+
+def _has_furniture_name(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    heads_content = in_content or not words.isdisjoint({"article", "entry", "post", "story"})
+    return any(map(_FURNITURE_NAME.fullmatch, words)) or ("header" in words and not heads_content)

@@ -89,6 +89,27 @@ class JaccardJoin:
         links = self._per_cell(cells, all_links, "id_a long, id_b long, similarity double")
         return links.distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: its id and ``n_links``, the number of other documents that it links with.
+
+        It costs as much as ``pairs``. Documents with equal sets are counted, never paired.
+        """
+        classes = self.members.groupBy("representative").agg(F.count("*").alias("n_members"))
+        ends = F.array(F.array("id_a", "id_b"), F.array("id_b", "id_a"))
+        partners = self.pairs().select(F.explode(ends).alias("ends"))
+        partners = partners.selectExpr("ends[0] as own", "ends[1] as representative")
+        copied = materialize(classes.filter("n_members > 1"))
+        reached = partners.join(sized_for_join(copied), "representative", "left")
+        totals = (
+            copied.selectExpr("representative", "n_members - 1 as n")
+            .union(reached.selectExpr("own", "coalesce(n_members, 1)"))
+            .groupBy("representative")
+            .agg(F.sum("n").alias("n"))
+        )
+        return lookup_join(self.members, totals, ["representative"], "left").select(
+            F.col("id").alias(self._id_col), F.coalesce("n", F.lit(0)).alias("n_links")
+        )
+
     def _merges(self, cells: DataFrame) -> DataFrame:
         """Each group that the links of a cell connect to a smaller one, with the smallest such."""
         threshold = self._threshold

@@ -96,6 +96,17 @@ def test_join_equals_all_pairs_when_a_third_are_near_copies(width, threshold, ti
     ]
 
 
+def test_link_counts_include_every_copy_of_a_partner():
+    text = prose(1, 50)
+    texts = [text] * 5 + [f"{text} x"] * 2 + [f"{text} {prose(2, 12)}", *[prose(3, 9)] * 2]
+    by_id = dict(enumerate([*texts, prose(4, 30), None, None, "", ""]))
+    links = brute_force.similar_pairs(by_id, 5, "0.8")
+    counts = jaccard_join(documents(by_id.items())).link_counts()
+    assert values(counts, "doc_id", "n_links") == [
+        (n, sum(n in pair for pair in links)) for n in by_id
+    ]
+
+
 def test_work_grows_in_step_with_a_family_of_near_copies_and_near_misses(monkeypatch):
     original, dealt = prose(1, 200).split(), []
     per_cell = JaccardJoin._per_cell

@@ -77,6 +77,38 @@ def test_furniture_is_left_out_even_inside_the_article(model):
     assert extracted([html], model) == ["Fish & chips\nOne link.\ncafé €5 <b>\nNext\nA\nC"]
 
 
+def test_unnamed_boxes_are_known_by_the_heading_that_opens_them(model):
+    story, remark = prose(1, 40), prose(2, 200)
+
+    def with_box(heading):
+        box = f"<div>\n<h3>{heading}</h3><p>{remark}</p></div>"
+        return f"<div><h1>Our title</h1><p>{story}</p></div>{box}"
+
+    furniture = ["Comments", "<b>12</b> Responses", "Comments (3)", "Related\n posts:"]
+    assert extracted(map(with_box, furniture), model) == [f"Our title\n{story}"] * 4
+    section = f"<div><p>{story}</p><h2>Comments</h2><p>{remark}</p></div>"
+    assert extracted([with_box("Comments on the draft"), section], model) == [
+        f"Our title\n{story}\nComments on the draft\n{remark}",
+        f"{story}\nComments\n{remark}",
+    ]
+
+
+def test_layout_with_a_misleading_name_does_not_hide_the_article(model):
+    story, aside = prose(1, 60), f'<div class="sidebar"><p>{prose(2, 300)}</p></div>'
+    article = '<div class="story-header"><h1>Our own long title of eight words here</h1></div>'
+    article += f"<p>{story}</p>"
+    notice = f'<div class="cookie-wall"><h1>Privacy</h1><p>{prose(3, 900)}</p></div>'
+    wrapped = [
+        f'<div class="content-sidebar-wrap"><article>{article}</article>{aside}</div>',
+        f'<div id="nav-pusher"><div class="right-rail"><div>{article}</div>{aside}</div></div>',
+        f"<div>{article}</div>{notice}",
+    ]
+    assert extracted(wrapped, model) == [f"Our own long title of eight words here\n{story}"] * 3
+    masthead = '<div class="masthead"><h1>Site</h1>{}</div>'
+    others = [masthead.format("Our motto") + f"<p>{story}</p>", masthead.format("")]
+    assert extracted(others, model) == [story, ""]
+
+
 def test_odd_pages(model):
     long = [prose(n, 20) for n in range(20_000)]
     cases = [
