@@ -8,6 +8,7 @@ random strings, which no pattern could tell from well-known constants.
 Everything here is a Spark SQL expression. No candidate is stored or returned in clear.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,14 +72,16 @@ class SecretScan:
         secrets = F.transform("spans", lambda found: found.dropFields("priority"))
         return self._with_field(per_row, "secrets", F.coalesce(secrets, F.array()))
 
-    def redacted(self) -> DataFrame:
+    def redacted(self, keep: Collection[str] = ()) -> DataFrame:
         """Every input row, with each secret replaced by its verdict, as in ``[LIVE]``.
 
-        Overlapping spans share one marker. A text without secrets, or null, is unchanged.
+        Secrets with a verdict in ``keep``, such as ``example``, stay readable. Overlapping spans
+        share one marker. A text without secrets, or null, is unchanged.
         """
         earlier = _by_position().rowsBetween(Window.unboundedPreceding, -1)
         per_row = (
-            self.findings.withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+            self.findings.filter(~F.col("verdict").isin(list(keep)))
+            .withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
             .groupBy(*_ROW)
             .agg(
                 F.sort_array(F.collect_list(F.struct("start", "resume", "verdict"))).alias("cuts"),

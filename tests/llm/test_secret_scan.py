@@ -67,5 +67,14 @@ def test_redaction_keeps_every_row_and_all_other_text():
     ]
 
 
+def test_redaction_can_leave_widely_copied_examples_readable():
+    manuals = [(n, ACCESS, f"owner{n}") for n in range(5)]
+    scan = scan_secrets(documents([*manuals, (5, f"{ACCESS} {HEX} {ACCESS}", "acme")]))
+    assert values(scan.redacted(keep=["example"]), "doc_id", "text") == [
+        *(row[:2] for row in manuals),
+        (5, f"{ACCESS} [LIVE] {ACCESS}"),
+    ]
+
+
 def test_no_rows_give_no_rows():
     assert scan_secrets(documents([])).annotated().isEmpty()
