@@ -118,8 +118,8 @@ class _Reader(HTMLParser):
         self._open = [_Element("", "body", Place(), "", 0)]
         self._n_open = Counter()
         self._article_numbers, self._element_numbers = count(1), count(1)
-        # The latest piece of furniture if only its name made it one, and that around each h1.
-        self._named, self._named_around_headlines = 0, []
+        # The latest piece of furniture if only its name made it one, and the last such with an h1.
+        self._named = self._named_with_headline = 0
         self._shows_headline = False
         self.feed(html)
         self.close()
@@ -127,7 +127,7 @@ class _Reader(HTMLParser):
     @property
     def around_headline(self) -> int:
         """The element whose name hides the last headline; 0 if there is none, or one shows."""
-        return 0 if self._shows_headline else max(self._named_around_headlines, default=0)
+        return 0 if self._shows_headline else self._named_with_headline
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_implied(tag)
@@ -147,7 +147,7 @@ class _Reader(HTMLParser):
             self.tokens.append(Token(f"<{tag}>", "", tag in _BLOCKS, parent.place))
         if tag == "h1":
             self._shows_headline |= not furniture
-            self._named_around_headlines.append(self._named)
+            self._named_with_headline = self._named or self._named_with_headline
         if tag not in _VOID:
             in_link = "a" in (tag, parent.text_feature) and "h1" not in (tag, parent.text_feature)
             feature = "a" if in_link else tag if tag in _BLOCKS else parent.text_feature
