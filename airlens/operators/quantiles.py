@@ -24,9 +24,10 @@ class Shares(NamedTuple):
 
 
 def measure_shares(rows: DataFrame, key: Sequence[str], share_key: Sequence[str]) -> Shares:
-    """Count the rows of each share, now. This reads only the key and shuffles only counts."""
+    """Count the rows of each share, now and once. This reads only the key and shuffles counts."""
     groups = rows.groupBy(*key).count()
     sizes = groups.groupBy(*share_key).agg(F.sum("count").alias("size"), F.count("*").alias("n"))
+    sizes = materialize(sizes)
     largest, n_groups = sizes.agg(F.max("size"), F.sum("n")).first()
     return Shares(share_key, sizes, largest or 0, n_groups or 0)
 
