@@ -15,6 +15,7 @@ from airlens.operators.baseline import Baseline, baseline_from_sources, percenti
 from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
 from airlens.scratch import materialize
+from airlens.sources.table import Table
 from airlens.sources.warehouse import Marts, RawTables, Warehouse
 from airlens.standards import POLLUTANTS
 
@@ -150,8 +151,10 @@ def publish_marts(
     def publish_unified_and_derived() -> None:
         marts.unified.replace(views.unified)
         unified = marts.unified.read()
+        # The alerts end the longest chain of jobs, so its first one runs ahead of the rollups.
+        baseline = percentile_baseline(unified)
         run_together(
-            lambda: publish_alerts(views.live, percentile_baseline(unified), marts),
+            lambda: publish_alerts(views.live, baseline, marts),
             lambda: publish_rollups(unified, views.archive, marts),
             lambda: marts.stations.replace(rollups.station_dimension(unified)),
         )
@@ -175,6 +178,17 @@ def publish_rollups(unified: DataFrame, archive: DataFrame, marts: Marts) -> Non
 
 
 def publish_alerts(live: DataFrame, baseline: DataFrame, marts: Marts) -> None:
-    """Replace the baseline, and then the alerts with those that it raises."""
-    marts.baseline.replace(baseline)
-    marts.alerts.replace(detect_alerts(live, sized_for_join(marts.baseline.read())))
+    """Replace the baseline, and then the alerts with those that it raises.
+
+    In a version that is in use, each table keeps its rows until the new ones are computed and
+    saved beside it, so a failure on the way leaves it readable.
+    """
+
+    def store(table: Table, rows: DataFrame) -> None:
+        if marts.version:
+            table.revise(lambda _: rows)
+        else:
+            table.replace(rows)
+
+    store(marts.baseline, baseline)
+    store(marts.alerts, detect_alerts(live, sized_for_join(marts.baseline.read())))

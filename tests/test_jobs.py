@@ -5,10 +5,11 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.plans import dashboard, history, increments, ingest, notify, retention
-from airlens.plans.marts import MartViews, publish_marts
+from airlens.plans.marts import MartViews, publish_alerts, publish_marts
 from airlens.queries import alerts_sql, dashboard_sql, loading, loading_sql, marts_sql
 from airlens.queries.context import CITY, LOCAL_ZONE, store_rollups
 from airlens.sources.snapshot import Snapshot
@@ -99,6 +100,19 @@ def test_second_cycle_over_the_same_responses_does_nothing(snapshot):
     assert (warehouse.outbox.read().count(), warehouse.live.read().count()) == (n_sent, n_live)
 
 
+def test_published_alerts_stay_readable_when_their_rebuild_fails(snapshot, warehouse):
+    views, marts = MartViews(snapshot, AS_OF), warehouse.marts
+    publish_alerts(views.live, views.baseline, marts)
+    marts.version_note.write_note("1")
+    published = records(marts.alerts.read())
+    failing = views.live.filter(F.raise_error("failed on purpose").isNull())
+    with pytest.raises(Exception, match="on purpose"):
+        publish_alerts(failing, views.baseline, marts)
+    assert_same_rows(marts.alerts.read(), published)
+    publish_alerts(views.live.limit(0), views.baseline, marts)
+    assert published and marts.alerts.read().isEmpty()
+
+
 def test_publish_after_a_stop_gives_complete_marts_and_dashboard(snapshot, warehouse, tmp_path):
     stale = [{"station_id": 99, "hour_ts": AS_OF - timedelta(days=900)}]
     target = warehouse.spare_marts
