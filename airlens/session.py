@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Unlike the default encoding, this one has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A publish generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so executors need not look there whenever they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording where each column expression was made takes longer than making it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
