@@ -10,6 +10,7 @@ from airlens.functions import times
 from airlens.functions.labels import first_match, lookup
 from airlens.functions.numbers import any_of, fixed_point, rounded, total
 from airlens.operators.relational import (
+    balanced_join,
     first_per_key,
     for_station,
     lookup_join,
@@ -41,20 +42,38 @@ def detect_alerts(live: DataFrame, baseline: DataFrame, since: datetime | None =
 
     A reading is compared with the baseline under each name its station has had. A flag is null
     where value or limit is missing. Alerts never expire; ``since`` leaves out older readings.
-    ``live`` may be a stream. The baseline grows with the network, so callers that know its size
-    pass it through ``sized_for_join``.
+    ``live`` may be a stream. The baseline is joined as given, so that many small batches can share
+    one that went through ``sized_for_join``. For a whole table, use ``rebuild_alerts``.
     """
     if since is not None:
         live = live.filter(F.col("ts") >= times.as_utc(since))
-    readings = live.withColumn("hour_of_day", times.hour_of_day("ts")).selectExpr(
+    return _flagged(_values(live).join(_limits(baseline), _STATION_HOUR))
+
+
+def rebuild_alerts(live: DataFrame, baseline: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``detect_alerts`` over all stored readings, of which one station may hold any share.
+
+    The baseline is measured, unless it is known to have at most ``max_rows``.
+    """
+    return _flagged(balanced_join(_values(live), _limits(baseline), _STATION_HOUR, n_rows=max_rows))
+
+
+def _values(live: DataFrame) -> DataFrame:
+    return live.withColumn("hour_of_day", times.hour_of_day("ts")).selectExpr(
         *STATION, "ts AS alert_ts", "hour_of_day", *(f"{p} AS value_{p}" for p in POLLUTANTS)
     )
-    limits = baseline.selectExpr(
+
+
+def _limits(baseline: DataFrame) -> DataFrame:
+    return baseline.selectExpr(
         *_STATION_HOUR,
         "station_name AS baseline_name",
         *(f"p75_{p} AS limit_{p}" for p in POLLUTANTS),
     )
-    judged = readings.join(limits, _STATION_HOUR).selectExpr(
+
+
+def _flagged(compared: DataFrame) -> DataFrame:
+    judged = compared.selectExpr(
         "*", *(f"value_{p} > limit_{p} AS alert_{p}" for p in POLLUTANTS)
     )
     any_flag = " OR ".join(f"alert_{p}" for p in POLLUTANTS)

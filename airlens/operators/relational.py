@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from airlens.standards import POLLUTANTS
 MAX_BROADCAST_ROWS = 500_000
 # The most bytes of text that those rows may hold besides.
 MAX_BROADCAST_BYTES = 32 << 20
+# About the most rows of one key that a shuffled join leaves to one task.
+MAX_KEY_ROWS = 1_000_000
+# A key with that many rows is seen about this often by the draw that looks for hot keys.
+_SIGHTINGS = 200
+# The most keys that are salted. Any other holds less than one in this many rows.
+_MAX_HOT_KEYS = 100_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -50,25 +57,82 @@ def sized_for_join(
     advance, Spark does not shuffle the other side at all. A larger side gets a sort-merge join,
     whose hot partitions adaptive execution splits.
     """
-    text_bytes = []
-    if n_rows is None:
-        texts = [f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "binary")]
-        lengths = (F.sum(F.octet_length(name)) for name in texts)
-        n_rows, *text_bytes = rows.agg(F.count("*"), *lengths).first()
-    is_small = n_rows <= max_rows and sum(filter(None, text_bytes)) <= max_bytes
-    return F.broadcast(rows) if is_small else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(rows, n_rows, max_rows, max_bytes) else rows.hint("merge")
+
+
+def balanced_join(
+    rows: DataFrame,
+    side: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Join many rows, which may have a hot key, to a side with few rows per key.
+
+    The side is broadcast where ``sized_for_join`` would do so. Otherwise hot keys are salted.
+    """
+    if _is_small(side, n_rows, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(side), list(key), how)
+    return salted_join(rows, side, key, how)
 
 
 def lookup_join(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows, which may have a hot key, to a narrow aggregate on that key.
+    """A ``balanced_join`` to a narrow aggregate, stored first so that it is computed only once."""
+    return balanced_join(rows, materialize(per_key), key, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    side: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    max_key_rows: int = MAX_KEY_ROWS,
+) -> DataFrame:
+    """An inner or left sort-merge join of any kind that deals each hot key out to many tasks.
+
+    A key gets a salt for every ``max_key_rows`` of its rows, and its rows of ``side`` are repeated
+    for each. A row's salt comes from the partition that it is in, so even equal rows are parted.
+    Unlike adaptive skew handling, this needs no setting and holds whatever follows the join.
 
-    The aggregate is computed and counted first, to choose the join. Being stored, it also comes
-    straight from a shuffle if it is large, without which Spark would not split a hot partition.
+    The keys' sizes are estimated from a draw, which shapes the plan and never the result. A stream
+    has no sizes to estimate, and is joined unsalted.
     """
-    stored = materialize(per_key)
-    return rows.join(sized_for_join(stored), list(key), how)
+    taken = {name.lower() for name in (*rows.columns, *side.columns)}
+    salt = next(name for n in count() if (name := f"_salt{n}") not in taken)
+    hot = None if rows.isStreaming else materialize(_hot_keys(rows, key, salt, max_key_rows))
+    if hot is None or hot.isEmpty():
+        return rows.join(side.hint("merge"), list(key), how)
+    hot, n_salts = sized_for_join(hot), F.coalesce(salt, F.lit(1))
+    rows, side = (join_null_safe(each, hot, key, "left") for each in (rows, side))
+    dealt = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    repeated = side.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated.hint("merge"), [*key, salt], how).drop(salt)
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], name: str, max_key_rows: int) -> DataFrame:
+    """The keys that need more than one salt, with that number under ``name``."""
+    share = min(_SIGHTINGS / max_key_rows, 1.0)
+    return (
+        rows.select(*key)
+        .sample(share, seed=0)
+        .groupBy(*key)
+        .agg(F.ceil(F.count("*") / (share * max_key_rows)).alias(name))
+        .filter(F.col(name) > 1)
+        .orderBy(F.desc(name))
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
+def _is_small(rows: DataFrame, n_rows: int | None, max_rows: int, max_bytes: int) -> bool:
+    text_bytes = []
+    if n_rows is None:
+        texts = [f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "binary")]
+        lengths = (F.sum(F.octet_length(name)) for name in texts)
+        n_rows, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    return n_rows <= max_rows and sum(filter(None, text_bytes)) <= max_bytes
 
 
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions.geo import coordinate
 from airlens.functions.numbers import finite
-from airlens.operators.relational import first_per_key, sized_for_join
+from airlens.operators.relational import balanced_join, first_per_key
 from airlens.standards import POLLUTANTS
 
 # Raw column names and what the rest of the library calls them.
@@ -102,7 +102,7 @@ def winning_readings(competing: DataFrame, partitioned_by: Sequence[str] = ()) -
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw rows with the catalog's attributes in place of their own; unknown stations drop out."""
     attributes = catalog.select("objectid", *schemas.STATION_ATTRIBUTES)
-    return raw.drop(*schemas.STATION_ATTRIBUTES).join(sized_for_join(attributes), "objectid")
+    return balanced_join(raw.drop(*schemas.STATION_ATTRIBUTES), attributes, ["objectid"])
 
 
 def first_arrivals(incoming: DataFrame) -> DataFrame:

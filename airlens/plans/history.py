@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.concurrency import run_together
-from airlens.operators.relational import sized_for_join, with_running_total
+from airlens.operators.relational import balanced_join, with_running_total
 from airlens.plans.ingest import ingest_feed
 from airlens.plans.marts import publish_marts
 from airlens.scratch import materialize
@@ -83,6 +83,6 @@ def _stamped(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     files = parsed.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
     files = with_running_total(files, "last_id", F.col("n_lines"), ["file_name"])
     row_id = F.col("last_id") - F.col("n_lines") + F.col("line_no")
-    return lines.join(sized_for_join(files), "file_name").withColumns(
+    return balanced_join(lines, files, ["file_name"]).withColumns(
         {"id": row_id, "ingested_at": F.current_timestamp()}
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airlens.concurrency import run_together
 from airlens.functions.times import HOUR, bucket_number, hour_start, midnight_before
 from airlens.operators import rollups, staging
-from airlens.operators.alerts import detect_alerts
+from airlens.operators.alerts import rebuild_alerts
 from airlens.operators.baseline import Baseline, baseline_from_sources, percentile_baseline
 from airlens.operators.ranking import rank_stations, station_stats
 from airlens.operators.relational import sized_for_join
@@ -110,8 +110,7 @@ class MartViews:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        limits = sized_for_join(self.baseline, self._baseline.max_rows)
-        return detect_alerts(self.live, limits)
+        return rebuild_alerts(self.live, self.baseline, self._baseline.max_rows)
 
     @cached_property
     def ranking(self) -> DataFrame:
@@ -191,4 +190,4 @@ def publish_alerts(live: DataFrame, baseline: DataFrame, marts: Marts) -> None:
             table.replace(rows)
 
     store(marts.baseline, baseline)
-    store(marts.alerts, detect_alerts(live, sized_for_join(marts.baseline.read())))
+    store(marts.alerts, rebuild_alerts(live, marts.baseline.read()))

@@ -11,7 +11,7 @@ from airlens.functions.labels import first_match
 from airlens.functions.numbers import any_of
 from airlens.functions.parsing import parse_comma_number, parse_day_first_date
 from airlens.functions.times import midnight
-from airlens.operators.relational import sized_for_join
+from airlens.operators.relational import balanced_join
 from airlens.operators.staging import attach_station_metadata
 from airlens.sources.csv_folder import CsvFolder, cell_under, header_positions
 from airlens.standards import POLLUTANTS
@@ -41,7 +41,7 @@ def parse_lines(files: CsvFolder) -> DataFrame:
     layouts = files.headers.select(
         "file_name", F.transform(F.split("header", ";"), _target).alias("names")
     ).select("file_name", F.size("names").alias("width"), *header_positions(HEADER_PATTERNS))
-    lines = files.lines.join(sized_for_join(layouts), "file_name")
+    lines = balanced_join(files.lines, layouts, ["file_name"])
     parsed = lines.withColumn("cells", F.split("line", ";")).withColumns(
         {
             "fecha_medicion": midnight(parse_day_first_date(cell_under("fecha_medicion"))),
@@ -87,7 +87,7 @@ def loadable_rows(parsed: DataFrame, screened: DataFrame, catalog: DataFrame) ->
     """The dated lines of the files that passed screening, with their station's attributes."""
     loaded = screened.filter(F.col("status") == "loaded").select("file_name", _station_of_file())
     dated = parsed.filter(F.col("fecha_medicion").isNotNull())
-    return dated.join(sized_for_join(attach_station_metadata(loaded, catalog)), "file_name")
+    return balanced_join(dated, attach_station_metadata(loaded, catalog), ["file_name"])
 
 
 def _target(header: Column) -> Column:

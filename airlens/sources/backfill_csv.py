@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions import parsing
 from airlens.functions.numbers import all_of
-from airlens.operators.relational import first_per_key, sized_for_join
+from airlens.operators.relational import balanced_join, first_per_key
 from airlens.sources.csv_folder import CsvFolder, cell_under, header_positions
 from airlens.standards import POLLUTANTS
 
@@ -31,7 +31,7 @@ def parse_lines(files: CsvFolder) -> DataFrame:
         .select("file_name", *header_positions(_FIELDS))
     )
     non_blank = files.lines.filter(F.col("line").rlike(r"\S"))
-    lines = non_blank.join(sized_for_join(layouts), "file_name")
+    lines = balanced_join(non_blank, layouts, ["file_name"])
     text = lines.withColumn("cells", F.transform(_cells(F.col("line")), _unquoted)).select(
         "file_name", "line_no", *(cell_under(name).alias(f"text_{name}") for name in _FIELDS)
     )
