@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.relational import sized_for_join
+from airlens.operators.relational import balanced_join
 from airlens.scratch import materialize
 
 
@@ -22,9 +22,9 @@ class Components:
     def relabel(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the nodes in these columns by their roots."""
         for column in columns if self.n_rows else ():
-            lookup = sized_for_join(self.roots.toDF(column, "_root"), self.n_rows)
-            rows = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_root", column))
-            rows = rows.drop("_root")
+            roots = self.roots.toDF(column, "_root")
+            rows = balanced_join(rows, roots, [column], "left", n_rows=self.n_rows)
+            rows = rows.withColumn(column, F.coalesce("_root", column)).drop("_root")
         return rows
 
     def joined_by(self, links: DataFrame) -> "Components":

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from airlens.llm.components import Components
 from airlens.llm.shingles import shingle_set
 from airlens.llm.signature_tree import SignatureTree, suffices
-from airlens.operators.relational import first_per_key, lookup_join, sized_for_join
+from airlens.operators.relational import balanced_join, first_per_key, lookup_join, sized_for_join
 from airlens.scratch import materialize
 
 # What a set weighs in a tile besides its shingles, which bounds the number of short ones.
@@ -99,7 +99,7 @@ class JaccardJoin:
         partners = self.pairs().select(F.explode(ends).alias("ends"))
         partners = partners.selectExpr("ends[0] as own", "ends[1] as representative")
         copied = materialize(classes.filter("n_members > 1"))
-        reached = partners.join(sized_for_join(copied), "representative", "left")
+        reached = balanced_join(partners, copied, ["representative"], "left")
         totals = (
             copied.selectExpr("representative", "n_members - 1 as n")
             .union(reached.selectExpr("own", "coalesce(n_members, 1)"))
