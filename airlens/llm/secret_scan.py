@@ -48,6 +48,7 @@ _DETECTORS = (*BASE_DETECTORS, OPAQUE)
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your|xxxx|^(.)\1*+$"
 
 _ROW = ["id", "text_hash"]
+_POSITION = ["start", "end", "start_byte", "end_byte"]
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,9 @@ class SecretScan:
     """The outcome of ``scan_secrets``.
 
     ``findings`` has a row per secret in a text: the row's ``id`` and ``text_hash``, the ``kind``,
-    its ``start`` and ``end`` in code points (from 0, end exclusive), its ``secret_sha256``, the
-    ``n_repositories`` and ``n_owners`` that hold it, and the ``verdict``.
+    its ``start`` and ``end`` in code points (from 0, end exclusive), the same in UTF-8 as
+    ``start_byte`` and ``end_byte``, its ``secret_sha256``, the ``n_repositories`` and ``n_owners``
+    that hold it, and the ``verdict``.
     """
 
     findings: DataFrame
@@ -79,25 +81,30 @@ class SecretScan:
         share one marker. A text without secrets, or null, is unchanged.
         """
         earlier = _by_position().rowsBetween(Window.unboundedPreceding, -1)
+        cuts = F.sort_array(F.collect_list(F.struct("start_byte", "resume", "verdict")))
         per_row = (
             self.findings.filter(~F.col("verdict").isin(list(keep)))
-            .withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+            .withColumn("resume", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
             .groupBy(*_ROW)
-            .agg(
-                F.sort_array(F.collect_list(F.struct("start", "resume", "verdict"))).alias("cuts"),
-                F.max("end").alias("last_end"),
-            )
+            .agg(cuts.alias("cuts"), F.max("end_byte").alias("last_end"))
         )
-        text = F.col("row")[self._text_col]
 
-        def lead_and_marker(cut: Column) -> Column:
-            lead = F.substr(text, cut["resume"] + 1, cut["start"] - cut["resume"])
-            marker = F.format_string("[%s]", F.upper(cut["verdict"]))
-            return F.when(cut["start"] >= cut["resume"], F.concat(lead, marker))
+        def masked(content: Column) -> Column:
+            def lead_and_marker(cut: Column) -> Column:
+                n_bytes = cut["start_byte"] - cut["resume"]
+                lead = F.substr(content, cut["resume"] + 1, n_bytes).cast("string")
+                marker = F.format_string("[%s]", F.upper(cut["verdict"]))
+                return F.when(n_bytes >= 0, F.concat(lead, marker))
+
+            head = F.array_join(F.transform("cuts", lead_and_marker), "")
+            return F.concat(head, F.substr(content, F.col("last_end") + 1).cast("string"))
 
-        head = F.array_join(F.transform("cuts", lead_and_marker), "")
-        masked = F.concat(head, F.substr(text, F.col("last_end") + 1))
-        return self._with_field(per_row, self._text_col, F.coalesce(masked, text))
+        # A string is walked from its start for every cut, and a column is read anew for each. Bytes
+        # in a lambda's variable are neither, so a text with very many secrets takes linear time.
+        text = F.col("row")[self._text_col]
+        content = F.array(F.make_valid_utf8(text).cast("binary"))
+        result = F.when(F.col("cuts").isNull(), text).otherwise(F.transform(content, masked)[0])
+        return self._with_field(per_row, self._text_col, result)
 
     def _with_field(self, per_row: DataFrame, name: str, value: Column) -> DataFrame:
         found = sized_for_join(per_row, self.findings.count())
@@ -126,6 +133,7 @@ def scan_secrets(
     Null and empty texts hold no secrets. A null id, owner or repository is one value like any
     other. Repeated rows all get their spans, and add nothing to the counts. Other columns pass
     through under any name, except that ``annotated`` replaces ``secrets``. No rows give no rows.
+    Bytes that are not UTF-8 are read as U+FFFD.
     """
     rows = docs.select(
         F.col(id_col).alias("id"),
@@ -137,7 +145,7 @@ def scan_secrets(
         *_ROW,
         row[owner_col].cast("string").alias("owner"),
         row[repository_col].cast("string").alias("repository"),
-        row[text_col].alias("text"),
+        F.make_valid_utf8(row[text_col]).alias("text"),
     )
     matches = materialize(_matches(texts))
     holders = (
@@ -177,6 +185,7 @@ def _matches(texts: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "length": F.length(value),
+                "n_bytes": F.octet_length(value),
                 "secret_sha256": F.sha2(value, 256),
                 "is_candidate": (F.length(value) >= F.col("min_length")) & is_plausible,
                 "is_placeholder": value.rlike(_PLACEHOLDER),
@@ -195,6 +204,7 @@ def _steps(detector: Detector) -> Column:
             F.lit(detector.min_length).alias("min_length"),
             ordinal.alias("ordinal"),
             (F.length(pair["gap"]) + F.length(match)).alias("advance"),
+            (F.octet_length(pair["gap"]) + F.octet_length(match)).alias("advance_bytes"),
             F.regexp_extract(match, detector.pattern, detector.group).alias("value"),
         )
 
@@ -222,11 +232,13 @@ def _candidate_spans(matches: DataFrame) -> DataFrame:
         .distinct()
         .repartition(*_ROW)
         .withColumn("end", F.sum("advance").over(so_far).cast("int"))
+        .withColumn("end_byte", F.sum("advance_bytes").over(so_far).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("start_byte", F.col("end_byte") - F.col("n_bytes"))
         .filter("is_candidate")
         .withColumn("base_reach", base_reach)
         .filter(is_base | (F.col("end") > F.col("base_reach")))
-        .select(*_ROW, "kind", "priority", "start", "end", "secret_sha256", "is_placeholder")
+        .select(*_ROW, "kind", "priority", *_POSITION, "secret_sha256", "is_placeholder")
     )
 
 

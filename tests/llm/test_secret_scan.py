@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from airlens.llm.secret_scan import scan_secrets
 from tests.compare import records, values
 from tests.llm import brute_force
@@ -76,5 +78,23 @@ def test_redaction_can_leave_widely_copied_examples_readable():
     ]
 
 
+def test_a_long_list_of_checksums_is_redacted_whole():
+    lines = [f"paquete-ñ{n} {{}}" for n in range(60_000)]
+    listing = "\n".join(line.format(f"{n + 1:040x}") for n, line in enumerate(lines))
+    (redacted,) = values(scan_secrets(documents([(1, listing)])).redacted(), "text")
+    assert redacted.split("\n") == [line.format("[LIVE]") for line in lines]
+
+
+def test_broken_bytes_do_not_shift_the_redaction():
+    # Deliberately corrupted: the first bytes of longer characters, without the rest.
+    raw = [b"\xf0 \xe2 " + ACCESS.encode() + b" end", b"\xf0 clean"]
+    docs = documents(enumerate(map(bytes.hex, raw)))
+    redacted = scan_secrets(docs.withColumn("text", F.unhex("text").cast("string"))).redacted()
+    assert values(redacted.withColumn("text", F.col("text").cast("binary")), "doc_id", "text") == [
+        (0, "\ufffd \ufffd [LIVE] end".encode()),
+        (1, raw[1]),
+    ]
+
+
 def test_no_rows_give_no_rows():
     assert scan_secrets(documents([])).annotated().isEmpty()
