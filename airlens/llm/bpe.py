@@ -1,17 +1,15 @@
 """Byte-level byte-pair encoding, by replaying a vocabulary's merges over many words at once.
 
-A task takes its share of the corpus in slabs, and lays out each slab's distinct words as one linked
-list of bytes. An inverted index leads from each pair of neighbouring tokens to its positions in all
-those words. The merges are applied in rank order, each everywhere at once, and only the pairs
-beside a merged token are indexed anew. So a word is encoded once however often it occurs in the
-slab, a word of n bytes costs O(n log n), and no text is shuffled.
+A task takes its share of the corpus in slabs, and lays out the distinct words that it has not met
+before as one linked list of bytes. An inverted index leads from each pair of neighbouring tokens to
+its positions in all those words. The merges are applied in rank order, each everywhere at once, and
+only the pairs beside a merged token are indexed anew. So merging costs as much as the corpus has
+distinct words rather than occurrences, a word of n bytes costs O(n log n), and no text is shuffled.
 """
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +19,17 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.text import as_lists, as_struct, bounds_of, map_texts
+from airlens.llm.text import as_lists, as_struct, bounds_of, map_texts, slabs
 
 # How the GPT-2 family of vocabularies splits a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How many bytes of words and their ids a task remembers: some 400,000 words.
+LEXICON_BYTES = 16 << 20
+
 _NONE = -1
+# Only the words of this much text are Python strings at a time, which take ten times its memory.
+_SPLIT_BYTES = 1 << 16
 
 
 class Vocabulary:
@@ -66,18 +69,14 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._merged[found], _NONE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, none of which may be null."""
-        find_words = regex.compile(self.split_pattern).findall
-        numbers = defaultdict(count().__next__)
-        per_text = [
-            np.fromiter(map(numbers.__getitem__, find_words(text.as_py())), np.int32)
-            for text in texts
-        ]
-        words = [word.encode() for word in numbers]
-        numbers.clear()
-        occurrences = _MergeReplay(self, words).run().take(np.concatenate(per_text))
-        text_bounds = bounds_of([len(each) for each in per_text])
-        return pa.ListArray.from_arrays(occurrences.offsets.take(text_bounds), occurrences.values)
+        """The ids of each of one or more texts."""
+        return Lexicon(self).encode(texts)
+
+    def split(self, texts: pa.Array) -> pa.ChunkedArray:
+        """The words of each text, as bytes. No merge reaches across two of them."""
+        find_words, kind = regex.compile(self.split_pattern).findall, pa.list_(pa.binary())
+        parts = (part.to_pylist() for part in slabs([texts], _SPLIT_BYTES))
+        return pa.chunked_array([pa.array(map(find_words, part), kind) for part in parts], kind)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if it is null or holds a null or unknown id."""
@@ -88,6 +87,39 @@ class Vocabulary:
         return pc.if_else(ids.is_valid(), pc.binary_join(as_lists(pieces, lengths), b""), None)
 
 
+class Lexicon:
+    """The words met so far with their ids, so that merges are replayed for new words alone.
+
+    Whenever it outgrows ``max_bytes``, it keeps only the words of the latest texts.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = LEXICON_BYTES):
+        self._vocabulary, self._max_bytes = vocabulary, max_bytes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of one or more texts."""
+        words = self._vocabulary.split(texts)
+        text_bounds = bounds_of(pc.list_value_length(words).to_numpy())
+        entries = self._enter(pc.list_flatten(words))
+        occurrences = self._ids.take(entries)
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            latest = entries.unique()
+            self._words, self._ids = self._words.take(latest), self._ids.take(latest)
+        return pa.ListArray.from_arrays(occurrences.offsets.take(text_bounds), occurrences.values)
+
+    def _enter(self, words: pa.ChunkedArray) -> pa.Array:
+        """The number of each word's entry. Known words come first, and so keep their numbers."""
+        n_known = len(self)
+        entered = pa.concat_arrays([self._words, *words.chunks]).dictionary_encode()
+        new_ids = _MergeReplay(self._vocabulary, entered.dictionary[n_known:].to_pylist()).run()
+        self._words, self._ids = entered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return entered.indices[n_known:]
+
+
 def encode_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -104,9 +136,11 @@ def encode_documents(
     needs some thirty times ``slab_bytes`` of memory; the ids do not depend on it.
     """
     types = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
+    # Every task receives a copy of its own, still empty.
+    lexicon = Lexicon(vocabulary)
 
     def encode_slab(texts: pa.Array) -> pa.Array:
-        ids = vocabulary.encode(texts)
+        ids = lexicon.encode(texts)
         if round_trip:
             return as_struct(token_ids=ids, decoded=vocabulary.decode(ids))
         return as_struct(token_ids=ids)

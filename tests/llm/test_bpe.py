@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airlens.llm.bpe import Vocabulary, decode_ids, encode_documents
+from airlens.llm.bpe import Lexicon, Vocabulary, decode_ids, encode_documents
 from tests.compare import records, values
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose, table, with_clashing_columns
@@ -40,6 +40,27 @@ def test_every_token_and_every_assigned_character_is_encoded_alike(tokenizers):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(max_examples=40, deadline=None, database=None)
+@given(
+    texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)),
+    max_bytes=st.sampled_from([0, 200, 10**6]),
+)
+def test_ids_do_not_depend_on_what_a_lexicon_remembers(tokenizers, texts, max_bytes):
+    vocabulary, expected = tokenizers
+    lexicon = Lexicon(vocabulary, max_bytes)
+    for text in texts * 2:
+        assert lexicon.encode(pa.array([text])).to_pylist() == [expected(text)]
+
+
+def test_a_lexicon_holds_each_word_once_and_forgets_old_ones_when_full(tokenizers):
+    vocabulary, _ = tokenizers
+    roomy, cramped = Lexicon(vocabulary), Lexicon(vocabulary, max_bytes=1)
+    for lexicon in (roomy, cramped):
+        lexicon.encode(pa.array([" one two two", " three one"]))
+        lexicon.encode(pa.array([" two four"]))
+    assert (len(roomy), len(cramped)) == (4, 2)
+
+
 def test_odd_rows_survive_the_round_trip_in_small_slabs(tokenizers):
     vocabulary, expected = tokenizers
     texts = [None, "", "same", "same", "a" * 30_001, " " * 5000 + "x", prose(1, 150_000)]
