@@ -1,9 +1,11 @@
 """The secret scan. Every credential here is made up for the test."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from airlens.llm.queries import secret_spans
 from airlens.llm.secret_scan import scan_secrets
 from tests.compare import records, values
 from tests.llm import brute_force
@@ -35,6 +37,24 @@ def test_base_spans_equal_those_of_plain_regular_expressions():
     assert not any(step in plan_of(scan.redacted()) for step in ("Python", "Arrow"))
 
 
+def test_counts_and_checksum_hold_beside_any_character_and_in_repeated_rows(spark, tmp_path):
+    characters = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n <= 0xDFFF)
+    secrets = f"Token='{HEX}' api_key : {ACCESS}"
+    texts = [f"{characters[n : n + 4096]}{secrets}" * 2 for n in range(0, len(characters), 4096)]
+    rows = [*enumerate([*texts, "", None]), (0, texts[0]), (1, secrets), (-1, texts[0])]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(text):
+        spans = brute_force.secret_spans(text)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = ([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex"))
+        return (*counts, sha256(listed.encode()).hexdigest())
+
+    columns = "doc_id", "n_assign", "n_access", "n_hex", "base_sha256"
+    found = values(secret_spans(spark, str(tmp_path)), *columns)
+    assert sorted(found) == sorted((doc_id, *digest(text)) for doc_id, text in rows)
+
+
 def test_holders_decide_the_verdict_and_whether_a_bare_token_is_reported():
     everywhere = [(n, f"{ACCESS} {BARE[::-1]}", f"owner{n % 4}") for n in range(300)]
     one_owner = [(n, f"{HEX} {BARE}", "acme") for n in range(300, 320)]
