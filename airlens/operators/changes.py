@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.labels import first_match
-from airlens.operators.relational import join_null_safe, sized_for_join
+from airlens.operators.relational import join_null_safe, sized_for_join, split_by_day
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,7 +26,16 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return changed.select(action.alias("action"), "key.*", "after.*")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows as they are after the given ``row_changes``, which are read more than once."""
-    untouched = join_null_safe(rows, sized_for_join(changes.select(*key)), key, "left_anti")
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], time: str | None = None
+) -> DataFrame:
+    """The rows as they are after the given ``row_changes``, which are read more than once.
+
+    Given the key's ``time`` column, only the rows of days with many changes are shuffled.
+    """
+    changed = changes.select(*key)
+    if time is None:
+        untouched = join_null_safe(rows, sized_for_join(changed), key, "left_anti")
+    else:
+        untouched = split_by_day(changed, time).join_to(rows, key, "left_anti", null_safe=True)
     return untouched.unionByName(changes.filter(F.col("action") != "delete").drop("action"))

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.functions.times import utc_day
 from airlens.scratch import materialize
 from airlens.standards import POLLUTANTS
 
@@ -60,6 +62,49 @@ def sized_for_join(
     return F.broadcast(rows) if _is_small(rows, n_rows, max_rows, max_bytes) else rows.hint("merge")
 
 
+def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether ``sized_for_join`` would broadcast the rows."""
+    return _is_small(rows, n_rows, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES)
+
+
+class DatedSide(NamedTuple):
+    """A join side of short rows, and the test for those of its days that are not broadcast."""
+
+    rows: DataFrame
+    is_dense: Column | None
+
+    def join_to(
+        self, rows: DataFrame, key: Sequence[str], how: str, null_safe: bool = False
+    ) -> DataFrame:
+        """An inner or left join of any kind, on a key that holds the time. May read rows twice."""
+
+        def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+            if null_safe:
+                return join_null_safe(left, right, key, how)
+            return left.join(right, list(key), how)
+
+        side, is_dense = self
+        if is_dense is None:
+            return joined(rows, F.broadcast(side))
+        sparse = joined(rows.filter(~is_dense), F.broadcast(side.filter(~is_dense)))
+        dense = joined(rows.filter(is_dense), side.filter(is_dense).hint("merge"))
+        return sparse.unionByName(dense)
+
+
+def split_by_day(side: DataFrame, time: str, max_rows: int = MAX_BROADCAST_ROWS) -> DatedSide:
+    """Measure a join side, so that a long history need not be shuffled for its few busy days.
+
+    The days with the fewest rows are broadcast, up to ``max_rows`` in all. Only the other days are
+    shuffled, on both sides. What is collected is bounded by the calendar.
+    """
+    day = F.col(time) if dict(side.dtypes)[time] == "date" else utc_day(time)
+    sizes = sorted(side.groupBy(day.alias("day")).count().collect(), key=lambda row: row["count"])
+    totals = accumulate(row["count"] for row in sizes)
+    dense = {row.day for row, total in zip(sizes, totals) if total > max_rows}
+    is_dense = F.when(day.isNull(), None in dense).otherwise(day.isin(dense - {None}))
+    return DatedSide(side, is_dense if dense else None)
+
+
 def balanced_join(
     rows: DataFrame,
     side: DataFrame,
@@ -72,7 +117,7 @@ def balanced_join(
 
     The side is broadcast where ``sized_for_join`` would do so. Otherwise hot keys are salted.
     """
-    if _is_small(side, n_rows, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES):
+    if fits_broadcast(side, n_rows):
         return rows.join(F.broadcast(side), list(key), how)
     return salted_join(rows, side, key, how)
 

@@ -12,7 +12,7 @@ from airlens import schemas
 from airlens.functions import times
 from airlens.functions.labels import band
 from airlens.functions.numbers import NOISE, rounded
-from airlens.operators.relational import first_per_key, pollutant_values
+from airlens.operators.relational import DatedSide, first_per_key, pollutant_values
 from airlens.operators.staging import competing_readings, winning_readings
 from airlens.standards import CORE_POLLUTANTS, NO2_SCALE, PM25_SCALE, POLLUTANTS, WEEK_SCALE
 
@@ -37,15 +37,15 @@ def reading_count() -> Column:
     return F.count("*").alias("n_readings")
 
 
-def within_periods(readings: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
+def within_periods(readings: DataFrame, wanted: DatedSide, period: str) -> DataFrame:
     """The readings whose station and period, one of ``PERIOD_OF``, are among the wanted ones."""
     dated = readings.withColumn(period, PERIOD_OF[period]("ts"))
-    return dated.join(wanted, ["station_id", period], "left_semi").select(*readings.columns)
+    return wanted.join_to(dated, ["station_id", period], "left_semi").select(*readings.columns)
 
 
 def hourly_rollup(readings: DataFrame) -> DataFrame:
-    """Means of all pollutants per station and UTC hour."""
-    return _hourly_means(readings.withColumn("hour_ts", times.hour_start("ts")))
+    """Means of all pollutants per station and UTC hour. Each task holds one stretch of time."""
+    return _hourly_means(_in_hour_ranges(readings.withColumn("hour_ts", times.hour_start("ts"))))
 
 
 def hourly_from_sources(
@@ -62,11 +62,17 @@ def hourly_from_sources(
     if len(busy) > _MAX_BUSY_STATIONS:
         return _hourly_means(winning_readings(readings))
     is_busy = F.coalesce(F.col("station_id").isin(set(busy) - {None}), F.lit(None in busy))
-    by_hour = (readings.filter(~is_busy) if busy else readings).repartition("station_id", "hour_ts")
+    by_hour = _in_hour_ranges(readings.filter(~is_busy) if busy else readings)
     hours = _hourly_means(winning_readings(by_hour, partitioned_by=["hour_ts"]))
     return hours.union(_hourly_means(winning_readings(readings.filter(is_busy)))) if busy else hours
 
 
+def _in_hour_ranges(readings: DataFrame) -> DataFrame:
+    # Side by side, the rows of a station compress far better in the shuffle.
+    by_station = readings.sortWithinPartitions("station_id", "hour_ts")
+    return by_station.repartitionByRange("hour_ts", "station_id")
+
+
 def _hourly_means(readings: DataFrame) -> DataFrame:
     hours = readings.groupBy(*STATION, "hour_ts")
     return hours.agg(*rounded_each("avg", "avg({})"), reading_count())

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions.geo import coordinate
 from airlens.functions.numbers import finite
-from airlens.operators.relational import balanced_join, first_per_key
+from airlens.operators.relational import (
+    balanced_join,
+    first_per_key,
+    fits_broadcast,
+    join_null_safe,
+)
+from airlens.scratch import materialize
 from airlens.standards import POLLUTANTS
 
 # Raw column names and what the rest of the library calls them.
@@ -68,13 +74,20 @@ def _stage(raw: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
     return with_finite_measures(timed.selectExpr(*columns, *extra_columns))
 
 
-def unify_readings(live: DataFrame, backfill: DataFrame, city: str | None = None) -> DataFrame:
+def unify_readings(
+    live: DataFrame, backfill: DataFrame, city: str | None = None, keys_first: bool = False
+) -> DataFrame:
     """One reading per station and instant, from staged live and backfill readings.
 
     A measured reading beats a modelled one as a whole row, its nulls included. Within one source
     the lowest row id wins.
+
+    ``keys_first`` suits long histories that are cheap to read again. A pass over the keys, run at
+    once, finds the span of time in which each station's readings compete. Only those inside it are
+    shuffled, and all others stay in the task that read them.
     """
-    winners = winning_readings(competing_readings(live, backfill))
+    competing = competing_readings(live, backfill)
+    winners = _winners_by_span(competing) if keys_first else winning_readings(competing)
     origin = F.when(F.col("modelled"), "simulated").otherwise("real")
     return (
         with_coordinates(winners)
@@ -99,6 +112,18 @@ def winning_readings(competing: DataFrame, partitioned_by: Sequence[str] = ()) -
     return first_per_key(competing, list(key), ["modelled", "row_id"])
 
 
+def _winners_by_span(competing: DataFrame) -> DataFrame:
+    repeated = competing.groupBy("station_id", "ts").count().filter(F.col("count") > 1)
+    ends = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    spans = materialize(repeated.groupBy("station_id").agg(*ends))
+    if not fits_broadcast(spans):
+        return winning_readings(competing)
+    placed = join_null_safe(competing, F.broadcast(spans), ["station_id"], "left")
+    inside = F.coalesce(F.col("ts").between(F.col("first_ts"), F.col("last_ts")), F.lit(False))
+    alone, rivals = (placed.filter(part).select(*competing.columns) for part in (~inside, inside))
+    return alone.unionByName(winning_readings(rivals))
+
+
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw rows with the catalog's attributes in place of their own; unknown stations drop out."""
     attributes = catalog.select("objectid", *schemas.STATION_ATTRIBUTES)

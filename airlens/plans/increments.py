@@ -8,6 +8,7 @@ what was inserted, so a repeated run finishes what a stopped one began.
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,62 +16,71 @@ from pyspark.sql import functions as F
 from airlens.concurrency import run_together
 from airlens.operators import rollups, staging
 from airlens.operators.changes import apply_changes, row_changes
-from airlens.operators.relational import sized_for_join
-from airlens.operators.rollups import PERIOD_OF, within_periods
+from airlens.operators.relational import DatedSide, split_by_day
+from airlens.operators.rollups import PERIOD_OF, STATION, within_periods
 from airlens.scratch import materialize
 from airlens.sources.table import Days, Table
 from airlens.sources.warehouse import Warehouse
+from airlens.standards import POLLUTANTS
 
 
 def merge_hourly_increment(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store a batch of readings, merge its effect into the hourly mart, and return the changes."""
-    days, touched = _store(incoming, warehouse.live)
-    readings = _unified_within(warehouse, touched, "hour_ts", days)
-    return _merge(warehouse.marts.hourly, rollups.hourly_rollup(readings), touched, days)
+    days, (hours,) = _store(incoming, warehouse.live, ["hour_ts"])
+    readings = _unified_within(warehouse, hours, "hour_ts", days)
+    return _merge(warehouse.marts.hourly, rollups.hourly_rollup(readings), hours, days)
 
 
 def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
     """Store a batch of readings and revise the hours, days and weeks that it touches."""
-    days, touched = _store(incoming, warehouse.live)
+    days, (hours, dates, weeks) = _store(incoming, warehouse.live, ["hour_ts", "day", "week_start"])
     week_days = _whole_weeks(days)
-    readings = materialize(_unified_within(warehouse, touched, "week_start", week_days))
-    archive = within_periods(staging.stage_archive(warehouse.archive.read(days)), touched, "day")
-    hourly = rollups.hourly_rollup(within_periods(readings, touched, "hour_ts"))
-    daily = rollups.reconcile_daily(within_periods(readings, touched, "day"), archive)
+    readings = materialize(_unified_within(warehouse, weeks, "week_start", week_days))
+    archive = within_periods(staging.stage_archive(warehouse.archive.read(days)), dates, "day")
+    hourly = rollups.hourly_rollup(within_periods(readings, hours, "hour_ts"))
+    daily = rollups.reconcile_daily(within_periods(readings, dates, "day"), archive)
     marts = warehouse.marts
     run_together(
-        lambda: _merge(marts.hourly, hourly, touched, days),
-        lambda: _merge(marts.daily, daily, touched, days),
-        lambda: _merge(marts.weekly, rollups.weekly_rollup(readings), touched, week_days),
+        lambda: _merge(marts.hourly, hourly, hours, days),
+        lambda: _merge(marts.daily, daily, dates, days),
+        lambda: _merge(marts.weekly, rollups.weekly_rollup(readings), weeks, week_days),
     )
 
 
-def _store(incoming: DataFrame, live: Table) -> tuple[list[date], DataFrame]:
+def _store(
+    incoming: DataFrame, live: Table, periods: Iterable[str]
+) -> tuple[list[date], list[DatedSide]]:
     """Append the new readings. Returns the days, and the stations' periods, that arrived."""
-    periods = (period_of("fecha_carg").alias(name) for name, period_of in PERIOD_OF.items())
-    arrived = incoming.select(F.col("objectid").alias("station_id"), *periods)
-    days, touched, _ = run_together(
+
+    def arrived(period: str) -> DatedSide:
+        start = PERIOD_OF[period]("fecha_carg").alias(period)
+        keys = incoming.select(F.col("objectid").alias("station_id"), start)
+        return split_by_day(materialize(keys.distinct()), period)
+
+    days, _, *touched = run_together(
         lambda: live.days_of(incoming),
-        lambda: sized_for_join(materialize(arrived.distinct())),
         lambda: live.append(live.unseen_in_batch(staging.first_arrivals(incoming), incoming)),
+        *(partial(arrived, period) for period in periods),
     )
     return days, touched
 
 
-def _unified_within(warehouse: Warehouse, touched: DataFrame, period: str, days: Days) -> DataFrame:
+def _unified_within(warehouse: Warehouse, touched: DatedSide, period: str, days: Days) -> DataFrame:
+    """What the rollups need of the unified readings in the touched periods."""
     live, backfill = (
         within_periods(staging.stage_readings(table.read_with_cold(days)), touched, period)
         for table in (warehouse.live, warehouse.backfill)
     )
-    return staging.unify_readings(live, backfill)
+    return staging.unify_readings(live, backfill).select(*STATION, "ts", *POLLUTANTS)
 
 
-def _merge(table: Table, recomputed: DataFrame, touched: DataFrame, days: Days) -> DataFrame:
+def _merge(table: Table, recomputed: DataFrame, touched: DatedSide, days: Days) -> DataFrame:
     """Make the table's touched periods equal the recomputed rows, and return what changed."""
     table.recover()
-    stored = table.read(days).join(touched, ["station_id", table.time_column], "left_semi")
+    stored = touched.join_to(table.read(days), ["station_id", table.time_column], "left_semi")
     changes = materialize(row_changes(stored, recomputed, table.key))
-    table.revise(lambda rows: apply_changes(rows, changes, table.key), table.partitions_of(changes))
+    change = partial(apply_changes, changes=changes, key=table.key, time=table.time_column)
+    table.revise(change, table.partitions_of(changes), in_place=True)
     return changes
 
 

@@ -13,7 +13,7 @@ from airlens.operators import rollups, staging
 from airlens.operators.alerts import rebuild_alerts
 from airlens.operators.baseline import Baseline, baseline_from_sources, percentile_baseline
 from airlens.operators.ranking import rank_stations, station_stats
-from airlens.operators.relational import sized_for_join
+from airlens.operators.relational import DatedSide, split_by_day
 from airlens.scratch import materialize
 from airlens.sources.table import Table
 from airlens.sources.warehouse import Marts, RawTables, Warehouse
@@ -35,7 +35,7 @@ class MartViews:
     as_of: datetime
     city: str | None = None
     start: datetime | None = None
-    station_hours: DataFrame | None = None
+    station_hours: DatedSide | None = None
     stored_readings: DataFrame | None = None
 
     def recent(self, days: int) -> "MartViews":
@@ -80,7 +80,8 @@ class MartViews:
     def unified(self) -> DataFrame:
         if self.stored_readings is not None:
             return self.stored_readings
-        return staging.unify_readings(self.live, self.backfill, self.city)
+        is_whole = self.start is None and self.station_hours is None
+        return staging.unify_readings(self.live, self.backfill, self.city, keys_first=is_whole)
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -125,7 +126,7 @@ class MartViews:
         return staging.competing_readings(self.live, self.backfill)
 
     def _within(self, station_hours: DataFrame) -> "MartViews":
-        return replace(self, station_hours=sized_for_join(materialize(station_hours)))
+        return replace(self, station_hours=split_by_day(materialize(station_hours), "hour_ts"))
 
     def _narrowed(self, readings: DataFrame) -> DataFrame:
         if self.start is not None:
@@ -170,7 +171,7 @@ def publish_marts(
 def publish_rollups(unified: DataFrame, archive: DataFrame, marts: Marts) -> None:
     """Replace the hourly, daily and weekly marts."""
     run_together(
-        lambda: marts.hourly.replace(rollups.hourly_rollup(unified)),
+        lambda: marts.hourly.replace(rollups.hourly_rollup(unified), in_place=True),
         lambda: marts.daily.replace(rollups.reconcile_daily(unified, archive)),
         lambda: marts.weekly.replace(rollups.weekly_rollup(unified)),
     )

@@ -22,8 +22,9 @@ def expire_raw_readings(live: Table, cold: Table, as_of: datetime, keep_days: in
     expired = live.read().filter(is_expired)
     if days := live.days_of(expired):
         live.note(UNFINISHED_MOVE).write_note("started")
-        cold.append(cold.unseen(expired, days))
-        live.revise(lambda rows: rows.filter(~is_expired), live.partitions_of(expired))
+        cold.append(cold.unseen_in_bulk(expired, days), in_place=True)
+        partitions = live.partitions_of(expired)
+        live.revise(lambda rows: rows.filter(~is_expired), partitions, in_place=True)
     live.note(UNFINISHED_MOVE).write_note("")
 
 

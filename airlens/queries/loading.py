@@ -143,7 +143,7 @@ def retention_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox("backfill", "archive")
     run_together(
-        lambda: warehouse.live.replace(snapshot.sandbox("live").live.read()),
+        lambda: warehouse.live.replace(snapshot.sandbox("live").live.read(), in_place=True),
         lambda: store_rollups(marts_of(spark, data_dir), warehouse),
     )
     retention.retention_cycle(warehouse, snapshot.incoming, AS_OF)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.location import Location
 
+PARQUET_CODEC = "zstd"
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -28,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

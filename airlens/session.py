@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -12,6 +14,8 @@ SETTINGS = {
     # Readings compress so well that file sizes mislead. Broadcast by measured size only.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    # For the same reason, the default of 128 MB gives a task gigabytes of rows to sort and spill.
+    _SCAN_SETTING: "16MB",
     # Unlike the default encoding, this one has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A publish generates more classes than the default cache holds, and would compile them again.
@@ -29,3 +33,9 @@ def build_session(
     """Start or join a session. Without ``master``, that given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def bound_scan_tasks(spark: SparkSession) -> None:
+    """Read readings in pieces that a task can sort in memory, unless the session has a size set."""
+    if spark.conf.get(_SCAN_SETTING, None) is None:
+        spark.conf.set(_SCAN_SETTING, SETTINGS[_SCAN_SETTING])

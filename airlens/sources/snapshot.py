@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.scratch import scratch_path
+from airlens.session import bound_scan_tasks
 from airlens.sources.warehouse import Warehouse
 
 _WAREHOUSE_PATHS = {
@@ -25,6 +26,9 @@ class Snapshot:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        bound_scan_tasks(self.spark)
+
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 

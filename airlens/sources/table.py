@@ -12,8 +12,14 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 
 from airlens.functions.times import start_of_day, utc_day
 from airlens.location import Location
-from airlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe, named, stacked
-from airlens.scratch import materialize
+from airlens.operators.relational import (
+    MAX_BROADCAST_ROWS,
+    join_null_safe,
+    named,
+    split_by_day,
+    stacked,
+)
+from airlens.scratch import PARQUET_CODEC, materialize
 
 PERIOD_STARTS: dict[str, Callable[[date], date]] = {
     "day": lambda day: day,
@@ -38,6 +44,10 @@ class Table:
     ``inherited`` rows are stored elsewhere and count as part of the table without being copied;
     such a table can only be appended to. Rows that have moved on to the ``cold`` table are no
     longer read, but their keys still count as seen.
+
+    A write first gathers the rows of each partition, which keeps files few. ``in_place`` spares
+    that shuffle: each task writes a file for every partition that it has rows of. That suits bulk
+    writes, above all of rows that come roughly by time. The stored rows are the same either way.
     """
 
     location: Location
@@ -109,6 +119,14 @@ class Table:
         stored = self.read_with_cold(days).select(*self.key)
         return join_null_safe(rows, stored, self.key, "left_anti")
 
+    def unseen_in_bulk(self, rows: DataFrame, days: Days = None) -> DataFrame:
+        """``unseen`` for many cheaply read rows, shuffled only on days with many stored keys."""
+        if self.time_column not in self.key:
+            return self.unseen(rows, days)
+        self.recover()
+        stored = split_by_day(self.read_with_cold(days).select(*self.key), self.time_column)
+        return stored.join_to(rows, self.key, "left_anti", null_safe=True)
+
     def unseen_in_batch(
         self, rows: DataFrame, batch: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
     ) -> DataFrame:
@@ -135,34 +153,37 @@ class Table:
         self.append(added)
         return added
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, in_place: bool = False) -> None:
         """Add the rows. Appending only ``unseen`` rows makes a job safe to repeat."""
         self.recover()
         # A killed job leaves its finished tasks behind, and Hadoop's committer would publish them
         # with the next job that has the same attempt number.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
-        self._write(self._laid_out(rows), self.location, "append", **attempt)
+        self._write(self._laid_out(rows, in_place), self.location, "append", **attempt)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, in_place: bool = False) -> None:
         """Replace the whole table with rows that are not read from it."""
         self._refuse_if_inherited()
         if self._pending_revision.read_note():
             self._pending_revision.write_note("")
-        self._write(self._laid_out(rows), self.location, "overwrite")
+        self._write(self._laid_out(rows, in_place), self.location, "overwrite")
 
-    def load_once(self, rows: Callable[[], DataFrame]) -> bool:
+    def load_once(self, rows: Callable[[], DataFrame], in_place: bool = False) -> bool:
         """Fill the table if it is empty, or if its load was cut short. Tells whether it loaded."""
         unfinished = self.note("unfinished_load")
         if not unfinished.read_note() and not self.read().isEmpty():
             return False
         content = rows()
         unfinished.write_note("started")
-        self.replace(content)
+        self.replace(content, in_place)
         unfinished.write_note("")
         return True
 
     def revise(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Collection[str] | None = None,
+        in_place: bool = False,
     ) -> None:
         """Replace some partitions, or else the whole table, with ``change`` of their rows.
 
@@ -174,7 +195,7 @@ class Table:
         if partitions is not None and not partitions:
             return
         rows = self.read() if partitions is None else self.read_partitions(partitions)
-        self._write(self._laid_out(change(rows)), self._revised_rows, "overwrite")
+        self._write(self._laid_out(change(rows), in_place), self._revised_rows, "overwrite")
         self._pending_revision.write_note(json.dumps({"partitions": partitions and [*partitions]}))
         self.recover()
 
@@ -259,11 +280,11 @@ class Table:
             schema.add("bucket", IntegerType())
         return folder.spark.read.schema(schema).parquet(folder.uri)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, in_place: bool) -> DataFrame:
         partitioning = self._partitioning
         rows = rows.selectExpr(*self.schema.names).to(self.schema).withColumns(partitioning)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", *partitioning) if partitioning else rows
+        return rows.hint("rebalance", *partitioning) if partitioning and not in_place else rows
 
     def _write(self, rows: DataFrame, folder: Location, mode: str, **options) -> None:
         levels = list(self._partitioning)
@@ -271,4 +292,4 @@ class Table:
             by_time = [self.time_column] if self.time_column else []
             rows = rows.sortWithinPartitions(*levels, "station_id", *by_time)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static").options(**options)
-        writer.parquet(folder.uri, partitionBy=levels or None)
+        writer.parquet(folder.uri, partitionBy=levels or None, compression=PARQUET_CODEC)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
 from airlens.location import Location
+from airlens.session import bound_scan_tasks
 from airlens.sources.table import PERIOD_STARTS, Days, Table
 
 LAYERS = ("raw", "staging", "intermediate", "marts", "alerts")
@@ -69,6 +70,7 @@ class Warehouse:
         station_buckets: int | None = None,
         inherited: Mapping[str, DataFrame] | None = None,
     ):
+        bound_scan_tasks(spark)
         self.spark = spark
         self.root = Location(spark, root)
         self.period = self._layout("period", period)
