@@ -149,7 +149,7 @@ def publish_marts(
     version = warehouse.marts.version + 1
 
     def publish_unified_and_derived() -> None:
-        marts.unified.replace(views.unified)
+        marts.unified.replace(views.unified, in_place=True)
         unified = marts.unified.read()
         # The alerts end the longest chain of jobs, so its first one runs ahead of the rollups.
         baseline = percentile_baseline(unified)
@@ -162,7 +162,7 @@ def publish_marts(
     marts.version_note.write_note("")
     run_together(
         publish_unified_and_derived,
-        lambda: marts.detail.replace(views.detail),
+        lambda: marts.detail.replace(views.detail, in_place=True),
         lambda: marts.ranking.replace(views.ranking),
     )
     marts.version_note.write_note(str(version))
@@ -186,9 +186,9 @@ def publish_alerts(live: DataFrame, baseline: DataFrame, marts: Marts) -> None:
 
     def store(table: Table, rows: DataFrame) -> None:
         if marts.version:
-            table.revise(lambda _: rows)
+            table.revise(lambda _: rows, in_place=True)
         else:
-            table.replace(rows)
+            table.replace(rows, in_place=True)
 
     store(marts.baseline, baseline)
     store(marts.alerts, rebuild_alerts(live, marts.baseline.read()))

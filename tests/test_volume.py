@@ -75,3 +75,9 @@ def test_only_days_with_many_keys_are_shuffled(max_rows, n_dense):
     assert (0 if side.is_dense is None else side.rows.filter(side.is_dense).count()) == n_dense
     unmatched = side.join_to(rows, key, "left_anti", null_safe=True)
     assert_same_rows(unmatched, rows.exceptAll(side.rows))
+
+
+def test_publish_does_not_shuffle_its_long_tables_again_to_write_them(warehouse, written):
+    publish_marts(raw_tables(), warehouse, AS_OF)
+    expected = {"unified": 1, "hourly": 1, "detail": 0, "alerts": 0}
+    assert {name: n_shuffles(*written[name]) for name in expected} == expected
