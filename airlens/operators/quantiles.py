@@ -53,7 +53,9 @@ def exact_quantiles(
     shares = shares or measure_shares(rows, key, key)
 
     def sort_whole(small: DataFrame) -> DataFrame:
-        return _by_sorting(deduplicate(small.repartition(*shares.key)), key, columns, quantile)
+        # Side by side, the rows of a share compress far better in the shuffle.
+        gathered = small.sortWithinPartitions(*shares.key).repartition(*shares.key)
+        return _by_sorting(deduplicate(gathered), key, columns, quantile)
 
     if shares.largest <= max_sorted_rows:
         return sort_whole(rows)

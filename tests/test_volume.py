@@ -81,3 +81,8 @@ def test_publish_does_not_shuffle_its_long_tables_again_to_write_them(warehouse,
     publish_marts(raw_tables(), warehouse, AS_OF)
     expected = {"unified": 1, "hourly": 1, "detail": 0, "alerts": 0}
     assert {name: n_shuffles(*written[name]) for name in expected} == expected
+
+
+def test_baseline_shuffles_the_rows_of_a_station_side_by_side():
+    plan = plan_of(percentile_baseline(MartViews(raw_tables(), AS_OF).live))
+    assert re.search(r"Exchange .*\n\W*Sort \[station_id", plan)
