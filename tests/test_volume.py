@@ -86,3 +86,11 @@ def test_publish_does_not_shuffle_its_long_tables_again_to_write_them(warehouse,
 def test_baseline_shuffles_the_rows_of_a_station_side_by_side():
     plan = plan_of(percentile_baseline(MartViews(raw_tables(), AS_OF).live))
     assert re.search(r"Exchange .*\n\W*Sort \[station_id", plan)
+
+
+def test_refresh_rewrites_the_rollups_without_shuffling_them(warehouse, written):
+    arrival = reading(1, 0, no2=4.0)
+    increments.refresh_rollups(frame([arrival], schemas.INCOMING_READINGS), warehouse)
+    for name in ("hourly", "daily", "weekly"):
+        assert values(warehouse.marts.tables[name].read(), "avg_no2") == [4.0]
+        assert not any(map(n_shuffles, written[name]))
