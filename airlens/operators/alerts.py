@@ -12,12 +12,14 @@ from airlens.functions.numbers import any_of, fixed_point, rounded, total
 from airlens.operators.relational import (
     balanced_join,
     first_per_key,
+    fits_broadcast,
     for_station,
     lookup_join,
     per_pollutant,
     top_n,
 )
 from airlens.operators.rollups import STATION
+from airlens.scratch import materialize
 from airlens.standards import LABELS, POLLUTANTS
 
 # When several pollutants are flagged, the first of these names the alert.
@@ -55,7 +57,11 @@ def rebuild_alerts(live: DataFrame, baseline: DataFrame, max_rows: int | None =
 
     The baseline is measured, unless it is known to have at most ``max_rows``.
     """
-    return _flagged(balanced_join(_values(live), _limits(baseline), _STATION_HOUR, n_rows=max_rows))
+    limits = _limits(baseline)
+    if max_rows is not None and not fits_broadcast(limits, max_rows):
+        # Like a broadcast, this keeps further passes over the alerts from computing it again.
+        limits = materialize(limits)
+    return _flagged(balanced_join(_values(live), limits, _STATION_HOUR, n_rows=max_rows))
 
 
 def _values(live: DataFrame) -> DataFrame:

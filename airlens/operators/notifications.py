@@ -2,15 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.functions.labels import lookup
 from airlens.functions.numbers import any_of, fixed_point
-from airlens.functions.times import as_utc, seconds_between, utc_day
+from airlens.functions.times import as_utc, bucket_number, seconds_between, utc_day
 from airlens.operators.quantiles import exact_quantiles
-from airlens.operators.relational import first_per_key, per_pollutant, with_running_total
+from airlens.operators.relational import (
+    first_per_key,
+    join_null_safe,
+    per_pollutant,
+    sized_for_join,
+    split_by_day,
+    stacked,
+    with_running_total,
+)
 from airlens.operators.rollups import STATION
 from airlens.scratch import materialize
 from airlens.standards import DISPLAY_NAMES, POLLUTANTS, UNITS
@@ -27,6 +35,7 @@ _MESSAGE_NAMES = {
     "fecha_envio": "sent_at",
 }
 _READING_KEY = ["station_id", "alert_ts"]
+_MINUTE = 60
 
 
 def sent_messages(ledger: DataFrame) -> DataFrame:
@@ -36,13 +45,17 @@ def sent_messages(ledger: DataFrame) -> DataFrame:
 
 def pending_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Alerts about readings for which no message at all has been sent."""
-    announced = sent_messages(ledger).select(*_READING_KEY).distinct()
-    return alerts.join(announced, _READING_KEY, "left_anti").select(*alerts.columns)
+    announced = split_by_day(sent_messages(ledger).select(*_READING_KEY).distinct(), "alert_ts")
+    return announced.join_to(alerts, _READING_KEY, "left_anti").select(*alerts.columns)
 
 
-def flagged_pollutants(alerts: DataFrame) -> DataFrame:
-    """One row per station, instant and flagged pollutant, with the lowest limit it exceeds."""
-    flagged = per_pollutant(
+def flagged_pollutants(alerts: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """One row per station, instant and flagged pollutant, with the lowest limit it exceeds.
+
+    Given a ``ledger``, ``announced`` lists the reading's pollutants in it, and is null for a
+    reading that it lacks. One shuffle does both, and leaves each task one stretch of time.
+    """
+    rows = per_pollutant(
         alerts,
         [*STATION, "alert_ts"],
         lambda name: {
@@ -50,9 +63,18 @@ def flagged_pollutants(alerts: DataFrame) -> DataFrame:
             "limit_value": F.when(F.col(f"alert_{name}"), F.col(f"limit_{name}")),
         },
     ).filter(F.col("limit_value").isNotNull())
-    return first_per_key(
-        flagged, schemas.MESSAGE_KEY, ["limit_value", F.desc("value"), "station_name"]
-    )
+    reading = ["alert_ts", "station_id"]
+    if ledger is None:
+        rows = rows.repartitionByRange(*reading)
+    else:
+        sent = sent_messages(ledger).dropna(subset=reading).select(*schemas.MESSAGE_KEY)
+        is_sent, together = F.col("limit_value").isNull(), Window.partitionBy(*reading)
+        known = F.when(is_sent & F.col("pollutant").isin(*POLLUTANTS), F.col("pollutant"))
+        announced = F.when(F.bool_or(is_sent).over(together), F.collect_set(known).over(together))
+        both = stacked([rows, sent]).repartitionByRange(*reading)
+        rows = both.withColumn("announced", announced).filter(~is_sent)
+    order = ["limit_value", F.desc("value"), "station_name"]
+    return first_per_key(rows, [*reading, "pollutant"], order)
 
 
 def undelivered_pollutant_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -61,15 +83,12 @@ def undelivered_pollutant_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFr
     It is ``hidden`` when another pollutant of the same reading was announced: that reading is no
     longer pending, so its other messages will never be sent.
     """
-    sent = sent_messages(ledger).groupBy(*_READING_KEY)
-    known_pollutant = F.when(F.col("pollutant").isin(*POLLUTANTS), F.col("pollutant"))
-    announced = sent.agg(F.collect_set(known_pollutant).alias("announced"))
-    flagged = flagged_pollutants(alerts)
     was_sent = F.coalesce(F.array_contains("announced", F.col("pollutant")), F.lit(False))
     return (
-        flagged.join(announced, _READING_KEY, "left")
+        flagged_pollutants(alerts, ledger)
         .filter(~was_sent)
-        .select(*flagged.columns, F.col("announced").isNotNull().alias("hidden"))
+        .withColumn("hidden", F.col("announced").isNotNull())
+        .drop("announced")
     )
 
 
@@ -187,7 +206,8 @@ def incomplete_receipts(receipts: DataFrame) -> DataFrame:
 def mark_recorded(messages: DataFrame, ledger: DataFrame, flag: str) -> DataFrame:
     """The messages with a boolean column of that name, true for those that the ledger holds."""
     recorded = sent_messages(ledger).select(*schemas.MESSAGE_KEY).distinct()
-    marked = messages.join(recorded.withColumn(flag, F.lit(True)), recorded.columns, "left")
+    marks = split_by_day(recorded.withColumn(flag, F.lit(True)), "alert_ts")
+    marked = marks.join_to(messages, recorded.columns, "left")
     return marked.select(*messages.columns, F.col(flag).isNotNull().alias(flag))
 
 

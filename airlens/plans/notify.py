@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators import notifications
+from airlens.operators.relational import split_by_day
 from airlens.plans.ingest import ingest_feed
 from airlens.plans.marts import MartViews, publish_alerts
 from airlens.scratch import materialize
@@ -34,10 +35,10 @@ def dispatch_alerts(
     if not days:
         return due
     unrecorded.write_note(" ".join(map(str, days)))
-    messages = outbox.unseen(due, days)
-    outbox.append(messages)
+    messages = outbox.unseen_in_bulk(due, days)
+    outbox.append(messages, in_place=True)
     handed_over = notifications.ledger_rows_of_messages(outbox.read(days), sent_at, city)
-    ledger.append(ledger.unseen(handed_over, days))
+    ledger.append(ledger.unseen_in_bulk(handed_over, days), in_place=True)
     unrecorded.write_note("")
     return messages
 
@@ -84,5 +85,6 @@ def feed_to_notifications(
         F.col("fecha_carg").alias("alert_ts"),
         F.lit(True).alias("from_feed"),
     )
-    marked = messages.join(new_readings, ["station_id", "alert_ts"], "left")
+    marks = split_by_day(new_readings, "alert_ts")
+    marked = marks.join_to(messages, ["station_id", "alert_ts"], "left")
     return marked.fillna({"from_feed": False})

@@ -94,3 +94,10 @@ def test_refresh_rewrites_the_rollups_without_shuffling_them(warehouse, written)
     for name in ("hourly", "daily", "weekly"):
         assert values(warehouse.marts.tables[name].read(), "avg_no2") == [4.0]
         assert not any(map(n_shuffles, written[name]))
+
+
+def test_messages_are_shuffled_once_and_by_time(setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger = frame([delivery(1, 0, "no2")], schemas.LEDGER)
+    plan = plan_of(notifications.unsent_messages(stored_alerts(), ledger))
+    assert "SortMergeJoin" not in plan and plan.count("rangepartitioning(alert_ts") == 1
