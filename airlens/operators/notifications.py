@@ -150,13 +150,28 @@ def outbox_backlog(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     """The messages that no receipt confirms, in sending order, with their ``position`` from 1.
 
     The newest alert goes first, then the lowest station, then the pollutants in their usual order.
+    Messages are counted per minute and numbered within it, so they are put in order only once.
+    The outbox is read more than once, so pass stored rows.
     """
-    confirmed = receipts.select(*schemas.LEDGER_KEY).toDF(*schemas.MESSAGE_KEY).distinct()
-    waiting = materialize(outbox.join(confirmed, list(schemas.MESSAGE_KEY), "left_anti"))
+    key = list(schemas.MESSAGE_KEY)
+    confirmed = split_by_day(receipts.select(*schemas.LEDGER_KEY).toDF(*key).distinct(), "alert_ts")
+    waiting = confirmed.join_to(outbox, key, "left_anti")
+    waiting = waiting.withColumn("_minute", bucket_number("alert_ts", _MINUTE))
+
+    newest_first, size = F.desc("_minute"), F.col("count")
+    minutes = materialize(waiting.groupBy("_minute").count())
+    minutes = with_running_total(minutes, "last", size, [newest_first])
+    ahead = materialize(minutes.select("_minute", (F.col("last") - size).alias("_ahead")))
+
     pollutant_no = F.array_position(F.lit(list(POLLUTANTS)), F.col("pollutant"))
-    order = [F.desc("alert_ts"), "station_id", pollutant_no]
-    numbered = with_running_total(waiting, "position", F.lit(1), order)
-    return numbered.select("position", *outbox.columns).orderBy("position")
+    minute = Window.partitionBy("_minute").orderBy(F.desc("alert_ts"), "station_id", pollutant_no)
+    return (
+        join_null_safe(waiting, sized_for_join(ahead), ["_minute"], "inner")
+        .repartitionByRange(newest_first)
+        .withColumn("position", F.col("_ahead") + F.row_number().over(minute))
+        .orderBy(newest_first, "position")
+        .select("position", *outbox.columns)
+    )
 
 
 def delivery_latency(ledger: DataFrame, receipts: DataFrame, live: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outbox's messages that no receipt confirms, numbered in sending order."""
     snapshot = Snapshot(spark, data_dir)
     outbox = snapshot.sandbox().outbox
-    outbox.append(notifications.unsent_messages(marts_of(spark, data_dir).alerts, snapshot.ledger))
+    due = notifications.unsent_messages(marts_of(spark, data_dir).alerts, snapshot.ledger)
+    outbox.append(due, in_place=True)
     messages = outbox.read().select(*schemas.FLAGGED_POLLUTANT.names, "message")
     return notifications.outbox_backlog(messages, snapshot.receipts)
 

@@ -101,3 +101,14 @@ def test_messages_are_shuffled_once_and_by_time(setting):
     ledger = frame([delivery(1, 0, "no2")], schemas.LEDGER)
     plan = plan_of(notifications.unsent_messages(stored_alerts(), ledger))
     assert "SortMergeJoin" not in plan and plan.count("rangepartitioning(alert_ts") == 1
+
+
+def test_backlog_is_numbered_and_ordered_by_one_shuffle():
+    outbox = materialize(notifications.flagged_pollutants(stored_alerts()))
+    receipts = frame([delivery(1, 1, "o3")], schemas.DELIVERY_RECEIPTS)
+    backlog = notifications.outbox_backlog(outbox, receipts)
+    assert n_shuffles(plan_of(backlog).split("BroadcastExchange")[0]) == 1
+    order = [(s, name) for _ in (1, 0) for s in (1, 2) for name in ("no2", "o3")]
+    order.remove((1, "o3"))
+    found = [(row.position, (row.station_id, row.pollutant)) for row in backlog.collect()]
+    assert found == list(enumerate(order, 1))
