@@ -107,7 +107,7 @@ def merge_hourly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the incoming readings insert, update or delete in the stored hourly mart."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox("live", "backfill")
-    warehouse.marts.hourly.replace(marts_of(spark, data_dir).hourly)
+    warehouse.marts.hourly.replace(marts_of(spark, data_dir).hourly, in_place=True)
     return increments.merge_hourly_increment(snapshot.incoming, warehouse)
 
 

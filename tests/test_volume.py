@@ -112,3 +112,8 @@ def test_backlog_is_numbered_and_ordered_by_one_shuffle():
     order.remove((1, "o3"))
     found = [(row.position, (row.station_id, row.pollutant)) for row in backlog.collect()]
     assert found == list(enumerate(order, 1))
+
+
+def test_hours_are_computed_in_the_stretches_of_time_in_which_they_are_stored():
+    plan = plan_of(MartViews(raw_tables(), AS_OF).hourly)
+    assert n_shuffles(plan) == plan.count("rangepartitioning(hour_ts") == 1
