@@ -117,3 +117,9 @@ def test_backlog_is_numbered_and_ordered_by_one_shuffle():
 def test_hours_are_computed_in_the_stretches_of_time_in_which_they_are_stored():
     plan = plan_of(MartViews(raw_tables(), AS_OF).hourly)
     assert n_shuffles(plan) == plan.count("rangepartitioning(hour_ts") == 1
+
+
+def test_dispatch_fills_outbox_and_ledger_without_further_shuffles(warehouse, written):
+    notify.dispatch_alerts(stored_alerts(), warehouse.ledger, warehouse.outbox, AS_OF)
+    assert warehouse.outbox.read().count() == warehouse.ledger.read().count() == 8
+    assert not any(map(n_shuffles, written["outbox"] + written["ledger"]))
