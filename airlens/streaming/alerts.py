@@ -59,7 +59,8 @@ def stream_outbox(
         readings, reports = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in sources)
         if days := warehouse.live.days_of(readings):
             alerts = detect_alerts(stage_readings(readings), limits)
-            outbox.append(outbox.unseen(unsent_messages(alerts, ledger.read(days)), days))
+            due = unsent_messages(alerts, ledger.read(days))
+            outbox.append(outbox.unseen(due, days), in_place=True)
         confirm_deliveries(reports, warehouse, days)
 
     both = stacked(rows.select(F.struct("*").alias(kind)) for kind, rows in sources.items())

@@ -123,3 +123,13 @@ def test_dispatch_fills_outbox_and_ledger_without_further_shuffles(warehouse, wr
     notify.dispatch_alerts(stored_alerts(), warehouse.ledger, warehouse.outbox, AS_OF)
     assert warehouse.outbox.read().count() == warehouse.ledger.read().count() == 8
     assert not any(map(n_shuffles, written["outbox"] + written["ledger"]))
+
+
+def test_streamed_messages_are_written_by_the_tasks_that_made_them(warehouse, written, tmp_path):
+    readings, receipts = tmp_path / "readings", tmp_path / "receipts"
+    builders.land(readings, [reading(1, 0, no2=5.0)], schemas.RAW_READINGS)
+    builders.land(receipts, [], schemas.DELIVERY_RECEIPTS)
+    stream = stream_outbox(Landing(str(readings)), low_limits(), Landing(str(receipts)), warehouse)
+    stream.awaitTermination()
+    assert values(warehouse.outbox.read(), "pollutant") == ["no2"]
+    assert not any("REBALANCE" in plan for plan in written["outbox"])
