@@ -15,6 +15,9 @@ from airlens.sources.csv_folder import read_csv_folder
 from airlens.sources.table import Table
 from airlens.sources.warehouse import Warehouse
 
+# Loaded rows are wide and compress so well that tasks sized by shuffled bytes would be too large.
+ROWS_PER_TASK = 250_000
+
 
 def load_daily_archive(folder: str, catalog: DataFrame, archive: Table, skipped: Table) -> bool:
     """Load the daily CSV files into an empty archive, and report those that it skips.
@@ -27,9 +30,10 @@ def load_daily_archive(folder: str, catalog: DataFrame, archive: Table, skipped:
         parsed = materialize(archive_csv.parse_lines(files))
         screened = materialize(archive_csv.screen_files(files, parsed, catalog))
         skipped.replace(screened.filter(F.col("status") != "loaded"))
-        return _stamped(archive_csv.loadable_rows(parsed, screened, catalog), parsed)
+        loaded = _stamped(archive_csv.loadable_rows(parsed, screened, catalog), parsed)
+        return _in_time_ranges(loaded, "fecha_medicion", parsed.count())
 
-    return archive.load_once(rows)
+    return archive.load_once(rows, in_place=True)
 
 
 def load_hourly_backfill(folder: str, backfill: Table, bad_cells: Table) -> bool:
@@ -42,9 +46,10 @@ def load_hourly_backfill(folder: str, backfill: Table, bad_cells: Table) -> bool
         files = read_csv_folder(backfill.location.spark, folder, backfill_csv.CHARSET)
         parsed = materialize(backfill_csv.parse_lines(files))
         bad_cells.replace(backfill_csv.bad_cells(parsed))
-        return _stamped(backfill_csv.loadable_rows(parsed), parsed)
+        loaded = _stamped(backfill_csv.loadable_rows(parsed), parsed)
+        return _in_time_ranges(loaded, "fecha_carg", parsed.count())
 
-    return backfill.load_once(rows)
+    return backfill.load_once(rows, in_place=True)
 
 
 def bootstrap_warehouse(
@@ -78,6 +83,11 @@ def rebuild_from_sources(
     publish_marts(warehouse.raw(), warehouse, as_of, city)
 
 
+def _in_time_ranges(rows: DataFrame, time: str, max_rows: int) -> DataFrame:
+    """Deal out at most ``max_rows`` by time, to as many tasks as keep each one small."""
+    return rows.repartitionByRange(max_rows // ROWS_PER_TASK + 1, time, "id")
+
+
 def _stamped(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add the ingestion time, and as row id the line's number among those of all files by name."""
     files = parsed.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))

@@ -133,3 +133,13 @@ def test_streamed_messages_are_written_by_the_tasks_that_made_them(warehouse, wr
     stream.awaitTermination()
     assert values(warehouse.outbox.read(), "pollutant") == ["no2"]
     assert not any("REBALANCE" in plan for plan in written["outbox"])
+
+
+def test_one_year_of_the_archive_is_shared_by_several_tasks(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 10)
+    lines = ["FECHA;NO2", *(f"{day}/1/2025;{day}" for day in range(1, 26))]
+    folder = builders.write_folder(tmp_path / "csv", {"1.csv": "\n".join(lines).encode()})
+    catalog = frame([builders.station(1)], schemas.STATION_CATALOG)
+    history.load_daily_archive(folder, catalog, warehouse.archive, warehouse.skipped_files)
+    assert values(warehouse.archive.read(), "no2") == list(range(1, 26))
+    assert len(warehouse.archive.read().inputFiles()) == 3
