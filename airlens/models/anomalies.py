@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.times import HOUR
-from airlens.operators.relational import lookup_join, pollutant_values, sized_for_join, stacked
+from airlens.operators.relational import lookup_join, per_pollutant, sized_for_join, stacked
 from airlens.operators.rollups import SENSOR, station_hours
 from airlens.scratch import materialize
 from airlens.standards import PLAUSIBLE_MAXIMA, POLLUTANTS
@@ -72,13 +72,19 @@ def _sensor_hours(live: DataFrame) -> DataFrame:
 
     def summary(name: str) -> Column:
         value = F.when(F.col(name) >= 0, F.col(name))
+        low, high = F.min(value), F.max(value)
+        facts = F.avg(value).alias("mean"), high.alias("high"), (low == high).alias("is_constant")
+        return F.struct(*facts).alias(name)
+
+    def levels(name: str) -> dict[str, Column]:
+        values = F.col(name)
         # Added before taking logarithms, so that noise around zero is not a large ratio.
         noise_floor = PLAUSIBLE_MAXIMA[name] / 1000
-        return F.struct(
-            F.log(F.avg(value) + noise_floor).alias("level"),
-            F.log(F.max(value) + noise_floor).alias("peak"),
-            F.when(F.min(value) == F.max(value), F.max(value)).alias("constant"),
-        ).alias(name)
+        return {
+            "level": F.log(values["mean"] + noise_floor),
+            "peak": F.log(values["high"] + noise_floor),
+            "constant": F.when(values["is_constant"], values["high"]),
+        }
 
     hour = ["station_id", "hour_ts", "hour_no"]
     series, whole = Window.partitionBy(*SENSOR).orderBy("hour_no"), Window.partitionBy(*SENSOR)
@@ -87,9 +93,13 @@ def _sensor_hours(live: DataFrame) -> DataFrame:
     same_value = follows & (F.col("constant") == F.lag("constant").over(series))
     rolling_median = F.get("around", ((F.size("around") - 1) / 2).cast("int"))
     usual_step = F.median(F.abs("rise")).over(whole)
+    same_hour_of_day = Window.partitionBy(*SENSOR, F.pmod("hour_no", F.lit(24)))
+    # These compress badly, and matter only in the few hours that stand out.
+    spike_facts, stands_out = ("spike_score", "rise", "fall"), F.col("spike_score") > _CORROBORATION
+    # Gathered by station while an hour is still one row, and not one for each pollutant.
+    stations = station_hours(live, *map(summary, POLLUTANTS)).repartition("station_id")
     return (
-        pollutant_values(station_hours(live, *map(summary, POLLUTANTS)), hour)
-        .select(*hour, "pollutant", "value.*")
+        per_pollutant(stations, hour, levels)
         .filter(F.col("level").isNotNull())
         .withColumns(
             {
@@ -118,6 +128,8 @@ def _sensor_hours(live: DataFrame) -> DataFrame:
                 "unchanged_since": F.max(F.when(~F.col("repeats"), F.col("hour_ts"))).over(series),
             }
         )
+        .withColumns({name: F.when(stands_out, F.col(name)) for name in spike_facts})
+        .withColumn("usual_level", F.avg(_moving_level()).over(same_hour_of_day))
         .drop("around", "jump", "pause", "peak", "follows")
     )
 
@@ -171,6 +183,10 @@ def _is_long_run(first_hour: str, last_hour: str) -> Column:
     return F.unix_seconds(last_hour) - F.unix_seconds(first_hour) >= (_STUCK_HOURS - 1) * HOUR
 
 
+def _moving_level() -> Column:
+    return F.when(~_is_long_run("unchanged_since", "hour_ts"), F.col("level"))
+
+
 def _drifts(days: DataFrame) -> DataFrame:
     series, whole = Window.partitionBy(*SENSOR).orderBy("day_no"), Window.partitionBy(*SENSOR)
     week, departure, weight = series.rangeBetween(-3, 3), F.col("departure"), F.col("n_hours")
@@ -216,12 +232,9 @@ def _daily_departures(hours: DataFrame, min_sensors: int, min_days: int) -> Data
     Levels are relative to the sensor's usual one for the hour of day, so that a day with only a few
     hours counts fairly. Hours in which a sensor has long stood still say nothing about its level.
     """
-    level = F.when(~_is_long_run("unchanged_since", "hour_ts"), F.col("level"))
-    usual = F.avg(level).over(Window.partitionBy(*SENSOR, F.pmod("hour_no", F.lit(24))))
     departure, whole = F.col("departure"), Window.partitionBy(*SENSOR)
     days = materialize(
-        hours.repartition(*SENSOR)
-        .withColumn("departure", level - usual)
+        hours.withColumn("departure", _moving_level() - F.col("usual_level"))
         .groupBy(*SENSOR, F.floor(F.col("hour_no") / 24).alias("day_no"))
         .agg(
             F.avg(departure).alias("departure"),

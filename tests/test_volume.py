@@ -143,3 +143,16 @@ def test_one_year_of_the_archive_is_shared_by_several_tasks(warehouse, tmp_path,
     history.load_daily_archive(folder, catalog, warehouse.archive, warehouse.skipped_files)
     assert values(warehouse.archive.read(), "no2") == list(range(1, 26))
     assert len(warehouse.archive.read().inputFiles()) == 3
+
+
+def test_sensor_hours_are_not_shuffled_once_for_each_pollutant(monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("airlens.models.anomalies.materialize", recording)
+    detect_sensor_anomalies(MartViews(raw_tables(), AS_OF).live)
+    assert not re.search(r"Exchange .*pollutant", plans[0])
+    assert "REPARTITION" not in plans[1]
