@@ -130,7 +130,7 @@ def expire_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox()
     # Retention takes rows out of the live table, so this one needs a copy of its own.
-    warehouse.live.replace(snapshot.sandbox("live").live.read())
+    warehouse.live.replace(snapshot.sandbox("live").live.read(), in_place=True)
     retention.expire_raw_readings(warehouse.live, warehouse.cold, AS_OF)
     return store_contents({"live": warehouse.live.read(), "cold": warehouse.cold.read()})
 

@@ -156,3 +156,11 @@ def test_sensor_hours_are_not_shuffled_once_for_each_pollutant(monkeypatch):
     detect_sensor_anomalies(MartViews(raw_tables(), AS_OF).live)
     assert not re.search(r"Exchange .*pollutant", plans[0])
     assert "REPARTITION" not in plans[1]
+
+
+def test_expired_readings_move_without_a_shuffle(warehouse, written):
+    warehouse.live.replace(frame([reading(1, "2025-01-01"), reading(2, 0)], schemas.RAW_LIVE))
+    written.clear()
+    retention.expire_raw_readings(warehouse.live, warehouse.cold, AS_OF)
+    assert values(warehouse.cold.read(), "objectid") == [1]
+    assert not any(map(n_shuffles, written["cold"] + written["live"]))
