@@ -164,3 +164,11 @@ def test_expired_readings_move_without_a_shuffle(warehouse, written):
     retention.expire_raw_readings(warehouse.live, warehouse.cold, AS_OF)
     assert values(warehouse.cold.read(), "objectid") == [1]
     assert not any(map(n_shuffles, written["cold"] + written["live"]))
+
+
+@pytest.mark.parametrize("spans_fit", [True, False])
+def test_comparing_keys_first_unifies_to_the_same_rows(monkeypatch, spans_fit):
+    monkeypatch.setattr("airlens.operators.staging.fits_broadcast", lambda _: spans_fit)
+    views = MartViews(raw_tables(), AS_OF)
+    assert ("first_ts" in plan_of(views.unified)) == spans_fit
+    assert_same_rows(views.unified, unify_readings(views.live, views.backfill))
