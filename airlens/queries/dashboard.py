@@ -100,7 +100,7 @@ def serve_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     marts = snapshot.sandbox().marts
     run_together(
         lambda: publish_alerts(views.live, baseline.percentile_baseline(views.unified), marts),
-        lambda: marts.hourly.replace(views.hourly),
+        lambda: marts.hourly.replace(views.hourly, in_place=True),
         lambda: marts.stations.replace(views.stations),
     )
     return dashboard.serve_station_pages(marts, snapshot.catalog)
