@@ -172,3 +172,12 @@ def test_comparing_keys_first_unifies_to_the_same_rows(monkeypatch, spans_fit):
     views = MartViews(raw_tables(), AS_OF)
     assert ("first_ts" in plan_of(views.unified)) == spans_fit
     assert_same_rows(views.unified, unify_readings(views.live, views.backfill))
+
+
+def test_one_week_of_the_backfill_is_shared_by_several_tasks(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 10)
+    lines = ["objectid,fecha_carg", *(f"{s},2026-01-05T00:00:00Z" for s in range(25))]
+    folder = builders.write_folder(tmp_path / "csv", {"a.csv": "\n".join(lines).encode()})
+    history.load_hourly_backfill(folder, warehouse.backfill, warehouse.bad_cells)
+    assert values(warehouse.backfill.read(), "objectid") == list(range(25))
+    assert len(warehouse.backfill.read().inputFiles()) == 3
