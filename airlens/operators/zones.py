@@ -96,11 +96,15 @@ def _touching_cells(members: DataFrame, neighbours: DataFrame, max_points: int)
     again, until a touching pair turns up or all points have been seen.
     """
     link = ["hour", "cell_a", "cell_b"]
-    points = members.select("hour", "cell", "point")
+    neighbours = materialize(neighbours)
+    # A cell without an occupied neighbour is never linked, so its points need not be boxed.
+    paired = neighbours.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
+    near = members.join(sized_for_join(paired), "cell", "left_semi")
+    points = near.select("hour", "cell", "point")
     boxes = _boxes(points, 0, max_points).drop("parent")
     pairs = (
         _as_side(boxes, "a")
-        .join(neighbours, "cell_a")
+        .join(sized_for_join(neighbours), "cell_a")
         .join(_as_side(boxes, "b"), ["hour", "cell_b"])
     )
     found = []

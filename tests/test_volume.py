@@ -181,3 +181,18 @@ def test_one_week_of_the_backfill_is_shared_by_several_tasks(warehouse, tmp_path
     history.load_hourly_backfill(folder, warehouse.backfill, warehouse.bad_cells)
     assert values(warehouse.backfill.read(), "objectid") == list(range(25))
     assert len(warehouse.backfill.read().inputFiles()) == 3
+
+
+def test_stations_far_from_all_others_are_not_boxed(monkeypatch):
+    boxed, boxes = [], zones._boxes
+
+    def recording(points, *args):
+        boxed.append(points.count())
+        return boxes(points, *args)
+
+    monkeypatch.setattr(zones, "_boxes", recording)
+    places = enumerate(builders.point(lat, 0) for lat in (0, 0.015, 40))
+    live = staged([reading(s, 0, geo_point_2d=place) for s, place in places])
+    found = zones.alert_zones(live.withColumnRenamed("ts", "alert_ts"), live)
+    assert values(found, "station_id", "zone_id") == [(0, 0), (1, 0), (2, 2)]
+    assert boxed == [2]
