@@ -112,7 +112,7 @@ def merge_hourly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_hourly_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the hourly mart as JSON lines, and read each line back with its values."""
+    """Export the hourly mart as gzipped JSON lines, and read each line back with its values."""
     folder = scratch_path(spark, "hourly-json")
-    write_json_lines(marts_of(spark, data_dir).hourly, folder)
+    write_json_lines(marts_of(spark, data_dir).hourly, folder, gzip=True)
     return read_json_lines(spark, folder, schemas.HOURLY)

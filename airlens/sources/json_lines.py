@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 from airlens.functions.numbers import finite
 from airlens.location import Location
 
-_PARTS_OF_EXPORT = ("part-*.json", "_SUCCESS", "_temporary", ".*.crc")
+_PARTS_OF_EXPORT = ("part-*.json", "part-*.json.gz", "_SUCCESS", "_temporary", ".*.crc")
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
+def write_json_lines(rows: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write the rows in UTF-8, replacing an earlier export.
 
     Every object has every key. JSON has no NaN or infinity, so these become null like missing
     values. Instants are ISO 8601 in UTC. A folder that holds anything else is refused.
+    The keys make up most of each line, so ``gzip`` is advisable for long tables.
     """
     target = Location(rows.sparkSession, folder)
     if target.count("*") > sum(map(target.count, _PARTS_OF_EXPORT)):
@@ -24,7 +25,8 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} holds {next(strays)}, which is not part of an export.")
     fractional = [name for name, kind in rows.dtypes if kind in ("double", "float")]
     strict = rows.withColumns({name: finite(f"`{name}`") for name in fractional})
-    strict.write.option("timeZone", "UTC").json(folder, mode="overwrite", ignoreNullFields=False)
+    writer = strict.write.options(timeZone="UTC", compression="gzip" if gzip else "none")
+    writer.json(folder, mode="overwrite", ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

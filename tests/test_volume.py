@@ -196,3 +196,12 @@ def test_stations_far_from_all_others_are_not_boxed(monkeypatch):
     found = zones.alert_zones(live.withColumnRenamed("ts", "alert_ts"), live)
     assert values(found, "station_id", "zone_id") == [(0, 0), (1, 0), (2, 2)]
     assert boxed == [2]
+
+
+def test_gzipped_export_replaces_an_earlier_one_and_reads_back(spark, tmp_path):
+    for name in ("stale", "Ñora"):
+        hourly = frame([{"station_name": name}], schemas.HOURLY)
+        write_json_lines(hourly, str(tmp_path), gzip=True)
+    line = b"".join(gzip.decompress(part.read_bytes()) for part in tmp_path.glob("part-*"))
+    assert json.loads(line) == dict.fromkeys(schemas.HOURLY.names) | {"station_name": "Ñora"}
+    assert values(read_json_lines(spark, str(tmp_path), schemas.HOURLY), "station_name") == ["Ñora"]
