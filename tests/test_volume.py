@@ -205,3 +205,11 @@ def test_gzipped_export_replaces_an_earlier_one_and_reads_back(spark, tmp_path):
     line = b"".join(gzip.decompress(part.read_bytes()) for part in tmp_path.glob("part-*"))
     assert json.loads(line) == dict.fromkeys(schemas.HOURLY.names) | {"station_name": "Ñora"}
     assert values(read_json_lines(spark, str(tmp_path), schemas.HOURLY), "station_name") == ["Ñora"]
+
+
+def test_scans_are_cut_small_unless_the_session_has_its_own_size(spark, tmp_path):
+    name, plain, tuned = "spark.sql.files.maxPartitionBytes", spark.newSession(), spark.newSession()
+    tuned.conf.set(name, "1GB")
+    for session in (plain, tuned):
+        Snapshot(session, str(tmp_path))
+    assert (plain.conf.get(name), tuned.conf.get(name)) == ("16MB", "1GB")
