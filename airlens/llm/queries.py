@@ -69,8 +69,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with documents as repositories and sources as owners.
 
     ``spans`` lists them as ``kind:start:end`` and ``verdicts`` in the same order. ``base_sha256``
-    is the checksum of that list without the spans that rest on ownership alone.
+    is the checksum of that list without the spans that rest on ownership alone. A span is a whole
+    match, so that of an assignment begins at its keyword.
     """
+    kinds = F.lit([detector.kind for detector in (*BASE_DETECTORS, OPAQUE)])
+
+    def whole_match(span: Column) -> Column:
+        order = F.array_position(kinds, span["kind"]).alias("order")
+        rest = (span[name].alias(name) for name in ("kind", "end", "verdict"))
+        return F.struct(span["match_start"].alias("start"), order, *rest)
 
     def those(condition) -> Column:
         return F.filter("secrets", lambda span: condition(span["kind"]))
@@ -83,7 +90,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(those(lambda found: found == kind)).cast("long").alias(f"n_{kind}")
 
     scan = scan_secrets(spread(read_table(spark, data_dir, "documents")))
-    return scan.annotated().select(
+    matches = F.sort_array(F.transform("secrets", whole_match)).alias("secrets")
+    matched = scan.annotated().select("doc_id", matches)
+    return matched.select(
         "doc_id",
         *(count(detector.kind) for detector in BASE_DETECTORS),
         F.sha2(listed(those(lambda found: found != OPAQUE.kind)), 256).alias("base_sha256"),

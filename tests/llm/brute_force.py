@@ -58,9 +58,9 @@ def components(nodes, links) -> dict:
     return smallest
 
 
-def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(SECRET_SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

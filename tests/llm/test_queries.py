@@ -118,7 +118,7 @@ def test_language_is_right_on_held_out_documents(per_document):
 
 def test_secret_spans(per_document):
     for row in per_document(queries.secret_spans):
-        spans = brute_force.secret_spans(row["text"])
+        spans = brute_force.secret_spans(row["text"], whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert (row["spans"], row["base_sha256"]) == (listed, digest(listed))
         kinds = Counter(kind for kind, _, _ in spans)

@@ -45,7 +45,7 @@ def test_counts_and_checksum_hold_beside_any_character_and_in_repeated_rows(spar
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     def digest(text):
-        spans = brute_force.secret_spans(text)
+        spans = brute_force.secret_spans(text, whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = ([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex"))
         return (*counts, sha256(listed.encode()).hexdigest())
@@ -55,6 +55,14 @@ def test_counts_and_checksum_hold_beside_any_character_and_in_repeated_rows(spar
     assert sorted(found) == sorted((doc_id, *digest(text)) for doc_id, text in rows)
 
 
+def test_a_listed_assignment_spans_its_keyword_and_value(spark, tmp_path):
+    text = f"é Token = '{HEX}' secret=short {ACCESS}"
+    documents([(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,access:58:78"
+    found = values(secret_spans(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == [(listed, sha256(listed.encode()).hexdigest())]
+
+
 def test_holders_decide_the_verdict_and_whether_a_bare_token_is_reported():
     everywhere = [(n, f"{ACCESS} {BARE[::-1]}", f"owner{n % 4}") for n in range(300)]
     one_owner = [(n, f"{HEX} {BARE}", "acme") for n in range(300, 320)]
