@@ -22,6 +22,8 @@ MAX_KEY_ROWS = 1_000_000
 _SIGHTINGS = 200
 # The most keys that are salted. Any other holds less than one in this many rows.
 _MAX_HOT_KEYS = 100_000
+# Readings compress so well that tasks sized by shuffled bytes would be too large to sort in memory.
+ROWS_PER_TASK = 250_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -233,6 +235,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Deal the rows out in order. Given about their number, no task's share grows with it."""
+    if n_rows is None or n_rows <= ROWS_PER_TASK:
+        return rows.repartitionByRange(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(n_rows // ROWS_PER_TASK + 1, cores), *order)
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str]
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from airlens import schemas
 from airlens.functions import times
 from airlens.functions.labels import band
 from airlens.functions.numbers import NOISE, rounded
-from airlens.operators.relational import DatedSide, first_per_key, pollutant_values
+from airlens.operators.relational import DatedSide, first_per_key, in_ranges, pollutant_values
 from airlens.operators.staging import competing_readings, winning_readings
 from airlens.standards import CORE_POLLUTANTS, NO2_SCALE, PM25_SCALE, POLLUTANTS, WEEK_SCALE
 
@@ -43,9 +43,13 @@ def within_periods(readings: DataFrame, wanted: DatedSide, period: str) -> DataF
     return wanted.join_to(dated, ["station_id", period], "left_semi").select(*readings.columns)
 
 
-def hourly_rollup(readings: DataFrame) -> DataFrame:
-    """Means of all pollutants per station and UTC hour. Each task holds one stretch of time."""
-    return _hourly_means(_in_hour_ranges(readings.withColumn("hour_ts", times.hour_start("ts"))))
+def hourly_rollup(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Means of all pollutants per station and UTC hour. Each task holds one stretch of time.
+
+    Given the number of readings, the stretches are cut short enough to be summed in memory.
+    """
+    timed = readings.withColumn("hour_ts", times.hour_start("ts"))
+    return _hourly_means(_in_hour_ranges(timed, n_rows))
 
 
 def hourly_from_sources(
@@ -67,10 +71,10 @@ def hourly_from_sources(
     return hours.union(_hourly_means(winning_readings(readings.filter(is_busy)))) if busy else hours
 
 
-def _in_hour_ranges(readings: DataFrame) -> DataFrame:
+def _in_hour_ranges(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
     # Side by side, the rows of a station compress far better in the shuffle.
     by_station = readings.sortWithinPartitions("station_id", "hour_ts")
-    return by_station.repartitionByRange("hour_ts", "station_id")
+    return in_ranges(by_station, ["hour_ts", "station_id"], n_rows)
 
 
 def _hourly_means(readings: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def refresh_rollups(incoming: DataFrame, warehouse: Warehouse) -> None:
     """Store a batch of readings and revise the hours, days and weeks that it touches."""
     days, (hours, dates, weeks) = _store(incoming, warehouse.live, ["hour_ts", "day", "week_start"])
     week_days = _whole_weeks(days)
-    readings = materialize(_unified_within(warehouse, weeks, "week_start", week_days))
+    unified = _unified_within(warehouse, weeks, "week_start", week_days, keys_first=True)
+    readings = materialize(unified)
     archive = within_periods(staging.stage_archive(warehouse.archive.read(days)), dates, "day")
     hourly = rollups.hourly_rollup(within_periods(readings, hours, "hour_ts"))
     daily = rollups.reconcile_daily(within_periods(readings, dates, "day"), archive)
@@ -65,13 +66,16 @@ def _store(
     return days, touched
 
 
-def _unified_within(warehouse: Warehouse, touched: DatedSide, period: str, days: Days) -> DataFrame:
+def _unified_within(
+    warehouse: Warehouse, touched: DatedSide, period: str, days: Days, keys_first: bool = False
+) -> DataFrame:
     """What the rollups need of the unified readings in the touched periods."""
     live, backfill = (
         within_periods(staging.stage_readings(table.read_with_cold(days)), touched, period)
         for table in (warehouse.live, warehouse.backfill)
     )
-    return staging.unify_readings(live, backfill).select(*STATION, "ts", *POLLUTANTS)
+    unified = staging.unify_readings(live, backfill, keys_first=keys_first)
+    return unified.select(*STATION, "ts", *POLLUTANTS)
 
 
 def _merge(table: Table, recomputed: DataFrame, touched: DatedSide, days: Days) -> DataFrame:

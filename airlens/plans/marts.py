@@ -169,9 +169,10 @@ def publish_marts(
 
 
 def publish_rollups(unified: DataFrame, archive: DataFrame, marts: Marts) -> None:
-    """Replace the hourly, daily and weekly marts."""
+    """Replace the hourly, daily and weekly marts. Pass stored readings, as each reads them."""
+    hourly = rollups.hourly_rollup(unified, unified.count())
     run_together(
-        lambda: marts.hourly.replace(rollups.hourly_rollup(unified), in_place=True),
+        lambda: marts.hourly.replace(hourly, in_place=True),
         lambda: marts.daily.replace(rollups.reconcile_daily(unified, archive)),
         lambda: marts.weekly.replace(rollups.weekly_rollup(unified)),
     )

@@ -10,13 +10,13 @@ import pytest
 
 from airlens import schemas
 from airlens.models.anomalies import detect_sensor_anomalies
-from airlens.operators import notifications, zones
+from airlens.operators import notifications, relational, staging, zones
 from airlens.operators.alerts import detect_alerts
 from airlens.operators.baseline import percentile_baseline
 from airlens.operators.relational import split_by_day
 from airlens.operators.staging import unify_readings
 from airlens.plans import history, increments, notify, retention
-from airlens.plans.marts import MartViews, publish_marts
+from airlens.plans.marts import MartViews, publish_marts, publish_rollups
 from airlens.scratch import materialize
 from airlens.sources.json_lines import read_json_lines, write_json_lines
 from airlens.sources.snapshot import Snapshot
@@ -213,3 +213,27 @@ def test_scans_are_cut_small_unless_the_session_has_its_own_size(spark, tmp_path
     for session in (plain, tuned):
         Snapshot(session, str(tmp_path))
     assert (plain.conf.get(name), tuned.conf.get(name)) == ("16MB", "1GB")
+
+
+def test_refresh_shuffles_only_the_readings_of_a_week_that_compete(warehouse, monkeypatch):
+    shuffled, winners = [], staging.winning_readings
+
+    def recording(rows):
+        shuffled.append(rows.count())
+        return winners(rows)
+
+    monkeypatch.setattr(staging, "winning_readings", recording)
+    warehouse.backfill.replace(raw([reading(1, hour, no2=9.0) for hour in range(5)]))
+    arrivals = frame([reading(1, 2, no2=4.0)], schemas.INCOMING_READINGS)
+    increments.refresh_rollups(arrivals, warehouse)
+    assert values(warehouse.marts.weekly.read(), "avg_no2", "n_readings") == [(8.0, 5)]
+    assert shuffled == [2]
+
+
+def test_stored_hours_take_more_tasks_as_readings_grow(warehouse, written, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2)
+    n_tasks = warehouse.spark.sparkContext.defaultParallelism + 9
+    readings = staged([reading(s, 0) for s in range(2 * n_tasks - 1)])
+    publish_rollups(readings, MartViews(raw_tables(), AS_OF).archive, warehouse.marts)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in written["hourly"][0]
+    assert warehouse.marts.hourly.read().count() == 2 * n_tasks - 1
