@@ -10,12 +10,12 @@ from airlens.functions import times
 from airlens.functions.labels import first_match, lookup
 from airlens.functions.numbers import any_of, fixed_point, rounded, total
 from airlens.operators.relational import (
-    balanced_join,
     first_per_key,
     fits_broadcast,
     for_station,
     lookup_join,
     per_pollutant,
+    salted_join,
     top_n,
 )
 from airlens.operators.rollups import STATION
@@ -58,10 +58,15 @@ def rebuild_alerts(live: DataFrame, baseline: DataFrame, max_rows: int | None =
     The baseline is measured, unless it is known to have at most ``max_rows``.
     """
     limits = _limits(baseline)
-    if max_rows is not None and not fits_broadcast(limits, max_rows):
+    if fits_broadcast(limits, max_rows):
+        return _flagged(_values(live).join(F.broadcast(limits), _STATION_HOUR))
+    if max_rows is not None:
         # Like a broadcast, this keeps further passes over the alerts from computing it again.
         limits = materialize(limits)
-    return _flagged(balanced_join(_values(live), limits, _STATION_HOUR, n_rows=max_rows))
+    # With the hour in the join key, a station's readings would be parted and compress badly.
+    limits = limits.withColumnRenamed("hour_of_day", "limit_hour")
+    paired = salted_join(_values(live), limits, ["station_id"], in_key_order=True)
+    return _flagged(paired.filter(F.col("hour_of_day") - F.col("limit_hour") == 0))
 
 
 def _values(live: DataFrame) -> DataFrame:

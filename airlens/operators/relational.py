@@ -137,6 +137,7 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     max_key_rows: int = MAX_KEY_ROWS,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """An inner or left sort-merge join of any kind that deals each hot key out to many tasks.
 
@@ -146,14 +147,20 @@ def salted_join(
 
     The keys' sizes are estimated from a draw, which shapes the plan and never the result. A stream
     has no sizes to estimate, and is joined unsalted.
+
+    ``in_key_order`` sorts the rows ahead of the shuffle, which then compresses far better if the
+    rows of a key have much in common.
     """
     taken = {name.lower() for name in (*rows.columns, *side.columns)}
     salt = next(name for n in count() if (name := f"_salt{n}") not in taken)
     hot = None if rows.isStreaming else materialize(_hot_keys(rows, key, salt, max_key_rows))
-    if hot is None or hot.isEmpty():
+    if hot is None or (not in_key_order and hot.isEmpty()):
         return rows.join(side.hint("merge"), list(key), how)
     hot, n_salts = sized_for_join(hot), F.coalesce(salt, F.lit(1))
     rows, side = (join_null_safe(each, hot, key, "left") for each in (rows, side))
+    if in_key_order:
+        # Spark drops a sort ahead of a join, unless a step like the salting stands between them.
+        rows = rows.sortWithinPartitions(*key)
     dealt = rows.withColumn(salt, F.spark_partition_id() % n_salts)
     repeated = side.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated.hint("merge"), [*key, salt], how).drop(salt)

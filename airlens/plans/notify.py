@@ -5,8 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens import schemas
 from airlens.operators import notifications
-from airlens.operators.relational import split_by_day
+from airlens.operators.relational import ROWS_PER_TASK, split_by_day
 from airlens.plans.ingest import ingest_feed
 from airlens.plans.marts import MartViews, publish_alerts
 from airlens.scratch import materialize
@@ -29,7 +30,10 @@ def dispatch_alerts(
     from the outbox, so a run that stopped between the two writes, or in one, is completed by the
     next.
     """
-    due = materialize(notifications.unsent_messages(alerts, ledger.read(), by_pollutant))
+    unsent = notifications.unsent_messages(alerts, ledger.read(), by_pollutant)
+    # The wording is most of a message's size, so only the outbox stores it.
+    flags = materialize(unsent.select(*schemas.FLAGGED_POLLUTANT.names), ROWS_PER_TASK)
+    due = notifications.alert_messages(flags)
     unrecorded = outbox.note("unrecorded_days")
     days = {*outbox.days_of(due), *map(date.fromisoformat, unrecorded.read_note().split())}
     if not days:

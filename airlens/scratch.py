@@ -22,15 +22,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return (folder / f"{purpose}-{uuid.uuid4().hex}").uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, max_file_rows: int | None = None) -> DataFrame:
     """Compute the rows once, now, and return them free of their lineage.
 
     They are kept as Parquet, so later steps read only the columns they need and Spark chooses
-    joins by their real size.
+    joins by their real size. A task reads only a few files, so ``max_file_rows`` bounds its share
+    of rows that compress very well.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, compression=PARQUET_CODEC)
+    options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
+    rows.write.options(**options).parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

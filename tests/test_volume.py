@@ -11,7 +11,7 @@ import pytest
 from airlens import schemas
 from airlens.models.anomalies import detect_sensor_anomalies
 from airlens.operators import notifications, relational, staging, zones
-from airlens.operators.alerts import detect_alerts
+from airlens.operators.alerts import detect_alerts, rebuild_alerts
 from airlens.operators.baseline import percentile_baseline
 from airlens.operators.relational import split_by_day
 from airlens.operators.staging import unify_readings
@@ -237,3 +237,25 @@ def test_stored_hours_take_more_tasks_as_readings_grow(warehouse, written, monke
     publish_rollups(readings, MartViews(raw_tables(), AS_OF).archive, warehouse.marts)
     assert f", {n_tasks}), REPARTITION_BY_NUM" in written["hourly"][0]
     assert warehouse.marts.hourly.read().count() == 2 * n_tasks - 1
+
+
+def test_readings_meet_a_large_baseline_station_by_station():
+    live = staged([reading(s, hour, no2=5.0) for s in (1, 2, 3, None) for hour in (0, 1, 2, 24)])
+    alerts = rebuild_alerts(live, low_limits(), max_rows=relational.MAX_BROADCAST_ROWS + 1)
+    assert len(alerts.collect()) == 6
+    plan = plan_of(alerts).split("== Initial Plan ==")[0]
+    assert not re.search(r"Exchange .*hour", plan)
+    assert re.search(r"Exchange .*\n(.*(Filter|Project) .*\n)*.*Sort \[station_id", plan)
+    assert_same_rows(alerts, detect_alerts(live, low_limits()))
+
+
+def test_dispatch_keeps_what_is_due_in_files_of_few_rows(warehouse, monkeypatch):
+    monkeypatch.setattr(notify, "ROWS_PER_TASK", 2)
+    sent = notify.dispatch_alerts(stored_alerts(), warehouse.ledger, warehouse.outbox, AS_OF)
+    assert (sent.count(), len(sent.inputFiles())) == (8, 4)
+
+
+def test_dispatch_stores_the_wording_only_in_the_outbox(warehouse):
+    sent = notify.dispatch_alerts(stored_alerts(), warehouse.ledger, warehouse.outbox, AS_OF)
+    assert "message" not in warehouse.spark.read.parquet(*sent.inputFiles()).columns
+    assert_same_rows(sent, warehouse.outbox.read())
