@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens import schemas
@@ -13,6 +13,7 @@ from airlens.operators.relational import (
     first_per_key,
     fits_broadcast,
     join_null_safe,
+    stacked,
 )
 from airlens.scratch import materialize
 from airlens.standards import POLLUTANTS
@@ -83,8 +84,8 @@ def unify_readings(
     the lowest row id wins.
 
     ``keys_first`` suits long histories that are cheap to read again. A pass over the keys, run at
-    once, finds the span of time in which each station's readings compete. Only those inside it are
-    shuffled, and all others stay in the task that read them.
+    once, finds the span of time in which each station's readings compete. Only those inside it that
+    may lose are shuffled, and all others stay in the task that read them.
     """
     competing = competing_readings(live, backfill)
     winners = _winners_by_span(competing) if keys_first else winning_readings(competing)
@@ -113,15 +114,30 @@ def winning_readings(competing: DataFrame, partitioned_by: Sequence[str] = ()) -
 
 
 def _winners_by_span(competing: DataFrame) -> DataFrame:
-    repeated = competing.groupBy("station_id", "ts").count().filter(F.col("count") > 1)
-    ends = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    spans = materialize(repeated.groupBy("station_id").agg(*ends))
+    ts, modelled = F.col("ts"), F.col("modelled")
+    instants = competing.groupBy("station_id", "ts").agg(
+        F.count("*").alias("n"), F.count_if(~modelled).alias("n_measured")
+    )
+    measured_twice = F.when(F.col("n_measured") > 1, ts)
+    ends = F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
+    ends += F.min(measured_twice).alias("first_repeat"), F.max(measured_twice).alias("last_repeat")
+    spans = materialize(instants.filter(F.col("n") > 1).groupBy("station_id").agg(*ends))
     if not fits_broadcast(spans):
         return winning_readings(competing)
+
+    def inside(first: str, last: str) -> Column:
+        return F.coalesce(ts.between(F.col(first), F.col(last)), F.lit(False))
+
     placed = join_null_safe(competing, F.broadcast(spans), ["station_id"], "left")
-    inside = F.coalesce(F.col("ts").between(F.col("first_ts"), F.col("last_ts")), F.lit(False))
-    alone, rivals = (placed.filter(part).select(*competing.columns) for part in (~inside, inside))
-    return alone.unionByName(winning_readings(rivals))
+    competes = inside("first_ts", "last_ts")
+    may_lose = F.when(modelled, competes).otherwise(inside("first_repeat", "last_repeat"))
+    safe, rivals = (placed.filter(p).select(*competing.columns) for p in (~may_lose, may_lose))
+    # A reading that is sure to win sends only its key, which is enough to beat the others.
+    keys = placed.filter(competes & ~may_lose).select(
+        "station_id", "ts", "modelled", F.lit(True).alias("key_only")
+    )
+    winners = winning_readings(stacked([rivals, keys]))
+    return safe.unionByName(winners.filter(F.col("key_only").isNull()).drop("key_only"))
 
 
 def attach_station_metadata(raw: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -259,3 +259,19 @@ def test_dispatch_stores_the_wording_only_in_the_outbox(warehouse):
     sent = notify.dispatch_alerts(stored_alerts(), warehouse.ledger, warehouse.outbox, AS_OF)
     assert "message" not in warehouse.spark.read.parquet(*sent.inputFiles()).columns
     assert_same_rows(sent, warehouse.outbox.read())
+
+
+def test_readings_that_are_sure_to_win_send_only_their_keys(monkeypatch):
+    live = [reading(s, hour, no2=1.0) for s in (1, None) for hour in (0, 2)]
+    live = staged([*live, reading(1, 3, no2=2.0), reading(1, 3, no2=3.0)])
+    backfill = staged([reading(s, hour, no2=9.0) for s in (1, None) for hour in (0, 1, 2)])
+    expected = unify_readings(live, backfill)
+    shuffled, winners = [], staging.winning_readings
+
+    def recording(rows):
+        shuffled.extend(values(rows.dropna(subset="no2"), "no2"))
+        return winners(rows)
+
+    monkeypatch.setattr(staging, "winning_readings", recording)
+    assert_same_rows(unify_readings(live, backfill, keys_first=True), expected)
+    assert shuffled == [2.0, 3.0, *[9.0] * 6]
