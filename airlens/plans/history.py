@@ -16,7 +16,8 @@ from airlens.sources.table import Table
 from airlens.sources.warehouse import Warehouse
 
 # Loaded rows are wide and compress so well that tasks sized by shuffled bytes would be too large.
-ROWS_PER_TASK = 250_000
+# A task may sort them twice: to find repeats, and to write them by period.
+ROWS_PER_TASK = 125_000
 
 
 def load_daily_archive(folder: str, catalog: DataFrame, archive: Table, skipped: Table) -> bool:
@@ -31,7 +32,7 @@ def load_daily_archive(folder: str, catalog: DataFrame, archive: Table, skipped:
         screened = materialize(archive_csv.screen_files(files, parsed, catalog))
         skipped.replace(screened.filter(F.col("status") != "loaded"))
         loaded = _stamped(archive_csv.loadable_rows(parsed, screened, catalog), parsed)
-        return _in_time_ranges(loaded, "fecha_medicion", parsed.count())
+        return loaded.repartitionByRange(_n_tasks(parsed), "fecha_medicion", "id")
 
     return archive.load_once(rows, in_place=True)
 
@@ -46,8 +47,7 @@ def load_hourly_backfill(folder: str, backfill: Table, bad_cells: Table) -> bool
         files = read_csv_folder(backfill.location.spark, folder, backfill_csv.CHARSET)
         parsed = materialize(backfill_csv.parse_lines(files))
         bad_cells.replace(backfill_csv.bad_cells(parsed))
-        loaded = _stamped(backfill_csv.loadable_rows(parsed), parsed)
-        return _in_time_ranges(loaded, "fecha_carg", parsed.count())
+        return backfill_csv.loadable_rows(_stamped(parsed, parsed), _n_tasks(parsed))
 
     return backfill.load_once(rows, in_place=True)
 
@@ -83,9 +83,9 @@ def rebuild_from_sources(
     publish_marts(warehouse.raw(), warehouse, as_of, city)
 
 
-def _in_time_ranges(rows: DataFrame, time: str, max_rows: int) -> DataFrame:
-    """Deal out at most ``max_rows`` by time, to as many tasks as keep each one small."""
-    return rows.repartitionByRange(max_rows // ROWS_PER_TASK + 1, time, "id")
+def _n_tasks(parsed: DataFrame) -> int:
+    """As many tasks as keep each one's share of the lines small."""
+    return parsed.count() // ROWS_PER_TASK + 1
 
 
 def _stamped(lines: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 Nothing has validated these files. A cell that cannot be read becomes null and its line stays.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.functions import parsing
 from airlens.functions.numbers import all_of
-from airlens.operators.relational import balanced_join, first_per_key
+from airlens.operators.relational import balanced_join
 from airlens.sources.csv_folder import CsvFolder, cell_under, header_positions
 from airlens.standards import POLLUTANTS
 
@@ -56,12 +56,24 @@ def bad_cells(parsed: DataFrame) -> DataFrame:
     return cells.filter(F.col("cell").isNotNull())
 
 
-def loadable_rows(parsed: DataFrame) -> DataFrame:
-    """The first line of each station and instant, and every line that lacks one of the two."""
-    rows = parsed.drop("bad_cells")
+def loadable_rows(parsed: DataFrame, n_tasks: int) -> DataFrame:
+    """The first line of each station and instant, and every line that lacks one of the two.
+
+    Each of the tasks gets one stretch of time, in which it finds the repeats by itself.
+    """
     has_key = all_of(F.col(name).isNotNull() for name in schemas.FEED_KEY)
-    first = first_per_key(rows.filter(has_key), schemas.FEED_KEY, ["file_name", "line_no"])
-    return first.unionByName(rows.filter(~has_key))
+    # Lines without a key repeat nothing, so however many they are, they need not share a task.
+    scatter = F.when(~has_key, F.xxhash64("file_name", "line_no"))
+    group = ["fecha_carg", "objectid", "_scatter"]
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("file_name", "line_no"))
+    return (
+        parsed.drop("bad_cells")
+        .withColumn("_scatter", scatter)
+        .repartitionByRange(n_tasks, *group)
+        .withColumn("_place", place)
+        .filter((F.col("_place") == 1) | ~has_key)
+        .drop("_scatter", "_place")
+    )
 
 
 def _cells(line: Column) -> Column:

@@ -275,3 +275,12 @@ def test_readings_that_are_sure_to_win_send_only_their_keys(monkeypatch):
     monkeypatch.setattr(staging, "winning_readings", recording)
     assert_same_rows(unify_readings(live, backfill, keys_first=True), expected)
     assert shuffled == [2.0, 3.0, *[9.0] * 6]
+
+
+def test_backfill_repeats_are_dropped_by_the_tasks_that_write(warehouse, written, tmp_path):
+    lines = ["objectid,fecha_carg,no2", *(f"1,2026-01-05T00:00:00Z,{n}" for n in (1, 2))]
+    content = "\n".join([*lines, "1,,3", "1,,3", ",2026-01-05T00:00:00Z,4"]).encode()
+    folder = builders.write_folder(tmp_path / "csv", {"a.csv": content})
+    history.load_hourly_backfill(folder, warehouse.backfill, warehouse.bad_cells)
+    assert values(warehouse.backfill.read(), "id", "no2") == [(2, 1), (4, 3), (5, 3), (6, 4)]
+    assert n_shuffles(written["backfill"][0].split("BroadcastExchange")[0]) == 1
