@@ -14,6 +14,7 @@ from airlens.functions.times import start_of_day, utc_day
 from airlens.location import Location
 from airlens.operators.relational import (
     MAX_BROADCAST_ROWS,
+    ROWS_PER_TASK,
     join_null_safe,
     named,
     split_by_day,
@@ -148,9 +149,17 @@ class Table:
         return rows.join(stored, list(self.key), "left_anti").select(*rows.columns)
 
     def insert(self, rows: DataFrame) -> DataFrame:
-        """Append the rows, and return them without the cost of computing them again."""
+        """Append the rows, and return them without the cost of computing them again.
+
+        A large batch often falls into a single period, so it is shared out by its number of rows.
+        """
         added = materialize(rows)
-        self.append(added)
+        n_tasks = added.count() // ROWS_PER_TASK + 1 if self.time_column else 1
+        if n_tasks == 1:
+            self.append(added)
+        else:
+            order = dict.fromkeys([self.time_column, *self.key])
+            self.append(added.repartitionByRange(n_tasks, *order), in_place=True)
         return added
 
     def append(self, rows: DataFrame, in_place: bool = False) -> None:

@@ -284,3 +284,10 @@ def test_backfill_repeats_are_dropped_by_the_tasks_that_write(warehouse, written
     history.load_hourly_backfill(folder, warehouse.backfill, warehouse.bad_cells)
     assert values(warehouse.backfill.read(), "id", "no2") == [(2, 1), (4, 3), (5, 3), (6, 4)]
     assert n_shuffles(written["backfill"][0].split("BroadcastExchange")[0]) == 1
+
+
+def test_a_large_batch_of_one_instant_is_inserted_by_several_tasks(warehouse, monkeypatch):
+    monkeypatch.setattr("airlens.sources.table.ROWS_PER_TASK", 10)
+    added = warehouse.live.insert(frame([reading(s, 0) for s in range(25)], schemas.RAW_LIVE))
+    assert values(warehouse.live.read(), "objectid") == values(added, "objectid") == [*range(25)]
+    assert len(warehouse.live.read().inputFiles()) == 3
