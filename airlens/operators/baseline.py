@@ -10,13 +10,14 @@ from airlens.functions.numbers import rounded
 from airlens.functions.times import hour_of_day
 from airlens.operators.quantiles import MAX_SORTED_ROWS, exact_quantiles, measure_shares
 from airlens.operators.relational import for_station, per_pollutant
-from airlens.operators.rollups import STATION, rounded_each
+from airlens.operators.rollups import STATION, busy_stations, rounded_each, station_among
 from airlens.operators.staging import competing_readings, winning_readings
+from airlens.scratch import materialize
 from airlens.standards import GUIDELINES, POLLUTANTS
 
 _KEY = (*STATION, "hour_of_day")
 # Readings that compete for one instant may differ in name, so all names share a task.
-_SHARE_KEY = ("station_id", "hour_of_day")
+_SHARE_KEY = ("station_id", "busy_hour")
 
 
 class Baseline(NamedTuple):
@@ -40,12 +41,21 @@ def baseline_from_sources(
     quantile: float = 0.75,
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> Baseline:
-    """The ``percentile_baseline`` of staged readings, unified on the way in the same shuffle."""
+    """The ``percentile_baseline`` of staged readings, unified on the way in the same shuffle.
+
+    A station's readings are counted and shuffled together, since a task that scans a few hours of
+    a large network has next to nothing to combine per hour. Only busy stations are parted by hour.
+    """
     readings = _with_hour_of_day(competing_readings(live, backfill))
-    shares = measure_shares(readings, _KEY, _SHARE_KEY)
-    unify = partial(winning_readings, partitioned_by=_SHARE_KEY)
-    levels = exact_quantiles(readings, _KEY, POLLUTANTS, quantile, shares, unify, max_sorted_rows)
-    return Baseline(_as_baseline(levels), shares.n_groups)
+    sizes = materialize(_station_sizes(readings))
+    busy = busy_stations(sizes, max_sorted_rows)
+    is_busy = F.lit(True) if busy is None else station_among(busy)
+    readings = readings.withColumn("busy_hour", F.when(is_busy, F.col("hour_of_day")))
+    key, share_key = (_KEY, _SHARE_KEY[:1]) if busy == [] else ((*_KEY, "busy_hour"), _SHARE_KEY)
+    shares = measure_shares(readings.filter(is_busy), share_key)
+    unify = partial(winning_readings, partitioned_by=share_key)
+    levels = exact_quantiles(readings, key, POLLUTANTS, quantile, shares, unify, max_sorted_rows)
+    return Baseline(_as_baseline(levels), sizes.agg(F.sum("n_groups")).first()[0] or 0)
 
 
 def approx_percentile_baseline(
@@ -86,6 +96,15 @@ def station_limits(
     return stations.agg(*limits, is_default.alias("is_default"))
 
 
+def _station_sizes(readings: DataFrame) -> DataFrame:
+    """Each station's ``count`` of readings, and ``n_groups`` of one name and hour of day."""
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.col("hour_of_day").cast("int"))
+    names = readings.groupBy(*STATION).agg(
+        F.count("*").alias("count"), F.bit_count(F.bit_or(hour_bit)).alias("n_groups")
+    )
+    return names.groupBy("station_id").agg(*(F.sum(n).alias(n) for n in ("count", "n_groups")))
+
+
 def _as_baseline(levels: DataFrame) -> DataFrame:
     return levels.select(*_KEY, *rounded_each("p75", "{}"), F.col("n_rows").alias("n_readings"))
 

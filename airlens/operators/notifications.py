@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens import schemas
@@ -13,6 +13,7 @@ from airlens.operators.quantiles import exact_quantiles
 from airlens.operators.relational import (
     first_per_key,
     join_null_safe,
+    named,
     per_pollutant,
     sized_for_join,
     split_by_day,
@@ -53,28 +54,36 @@ def flagged_pollutants(alerts: DataFrame, ledger: DataFrame | None = None) -> Da
     """One row per station, instant and flagged pollutant, with the lowest limit it exceeds.
 
     Given a ``ledger``, ``announced`` lists the reading's pollutants in it, and is null for a
-    reading that it lacks. One shuffle does both, and leaves each task one stretch of time.
+    reading that it lacks. One shuffle does both, and leaves each task one stretch of time. It moves
+    a row per alert, holding only what is flagged, and the pollutants are parted afterwards.
     """
-    rows = per_pollutant(
-        alerts,
-        [*STATION, "alert_ts"],
-        lambda name: {
-            "value": F.col(f"value_{name}"),
-            "limit_value": F.when(F.col(f"alert_{name}"), F.col(f"limit_{name}")),
-        },
-    ).filter(F.col("limit_value").isNotNull())
-    reading = ["alert_ts", "station_id"]
-    if ledger is None:
-        rows = rows.repartitionByRange(*reading)
-    else:
+    flagged = {
+        f"{part}_{name}": F.when(F.col(f"alert_{name}"), F.col(f"{part}_{name}"))
+        for name in POLLUTANTS
+        for part in ("value", "limit")
+    }
+
+    def lowest(name: str) -> Column:
+        limit, negated = F.col(f"limit_{name}"), -F.col(f"value_{name}")
+        choice = F.struct(limit.alias("limit"), negated.alias("negated"), "station_name")
+        return F.min(F.when(limit.isNotNull(), choice)).alias(name)
+
+    rows = alerts.select(*STATION, "alert_ts", *named(flagged))
+    reading, extra = ["alert_ts", "station_id"], {}
+    if ledger is not None:
         sent = sent_messages(ledger).dropna(subset=reading).select(*schemas.MESSAGE_KEY)
-        is_sent, together = F.col("limit_value").isNull(), Window.partitionBy(*reading)
-        known = F.when(is_sent & F.col("pollutant").isin(*POLLUTANTS), F.col("pollutant"))
-        announced = F.when(F.bool_or(is_sent).over(together), F.collect_set(known).over(together))
-        both = stacked([rows, sent]).repartitionByRange(*reading)
-        rows = both.withColumn("announced", announced).filter(~is_sent)
-    order = ["limit_value", F.desc("value"), "station_name"]
-    return first_per_key(rows, [*reading, "pollutant"], order)
+        rows = stacked([rows, sent.withColumn("is_sent", F.lit(True))])
+        known = (F.when(F.bool_or(F.col("pollutant") == name), name) for name in POLLUTANTS)
+        extra["announced"] = F.when(F.bool_or("is_sent"), F.array_compact(F.array(*known)))
+    readings = rows.repartitionByRange(*reading).groupBy(*reading)
+    choices = readings.agg(*map(lowest, POLLUTANTS), *named(extra))
+    return (
+        per_pollutant(choices, [*reading, *extra], lambda name: {"choice": F.col(name)})
+        .filter(F.col("choice").isNotNull())
+        .select("*", "choice.*")
+        .withColumns({"value": -F.col("negated"), "limit_value": F.col("limit")})
+        .select(*schemas.FLAGGED_POLLUTANT.names, *extra)
+    )
 
 
 def undelivered_pollutant_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -20,16 +20,12 @@ class Shares(NamedTuple):
     key: Sequence[str]
     sizes: DataFrame
     largest: int
-    n_groups: int
 
 
-def measure_shares(rows: DataFrame, key: Sequence[str], share_key: Sequence[str]) -> Shares:
+def measure_shares(rows: DataFrame, share_key: Sequence[str]) -> Shares:
     """Count the rows of each share, now and once. This reads only the key and shuffles counts."""
-    groups = rows.groupBy(*key).count()
-    sizes = groups.groupBy(*share_key).agg(F.sum("count").alias("size"), F.count("*").alias("n"))
-    sizes = materialize(sizes)
-    largest, n_groups = sizes.agg(F.max("size"), F.sum("n")).first()
-    return Shares(share_key, sizes, largest or 0, n_groups or 0)
+    sizes = materialize(rows.groupBy(*share_key).agg(F.count("*").alias("size")))
+    return Shares(share_key, sizes, sizes.agg(F.max("size")).first()[0] or 0)
 
 
 def exact_quantiles(
@@ -50,7 +46,7 @@ def exact_quantiles(
     """
     if not 0 <= quantile <= 1:
         raise ValueError("quantile must lie between 0 and 1")
-    shares = shares or measure_shares(rows, key, key)
+    shares = shares or measure_shares(rows, key)
 
     def sort_whole(small: DataFrame) -> DataFrame:
         # Side by side, the rows of a share compress far better in the shuffle.

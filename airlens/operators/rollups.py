@@ -61,16 +61,29 @@ def hourly_from_sources(
     an hour too large for that, so those are unified by instant first, in a shuffle of their own.
     """
     readings = competing_readings(live, backfill).withColumn("hour_ts", times.hour_start("ts"))
-    sizes = readings.groupBy("station_id").count().filter(F.col("count") > max_station_rows)
-    busy = [row.station_id for row in sizes.limit(_MAX_BUSY_STATIONS + 1).collect()]
-    if len(busy) > _MAX_BUSY_STATIONS:
+    busy = busy_stations(readings.groupBy("station_id").count(), max_station_rows)
+    if busy is None:
         return _hourly_means(winning_readings(readings))
-    is_busy = F.coalesce(F.col("station_id").isin(set(busy) - {None}), F.lit(None in busy))
+    is_busy = station_among(busy)
     by_hour = _in_hour_ranges(readings.filter(~is_busy) if busy else readings)
     hours = _hourly_means(winning_readings(by_hour, partitioned_by=["hour_ts"]))
     return hours.union(_hourly_means(winning_readings(readings.filter(is_busy)))) if busy else hours
 
 
+def busy_stations(sizes: DataFrame, max_rows: int) -> list[int | None] | None:
+    """The ids of the stations whose ``count`` is above the bound, or None if they are too many."""
+    above = sizes.filter(F.col("count") > max_rows).limit(_MAX_BUSY_STATIONS + 1)
+    busy = [row.station_id for row in above.collect()]
+    return busy if len(busy) <= _MAX_BUSY_STATIONS else None
+
+
+def station_among(ids: list[int | None]) -> Column:
+    """Whether a row's station is one of these, where a null id counts as one station."""
+    return F.coalesce(F.col("station_id").isin(set(ids) - {None}), F.lit(False)) | (
+        F.col("station_id").isNull() & F.lit(None in ids)
+    )
+
+
 def _in_hour_ranges(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
     # Side by side, the rows of a station compress far better in the shuffle.
     by_station = readings.sortWithinPartitions("station_id", "hour_ts")

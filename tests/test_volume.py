@@ -12,7 +12,7 @@ from airlens import schemas
 from airlens.models.anomalies import detect_sensor_anomalies
 from airlens.operators import notifications, relational, staging, zones
 from airlens.operators.alerts import detect_alerts, rebuild_alerts
-from airlens.operators.baseline import percentile_baseline
+from airlens.operators.baseline import baseline_from_sources, percentile_baseline
 from airlens.operators.relational import split_by_day
 from airlens.operators.staging import unify_readings
 from airlens.plans import history, increments, notify, retention
@@ -291,3 +291,22 @@ def test_a_large_batch_of_one_instant_is_inserted_by_several_tasks(warehouse, mo
     added = warehouse.live.insert(frame([reading(s, 0) for s in range(25)], schemas.RAW_LIVE))
     assert values(warehouse.live.read(), "objectid") == values(added, "objectid") == [*range(25)]
     assert len(warehouse.live.read().inputFiles()) == 3
+
+
+@pytest.mark.parametrize("max_sorted_rows", [100, 6])
+def test_baseline_parts_only_busy_stations_by_hour(max_sorted_rows):
+    views = MartViews(raw_tables(), AS_OF)
+    found = baseline_from_sources(views.live, views.backfill, max_sorted_rows=max_sorted_rows)
+    (shuffle,) = re.findall(r"\bExchange .*", plan_of(found.levels))
+    assert "hour_of_day" not in shuffle and ("busy_hour" in shuffle) == (max_sorted_rows == 6)
+    assert_same_rows(found.levels, percentile_baseline(views.unified))
+    assert found.max_rows == found.levels.count()
+
+
+def test_alerts_are_parted_by_pollutant_after_they_have_met_the_ledger():
+    ledger = frame([delivery(1, 0, "no2")], schemas.LEDGER)
+    missing = notifications.undelivered_pollutant_alerts(stored_alerts(), ledger)
+    plan = plan_of(missing)
+    assert n_shuffles(plan) == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert values(missing, "hidden") == [False] * 6 + [True]
