@@ -14,6 +14,7 @@ from airlens.functions.labels import band
 from airlens.functions.numbers import NOISE, rounded
 from airlens.operators.relational import DatedSide, first_per_key, in_ranges, pollutant_values
 from airlens.operators.staging import competing_readings, winning_readings
+from airlens.scratch import materialize
 from airlens.standards import CORE_POLLUTANTS, NO2_SCALE, PM25_SCALE, POLLUTANTS, WEEK_SCALE
 
 STATION = ("station_id", "station_name")
@@ -61,11 +62,13 @@ def hourly_from_sources(
     an hour too large for that, so those are unified by instant first, in a shuffle of their own.
     """
     readings = competing_readings(live, backfill).withColumn("hour_ts", times.hour_start("ts"))
-    busy = busy_stations(readings.groupBy("station_id").count(), max_station_rows)
+    sizes = materialize(readings.groupBy("station_id").count())
+    busy = busy_stations(sizes, max_station_rows)
     if busy is None:
         return _hourly_means(winning_readings(readings))
     is_busy = station_among(busy)
-    by_hour = _in_hour_ranges(readings.filter(~is_busy) if busy else readings)
+    n_rows = sizes.filter(~is_busy).agg(F.sum("count")).first()[0]
+    by_hour = _in_hour_ranges(readings.filter(~is_busy) if busy else readings, n_rows)
     hours = _hourly_means(winning_readings(by_hour, partitioned_by=["hour_ts"]))
     return hours.union(_hourly_means(winning_readings(readings.filter(is_busy)))) if busy else hours
 
@@ -84,7 +87,7 @@ def station_among(ids: list[int | None]) -> Column:
     )
 
 
-def _in_hour_ranges(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
+def _in_hour_ranges(readings: DataFrame, n_rows: int | None) -> DataFrame:
     # Side by side, the rows of a station compress far better in the shuffle.
     by_station = readings.sortWithinPartitions("station_id", "hour_ts")
     return in_ranges(by_station, ["hour_ts", "station_id"], n_rows)

@@ -85,7 +85,9 @@ class MartViews:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        if self.stored_readings is None and self.station_hours is None:
+        if self.stored_readings is not None:
+            return rollups.hourly_rollup(self.stored_readings, self.stored_readings.count())
+        if self.station_hours is None:
             return rollups.hourly_from_sources(self.live, self.backfill)
         return rollups.hourly_rollup(self.unified)
 

@@ -310,3 +310,13 @@ def test_alerts_are_parted_by_pollutant_after_they_have_met_the_ledger():
     assert n_shuffles(plan) == 1 and plan.index("Generate") < plan.index("Exchange")
     assert len(re.findall(r"\bSort \[", plan)) == 1
     assert values(missing, "hidden") == [False] * 6 + [True]
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_the_hourly_view_takes_more_tasks_as_readings_grow(spark, monkeypatch, stored):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2)
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    live = raw([reading(s, 0) for s in range(2 * n_tasks - 1)])
+    views = MartViews(raw_tables()._replace(live=live, backfill=raw([])), AS_OF)
+    hourly = (views.unified_once() if stored else views).hourly
+    assert (hourly.rdd.getNumPartitions(), hourly.count()) == (n_tasks, 2 * n_tasks - 1)
